@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.functions.columns import lookup
@@ -104,6 +104,6 @@ def _season_factors(past: DataFrame) -> dict[int, float]:
     return {month: value / fmean(paces.values()) for month, value in paces.items()}
 
 
-def _first_worked(roster: DataFrame):
+def _first_worked(roster: DataFrame) -> Column:
     """Months before the first with any work predate the sheets and say nothing about anyone's pace."""
     return roster.where(F.col("minutes") > 0).agg(F.min("month_start")).scalar()

@@ -89,10 +89,10 @@ def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFra
     parts = [F.col(signal)[part].alias(f"{part}_{signal}") for signal in signals for part in ("usual", "spread")]
     habits = _completed_from_branch(saved(learned.select("employee_id", *parts)), employees)
 
-    worst = F.greatest(*[_departure(signal) for signal in signals])
     scored = saved(
         with_employee(sheets, habits, how="left", profile=timesheets)
-        .withColumn("worst", worst)
+        .withColumns({f"off_{signal}": _minutes_off(signal) for signal in signals})
+        .withColumn("worst", F.greatest(*[_departure(signal) for signal in signals]))
         .select(*timesheets.columns, "worst.*")
         .fillna(0.0, "score")
     )
@@ -103,7 +103,9 @@ def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFra
     return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
 
 
-def run_predict_missing_minutes(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 12, 1)) -> DataFrame:
+def run_predict_missing_minutes(
+    spark: SparkSession, data_dir: str, learn_before: date = date(2024, 12, 1)
+) -> DataFrame:
     """Estimates for the stored sheets. Their held-out error is logged beside that of the eight-hour default."""
     predictions = saved(predict_missing_minutes(*read_stored(spark, data_dir), learn_before))
     log.info("mean absolute error in minutes on held-out sheets: %s", held_out_error(predictions).asDict())
@@ -138,10 +140,15 @@ def _habit_on_the_clock(minute: Column) -> Column:
     return F.when(F.count(minute) >= _SHEETS_FOR_SPREAD, F.least(*readings))
 
 
-def _departure(signal: str) -> Column:
-    """How far one signal of a sheet is from habit, as `score`, `signal` and `minutes_off`; null if unknown."""
+def _minutes_off(signal: str) -> Column:
+    """How much later than usual one signal of a sheet is, going the short way about the clock."""
     half_day = MINUTES_PER_DAY // 2
-    off = F.pmod(F.col(f"_{signal}") - F.col(f"usual_{signal}") + half_day, MINUTES_PER_DAY) - half_day
-    score = F.bround(F.abs(off) / F.greatest(f"spread_{signal}", F.lit(_LEAST_SPREAD_MINUTES)), 2)
-    departure = F.struct(score.alias("score"), F.lit(signal).alias("signal"), off.cast("int").alias("minutes_off"))
+    return F.pmod(F.col(f"_{signal}") - F.col(f"usual_{signal}").cast("int") + half_day, MINUTES_PER_DAY) - half_day
+
+
+def _departure(signal: str) -> Column:
+    """One signal of a sheet as `score`, `signal` and `minutes_off`; null if it cannot be compared."""
+    off, spread = F.col(f"off_{signal}"), F.greatest(f"spread_{signal}", F.lit(_LEAST_SPREAD_MINUTES))
+    score = F.floor(F.abs(off) * 100 / spread) / 100
+    departure = F.struct(score.alias("score"), F.lit(signal).alias("signal"), off.alias("minutes_off"))
     return F.when(off.isNotNull(), departure)

@@ -53,7 +53,8 @@ def branch_peer_groups(employees: DataFrame, timesheets: DataFrame, groups: int
     model = KMeans(k=groups, seed=0, maxIter=_MAX_ITERATIONS).fit(laid_out)
     by_centre = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1].tolist())
     numbers = {cluster: number for number, (cluster, _) in enumerate(by_centre)}
-    return model.transform(points).select(*profiles.columns, lookup(numbers, F.col("prediction"), 0).alias("peer_group"))
+    peer_group = lookup(numbers, F.col("prediction"), 0).alias("peer_group")
+    return model.transform(points).select(*profiles.columns, peer_group)
 
 
 def run_branch_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,15 +48,17 @@ def _month_effects(costs: DataFrame) -> dict[date, float]:
     months = sorted(row.month_start for row in costs.select("month_start").distinct().collect())
     if not months:
         return {}
-    branch, log_cost = Window.partitionBy("branch_id"), F.log("cost_per_hour")
-    within_branch = costs.withColumns(
-        {"present": F.collect_set("month_start").over(branch), "excess": log_cost - F.avg(log_cost).over(branch)}
+    branches = costs.groupBy("branch_id").agg(
+        F.collect_list(F.struct("month_start", F.log("cost_per_hour").alias("log_cost"))).alias("own"),
+        F.collect_list("month_start").alias("present"),
+        F.avg(F.log("cost_per_hour")).alias("mean"),
     )
-    weights = F.transform(F.lit(months), lambda month: F.array_contains("present", month).cast("int") / F.size("present"))
+    weights = F.transform(F.lit(months), lambda month: F.array_contains("present", month).cast("int") / F.size("own"))
+    within_branch = branches.withColumn("weights", array_to_vector(weights)).select("weights", "mean", F.inline("own"))
     equations = within_branch.groupBy("month_start").agg(
         F.count("*").alias("branches"),
-        Summarizer.sum(array_to_vector(weights)).alias("weights"),
-        F.sum("excess").alias("excess"),
+        Summarizer.sum(F.col("weights")).alias("weights"),
+        F.sum(F.col("log_cost") - F.col("mean")).alias("excess"),
     )
     rows = sorted(equations.collect(), key=lambda row: row.month_start)
     matrix = np.diag([row.branches for row in rows]) - np.array([row.weights.toArray() for row in rows])

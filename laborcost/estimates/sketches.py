@@ -37,7 +37,7 @@ def approx_active_employees(employees: DataFrame, timesheets: DataFrame) -> Data
 
 
 def approx_shift_quantiles(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
-    """The spread of measured shift lengths per branch and year, to judge the eight-hour default and cap."""
+    """The spread of measured shift lengths per branch and year, to weigh the eight-hour default and cap."""
     quantiles = F.percentile_approx("minutes", [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
         measured_sheets(employees, timesheets)
@@ -60,11 +60,11 @@ def approx_busiest_badges(sheets: DataFrame, share: float = 0.001) -> DataFrame:
         sheets.where(F.col("employee_id").isNotNull())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(employee_id, {capacity})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"), F.sum("rows").alias("total_rows"))
     )
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_rows")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .toDF("employee_id", "estimated_rows", "total_rows")
     )

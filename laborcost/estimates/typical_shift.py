@@ -1,17 +1,13 @@
 """Each branch's usual shift length, as a grounded alternative to the flat eight-hour default."""
 
-from __future__ import annotations
-
-from collections.abc import Callable
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.operators.hours import measured_sheets
 from laborcost.sources.inputs import read_stored
 
-_EXACT = "decimal(19)"
-
 
 def typical_shift_length(employees: DataFrame, timesheets: DataFrame, deviations: int = 3) -> DataFrame:
     """The mean of each branch's measured sheets, trimmed of outliers again and again until none is left.
@@ -26,15 +22,8 @@ def typical_shift_length(employees: DataFrame, timesheets: DataFrame, deviations
         .groupBy("branch_id")
         .agg(F.sum("sheets").alias("measured_sheets"), F.collect_list(F.struct("minutes", "sheets")).alias("bins"))
     )
-    kept = F.col("kept")
-    return histograms.withColumn("kept", _trim_until_stable(F.col("bins"), deviations)).select(
-        "branch_id",
-        "measured_sheets",
-        _from_sums(kept, lambda sums: sums["sheets"]).alias("kept_sheets"),
-        _from_sums(kept, lambda sums: sums["total"] / sums["sheets"]).alias("typical_minutes"),
-        F.array_min(kept["minutes"]).alias("shortest_kept"),
-        F.array_max(kept["minutes"]).alias("longest_kept"),
-    )
+    trimmed = histograms.withColumn("kept", _trimmed(F.col("bins.minutes"), F.col("bins.sheets"), deviations))
+    return trimmed.select("branch_id", "measured_sheets", "kept.*")
 
 
 def run_typical_shift_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,43 +31,20 @@ def run_typical_shift_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return typical_shift_length(*read_stored(spark, data_dir))
 
 
-def _trim_until_stable(bins: Column, deviations: int) -> Column:
-    """Each pass but the last removes a bin, so one turn per bin is always enough; spare turns do nothing."""
-
-    def state(kept: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"))
-
-    def turn(last: Column, _: Column) -> Column:
-        kept = last["kept"]
-        return F.when(F.size(kept) == last["size_before"], last).otherwise(state(_trim(kept, deviations), F.size(kept)))
-
-    return F.aggregate(bins, state(bins, F.lit(0)), turn, lambda last: last["kept"])
-
-
-def _trim(bins: Column, deviations: int) -> Column:
-    """One pass. Both sides of the test are scaled by the count, so a sheet exactly at the limit is kept."""
-
-    def within_reach(sums: Column) -> Column:
-        sheets, total, squares = (sums[name].cast(_EXACT) for name in ("sheets", "total", "squares"))
-        reach = F.sqrt(sheets * squares - total * total) * deviations
-        # Binding the reach to a one-element array works it out once per pass instead of once per bin.
-        return F.transform(
-            F.array(reach),
-            lambda limit: F.filter(bins, lambda row: F.abs(sums["sheets"] * row["minutes"] - sums["total"]) <= limit),
-        )[0]
-
-    return _from_sums(bins, within_reach)
-
+def _trimmed(lengths: Column, counts: Column, deviations: int) -> Column:
+    """What remains of a histogram. The functions are nested so that executors need not have this package."""
 
-def _from_sums(bins: Column, result: Callable[[Column], Column]) -> Column:
-    """Apply `result` to a histogram's number of `sheets`, their `total` minutes and their summed `squares`."""
+    def trim(minutes: np.ndarray, sheets: np.ndarray) -> tuple[int, float, int, int]:
+        while True:
+            count, total, squares = (int(sheets @ minutes**power) for power in range(3))
+            # Both sides are scaled by the count to stay whole numbers, so a sheet exactly at the limit is kept.
+            stays = np.abs(count * minutes - total) <= deviations * (count * squares - total**2) ** 0.5
+            if stays.all():
+                return count, total / count, minutes.min(), minutes.max()
+            minutes, sheets = minutes[stays], sheets[stays]
 
-    def add(sums: Column, row: Column) -> Column:
-        sheets, minutes = row["sheets"], row["minutes"]
-        return F.struct(
-            (sums["sheets"] + sheets).alias("sheets"),
-            (sums["total"] + sheets * minutes).alias("total"),
-            (sums["squares"] + sheets * minutes * minutes).alias("squares"),
-        )
+    @F.pandas_udf("kept_sheets long, typical_minutes double, shortest_kept int, longest_kept int")
+    def trim_each(minutes: pd.Series, sheets: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([trim(bins.astype(np.int64), sizes) for bins, sizes in zip(minutes, sheets)])
 
-    return F.aggregate(bins, F.expr("struct(0L AS sheets, 0L AS total, 0L AS squares)"), add, result)
+    return trim_each(lengths, counts)

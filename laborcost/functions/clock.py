@@ -27,6 +27,11 @@ def clock_time(text: Column) -> Column:
     return F.when(text.rlike(CLOCK_TIME), F.lpad(F.trim(text), 8, "0"))
 
 
+def padded_time(text: Column) -> Column:
+    """`clock_time` for text that is known not to be malformed, without checking it a second time."""
+    return F.when(F.trim(text) != "", F.lpad(F.trim(text), 8, "0"))
+
+
 def canonical_time(text: Column) -> Column:
     """The form in which times are stored and compared: HH:MM:SS, null if blank, malformed text as it stands."""
     return clock_time(text).when(F.trim(text) != "", text)

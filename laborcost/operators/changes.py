@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from laborcost.functions.clock import canonical_time, clock_time, is_malformed
+from laborcost.functions.clock import canonical_time, is_malformed, padded_time
 from laborcost.functions.columns import any_of, column, columns
 from laborcost.operators.dedup import keep_last
-from laborcost.operators.skew import PREVIOUS, join_lookup, with_previous
+from laborcost.operators.skew import PREVIOUS, fits_broadcast, join_lookup, with_previous
 from laborcost.schemas import ABSENT, DROP_ORDER, SchemaMismatch, TableSpec
 
 # Columns that a comparison adds to those of the table. `_before` is the whole stored row, null for a new key.
@@ -43,13 +43,14 @@ def winning_rows(
     Rejected rows are set aside first, so a bad resend does not hide an earlier good row.
     """
     winners = keep_last(drops.where(~is_rejected(drops, spec)), [*spec.key, *per], order)
-    times = {name: clock_time(column(name)) for name in spec.clock_columns if name in drops.columns}
-    return winners.withColumns(times).drop(*[name for name in order if name not in (*spec.columns, *per)])
+    times = {name: padded_time(column(name)) for name in spec.clock_columns if name in drops.columns}
+    unneeded = [] if tuple(order) == spec.sequence else [name for name in order if name not in (*spec.columns, *per)]
+    return winners.withColumns(times).drop(*unneeded)
 
 
 def check_columns(spec: TableSpec, names: Sequence[str]) -> None:
     """Refuse a drop that lacks the key or brings a column that its table does not have."""
-    if unknown := [name for name in names if name not in (*spec.columns, ABSENT)]:
+    if unknown := [name for name in names if name not in (*spec.columns, *spec.sequence, ABSENT)]:
         raise SchemaMismatch(f"the drop has columns that {spec.name} lacks: {unknown}")
     if missing := [name for name in spec.key if name not in names]:
         raise SchemaMismatch(f"the drop lacks the key of {spec.name}: {missing}")
@@ -86,11 +87,11 @@ def compare(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
     """Each row of a drop, which has one per key, as it will be stored, with `_before` and `_status`.
 
     A column that the drop lacks, or that a row lists in `_absent`, keeps its stored value. In a sequenced
-    table, rows that are no more recent than the stored ones are left out.
+    table, rows with a position that is no later than the stored one are left out.
     """
     check_columns(spec, drop.columns)
     paired = drop.join(_stored_rows(stored, drop, spec), list(spec.key), "left")
-    if spec.sequence:
+    if spec.sequence and set(spec.sequence) <= set(drop.columns):
         paired = paired.where(_is_more_recent(spec))
     return paired.select(*_completed(drop, spec), BEFORE).withColumn(STATUS, change_status(spec))
 
@@ -105,7 +106,8 @@ def merge(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
     paired = drop.withColumn("_sent", F.lit(True)).join(_as_before(stored, spec), list(spec.key), "full")
     status = F.when(F.col("_sent"), change_status(spec)).otherwise(RETAINED)
     compared = paired.select(*_completed(drop, spec), BEFORE, "_sent").withColumn(STATUS, status)
-    chosen = [F.when(is_changed(), column(name)).otherwise(F.col(BEFORE)[name]).alias(name) for name in spec.columns]
+    changed, before = is_changed(), F.col(BEFORE)
+    chosen = [F.when(changed, column(name)).otherwise(before[name]).alias(name) for name in spec.stored_schema.names]
     return compared.select(*chosen, STATUS)
 
 
@@ -120,7 +122,7 @@ def compare_by_day(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Data
     All days are compared in one pass over the stored table. A key has at most one row per day in the window.
     """
     winners = winning_rows(drops, spec, per=["drop_date"])
-    day_before = F.lag(F.struct(*columns(spec.columns))).over(Window.partitionBy(*spec.key).orderBy("drop_date"))
+    day_before = F.lag(_whole_row(spec)).over(Window.partitionBy(*spec.key).orderBy("drop_date"))
     paired = winners.join(_stored_rows(stored, winners, spec), list(spec.key), "left")
     return paired.withColumn(BEFORE, F.coalesce(day_before, BEFORE)).withColumn(STATUS, change_status(spec))
 
@@ -134,13 +136,14 @@ def compare_in_sequence(stored: DataFrame, drops: DataFrame, spec: TableSpec) ->
     usable = drops.where(~is_rejected(drops, spec))
     known = _stored_rows(stored, usable.select(key).distinct(), spec)
     paired = join_lookup(usable, known, key, spread_by=spec.sequence[-1], how="left")
-    linked = with_previous(paired.where(_is_more_recent(spec)), key, spec.sequence, spec.columns, profile=usable)
-    return linked.withColumn(BEFORE, F.coalesce(PREVIOUS, BEFORE)).drop(PREVIOUS).withColumn(STATUS, change_status(spec))
+    recent = paired.where(_is_more_recent(spec))
+    linked = with_previous(recent, key, spec.sequence, spec.stored_schema.names, profile=usable)
+    return linked.withColumn(BEFORE, F.coalesce(PREVIOUS, BEFORE)).withColumn(STATUS, change_status(spec))
 
 
 def signed_versions(changes: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
     """Each compared row as its new version with `sign` 1 and, if it had one, its old version with `sign` -1."""
-    versions = F.posexplode(F.array(F.col(BEFORE), F.struct(*columns(spec.columns)))).alias("_is_new", "_row")
+    versions = F.posexplode(F.array(F.col(BEFORE), _whole_row(spec))).alias("_is_new", "_row")
     return (
         changes.select(*carried, versions)
         .where(F.col("_row").isNotNull())
@@ -148,17 +151,27 @@ def signed_versions(changes: DataFrame, spec: TableSpec, *carried: str) -> DataF
     )
 
 
+def narrowed_to(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows that a drop names."""
+    return stored.join(drop.select(*columns(spec.key)), list(spec.key), "left_semi")
+
+
+def _whole_row(spec: TableSpec) -> Column:
+    return F.struct(*columns(spec.stored_schema.names))
+
+
 def _as_before(stored: DataFrame, spec: TableSpec) -> DataFrame:
-    return stored.select(*columns(spec.key), F.struct(*columns(spec.columns)).alias(BEFORE))
+    return stored.select(*columns(spec.key), _whole_row(spec).alias(BEFORE))
 
 
 def _stored_rows(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored rows that a drop names, as `_before`, ready to be left-joined to it.
+    """The stored rows as `_before`, ready to be left-joined to a drop.
 
-    Spark cannot broadcast the outer side of a join. Narrowing the table first lets it broadcast the drop's keys
-    when they are few, so that the table is scanned but not shuffled.
+    Spark cannot broadcast the outer side of a join. If the drop's keys are few enough to broadcast, the table is
+    narrowed to them first, so that it is scanned but not shuffled.
     """
-    return _as_before(stored.join(drop.select(*columns(spec.key)), list(spec.key), "left_semi"), spec)
+    has_few_keys = fits_broadcast(drop.select(*columns(spec.key)))
+    return _as_before(narrowed_to(stored, drop, spec) if has_few_keys else stored, spec)
 
 
 def _is_more_recent(spec: TableSpec) -> Column:
@@ -168,14 +181,14 @@ def _is_more_recent(spec: TableSpec) -> Column:
 
 def _completed(drop: DataFrame, spec: TableSpec) -> list[Column]:
     """The table's columns for a drop row, in the table's types, filled from `_before` where it has none."""
-    sent = drop.columns
+    sent, schema = drop.columns, spec.stored_schema
 
     def value(name: str) -> Column:
         if name not in sent:
             return F.col(BEFORE)[name]
-        given = column(name).cast(spec.schema[name].dataType)
+        given = column(name).cast(schema[name].dataType)
         if ABSENT not in sent:
             return given
         return F.when(F.array_contains(ABSENT, name), F.col(BEFORE)[name]).otherwise(given)
 
-    return [value(name).alias(name) for name in spec.columns]
+    return [value(name).alias(name) for name in schema.names]

@@ -11,6 +11,7 @@ from laborcost.operators.cost import cost_columns
 from laborcost.operators.dedup import keep_last
 from laborcost.operators.hours import branch_staff, with_employee, with_minutes, within_employment
 from laborcost.operators.payroll import Calendar, pay_periods
+from laborcost.operators.skew import gathered_by
 from laborcost.schemas import ARCHIVE_ORDER, EMPLOYEES, TIMESHEETS, TableSpec
 
 
@@ -21,8 +22,8 @@ def month_end_versions(archive: DataFrame, key: str) -> DataFrame:
     row with a higher `arrival_no` was ingested. That is null for the row that stands today. Rows are first
     reduced to one per key and month, which bounds the window.
     """
-    dated = archive.withColumn("valid_from", month_of("ingest_date")).drop("ingest_date")
-    monthly = keep_last(dated, [key, "valid_from"], ARCHIVE_ORDER)
+    dated = archive.where(F.col(key).isNotNull()).withColumn("valid_from", month_of("ingest_date")).drop("ingest_date")
+    monthly = keep_last(gathered_by(dated, key), [key, "valid_from"], ARCHIVE_ORDER)
     later_rows = Window.partitionBy(key).orderBy(F.desc("arrival_no")).rowsBetween(Window.unboundedPreceding, -1)
     versions = monthly.withColumn("valid_through", F.add_months(F.min("valid_from").over(later_rows), -1))
     return versions.where(is_valid_in(F.col("valid_from"))).drop("arrival_no")

@@ -76,7 +76,7 @@ def work_days(timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataF
     `first_checkin` and `last_checkout` are in seconds since midnight. `minutes` is what the policy credits
     for the day, and `plain_minutes` what its sheets are worth on their own.
     """
-    sheets = timesheets.dropna(subset=["employee_id", "work_date"]).select(
+    sheets = timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL").select(
         "employee_id",
         "work_date",
         second_of_day(F.col("checkin")).alias("checkin"),

@@ -72,6 +72,16 @@ def join_lookup(
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def gathered_by(rows: DataFrame, *key: str, profile: DataFrame | None = None) -> DataFrame:
+    """Shuffle rows by a key now, unless one key is hot, so that all later grouping within keys shares that shuffle.
+
+    With a hot key the rows are returned as they are. The first, finer aggregate then shrinks that key in the
+    tasks that read it, at the price of a second shuffle. `profile` is as in `join_lookup`.
+    """
+    hashed = (rows if profile is None else profile).select(F.xxhash64(*key).alias("key"))
+    return rows if hot_keys(hashed, "key") else rows.repartition(*key)
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], profile: DataFrame | None = None
 ) -> DataFrame:

@@ -181,7 +181,7 @@ CSV_FIELDS = f"""(
 )"""
 
 CSV_VERDICTS = f"""(
-    SELECT l.*, CASE WHEN coalesce(trim(line, ' '), '') = '' THEN 'blank' ELSE coalesce(verdict, 'bad_file') END AS verdict
+    SELECT l.*, if(coalesce(trim(line, ' '), '') = '', 'blank', coalesce(verdict, 'bad_file')) AS verdict
     FROM drop_lines l LEFT JOIN (
         SELECT arrival_no,
             CASE WHEN bool_or(name IS NULL OR field IS NULL OR (text IS NOT NULL AND value IS NULL)) THEN 'malformed'
@@ -222,8 +222,8 @@ def csv_rows(target: str) -> str:
     )"""
 
 
-def after_csv(target: str) -> str:
-    """A stored table after all its CSV lines."""
+def after_csv(target: str, stored: str = "true") -> str:
+    """A table after all its CSV lines, starting from its rows that meet the `stored` condition."""
     key, *names = CSV_COLUMNS[target]
     last_sent = ", ".join(
         f"(list([{name}] ORDER BY drop_date, file_id, arrival_no) "
@@ -233,5 +233,6 @@ def after_csv(target: str) -> str:
     chosen = ", ".join(f"if(d.{name} IS NULL, s.{name}, d.{name}[1]) AS {name}" for name in names)
     return f"""(
         SELECT {key}, {chosen}
-        FROM {target} s FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} GROUP BY {key}) d USING ({key})
+        FROM (FROM {target} WHERE {stored}) s
+        FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} GROUP BY {key}) d USING ({key})
     )"""

@@ -42,7 +42,7 @@ def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet
         written(compare_by_day(timesheets, new_timesheet_drops, TIMESHEETS).where(is_changed())) as sheet_changes,
     ):
         rows = cost_changes_by_day(employees, timesheets, employee_changes, sheet_changes)
-        added = history.write_partitions(rows, day="drop_date")
+        added = history.write_partitions(rows, {"day": F.col("drop_date")})
     history.publish(current, rows.schema, {**current.parts, **added}, last_day=last_day and last_day.isoformat())
     _catch_up_tables(warehouse, *pending)
 

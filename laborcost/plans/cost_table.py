@@ -80,19 +80,15 @@ def refresh_scope(employees: DataFrame, employee_versions: DataFrame, sheet_vers
     )
 
 
-def refreshed_cost(
-    cost: DataFrame, scope: DataFrame, employees: DataFrame, timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS
-) -> DataFrame:
-    """The cost table with its rows in scope computed anew and all others as they are.
+def cost_in_scope(staff: DataFrame, timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataFrame:
+    """The cost rows in scope, from the staff of the branches in scope, each joined to the scope of the branch.
 
-    Only the staff of branches in scope are joined, and only sheets from the earliest month in scope are read.
+    Only sheets from the earliest month in scope are read.
     """
-    earliest = scope.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
+    earliest = staff.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
     sheets = timesheets.where(F.col("work_date") >= F.lit(earliest).cast("date"))
-    staff = join_lookup(employees, scope, "branch_id", spread_by="employee_id")
     work = credited_work(staff, sheets, policy).where(_is_in_scope(F.col("month_start")))
-    kept = cost.join(scope, "branch_id", "left").where(~_is_in_scope(F.make_date("year", "month", F.lit(1))))
-    return kept.select(*cost.columns).union(monthly_totals(work, staff).select(*cost_columns()))
+    return monthly_totals(work, staff).select(*cost_columns())
 
 
 def run_branch_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +122,17 @@ def _refresh_in_part(warehouse: Warehouse, employees: Version, timesheets: Versi
     if employee_changes is None or sheet_changes is None:
         return False
 
-    staff, sheets = warehouse.employees.read(employees), warehouse.timesheets.read(timesheets)
+    everyone, published = warehouse.employees.read(employees), warehouse.cost.read()
     employee_versions = signed_versions(employee_changes, warehouse.employees.spec)
     sheet_versions = signed_versions(sheet_changes, warehouse.timesheets.spec)
-    with cached(refresh_scope(staff, employee_versions, sheet_versions)) as scope:
-        cost = refreshed_cost(warehouse.cost.read(), scope, staff, sheets, policy)
+    # Once cached, the staff in scope have a known size, and are broadcast if a small change has made them few.
+    with (
+        cached(refresh_scope(everyone, employee_versions, sheet_versions)) as scope,
+        cached(join_lookup(everyone, scope, "branch_id", spread_by="employee_id")) as staff,
+    ):
+        kept = published.join(scope, "branch_id", "left").where(~_is_in_scope(F.make_date("year", "month", F.lit(1))))
+        recomputed = cost_in_scope(staff, warehouse.timesheets.read(timesheets), policy)
+        cost = kept.select(*published.columns).union(recomputed)
         warehouse.cost.replace(cost.orderBy(*COST_KEY), **_sources(employees, timesheets, policy))
     return True
 

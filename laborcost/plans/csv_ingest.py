@@ -14,7 +14,8 @@ from laborcost.plans.ingest import IngestReport
 from laborcost.plans.quarantine import set_aside
 from laborcost.schemas import CSV_ORDER, EMPLOYEES, TIMESHEETS, TableSpec, staging_schema
 from laborcost.session import run_together
-from laborcost.sources.csv_files import export_drops, exported_location, open_delivery, scan_lines, without_files
+from laborcost.sources.csv_export import as_csv_files
+from laborcost.sources.csv_files import open_delivery, scan_lines, without_files
 from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.keyed import ChangeCounts, KeyedTable
@@ -60,7 +61,7 @@ def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbere
             quarantined, days = run_together(
                 warehouse.spark,
                 lambda: set_aside(warehouse.quarantine(table, "csv"), rejected, _LINE_IDENTITY),
-                lambda: staging.write_partitions(_accepted(parsed, spec), day="drop_date"),
+                lambda: staging.write_partitions(_accepted(parsed, spec), {"day": F.col("drop_date")}),
             )
     parts = {**current.parts, **{f"{day}/{current.number + 1}": folder for day, folder in days.items()}}
     files = loaded + delivery.fingerprints
@@ -86,6 +87,13 @@ def apply_staged(warehouse: Warehouse, table: KeyedTable) -> ChangeCounts:
     return table.upsert(latest, staging_version=staged.number)
 
 
+def replace_from_staging(warehouse: Warehouse, table: KeyedTable) -> None:
+    """Replace the table by what all its staged rows amount to. Each column takes its last value sent."""
+    staging = warehouse.staging(table)
+    staged = staging.latest()
+    table.replace(keep_last_per_column(staging.read(staged), table.spec.key, CSV_ORDER), staging_version=staged.number)
+
+
 def ingest_csv(warehouse: Warehouse, table: KeyedTable, location: str) -> IngestReport:
     """Load the new CSV files under a location and upsert them, for any keyed table."""
     load = load_csv(warehouse, table, location)
@@ -125,10 +133,9 @@ def run_ingest_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_from_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    table, inbox = warehouse.keyed("clean", spec), warehouse.folder.new_folder("inbox-")
-    files, lines = read_csv_drops(spark, data_dir)
-    export_drops(files.where(F.col("target_table") == spec.name), lines, inbox, numbered=True)
-    load_csv(warehouse, table, exported_location(inbox, spec.name), numbered=True)
+    table = warehouse.keyed("clean", spec)
+    with as_csv_files(*read_csv_drops(spark, data_dir), [spec], numbered=True) as (location,):
+        load_csv(warehouse, table, location, numbered=True)
     return warehouse.staging(table).read().select("arrival_no", "drop_date", *spec.columns)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
@@ -17,7 +16,7 @@ from laborcost.plans.csv_ingest import apply_staged, load_csv
 from laborcost.plans.ingest import IngestReport, ingest_drops
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
-from laborcost.sources.csv_files import export_drops, exported_location
+from laborcost.sources.csv_export import as_csv_files
 from laborcost.sources.inputs import read_csv_drops, read_drops, read_stored
 from laborcost.sources.warehouse import Warehouse
 
@@ -81,10 +80,8 @@ def daily_increment_from_drops(
 def run_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the pending CSV drops, laid out as files, and return the cost table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    inbox, targets = warehouse.folder.new_folder("inbox-"), [spec.name for spec in TARGETS]
-    files, lines = read_csv_drops(spark, data_dir)
-    export_drops(files.where(F.col("target_table").isin(targets)), lines, inbox)
-    daily_increment(warehouse, *[exported_location(inbox, target) for target in targets])
+    with as_csv_files(*read_csv_drops(spark, data_dir), TARGETS) as locations:
+        daily_increment(warehouse, *locations)
     return warehouse.cost.read()
 
 

@@ -1,4 +1,4 @@
-"""Rebuilding the clean tables and the cost table from the raw archive, as of today or of an earlier day."""
+"""Rebuilding the clean tables and the cost table from everything received, as of today or of an earlier day."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from laborcost.operators.changes import lacks_key
 from laborcost.operators.dedup import keep_last
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import rebuild_cost
+from laborcost.plans.csv_ingest import load_csv, replace_from_staging
 from laborcost.plans.quarantine import set_aside
-from laborcost.schemas import ARCHIVE_ORDER
+from laborcost.schemas import ARCHIVE_ORDER, TARGETS
 from laborcost.session import run_together
-from laborcost.sources.inputs import read_archive, read_input
+from laborcost.sources.csv_export import as_csv_files
+from laborcost.sources.inputs import read_archive, read_csv_drops, read_input
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.warehouse import Warehouse
 
@@ -59,11 +61,38 @@ def full_snapshot(
     return warehouse.cost.read()
 
 
+def full_snapshot_from_csv(
+    warehouse: Warehouse, employees_csv: str, timesheets_csv: str, policy: HoursPolicy = PLAIN_HOURS
+) -> DataFrame:
+    """Load CSV files into staging, then replace all three tables from all that is staged; return the cost table.
+
+    This is the first load of a new warehouse. Later it restores lost tables, even once old files are gone.
+    """
+
+    def rebuild(table: KeyedTable, location: str) -> None:
+        load_csv(warehouse, table, location)
+        replace_from_staging(warehouse, table)
+
+    run_together(
+        warehouse.spark,
+        lambda: rebuild(warehouse.employees, employees_csv),
+        lambda: rebuild(warehouse.timesheets, timesheets_csv),
+    )
+    rebuild_cost(warehouse, policy)
+    return warehouse.cost.read()
+
+
 def run_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables from the whole archive and return the cost table."""
     return full_snapshot(Warehouse.scratch(spark), data_dir)
 
 
+def run_full_snapshot_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from nothing but the CSV drops, read as files, and return the cost table."""
+    with as_csv_files(*read_csv_drops(spark, data_dir), TARGETS) as locations:
+        return full_snapshot_from_csv(Warehouse.scratch(spark), *locations)
+
+
 def run_restore_from_raw(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
     """Restore all tables as they stood on a day and return the cost table."""
     return full_snapshot(Warehouse.scratch(spark), data_dir, as_of=day)

@@ -20,7 +20,7 @@ def land_drops(archive: Table, files: DataFrame, lines: DataFrame) -> None:
     current = archive.latest()
     listed = join_lookup(lines, files.drop("header_line"), "file_id", spread_by="arrival_no")
     rows = files.unionByName(listed, allowMissingColumns=True)
-    landed = archive.write_partitions(rows, target="target_table", day="drop_date")
+    landed = archive.write_partitions(rows, {"target": F.col("target_table"), "day": F.col("drop_date")})
     archive.publish(current, rows.schema, {**current.parts, **landed})
 
 

@@ -70,6 +70,11 @@ WITH staff AS {after_csv("employees")}, sheets AS {after_csv("timesheets")}
 {cost_table("staff", "sheets")}
 """
 
+COST_OF_CSV_ALONE_SQL = f"""
+WITH staff AS {after_csv("employees", stored="false")}, sheets AS {after_csv("timesheets", stored="false")}
+{cost_table("staff", "sheets")}
+"""
+
 ARCHIVE_INVENTORY_SQL = """
 SELECT file_id, target_table, drop_date, count(arrival_no) AS line_count,
     coalesce(sum(length(line)), 0)::BIGINT AS char_count

@@ -9,7 +9,7 @@ from laborcost.functions.months import month_of, year_and_month
 from laborcost.functions.shifts import is_employed_on
 from laborcost.operators.dedup import keep_last
 from laborcost.operators.hours import with_employee, with_minutes
-from laborcost.operators.skew import PREVIOUS, with_previous
+from laborcost.operators.skew import PREVIOUS, gathered_by, with_previous
 from laborcost.schemas import ARCHIVE_ORDER, EMPLOYEES, TIMESHEETS, TableSpec
 from laborcost.sources.inputs import read_archive, read_input
 
@@ -27,7 +27,8 @@ def duplicate_keys(archive: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("arrival_no").alias("kept_arrival_no"),
     )
     summed = [total(name).alias(name) for name, total in totals.items()]
-    ids = rows.groupBy("id", *spec.values).agg(*summed).groupBy("id").agg(F.count("*").alias("versions"), *summed)
+    versions = gathered_by(rows, "id").groupBy("id", *spec.values).agg(*summed)
+    ids = versions.groupBy("id").agg(F.count("*").alias("versions"), *summed)
     return ids.where(F.col("copies") > 1).select(
         F.lit(spec.name).alias("target"),
         "id",

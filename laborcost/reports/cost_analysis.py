@@ -5,13 +5,14 @@ Windows here are per branch and hold one row per month, so none grows with the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from laborcost.functions.months import year_and_month
 from laborcost.functions.rates import hours, per_hour
 from laborcost.operators.cost import branch_months
 from laborcost.operators.levels import roll_up
+from laborcost.operators.payroll import Calendar, branch_payroll
 from laborcost.sources.inputs import read_stored
 
 # A spread this small relative to the median is arithmetic noise, against which any month would look extreme.
@@ -20,7 +21,7 @@ _NEGLIGIBLE_SPREAD = 1e-6
 
 def cost_trend(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Each branch-month's cost beside that of a month and a year earlier, and of the last three months together."""
-    timeline = Window.partitionBy("branch_id").orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    timeline = _timeline()
     quarter, cost = timeline.rangeBetween(-2, 0), per_hour("pay", "minutes")
     return branch_months(employees, timesheets).select(
         "branch_id",
@@ -32,6 +33,34 @@ def cost_trend(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     )
 
 
+def cost_change_breakdown(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Why a branch's cost per hour moved since the month before: through pay per head, or through hours per head.
+
+    Cost is pay per head times heads per hour. Each factor's change is weighted by the other's mean over the two
+    months, so the two effects add up to the change exactly. Both months must have hours.
+    """
+    key = ["branch_id", "month_start"]
+    heads = branch_payroll(employees, Calendar.of(timesheets)).select(*key, "paid_employees")
+    factors = {"salary": F.col("pay") / F.col("paid_employees"), "heads": F.col("paid_employees") / hours("minutes")}
+    before = {name: F.max(factor).over(_timeline().rangeBetween(-1, -1)) for name, factor in factors.items()}
+    change = {name: factors[name] - before[name] for name in factors}
+    mean = {name: (factors[name] + before[name]) / 2 for name in factors}
+    return (
+        branch_months(employees, timesheets)
+        .where(F.col("minutes") > 0)
+        .join(heads, key)
+        .select(
+            "branch_id",
+            *year_and_month(),
+            (before["salary"] * before["heads"]).alias("previous_cost"),
+            per_hour("pay", "minutes").alias("cost_per_hour"),
+            (change["salary"] * mean["heads"]).alias("salary_effect"),
+            (change["heads"] * mean["salary"]).alias("hours_effect"),
+        )
+        .where(F.col("previous_cost").isNotNull())
+    )
+
+
 def cost_rollup(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Cost per hour from branch-years up to the whole company, always as summed pay over summed hours."""
     return roll_up(
@@ -88,6 +117,11 @@ def run_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_trend(*read_stored(spark, data_dir))
 
 
+def run_cost_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables' month-to-month cost changes, split by cause."""
+    return cost_change_breakdown(*read_stored(spark, data_dir))
+
+
 def run_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables' cost at every level above the branch-month."""
     return cost_rollup(*read_stored(spark, data_dir))
@@ -101,3 +135,8 @@ def run_costliest_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual branch-months in the stored tables."""
     return cost_outliers(*read_stored(spark, data_dir))
+
+
+def _timeline() -> WindowSpec:
+    """A branch's rows by month number, so that a range frame reaches back by calendar months, not by rows."""
+    return Window.partitionBy("branch_id").orderBy(F.year("month_start") * 12 + F.month("month_start"))

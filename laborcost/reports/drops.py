@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborcost.functions.columns import sum_where
@@ -11,7 +11,7 @@ from laborcost.operators import changes
 from laborcost.operators.changes import BEFORE, NEW, STATUS, UNCHANGED, UPDATED
 from laborcost.operators.csv_lines import check_headers, is_record, judge_lines, with_layout
 from laborcost.operators.hours import branch_staff, counting_sheets
-from laborcost.schemas import EMPLOYEES, TIMESHEETS, TableSpec
+from laborcost.schemas import EMPLOYEES, TARGETS, TIMESHEETS, TableSpec
 from laborcost.sources.folders import saved
 from laborcost.sources.inputs import read_csv_drops, read_drops, read_input, read_stored
 
@@ -35,6 +35,14 @@ def classify_changes(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Da
     return merged.select(*spec.key, F.col(STATUS).alias("status"))
 
 
+def change_summary(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row that counts the keys which the drops, taken as one, would add, update, resend and leave alone."""
+    compared = changes.compare(stored, changes.winning_rows(drops, spec), spec)
+    retained = stored.agg(F.count("*")).scalar() - F.col("updated_rows") - F.col("unchanged_rows")
+    counts = compared.agg(*_outcome_counts())
+    return counts.select(F.lit(spec.name).alias("target"), "*", retained.alias("retained_rows"))
+
+
 def changed_rows(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
     """The new and updated rows in the drops: all that an upsert really has to write."""
     return changes.pending_changes(stored, drops, spec).select(*spec.columns, F.col(STATUS).alias("status"))
@@ -121,6 +129,12 @@ def run_classify_employee_changes(spark: SparkSession, data_dir: str) -> DataFra
     return classify_changes(employees, drops, EMPLOYEES)
 
 
+def run_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the pending drops would change in each table."""
+    employees, timesheets = map(change_summary, read_stored(spark, data_dir), read_drops(spark, data_dir), TARGETS)
+    return employees.union(timesheets)
+
+
 def run_changed_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that the pending drops add or update."""
     timesheets, drops = read_input(spark, data_dir, "timesheets"), read_input(spark, data_dir, "timesheet_drops")
@@ -129,10 +143,8 @@ def run_changed_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that the pending drops change in either table."""
-    employees, timesheets = read_stored(spark, data_dir)
-    employee_drops, timesheet_drops = read_drops(spark, data_dir)
-    employee_fields = changed_fields(employees, employee_drops, EMPLOYEES)
-    return employee_fields.union(changed_fields(timesheets, timesheet_drops, TIMESHEETS))
+    employees, timesheets = map(changed_fields, read_stored(spark, data_dir), read_drops(spark, data_dir), TARGETS)
+    return employees.union(timesheets)
 
 
 def run_change_gate_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +162,9 @@ def _daily_counts(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataF
     received = drops.groupBy("drop_date").agg(
         F.count("*").alias("received"), F.count_if(changes.is_rejected(drops, spec)).alias("rejected")
     )
-    outcomes = [F.count_if(F.col(STATUS) == status).alias(f"{status}_rows") for status in (NEW, UPDATED, UNCHANGED)]
-    applied = changes.compare_by_day(stored, drops, spec).groupBy("drop_date").agg(*outcomes)
+    applied = changes.compare_by_day(stored, drops, spec).groupBy("drop_date").agg(*_outcome_counts())
     return received.unionByName(applied, allowMissingColumns=True).withColumn("source", F.lit(spec.name))
+
+
+def _outcome_counts() -> list[Column]:
+    return [F.count_if(F.col(STATUS) == status).alias(f"{status}_rows") for status in (NEW, UPDATED, UNCHANGED)]

@@ -11,6 +11,7 @@ from laborcost.functions.months import year_and_month
 from laborcost.functions.rates import hours
 from laborcost.functions.shifts import STANDARD_DAY_MINUTES, minutes_basis
 from laborcost.operators.hours import HoursPolicy, branch_staff, counting_sheets, with_minutes, work_days
+from laborcost.operators.skew import gathered_by
 from laborcost.sources.inputs import read_input, read_stored
 
 
@@ -87,9 +88,10 @@ def overlapping_sheets(timesheets: DataFrame) -> DataFrame:
     """
     day = ["employee_id", "work_date"]
     times = {name: minute_of_day(F.col(name)) for name in ("checkin", "checkout")}
+    dated = timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL")
+    measured = computed_once(dated, times).where(F.col("checkin") < F.col("checkout"))
     events = (
-        computed_once(timesheets.dropna(subset=day), times)
-        .where(F.col("checkin") < F.col("checkout"))
+        gathered_by(measured, *day, profile=dated)
         .select(*day, F.posexplode(F.array("checkout", "checkin")).alias("opens", "minute"))
         .groupBy(*day, "minute")
         .agg(F.sum("opens").alias("opened"), F.sum(F.col("opens") * 2 - 1).alias("change"))

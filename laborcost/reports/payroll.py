@@ -30,7 +30,10 @@ def employee_active_months(employees: DataFrame, timesheets: DataFrame) -> DataF
 def branch_month_salary(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Each branch's payroll in each calendar month. A month in which nobody is paid has one row of zeros."""
     calendar = Calendar.of(timesheets)
-    months = calendar.months().join(branch_payroll(employees, calendar), "month_start", "left")
+    paid = branch_payroll(employees, calendar)
+    # Not an outer join on the month, which would send every branch's row for a month to one task.
+    unpaid = calendar.months().subtract(paid.select("month_start").distinct())
+    months = paid.unionByName(unpaid, allowMissingColumns=True)
     return months.fillna(0, ["paid_employees", "pay"]).select(
         "branch_id", *year_and_month(), "paid_employees", F.col("pay").alias("total_salary_per_month")
     )

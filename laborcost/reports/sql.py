@@ -66,7 +66,8 @@ def _gate_counts(target: str, stored: str, raw: str, good: str, key: str, values
         ),
         outcomes AS (
             SELECT arrival_no, {status(key, values)} AS outcome
-            FROM winners d LEFT JOIN {table_by_day(stored, good, key, "<")} s ON s.day = d.drop_date AND s.{key} = d.{key}
+            FROM winners d
+            LEFT JOIN {table_by_day(stored, good, key, "<")} s ON s.day = d.drop_date AND s.{key} = d.{key}
         ),
         fates AS (
             SELECT drop_date AS day,
@@ -127,7 +128,8 @@ SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_quantity,
 FROM lineitem WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY l_orderkey, l_linenumber
-    ORDER BY l_shipdate DESC NULLS LAST, l_partkey DESC NULLS LAST, l_suppkey DESC NULLS LAST, l_quantity DESC NULLS LAST
+    ORDER BY l_shipdate DESC NULLS LAST, l_partkey DESC NULLS LAST, l_suppkey DESC NULLS LAST,
+        l_quantity DESC NULLS LAST
 )
 """
 
@@ -145,6 +147,25 @@ SELECT branch_id, {YEAR_MONTH}, max(cost) FILTER (back = 0) AS cost_per_hour,
 FROM earlier GROUP BY branch_id, month_start
 """
 
+COST_CHANGE_BREAKDOWN_SQL = f"""
+WITH months AS (
+    SELECT branch_id, month_start, pay / heads AS pay_each, minutes / 60 / heads AS hours_each
+    FROM {branch_months()}
+    JOIN (SELECT branch_id, month_start, count(*) AS heads FROM {_PAID_MONTHS} GROUP BY ALL)
+        USING (branch_id, month_start)
+    WHERE minutes > 0
+),
+paired AS (
+    SELECT c.branch_id, c.month_start, p.pay_each / p.hours_each AS neither, c.pay_each / p.hours_each AS pay_moved,
+        p.pay_each / c.hours_each AS hours_moved, c.pay_each / c.hours_each AS all_moved
+    FROM months c JOIN months p ON p.branch_id = c.branch_id AND p.month_start + INTERVAL 1 MONTH = c.month_start
+)
+SELECT branch_id, {YEAR_MONTH}, neither AS previous_cost, all_moved AS cost_per_hour,
+    ((pay_moved - neither) + (all_moved - hours_moved)) / 2 AS salary_effect,
+    ((hours_moved - neither) + (all_moved - pay_moved)) / 2 AS hours_effect
+FROM paired
+"""
+
 COST_ROLLUP_SQL = f"""
 WITH months AS (SELECT branch_id, {YEAR_MONTH}, pay, minutes FROM {branch_months()})
 SELECT level, branch_id, year, month, sum(pay)::BIGINT AS total_salary, sum(minutes)::DOUBLE / 60 AS total_hours,
@@ -160,8 +181,9 @@ GROUP BY level, branch_id, year, month
 """
 
 COSTLIEST_BRANCHES_SQL = f"""
-SELECT {YEAR_MONTH}, (row_number() OVER (PARTITION BY month_start ORDER BY pay / minutes DESC, branch_id))::INT AS cost_rank,
-    branch_id, {per_hour()} AS cost_per_hour, {per_hour("sum(pay) OVER w", "sum(minutes) OVER w")} AS company_cost_per_hour
+SELECT {YEAR_MONTH},
+    (row_number() OVER (PARTITION BY month_start ORDER BY pay / minutes DESC, branch_id))::INT AS cost_rank, branch_id,
+    {per_hour()} AS cost_per_hour, {per_hour("sum(pay) OVER w", "sum(minutes) OVER w")} AS company_cost_per_hour
 FROM {branch_months()} WHERE minutes > 0
 WINDOW w AS (PARTITION BY month_start)
 QUALIFY cost_rank <= 10
@@ -211,7 +233,8 @@ WITH days AS (
     FROM {branch_months()}
 ),
 months AS (
-    SELECT branch_id, month_start, minutes, pay, coalesce(sum(salary), 0)::DOUBLE / day(last_day(month_start)) AS prorated
+    SELECT branch_id, month_start, minutes, pay,
+        coalesce(sum(salary), 0)::DOUBLE / day(last_day(month_start)) AS prorated
     FROM days JOIN employees USING (branch_id) WHERE {IS_EMPLOYED} GROUP BY branch_id, month_start, minutes, pay
 )
 SELECT branch_id, {YEAR_MONTH}, minutes::DOUBLE / 60 AS hours, prorated AS prorated_salary,
@@ -254,6 +277,18 @@ SELECT employee_id, {status("employee_id", EMPLOYEE_VALUES)} AS status
 FROM {EMPLOYEE_DROP} d FULL JOIN employees s USING (employee_id)
 """
 
+CHANGE_SUMMARY_SQL = f"""
+WITH statuses AS (
+    SELECT 'employees' AS target, status FROM ({EMPLOYEE_STATUSES_SQL})
+    UNION ALL
+    SELECT 'timesheets', {status("timesheet_id", SHEET_VALUES)}
+    FROM {SHEET_DROP} d FULL JOIN {_STORED_SHEETS} s USING (timesheet_id)
+)
+SELECT target, count(*) FILTER (status = 'new') AS new_rows, count(*) FILTER (status = 'updated') AS updated_rows,
+    count(*) FILTER (status = 'unchanged') AS unchanged_rows, count(*) FILTER (status = 'retained') AS retained_rows
+FROM (VALUES ('employees'), ('timesheets')) targets (target) LEFT JOIN statuses USING (target) GROUP BY target
+"""
+
 CHANGED_TIMESHEETS_SQL = f"""
 SELECT d.*, {status("timesheet_id", SHEET_VALUES)} AS status
 FROM {SHEET_DROP} d LEFT JOIN {_STORED_SHEETS} s USING (timesheet_id) WHERE status <> 'unchanged'
@@ -277,9 +312,12 @@ FROM (
 AFFECTED_BRANCH_MONTHS_SQL = f"""
 WITH staff_after AS {EMPLOYEES_AFTER_DROPS}, sheets_after AS {SHEETS_AFTER_DROPS},
 either_staff AS (FROM employees UNION ALL FROM staff_after),
-sheet_versions AS (FROM (FROM timesheets UNION ALL FROM sheets_after) SEMI JOIN ({CHANGED_TIMESHEETS_SQL}) USING (timesheet_id)),
+sheet_versions AS (
+    FROM (FROM timesheets UNION ALL FROM sheets_after) SEMI JOIN ({CHANGED_TIMESHEETS_SQL}) USING (timesheet_id)
+),
 moved AS (
-    SELECT branch_id FROM either_staff JOIN ({EMPLOYEE_STATUSES_SQL}) USING (employee_id) WHERE status IN ('new', 'updated')
+    SELECT branch_id FROM either_staff JOIN ({EMPLOYEE_STATUSES_SQL}) USING (employee_id)
+    WHERE status IN ('new', 'updated')
 )
 SELECT branch_id, {YEAR_MONTH}
 FROM (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import ArrayType, DataType, DateType, LongType, StringType, StructField, StructType
 
@@ -29,7 +29,8 @@ class TableSpec:
         key: The columns that identify a row.
         clock_columns: Text columns that hold a time of day. They are validated and compared by value.
         csv_names: The CSV header names of columns that are called differently there.
-        sequence: Columns that say how recent a row is. Where set, a row never replaces a more recent one.
+        position: Columns of its drops that say how recent a row is. Where set, the table is *sequenced*: it keeps
+            them beside each row, unseen by readers, and a row never replaces a more recent one.
     """
 
     name: str
@@ -37,7 +38,7 @@ class TableSpec:
     key: tuple[str, ...]
     clock_columns: tuple[str, ...] = ()
     csv_names: Mapping[str, str] = field(default_factory=dict)
-    sequence: tuple[str, ...] = ()
+    position: StructType = field(default_factory=StructType)
 
     def __post_init__(self) -> None:
         if not self.key or not set(self.key) <= set(self.columns):
@@ -50,16 +51,20 @@ class TableSpec:
     @property
     def values(self) -> list[str]:
         """The columns whose change makes a row count as updated."""
-        return [name for name in self.columns if name not in self.key + self.sequence]
+        return [name for name in self.columns if name not in self.key]
 
     @property
     def csv_columns(self) -> list[str]:
         return [self.csv_names.get(name, name) for name in self.columns]
 
-    def sequenced_by(self, position: StructType) -> TableSpec:
-        """This table, with the position in its feed kept on every row."""
-        schema = StructType(self.schema.fields + position.fields)
-        return replace(self, schema=schema, sequence=tuple(position.fieldNames()))
+    @property
+    def sequence(self) -> tuple[str, ...]:
+        return tuple(self.position.fieldNames())
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns as they are stored: the table's own, then the position."""
+        return StructType(self.schema.fields + self.position.fields)
 
 
 EMPLOYEES = TableSpec(

@@ -1,4 +1,4 @@
-"""CSV drops as files: reading them in the order they were sent, and writing archived drops out again.
+"""Reading CSV drop files in the order in which they were sent.
 
 A location is one file or a folder of any depth. Each file starts with its own header and has one record per
 line. Its drop date is the last YYYY-MM-DD in its path, or else the day it was last modified (UTC). The first
@@ -16,17 +16,14 @@ from datetime import UTC, date, datetime
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, Row
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from laborcost.operators.csv_lines import LAYOUT, OK, check_headers
 from laborcost.operators.skew import join_lookup
 from laborcost.schemas import TableSpec
-from laborcost.sources.folders import Folder, cached
-
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+from laborcost.sources.folders import cached
 
 
 @dataclass(frozen=True)
@@ -107,47 +104,6 @@ def open_delivery(
         )
 
 
-def export_drops(files: DataFrame, lines: DataFrame, folder: Folder, numbered: bool = False) -> None:
-    """Write drops held as tables out as CSV files, under `target_table=…/drop_date=…/file_id=…/`.
-
-    A large file is written by many tasks, as consecutive pieces that each repeat the header. A line break or
-    byte-order mark inside a line would change how it is read back, and is written as U+FFFD.
-
-    Args:
-        numbered: Put each line's `arrival_no` in front of it, so that loading restores the same numbers.
-    """
-    header, line = F.coalesce("header_line", F.lit("")), F.coalesce("line", F.lit(""))
-    if numbered:
-        header, line = F.concat(F.lit("arrival_no,"), header), F.concat_ws(",", "arrival_no", line)
-    place = ["target_table", "drop_date", "file_id"]
-    listed = join_lookup(lines, files, "file_id", spread_by="arrival_no")
-    # The row that stands for the file itself has no arrival_no, and so sorts before the file's lines.
-    ordered = (
-        listed.unionByName(files, allowMissingColumns=True)
-        .repartitionByRange(*place, "arrival_no")
-        .sortWithinPartitions(*place, "arrival_no")
-        .withColumn("starts_piece", F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0)
-    )
-    texts = (
-        F.when(F.col("arrival_no").isNull(), F.array(header))
-        .when(F.col("starts_piece"), F.array(header, line))
-        .otherwise(F.array(line))
-    )
-    (
-        ordered.select(*place, "arrival_no", F.posexplode(texts).alias("position", "text"))
-        .sortWithinPartitions(*place, "arrival_no", "position")
-        .select(*place, F.regexp_replace("text", "[\r\n﻿]", "�").alias("text"))
-        .write.mode("append")
-        .partitionBy(*place)
-        .text(folder.location)
-    )
-
-
-def exported_location(folder: Folder, target: str) -> str:
-    """The location under which `export_drops` puts the files for one table."""
-    return folder.make(f"target_table={target}")
-
-
 def place_in_feed(path: str, modified: int) -> tuple[date, int]:
     """The drop date and file id of a file, from its path and its modification time in epoch seconds."""
     for found in reversed(list(re.finditer(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", path))):
@@ -188,5 +144,5 @@ def _place_blocks(summaries: list[Row], last_arrival_no: int) -> list[dict]:
     return placed
 
 
-def _after_first_field(name: str):
+def _after_first_field(name: str) -> Column:
     return F.substr(name, F.instr(name, ",") + 1)

@@ -71,12 +71,17 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder that this run has named itself. It is the only kind that the library ever removes."""
+    """A folder that this run has named itself. It is the only kind that the library rearranges or removes."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
         self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, parent.path(self.name))
 
+    def move(self, name: str, to: str) -> None:
+        """Rename something inside this folder in one step."""
+        if not self._fs.rename(self._child(name), self._child(to)):
+            raise OSError(f"could not move {self.path(name)} to {self.path(to)}")
+
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path(self.location), True)
 
@@ -96,16 +101,22 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
 
 
 @contextmanager
-def written(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into shared scratch space, for as long as the block runs."""
-    folder = scratch_folder(rows.sparkSession)
+def temporary_folder(spark: SparkSession) -> Iterator[NewFolder]:
+    """A scratch folder for as long as the block runs."""
+    folder = scratch_folder(spark)
     try:
-        rows.write.parquet(folder.location)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+        yield folder
     finally:
         folder.discard()
 
 
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once into shared scratch space, for as long as the block runs."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield saved(rows, folder.location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for as long as the block runs. Lost partitions are computed again."""
@@ -115,8 +126,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space, where they stay for a result that is read later."""
-    location = scratch_folder(rows.sparkSession).location
+def saved(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute rows once, by default into shared scratch space, where they stay for a result that is read later."""
+    location = location or scratch_folder(rows.sparkSession).location
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

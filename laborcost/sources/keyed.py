@@ -1,9 +1,10 @@
 """Tables with one row per key that take upserts without being rewritten.
 
-A day's drop changes a tiny share of the timesheets, scattered over years, so rewriting the affected files would
-rewrite nearly all of them. An upsert instead writes only its changed rows, as a *change set* beside the base,
-and readers let the latest change set win. Change sets keep each row's earlier version, which tells later steps
-what to recompute. They are compacted once there are many.
+A day's drop corrects a tiny share of the timesheets, scattered over years, so rewriting the affected files would
+rewrite nearly all of them. An upsert instead writes only its changed rows, as a *change set* beside the base.
+Its added rows are simply read along with the base; its few replaced rows take the place of earlier ones. Change
+sets keep each row's earlier version, which tells later steps what to recompute, and are compacted once there are
+many.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from laborcost.schemas import LONG, STRING, TableSpec, schema_of
 from laborcost.sources.folders import Folder
 from laborcost.sources.tables import BASE, Table, Version
 
-MAX_CHANGE_SETS = 16
+# A table is compacted when it has more parts than this; an upsert adds up to two.
+MAX_PARTS = 32
 
 # Change sets are folded into the base once they take this share of its bytes; until then only into each other.
 FOLD_SHARE = 0.1
 
+_ADDED, _REPLACED = "rows=added", "rows=replaced"
 _WRITTEN_IN = "_written_in"
 
 
@@ -51,34 +54,47 @@ class KeyedTable(Table):
     Args:
         buckets: Write the base bucketed by key into this many files. Reads and upserts then never shuffle it,
             even when the changed keys are too many to broadcast. Aim for a few hundred megabytes per bucket.
+            Left out, a bucketed table keeps the number that it has.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int | None = None) -> None:
-        super().__init__(spark, location, spec.schema)
+        super().__init__(spark, location, spec.stored_schema)
         self.spec = spec
         self.buckets = buckets
 
-    def adopt(self, location: str) -> None:
-        """Make existing Parquet data the whole table without copying it. That data is only ever read."""
-        self._publish_base(self.latest(), Folder(self.spark, location).location, buckets=None)
-
     def read(self, version: Version | None = None) -> DataFrame:
+        return self.read_stored(version).drop(*self.spec.sequence)
+
+    def read_stored(self, version: Version | None = None) -> DataFrame:
+        """Like `read`, with each row's position if the table is sequenced."""
         version = version or self.latest()
-        base = self._read_base(version)
-        if not (folders := _change_sets(version)):
-            return base
-        key, all_columns = list(self.spec.key), columns(self.spec.columns)
-        untouched = base.join(self._read_change_sets(folders).select(*columns(key)), key, "left_anti")
-        return untouched.select(*all_columns).union(self._last_changes(folders).select(*all_columns))
+        rows = self._read_base(version)
+        if added := _folders(version, _ADDED):
+            rows = rows.union(self.read_folders(added, self.spec.stored_schema))
+        if replaced := _folders(version, _REPLACED):
+            key, all_columns = list(self.spec.key), columns(rows.columns)
+            untouched = rows.join(self._read_changes(replaced).select(*columns(key)), key, "left_anti")
+            rows = untouched.select(*all_columns).union(self._last_changes(replaced).select(*all_columns))
+        return rows
+
+    def adopt(self, location: str) -> None:
+        """Make existing Parquet data the whole table without copying it. That data is only ever read."""
+        self._publish_replacement(self.latest(), Folder(self.spark, location).location, buckets=None)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         current = self.latest()
-        base = self._write_base(rows.select(*columns(self.spec.columns)))
-        self._publish_base(current, base, buckets=self.buckets, **notes)
+        base = self._write_base(rows.select(*columns(self.spec.columns)), current)
+        self._publish_replacement(current, base, buckets=self._buckets(current), **notes)
 
     def compare(self, drop: DataFrame) -> DataFrame:
         """What a drop with one row per key would do to the table; see `changes.compare`."""
-        return changes.compare(self.read(), drop, self.spec)
+        current = self.latest()
+        stored = self.read_stored(current)
+        if current.notes.get("buckets"):
+            # Spark moves this join down to the base, where the buckets spare it the shuffle.
+            changes.check_columns(self.spec, drop.columns)
+            stored = changes.narrowed_to(stored, drop, self.spec)
+        return changes.compare(stored, drop, self.spec)
 
     def upsert(self, drop: DataFrame, **notes: Any) -> ChangeCounts:
         """Add the new keys of a drop with one row per key and update the others. Nothing is deleted."""
@@ -87,24 +103,21 @@ class KeyedTable(Table):
     def apply(self, compared: DataFrame, **notes: Any) -> ChangeCounts:
         """Publish rows from `compare` as a change set. With nothing to write and no notes, nothing is published."""
         current, seen = self.latest(), Observation()
+        number = current.number + 1
         # An unchanged row is still written if its time is spelled anew or its position in the feed has moved.
         exact = self.spec.clock_columns + self.spec.sequence
         is_written = is_changed() | any_of(~column(name).eqNullSafe(F.col(BEFORE)[name]) for name in exact)
-        rows = compared.observe(seen, *_status_counts(), F.count_if(is_written).alias("written")).where(is_written)
-        with self.new_data_folder() as folder:
-            rows.withColumn(_WRITTEN_IN, F.lit(current.number + 1).cast(LONG)).write.parquet(folder.location)
+        to_write = compared.observe(seen, *_status_counts()).where(is_written)
+        kind = F.when(F.col(STATUS) == NEW, "added").otherwise("replaced")
+        written = self.write_partitions(to_write.withColumn(_WRITTEN_IN, F.lit(number).cast(LONG)), {"rows": kind})
 
-        observed, parts = dict(seen.get), dict(current.parts)
-        if observed.pop("written"):
-            parts[_change_set(current.number + 1)] = folder.name
-        else:
-            folder.discard()
-        counts = ChangeCounts(**observed)
+        counts = ChangeCounts(**seen.get)
         if counts.changed:
-            notes["changed_in"] = current.number + 1
-        if notes or parts != current.parts:
-            self.publish(current, self.spec.schema, parts, **notes)
-        if len(_change_sets(self.latest())) > MAX_CHANGE_SETS:
+            notes["changed_in"] = number
+        if written or notes:
+            change_set = {f"{leaf}/{number}": folder for leaf, folder in written.items()}
+            self.publish(current, self.spec.stored_schema, {**current.parts, **change_set}, **notes)
+        if len(self.latest().parts) > MAX_PARTS:
             self.compact()
         return counts
 
@@ -114,10 +127,10 @@ class KeyedTable(Table):
         Returns the written rows with their `_status`, and the counts.
         """
         current, seen = self.latest(), Observation()
-        merged = changes.merge(self.read(current), drop, self.spec)
-        base = self._write_base(merged, seen)
-        self._publish_base(current, base, buckets=self.buckets)
-        return self.read_folders([base], merged.schema), ChangeCounts(**seen.get)
+        merged = changes.merge(self.read_stored(current), drop, self.spec)
+        base = self._write_base(merged, current, seen)
+        self._publish_replacement(current, base, buckets=self._buckets(current))
+        return self.read_folders([base], merged.schema).drop(*self.spec.sequence), ChangeCounts(**seen.get)
 
     def changes_since(self, number: int, version: Version) -> DataFrame | None:
         """The new and updated rows of all upserts after version `number`, up to `version`, with `_before`.
@@ -126,56 +139,64 @@ class KeyedTable(Table):
         """
         if not version.notes.get("replaced_in", 0) <= number <= version.number:
             return None
-        folders = [self.version(n).parts.get(_change_set(n)) for n in range(number + 1, version.number + 1)]
-        return self._read_change_sets([folder for folder in folders if folder]).where(is_changed()).drop(_WRITTEN_IN)
+        later = [self.version(n) for n in range(number + 1, version.number + 1)]
+        folders = [each.parts.get(f"{kind}/{each.number}") for each in later for kind in (_ADDED, _REPLACED)]
+        return self._read_changes([folder for folder in folders if folder]).where(is_changed()).drop(_WRITTEN_IN)
 
     def compact(self, fold_share: float = FOLD_SHARE) -> None:
         """Publish the same rows in fewer folders. A `fold_share` of 0 always rewrites the base."""
-        current = self.latest()
-        folders, base = _change_sets(current), current.parts.get(BASE)
-        if base is None or sum(map(self.folder.size, folders)) >= fold_share * self.folder.size(base):
-            self.publish(current, self.spec.schema, {BASE: self._write_base(self.read(current))}, buckets=self.buckets)
-        elif len(folders) > 1:
-            with self.new_data_folder() as folder:
-                self._last_changes(folders).write.parquet(folder.location)
-            self.publish(current, self.spec.schema, {BASE: base, "changes-compacted": folder.name})
-
-    def _publish_base(self, current: Version, base: str, **notes: Any) -> None:
+        current, schema = self.latest(), self.spec.stored_schema
+        base, added, replaced = current.parts.get(BASE), _folders(current, _ADDED), _folders(current, _REPLACED)
+        if base is None or sum(map(self.folder.size, added + replaced)) >= fold_share * self.folder.size(base):
+            folded = self._write_base(self.read_stored(current), current)
+            self.publish(current, schema, {BASE: folded}, buckets=self._buckets(current))
+        else:
+            merged = {_ADDED: self.read_folders(added, schema), _REPLACED: self._last_changes(replaced)}
+            parts = {f"{kind}/compacted": self.write(rows) for kind, rows in merged.items()}
+            self.publish(current, schema, {BASE: base, **parts})
+
+    def _publish_replacement(self, current: Version, base: str, **notes: Any) -> None:
         number = current.number + 1
-        self.publish(current, self.spec.schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)
+        self.publish(current, self.spec.stored_schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)
 
-    def _write_base(self, rows: DataFrame, seen: Observation | None = None) -> str:
-        key = self.spec.key
-        if self.buckets:
-            rows = rows.repartition(self.buckets, *columns(key))
-        writer = (rows.observe(seen, *_status_counts()) if seen else rows).write
+    def _buckets(self, current: Version) -> int | None:
+        return self.buckets or current.notes.get("buckets")
+
+    def _write_base(self, rows: DataFrame, current: Version, seen: Observation | None = None) -> str:
+        key, buckets = self.spec.key, self._buckets(current)
+        if buckets:
+            rows = rows.repartition(buckets, *columns(key))
+        if seen:
+            rows = rows.observe(seen, *_status_counts())
+        if not buckets:
+            return self.write(rows)
         with self.new_data_folder() as folder:
-            if self.buckets:
-                bucketed = writer.bucketBy(self.buckets, *key).sortBy(*key)
-                bucketed.saveAsTable(_catalog_name(folder.name), format="parquet", path=folder.location)
-            else:
-                writer.parquet(folder.location)
+            bucketed = rows.write.bucketBy(buckets, *key).sortBy(*key)
+            bucketed.saveAsTable(_catalog_name(folder.name), format="parquet", path=folder.location)
         return folder.name
 
     def _read_base(self, version: Version) -> DataFrame:
-        base, buckets = version.parts.get(BASE), version.notes.get("buckets")
+        base, buckets, schema = version.parts.get(BASE), version.notes.get("buckets"), self.spec.stored_schema
         if not buckets:
-            return self.read_folders([base] if base else [], self.spec.schema)
+            return self.read_folders([base] if base else [], schema)
         # Spark learns of buckets only through the catalog, and this session's may not know the folder yet.
         name, key = _catalog_name(base), ", ".join(f"`{part}`" for part in self.spec.key)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.spec.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :location",
             args={"location": self.folder.path(base)},
         )
-        return self.spark.table(name).select(*columns(self.spec.columns))
+        rows = self.spark.table(name)
+        unset = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.position if f.name not in rows.columns}
+        return rows.withColumns(unset).select(*columns(schema.names))
 
-    def _read_change_sets(self, folders: list[str]) -> DataFrame:
-        added = schema_of(**{BEFORE: self.spec.schema, STATUS: STRING, _WRITTEN_IN: LONG})
-        return self.read_folders(folders, StructType(self.spec.schema.fields + added.fields))
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        schema = self.spec.stored_schema
+        extra = schema_of(**{BEFORE: schema, STATUS: STRING, _WRITTEN_IN: LONG})
+        return self.read_folders(folders, StructType(schema.fields + extra.fields))
 
     def _last_changes(self, folders: list[str]) -> DataFrame:
-        rows = self._read_change_sets(folders)
+        rows = self._read_changes(folders)
         return rows if len(folders) == 1 else keep_last(rows, self.spec.key, [_WRITTEN_IN])
 
 
@@ -188,12 +209,8 @@ def _status_counts() -> list[Column]:
     return [F.count_if(F.col(STATUS) == status).alias(status) for status in (NEW, UPDATED, UNCHANGED, RETAINED)]
 
 
-def _change_set(number: int) -> str:
-    return f"changes-{number}"
-
-
-def _change_sets(version: Version) -> list[str]:
-    return [folder for name, folder in version.parts.items() if name != BASE]
+def _folders(version: Version, kind: str) -> list[str]:
+    return [folder for name, folder in version.parts.items() if name.startswith(kind)]
 
 
 def _catalog_name(folder: str) -> str:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,10 +82,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole table."""
-        current = self.latest()
-        with self.new_data_folder() as folder:
-            rows.write.parquet(folder.location)
-        self.publish(current, rows.schema, {BASE: folder.name}, **notes)
+        self.publish(self.latest(), rows.schema, {BASE: self.write(rows)}, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add rows and return their number. With no rows and no notes, an existing table stays as it is."""
@@ -101,15 +98,23 @@ class Table:
             self.publish(current, rows.schema, parts, **notes)
         return count
 
-    def write_partitions(self, rows: DataFrame, **levels: str) -> dict[str, str]:
-        """Write rows into a folder per value of some columns, and return the folders for `publish`.
+    def write(self, rows: DataFrame) -> str:
+        """Write rows into a folder, and return it for `publish`."""
+        with self.new_data_folder() as folder:
+            rows.write.parquet(folder.location)
+        return folder.name
+
+    def write_partitions(self, rows: DataFrame, levels: Mapping[str, Column]) -> dict[str, str]:
+        """Write rows into a folder per value of some expressions, and return these by name for `publish`.
 
-        `day="drop_date"` gives parts named like `day=2025-01-01`. The column itself stays in the files.
+        A level `day` of dates gives names like `day=2025-01-01`. The files keep all columns of the rows.
         """
         with self.new_data_folder() as folder:
-            labelled = rows.withColumns({level: F.col(name) for level, name in levels.items()})
-            labelled.write.partitionBy(*levels).parquet(folder.location)
-        return {leaf: f"{folder.name}/{leaf}" for leaf in folder.glob("/".join(f"{level}=*" for level in levels))}
+            rows.withColumns(levels).write.partitionBy(*levels).parquet(folder.location)
+        leaves = folder.glob("/".join(f"{level}=*" for level in levels))
+        if not leaves:
+            folder.discard()
+        return {leaf: f"{folder.name}/{leaf}" for leaf in leaves}
 
     @contextmanager
     def new_data_folder(self) -> Iterator[NewFolder]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laborcost.schemas import DROP_POSITION, EMPLOYEES, TIMESHEETS, TableSpec, staging_schema
@@ -27,7 +27,7 @@ class Warehouse:
     Args:
         buckets: Bucket the timesheets by key; see `KeyedTable`. Set it for any table of cluster size.
         sequenced: Keep on every clean row the `drop_date` and `arrival_no` of the drop row that last set it,
-            so that drops may be applied in any order. The streams need this.
+            so that drops may be applied in any order. The streams need this. Tables written that way stay so.
     """
 
     def __init__(
@@ -46,14 +46,10 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.buckets = buckets
-        self.sequenced = sequenced
-
-        def spec_of(target: TableSpec, name: str, key: Sequence[str]) -> TableSpec:
-            spec = replace(target, name=name, key=tuple(key))
-            return spec.sequenced_by(DROP_POSITION) if sequenced else spec
-
-        self.employees = self.keyed("clean", spec_of(EMPLOYEES, employees_table, employees_key))
-        self.timesheets = self.keyed("clean", spec_of(TIMESHEETS, timesheets_table, timesheets_key), buckets)
+        employees = replace(EMPLOYEES, name=employees_table, key=tuple(employees_key))
+        timesheets = replace(TIMESHEETS, name=timesheets_table, key=tuple(timesheets_key))
+        self.employees = self._clean_table(employees, None, sequenced)
+        self.timesheets = self._clean_table(timesheets, buckets, sequenced)
         self.cost = self.table("mart", cost_table)
         self.cost_history = self.table("mart", f"{cost_table}_history")
 
@@ -62,10 +58,18 @@ class Warehouse:
         """A new warehouse in shared scratch space: empty, or starting from the clean tables of a data folder."""
         warehouse = cls(spark, scratch_folder(spark).location, sequenced=sequenced)
         if data_dir is not None:
-            warehouse.employees.adopt(input_path(data_dir, "employees"))
-            warehouse.timesheets.adopt(input_path(data_dir, "timesheets"))
+            warehouse.adopt(data_dir)
         return warehouse
 
+    def adopt(self, data_dir: str) -> None:
+        """Make the employees and timesheets of a data folder the clean tables. They are not copied or changed."""
+        self.employees.adopt(input_path(data_dir, EMPLOYEES.name))
+        self.timesheets.adopt(input_path(data_dir, TIMESHEETS.name))
+
+    def read_clean(self) -> tuple[DataFrame, DataFrame]:
+        """The current employees and timesheets, as the reports take them."""
+        return self.employees.read(), self.timesheets.read()
+
     def table(self, zone: str, name: str, schema: StructType | None = None) -> Table:
         """Any table in one of the zones."""
         return Table(self.spark, self.folder.path(f"{zone}/{name}"), schema)
@@ -81,3 +85,9 @@ class Warehouse:
     def quarantine(self, table: KeyedTable, feed: str) -> Table:
         """What one feed of a clean table, such as 'csv' or 'drops', delivered in vain."""
         return self.table("quarantine", f"{table.spec.name}_{feed}")
+
+    def _clean_table(self, spec: TableSpec, buckets: int | None, sequenced: bool) -> KeyedTable:
+        published = self.table("clean", spec.name, spec.schema).latest().schema
+        if sequenced or set(DROP_POSITION.names) <= set(published.names):
+            spec = replace(spec, position=DROP_POSITION)
+        return self.keyed("clean", spec, buckets)

@@ -9,15 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from laborcost.operators.changes import BEFORE, STATUS, change_status
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
 
 
+def parquet_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below a folder."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], Any], output: Table, feed: str, every: str | None
 ) -> StreamingQuery:

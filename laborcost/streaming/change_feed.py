@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,15 +52,15 @@ def start_employee_feed(warehouse: Warehouse, inbox: str, every: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > feed.latest().notes.get("batch", -1):
-            feed.append(real_changes(employees.read(), batch, employees.spec), batch=batch_id)
+            feed.append(real_changes(employees.read_stored(), batch, employees.spec), batch=batch_id)
         ingest_drops(warehouse, employees, batch)
 
-    return start_batches(drop_stream(warehouse, inbox, EMPLOYEES), handle, feed, "drops", every)
+    return start_batches(drop_stream(employees, inbox), handle, feed, "drops", every)
 
 
 def run_stream_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pending employee drops against the stored employees and return the feed."""
     warehouse = Warehouse.scratch(spark, data_dir, sequenced=True)
-    inbox, drops = warehouse.folder.path("inbox"), read_input(spark, data_dir, "employee_drops")
-    replay_rows({inbox: drops}, "drop_date", lambda: start_employee_feed(warehouse, inbox))
+    drops = read_input(spark, data_dir, "employee_drops")
+    replay_rows([drops], "drop_date", partial(start_employee_feed, warehouse))
     return employee_feed(warehouse).read()

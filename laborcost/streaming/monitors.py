@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from laborcost.operators.skew import join_lookup
 from laborcost.schemas import ARCHIVE_ORDER, DATE, LONG, STRING, TIMESHEETS, TableSpec, archive_schema, schema_of
 from laborcost.sources.inputs import read_input
 from laborcost.sources.warehouse import Warehouse
-from laborcost.streaming.batches import add_to_totals, start_batches
+from laborcost.streaming.batches import add_to_totals, parquet_stream, start_batches
 from laborcost.streaming.replay import replay_rows
 
 # What the standing version of each sheet has added to the totals; no branch if it does not count.
@@ -25,7 +27,8 @@ BOOKED_SHEETS = TableSpec(
     name="booked_sheets",
     schema=schema_of(timesheet_id=LONG, branch_id=LONG, work_date=DATE, minutes=IntegerType()),
     key=TIMESHEETS.key,
-).sequenced_by(schema_of(arrival_no=LONG))
+    position=schema_of(arrival_no=LONG),
+)
 
 DAILY_HOURS = TableSpec(
     name="daily_hours",
@@ -64,7 +67,7 @@ def start_daily_hours(warehouse: Warehouse, inbox: str, every: str | None = None
     def handle(batch: DataFrame, _: int) -> None:
         rows = _with_employee(with_minutes(batch), warehouse)
         rows = rows.withColumn("branch_id", F.when(is_employed_on(F.col("work_date")), F.col("branch_id")))
-        booked.upsert(keep_last(rows.select(*BOOKED_SHEETS.columns), BOOKED_SHEETS.key, ARCHIVE_ORDER))
+        booked.upsert(keep_last(rows.select(*BOOKED_SHEETS.stored_schema.names), BOOKED_SHEETS.key, ARCHIVE_ORDER))
 
         current = booked.latest()
         changes = booked.changes_since(totals.latest().notes.get("booked", 0), current)
@@ -121,23 +124,22 @@ def missing_time_alerts(warehouse: Warehouse) -> DataFrame:
 def run_stream_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the timesheet archive against the stored employees and return hours per branch and day."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    inbox, archive = warehouse.folder.path("inbox"), read_input(spark, data_dir, "timesheets_staging")
-    replay_rows({inbox: archive}, "ingest_date", lambda: start_daily_hours(warehouse, inbox))
+    archive = read_input(spark, data_dir, "timesheets_staging")
+    replay_rows([archive], "ingest_date", partial(start_daily_hours, warehouse))
     return daily_hours(warehouse)
 
 
 def run_stream_missing_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the timesheet archive against the stored employees and return the monitoring table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    inbox, archive = warehouse.folder.path("inbox"), read_input(spark, data_dir, "timesheets_staging")
-    replay_rows({inbox: archive}, "ingest_date", lambda: start_missing_time_alerts(warehouse, inbox))
+    archive = read_input(spark, data_dir, "timesheets_staging")
+    replay_rows([archive], "ingest_date", partial(start_missing_time_alerts, warehouse))
     return missing_time_alerts(warehouse)
 
 
 def _raw_sheets(warehouse: Warehouse, inbox: str) -> DataFrame:
-    return warehouse.spark.readStream.schema(archive_schema(TIMESHEETS)).parquet(inbox)
+    return parquet_stream(warehouse.spark, inbox, archive_schema(TIMESHEETS))
 
 
 def _with_employee(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    employees = warehouse.employees.read().drop(*warehouse.employees.spec.sequence)
-    return join_lookup(rows, employees, "employee_id", spread_by="arrival_no", how="left")
+    return join_lookup(rows, warehouse.employees.read(), "employee_id", spread_by="arrival_no", how="left")

@@ -1,44 +1,56 @@
-"""Feeding a stored backlog to a stream, oldest days first, as it would have arrived."""
+"""Feeding a stored backlog to a stream, oldest days first, as it would have arrived.
+
+The backlog is written out once and then moved into the stream's inbox in a few deliveries of whole days. The
+stream catches up and stops after each, and resumes from its saved progress, as it does under a scheduler.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laborcost.session import run_together
+from laborcost.sources.csv_export import export_drops
+from laborcost.sources.folders import temporary_folder
 
 DELIVERIES = 3
 
 
-def replay(
-    days: DataFrame, deliver: Callable[[Column], None], start: Callable[[], StreamingQuery], deliveries: int = DELIVERIES
+def replay_rows(
+    backlogs: Sequence[DataFrame], day: str, start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
-    """Deliver a backlog in spans of whole days, and after each one run the stream until it has caught up.
-
-    The stream stops in between and resumes from its saved progress, as it does under a scheduler.
-
-    Args:
-        days: One date column, holding the days of the backlog.
-        deliver: Writes the rows that meet a condition on that column to where the stream reads.
-    """
-    (day,) = days.columns
-    backlog = sorted(row[day] for row in days.distinct().collect())
-    for index in range(deliveries):
-        if span := backlog[index * len(backlog) // deliveries : (index + 1) * len(backlog) // deliveries]:
-            deliver(F.col(day).between(span[0], span[-1]))
-            start().awaitTermination()
-
-
-def replay_rows(backlogs: Mapping[str, DataFrame], day: str, start: Callable[[], StreamingQuery]) -> None:
-    """`replay` for streams that read Parquet: each backlog is delivered to the folder that it is listed under."""
-    days = reduce(DataFrame.union, [rows.select(day) for rows in backlogs.values()])
-
-    def deliver(span: Column) -> None:
-        writes = [partial(rows.where(span).write.parquet, inbox, mode="append") for inbox, rows in backlogs.items()]
-        run_together(days.sparkSession, *writes)
-
-    replay(days, deliver, start)
+    """Replay tables as Parquet files, cut by their `day` column. `start` is given one inbox per table."""
+    all_days = reduce(DataFrame.union, [rows.select(day) for rows in backlogs]).distinct()
+    first_days = [span[0] for span in _spans([row[day] for row in all_days.collect()], deliveries)]
+    delivery = sum(((F.col(day) >= first).cast("int") for first in first_days[1:]), F.lit(0))
+    with temporary_folder(all_days.sparkSession) as folder:
+        for feed, rows in enumerate(backlogs):
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path(f"backlog/{feed}"))
+        inboxes = [folder.make(f"inbox/{feed}") for feed in range(len(backlogs))]
+        for number in range(len(first_days)):
+            for name in folder.glob(f"backlog/*/delivery={number}"):
+                folder.move(name, name.replace("backlog", "inbox"))
+            start(*inboxes).awaitTermination()
+
+
+def replay_csv(
+    files: DataFrame, lines: DataFrame, target: str, start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
+    """Replay the CSV drops for one table as files. `start` is given the inbox."""
+    with temporary_folder(files.sparkSession) as folder:
+        export_drops(files.where(F.col("target_table") == target), lines, folder)
+        inbox = folder.make("inbox")
+        for span in _spans(folder.glob("target_table=*/drop_date=*"), deliveries):
+            for name in span:
+                folder.move(name, "inbox/" + name.rpartition("/")[2])
+            start(inbox).awaitTermination()
+
+
+def _spans(days: list, count: int) -> list[tuple]:
+    """Days in order, cut into at most `count` runs."""
+    return list(batched(sorted(days), math.ceil(len(days) / count))) if days else []

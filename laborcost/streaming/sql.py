@@ -15,7 +15,9 @@ from laborcost.operators.sql import (
 
 TIMESHEETS_AFTER_CSV_SQL = f"FROM {after_csv('timesheets')}"
 
-_CHANGED_NAMES = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in EMPLOYEE_VALUES)
+_CHANGED_NAMES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in EMPLOYEE_VALUES
+)
 
 EMPLOYEE_FEED_SQL = f"""
 SELECT arrival_no, drop_date, {EMPLOYEE_COLUMNS}, if(is_new, 'new', 'updated') AS change_type,

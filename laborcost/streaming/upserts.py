@@ -6,6 +6,8 @@ it, so batches may be cut anywhere, come out of order or come again without chan
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,20 +16,21 @@ from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import refresh_cost
 from laborcost.plans.csv_ingest import apply_staged, load_lines
 from laborcost.plans.ingest import ingest_drops
-from laborcost.schemas import EMPLOYEES, TIMESHEETS, TableSpec, drop_schema
+from laborcost.schemas import EMPLOYEES, TIMESHEETS, drop_schema
 from laborcost.session import run_together
-from laborcost.sources.csv_files import export_drops, exported_location, scan_lines
+from laborcost.sources.csv_files import scan_lines
 from laborcost.sources.inputs import read_csv_drops, read_drops, read_input
+from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.warehouse import Warehouse
-from laborcost.streaming.batches import start_batches
-from laborcost.streaming.replay import replay, replay_rows
+from laborcost.streaming.batches import parquet_stream, start_batches
+from laborcost.streaming.replay import replay_csv, replay_rows
 
 
-def drop_stream(warehouse: Warehouse, inbox: str, spec: TableSpec) -> DataFrame:
-    """The Parquet drops for one table that arrive in a folder."""
-    if not warehouse.sequenced:
+def drop_stream(table: KeyedTable, inbox: str) -> DataFrame:
+    """The Parquet drops for a clean table that arrive in a folder."""
+    if not table.spec.sequence:
         raise ValueError("streams of drop rows need a warehouse opened with sequenced=True")
-    return warehouse.spark.readStream.schema(drop_schema(spec)).parquet(inbox)
+    return parquet_stream(table.spark, inbox, drop_schema(table.spec))
 
 
 def start_timesheet_upserts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -36,7 +39,7 @@ def start_timesheet_upserts(warehouse: Warehouse, inbox: str, every: str | None
     def handle(batch: DataFrame, _: int) -> None:
         ingest_drops(warehouse, warehouse.timesheets, batch)
 
-    return start_batches(drop_stream(warehouse, inbox, TIMESHEETS), handle, warehouse.timesheets, "drops", every)
+    return start_batches(drop_stream(warehouse.timesheets, inbox), handle, warehouse.timesheets, "drops", every)
 
 
 def start_csv_upserts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -64,8 +67,8 @@ def start_cost_updates(
     The two feeds run as one stream, so the cost table has a single writer. A sheet that comes before its
     employee is stored, and counts from the batch that brings the employee.
     """
-    employees = drop_stream(warehouse, employee_inbox, EMPLOYEES).withColumn("is_sheet", F.lit(False))
-    sheets = drop_stream(warehouse, timesheet_inbox, TIMESHEETS).withColumn("is_sheet", F.lit(True))
+    employees = drop_stream(warehouse.employees, employee_inbox).withColumn("is_sheet", F.lit(False))
+    sheets = drop_stream(warehouse.timesheets, timesheet_inbox).withColumn("is_sheet", F.lit(True))
 
     def handle(batch: DataFrame, _: int) -> None:
         employee_drops = batch.where("NOT is_sheet").select(*drop_schema(EMPLOYEES).fieldNames())
@@ -84,31 +87,22 @@ def start_cost_updates(
 def run_stream_upsert_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pending timesheet drops onto the stored table and return it."""
     warehouse = Warehouse.scratch(spark, data_dir, sequenced=True)
-    inbox, drops = warehouse.folder.path("inbox"), read_input(spark, data_dir, "timesheet_drops")
-    replay_rows({inbox: drops}, "drop_date", lambda: start_timesheet_upserts(warehouse, inbox))
-    return warehouse.timesheets.read().select(*TIMESHEETS.columns)
+    drops = read_input(spark, data_dir, "timesheet_drops")
+    replay_rows([drops], "drop_date", partial(start_timesheet_upserts, warehouse))
+    return warehouse.timesheets.read()
 
 
 def run_stream_csv_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pending timesheet CSV drops, as files, onto the stored table and return it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    inbox = warehouse.folder.new_folder("inbox-")
-    all_files, lines = read_csv_drops(spark, data_dir)
-    files = all_files.where(F.col("target_table") == TIMESHEETS.name)
-    replay(
-        files.select("drop_date"),
-        lambda span: export_drops(files.where(span), lines, inbox),
-        lambda: start_csv_upserts(warehouse, exported_location(inbox, TIMESHEETS.name)),
-    )
+    replay_csv(*read_csv_drops(spark, data_dir), TIMESHEETS.name, partial(start_csv_upserts, warehouse))
     return warehouse.timesheets.read()
 
 
 def run_stream_branch_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both kinds of pending drop onto the stored tables and return the cost table."""
     warehouse = Warehouse.scratch(spark, data_dir, sequenced=True)
-    inboxes = [warehouse.folder.path(f"inbox/{spec.name}") for spec in (EMPLOYEES, TIMESHEETS)]
-    backlogs = dict(zip(inboxes, read_drops(spark, data_dir)))
-    replay_rows(backlogs, "drop_date", lambda: start_cost_updates(warehouse, *inboxes))
+    replay_rows(read_drops(spark, data_dir), "drop_date", partial(start_cost_updates, warehouse))
     # Without any drop there was no batch to build the cost table.
     refresh_cost(warehouse)
     return warehouse.cost.read()

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
@@ -23,6 +27,50 @@ def shared_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(module: ModuleType, step: str, after: bool = False) -> Iterator[None]:
+    """Make a job die at one of its module's functions, just before or just after it runs, and expect that."""
+    real = getattr(module, step)
+
+    def dying(*args, **kwargs):
+        if after:
+            real(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(module, step, dying), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def write_csv(path: Path, *lines: str) -> Path:
+    """A file with the given lines, in a folder that is made if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return path
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """Every file below a folder with the time it was last written, to show that a step changed nothing."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     """Rows as a table. Dates may be given as ISO text."""
 
@@ -58,7 +106,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with dates as ISO text."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [column.cast(pa.string()) if pa.types.is_date(column.type) else column for column in table.columns]
     return in_order(zip(*[column.to_pylist() for column in columns]))
 
@@ -82,14 +130,18 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(actual) == len(wanted), f"extra rows: {actual[shared:][:5]}, missing rows: {wanted[shared:][:5]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} is not {expected.schema.types}"
     assert_rows(actual, rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _is_close(got, want) -> bool:
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(want))
