@@ -30,7 +30,10 @@ _SHEETS_FOR_LENGTH = 3
 _SHEETS_FOR_SPREAD = 10
 
 # Even for the most punctual employee, a quarter of an hour either way is not unusual.
-_LEAST_SPREAD_MINUTES = 15
+_LEAST_SPREAD = 15
+
+# An odd length, which is what gets paid, points to an error more than a normal shift at an odd hour does.
+SIGNAL_WEIGHTS = {"length": 1.0, "checkin": 0.25, "checkout": 0.25}
 
 
 def predict_missing_minutes(employees: DataFrame, timesheets: DataFrame, learn_before: date) -> DataFrame:
@@ -73,34 +76,28 @@ def held_out_error(predictions: DataFrame) -> Row:
 def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Score every sheet by how far it departs from its employee's habits, and rank the likeliest errors first.
 
-    Check-in, check-out and length are each held against the employee's median, in units of their interquartile
-    range, going the short way about the clock; so night shifts are usual for those who work them. `score` is the
-    greatest of the three and `signal` names it. Someone with few sheets is held against the branch. A sheet
-    with nothing to compare scores 0. Equal scores share a `review_rank`.
+    Length, check-in and check-out are each held against the employee's median, in units of their interquartile
+    range, so night shifts are usual for those who work them. Someone with few sheets is held against the branch.
+    The `*_off` columns give each departure in minutes, and `score` is their weighted sum; a sheet with nothing to
+    compare scores 0. Equal scores share a `review_rank`.
     """
     times = computed_once(timesheets, {f"_{name}": minute_of_day(F.col(name)) for name in ("checkin", "checkout")})
     sheets = times.withColumn("_length", F.pmod(F.col("_checkout") - F.col("_checkin"), MINUTES_PER_DAY))
-    signals = ("checkin", "checkout", "length")
     learned = (
         sheets.where(F.col("employee_id").isNotNull())
         .groupBy("employee_id")
-        .agg(*[_habit_on_the_clock(F.col(f"_{signal}")).alias(signal) for signal in signals])
+        .agg(*[_habit_on_the_clock(F.col(f"_{signal}")).alias(signal) for signal in SIGNAL_WEIGHTS])
     )
-    parts = [F.col(signal)[part].alias(f"{part}_{signal}") for signal in signals for part in ("usual", "spread")]
+    parts = [F.col(name)[part].alias(f"{part}_{name}") for name in SIGNAL_WEIGHTS for part in ("usual", "spread")]
     habits = _completed_from_branch(saved(learned.select("employee_id", *parts)), employees)
 
-    scored = saved(
-        with_employee(sheets, habits, how="left", profile=timesheets)
-        .withColumns({f"off_{signal}": _minutes_off(signal) for signal in signals})
-        .withColumn("worst", F.greatest(*[_departure(signal) for signal in signals]))
-        .select(*timesheets.columns, "worst.*")
-        .fillna(0.0, "score")
+    departures = {f"{signal}_off": _minutes_off(signal) for signal in SIGNAL_WEIGHTS}
+    score = sum(
+        F.coalesce(F.abs(f"{signal}_off"), F.lit(0)) * weight / F.greatest(f"spread_{signal}", F.lit(_LEAST_SPREAD))
+        for signal, weight in SIGNAL_WEIGHTS.items()
     )
-    # Scores have two decimals and cannot pass half a day over the least spread, so there are under 5000 of them.
-    higher = Window.partitionBy(F.col("score").isNull()).orderBy(F.desc("score"))
-    rank = (F.sum("count").over(higher) - F.col("count") + 1).alias("review_rank")
-    ranks = scored.groupBy("score").count().select("score", rank)
-    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
+    scored = with_employee(sheets, habits, how="left", profile=timesheets).withColumns(departures)
+    return _ranked(saved(scored.select(*timesheets.columns, *departures, (F.floor(score * 100) / 100).alias("score"))))
 
 
 def run_predict_missing_minutes(
@@ -146,9 +143,12 @@ def _minutes_off(signal: str) -> Column:
     return F.pmod(F.col(f"_{signal}") - F.col(f"usual_{signal}").cast("int") + half_day, MINUTES_PER_DAY) - half_day
 
 
-def _departure(signal: str) -> Column:
-    """One signal of a sheet as `score`, `signal` and `minutes_off`; null if it cannot be compared."""
-    off, spread = F.col(f"off_{signal}"), F.greatest(f"spread_{signal}", F.lit(_LEAST_SPREAD_MINUTES))
-    score = F.floor(F.abs(off) * 100 / spread) / 100
-    departure = F.struct(score.alias("score"), F.lit(signal).alias("signal"), off.alias("minutes_off"))
-    return F.when(off.isNotNull(), departure)
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add `review_rank` from a count per score, without sorting the sheets.
+
+    A score has two decimals and is at most 72, half a day over the least spread times the weights. So the window
+    and the broadcast hold at most 7201 rows.
+    """
+    rank = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count") + 1
+    ranks = scored.groupBy("score").count().select("score", rank.alias("review_rank"))
+    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")

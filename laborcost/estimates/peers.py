@@ -50,7 +50,8 @@ def branch_peer_groups(employees: DataFrame, timesheets: DataFrame, groups: int
     standardised = [(trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, scales)]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     laid_out = points.repartition(count // _BRANCHES_PER_TASK + 1, "branch_id").sortWithinPartitions("branch_id")
-    model = KMeans(k=groups, seed=0, maxIter=_MAX_ITERATIONS).fit(laid_out)
+    # Unlike the block solver, the row solver copes with fewer distinct branches than groups.
+    model = KMeans(k=groups, seed=0, maxIter=_MAX_ITERATIONS, solver="row").fit(laid_out)
     by_centre = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1].tolist())
     numbers = {cluster: number for number, (cluster, _) in enumerate(by_centre)}
     peer_group = lookup(numbers, F.col("prediction"), 0).alias("peer_group")

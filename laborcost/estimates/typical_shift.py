@@ -1,5 +1,7 @@
 """Each branch's usual shift length, as a grounded alternative to the flat eight-hour default."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +40,7 @@ def _trimmed(lengths: Column, counts: Column, deviations: int) -> Column:
         while True:
             count, total, squares = (int(sheets @ minutes**power) for power in range(3))
             # Both sides are scaled by the count to stay whole numbers, so a sheet exactly at the limit is kept.
-            stays = np.abs(count * minutes - total) <= deviations * (count * squares - total**2) ** 0.5
+            stays = np.abs(count * minutes - total) <= math.isqrt(deviations**2 * (count * squares - total**2))
             if stays.all():
                 return count, total / count, minutes.min(), minutes.max()
             minutes, sheets = minutes[stays], sheets[stays]

@@ -18,6 +18,8 @@ from laborcost.schemas import ABSENT, DROP_ORDER, SchemaMismatch, TableSpec
 STATUS, BEFORE = "_status", "_before"
 NEW, UPDATED, UNCHANGED, RETAINED = "new", "updated", "unchanged", "retained"
 
+_NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
+
 
 def lacks_key(spec: TableSpec) -> Column:
     """Whether a row has a null in its key."""
@@ -48,12 +50,17 @@ def winning_rows(
     return winners.withColumns(times).drop(*unneeded)
 
 
-def check_columns(spec: TableSpec, names: Sequence[str]) -> None:
-    """Refuse a drop that lacks the key or brings a column that its table does not have."""
-    if unknown := [name for name in names if name not in (*spec.columns, *spec.sequence, ABSENT)]:
+def check_columns(spec: TableSpec, drop: DataFrame) -> None:
+    """Refuse a drop that lacks the key, or has a column that its table lacks or cannot hold without loss."""
+    sent = {field.name: field.dataType.simpleString() for field in drop.schema if field.name != ABSENT}
+    stored = {field.name: field.dataType.simpleString() for field in spec.stored_schema}
+    if unknown := [name for name in sent if name not in stored]:
         raise SchemaMismatch(f"the drop has columns that {spec.name} lacks: {unknown}")
-    if missing := [name for name in spec.key if name not in names]:
+    if missing := [name for name in spec.key if name not in sent]:
         raise SchemaMismatch(f"the drop lacks the key of {spec.name}: {missing}")
+    for name, sent_type in sent.items():
+        if sent_type not in (stored[name], "void", *_NARROWER_TYPES.get(stored[name], ())):
+            raise SchemaMismatch(f"{name} is {stored[name]} in {spec.name}, but {sent_type} in the drop")
 
 
 def comparable(spec: TableSpec, name: str, value: Column) -> Column:
@@ -89,7 +96,7 @@ def compare(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
     A column that the drop lacks, or that a row lists in `_absent`, keeps its stored value. In a sequenced
     table, rows with a position that is no later than the stored one are left out.
     """
-    check_columns(spec, drop.columns)
+    check_columns(spec, drop)
     paired = drop.join(_stored_rows(stored, drop, spec), list(spec.key), "left")
     if spec.sequence and set(spec.sequence) <= set(drop.columns):
         paired = paired.where(_is_more_recent(spec))
@@ -102,7 +109,7 @@ def merge(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
     New and updated rows take the drop's values. Unchanged rows, and the 'retained' ones that the drop does not
     name, stay as they are stored. This is one full outer join, meant for drops about as large as the table.
     """
-    check_columns(spec, drop.columns)
+    check_columns(spec, drop)
     paired = drop.withColumn("_sent", F.lit(True)).join(_as_before(stored, spec), list(spec.key), "full")
     status = F.when(F.col("_sent"), change_status(spec)).otherwise(RETAINED)
     compared = paired.select(*_completed(drop, spec), BEFORE, "_sent").withColumn(STATUS, status)

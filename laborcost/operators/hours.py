@@ -45,7 +45,7 @@ def with_minutes(timesheets: DataFrame) -> DataFrame:
 def with_employee(
     sheets: DataFrame, employees: DataFrame, how: str = "inner", profile: DataFrame | None = None
 ) -> DataFrame:
-    """Join each sheet to its employee, however many sheets one badge has."""
+    """Join each sheet to its employee, however many sheets one badge has. `profile` is as in `join_lookup`."""
     return join_lookup(sheets, employees, "employee_id", spread_by="timesheet_id", how=how, profile=profile)
 
 
@@ -59,9 +59,9 @@ def within_employment(work: DataFrame) -> DataFrame:
     return work.where(is_employed_on(F.col("work_date"))).withColumn("month_start", month_of("work_date"))
 
 
-def counting_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+def counting_sheets(employees: DataFrame, timesheets: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """The sheets that count, with their `span`, `minutes`, `month_start` and their employee's columns."""
-    return within_employment(with_employee(with_minutes(timesheets), employees))
+    return within_employment(with_employee(with_minutes(timesheets), employees, profile=profile))
 
 
 def measured_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
@@ -97,14 +97,16 @@ def work_days(timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataF
     return days
 
 
-def credited_work(employees: DataFrame, timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataFrame:
+def credited_work(
+    employees: DataFrame, timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS, profile: DataFrame | None = None
+) -> DataFrame:
     """The work that counts, with the `minutes` that the policy credits and the `plain_minutes` without it.
 
     A row is a sheet, or an employee's day if the policy has a rule about days.
     """
     if policy.merge_days or policy.daily_cap is not None:
         return within_employment(work_days(timesheets, policy).join(employees, "employee_id"))
-    return counting_sheets(employees, timesheets).withColumns(
+    return counting_sheets(employees, timesheets, profile).withColumns(
         {"plain_minutes": F.col("minutes"), "minutes": _credited(F.col("span"), policy)}
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +17,11 @@ PREVIOUS = "_previous"
 # The share of rows looked at to find hot keys. It only steers how work is split, never what is computed.
 _PROFILE_FRACTION = 0.01
 
-# A hot key's rows are ordered in runs of at most this many arrival numbers.
-_RUN_LENGTH = 1 << 18
+# A key seen no more often than this has a few hundred rows, which any task can take.
+_CHANCE_SIGHTINGS = 3
+
+# A hot key is cut into more pieces than there are partitions, since pieces are hashed and some will meet in one.
+_PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,7 +42,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(most + 1)
     )
-    return [row[key] for row in largest[1:] if row["size"] * most > largest[0]["size"]]
+    return [row[key] for row in largest[1:] if row["size"] > max(largest[0]["size"] / most, _CHANCE_SIGHTINGS)]
 
 
 def join_lookup(
@@ -65,8 +69,7 @@ def join_lookup(
     hot = hot_keys(facts if profile is None else profile, key)
     if not hot:
         return facts.join(lookup, key, how)
-    # More salts than partitions, because salts are hashed to partitions and some will meet in one.
-    salts = F.when(_is_among(key, hot), 4 * _shuffle_partitions(facts)).otherwise(1).cast("long")
+    salts = F.when(_is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(facts)).otherwise(1).cast("long")
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -87,28 +90,31 @@ def with_previous(
 ) -> DataFrame:
     """Add `_previous`: a struct of the `values` of the row before this one in its key, null for the first.
 
-    The last `order` column must be an integer that is unique within a key, such as an arrival number. The rows
-    of a hot key are not sent to one task. They are cut into runs and ordered there; only the first and last
-    row of each run are then brought together to link the runs. `profile` is as in `join_lookup`.
+    The last `order` column must be a number that is unique within a key, such as an arrival number. The rows of
+    a hot key are not sent to one task. They are cut into runs at quantiles of that number and ordered there; only
+    the first and last row of each run are then brought together to link the runs. `profile` is as in `join_lookup`.
     """
     value = F.struct(*values)
     by_key = Window.partitionBy(key).orderBy(*order)
-    hot = hot_keys(rows if profile is None else profile, key)
+    profile = rows if profile is None else profile
+    hot = hot_keys(profile, key)
     if not hot:
         return rows.withColumn(PREVIOUS, F.lag(value).over(by_key))
 
-    run = F.struct(*order[:-1], F.expr(f"{order[-1]} div {_RUN_LENGTH}"))
+    is_hot, runs = _is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(rows)
+    cutter = QuantileDiscretizer(numBuckets=runs, relativeError=0.5 / runs, inputCol=order[-1], outputCol="_run")
     in_run = Window.partitionBy(key, "_run").orderBy(*order)
     is_inner = F.lag(order[-1]).over(in_run).isNotNull() & F.lead(order[-1]).over(in_run).isNotNull()
     across_runs = Window.partitionBy(key, F.when(F.col("_is_inner"), F.col("_run"))).orderBy(*order)
     linked = (
-        rows.where(_is_among(key, hot))
-        .withColumn("_run", run)
+        cutter.fit(profile.where(is_hot))
+        .transform(rows.where(is_hot))
+        .withColumn("_run", F.struct(*order[:-1], "_run"))
         .withColumns({PREVIOUS: F.lag(value).over(in_run), "_is_inner": is_inner})
         .withColumn(PREVIOUS, F.coalesce(PREVIOUS, F.lag(value).over(across_runs)))
         .drop("_run", "_is_inner")
     )
-    return rows.where(~_is_among(key, hot)).withColumn(PREVIOUS, F.lag(value).over(by_key)).unionByName(linked)
+    return rows.where(~is_hot).withColumn(PREVIOUS, F.lag(value).over(by_key)).unionByName(linked)
 
 
 def _is_among(key: str, values: list) -> Column:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laborcost.operators.changes import compare_by_day, is_changed
 from laborcost.operators.history import cost_changes_by_day
 from laborcost.plans.ingest import ingest_drops
-from laborcost.schemas import EMPLOYEES, TIMESHEETS
 from laborcost.session import run_together
 from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_drops
@@ -23,8 +24,8 @@ def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet
     """For each new day of drops, append the branch-months whose cost it changed, then apply it to the tables.
 
     A day gets a folder of its own, which is never rewritten; one without changes gets none. Days up to the last
-    one appended are closed and skipped, so a rerun adds nothing. A backlog of days takes one pass over the
-    timesheets, not one per day.
+    one appended are closed and skipped, so a rerun adds nothing; hand a day in only once both its drops are
+    complete. A backlog of days takes one pass over the timesheets, not one per day.
     """
     history, pending = warehouse.cost_history, (employee_drops, timesheet_drops)
     _catch_up_tables(warehouse, *pending)
@@ -36,12 +37,11 @@ def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet
     if last_day is None and current.number:
         return
 
-    employees, timesheets = warehouse.employees.read(), warehouse.timesheets.read()
     with (
-        written(compare_by_day(employees, new_employee_drops, EMPLOYEES).where(is_changed())) as employee_changes,
-        written(compare_by_day(timesheets, new_timesheet_drops, TIMESHEETS).where(is_changed())) as sheet_changes,
+        written(_changes_by_day(warehouse.employees, new_employee_drops)) as employee_changes,
+        written(_changes_by_day(warehouse.timesheets, new_timesheet_drops)) as sheet_changes,
     ):
-        rows = cost_changes_by_day(employees, timesheets, employee_changes, sheet_changes)
+        rows = cost_changes_by_day(*warehouse.read_clean(), employee_changes, sheet_changes)
         added = history.write_partitions(rows, {"day": F.col("drop_date")})
     history.publish(current, rows.schema, {**current.parts, **added}, last_day=last_day and last_day.isoformat())
     _catch_up_tables(warehouse, *pending)
@@ -54,6 +54,11 @@ def run_append_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cost_history.read()
 
 
+def _changes_by_day(table: KeyedTable, drops: DataFrame) -> DataFrame:
+    unsequenced = replace(table.spec, position=StructType())
+    return compare_by_day(table.read(), drops, unsequenced).where(is_changed())
+
+
 def _catch_up_tables(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> None:
     """Apply the days that the history has and the clean tables lack, also those left by a run that died."""
     closed = _last_day(warehouse.cost_history)

@@ -8,7 +8,7 @@ its upserts and the rebuild is made good by the next.
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from laborcost.functions.months import month_of
 from laborcost.operators.changes import signed_versions
-from laborcost.operators.cost import COST_KEY, branch_month_cost, cost_columns, monthly_totals
+from laborcost.operators.cost import COST_KEY, cost_columns, monthly_totals
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy, branch_staff, credited_work
 from laborcost.operators.skew import join_lookup
-from laborcost.plans.ingest import ingest_drops
-from laborcost.session import run_together
+from laborcost.plans.ingest import ingest_both
 from laborcost.sources.folders import cached
 from laborcost.sources.inputs import read_drops
 from laborcost.sources.keyed import last_change
@@ -38,11 +37,29 @@ class Refresh(StrEnum):
     FULL = "full"
 
 
+@dataclass(frozen=True)
+class _Sources:
+    """All that a cost table follows from."""
+
+    employees: Version
+    timesheets: Version
+    policy: HoursPolicy
+
+    @property
+    def setup(self) -> list:
+        """Which tables and which rules. If these differ, no row of an earlier cost table can be kept."""
+        return [self.employees.table_id, self.timesheets.table_id, asdict(self.policy)]
+
+    @property
+    def last_changes(self) -> list[int]:
+        return [last_change(self.employees), last_change(self.timesheets)]
+
+
 def rebuild_cost(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS) -> None:
     """Replace the cost table as a whole, ordered by branch, year and month."""
-    employees, timesheets = warehouse.employees.latest(), warehouse.timesheets.latest()
-    cost = branch_month_cost(warehouse.employees.read(employees), warehouse.timesheets.read(timesheets), policy)
-    warehouse.cost.replace(cost.orderBy(*COST_KEY), **_sources(employees, timesheets, policy))
+    sources = _Sources(warehouse.employees.latest(), warehouse.timesheets.latest(), policy)
+    staff = branch_staff(warehouse.employees.read(sources.employees))
+    _publish(warehouse, sources, monthly_totals(_work(warehouse, sources, staff), staff).select(*cost_columns()))
 
 
 def refresh_cost(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS, partial: bool = True) -> Refresh:
@@ -51,11 +68,12 @@ def refresh_cost(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS, partia
     Args:
         partial: Recompute only the branch-months that the changed rows can reach, where these are known.
     """
-    employees, timesheets = warehouse.employees.latest(), warehouse.timesheets.latest()
+    sources = _Sources(warehouse.employees.latest(), warehouse.timesheets.latest(), policy)
     built_from = warehouse.cost.latest().notes
-    if built_from == _sources(employees, timesheets, policy):
+    is_same_setup = built_from.get("setup") == sources.setup
+    if is_same_setup and built_from["last_changes"] == sources.last_changes:
         outcome = Refresh.NOT_NEEDED
-    elif partial and _refresh_in_part(warehouse, employees, timesheets, policy):
+    elif is_same_setup and partial and _refresh_in_part(warehouse, sources, *built_from["last_changes"]):
         outcome = Refresh.PARTIAL
     else:
         rebuild_cost(warehouse, policy)
@@ -80,17 +98,6 @@ def refresh_scope(employees: DataFrame, employee_versions: DataFrame, sheet_vers
     )
 
 
-def cost_in_scope(staff: DataFrame, timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataFrame:
-    """The cost rows in scope, from the staff of the branches in scope, each joined to the scope of the branch.
-
-    Only sheets from the earliest month in scope are read.
-    """
-    earliest = staff.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
-    sheets = timesheets.where(F.col("work_date") >= F.lit(earliest).cast("date"))
-    work = credited_work(staff, sheets, policy).where(_is_in_scope(F.col("month_start")))
-    return monthly_totals(work, staff).select(*cost_columns())
-
-
 def run_branch_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cost table of the stored employees and timesheets, and return it."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -102,27 +109,19 @@ def run_incremental_cost_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Publish the cost table, apply the pending drops, refresh only what they reach, and return the table."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_cost(warehouse)
-    employee_drops, timesheet_drops = read_drops(spark, data_dir)
-    run_together(
-        spark,
-        lambda: ingest_drops(warehouse, warehouse.employees, employee_drops),
-        lambda: ingest_drops(warehouse, warehouse.timesheets, timesheet_drops),
-    )
+    ingest_both(warehouse, *read_drops(spark, data_dir))
     refresh_cost(warehouse)
     return warehouse.cost.read()
 
 
-def _refresh_in_part(warehouse: Warehouse, employees: Version, timesheets: Version, policy: HoursPolicy) -> bool:
-    """Refresh from the change sets written since the cost table was; False if these do not tell it all."""
-    built_from = warehouse.cost.latest().notes
-    if built_from.get("policy") != asdict(policy):
-        return False
-    employee_changes = warehouse.employees.changes_since(built_from["employees"], employees)
-    sheet_changes = warehouse.timesheets.changes_since(built_from["timesheets"], timesheets)
+def _refresh_in_part(warehouse: Warehouse, sources: _Sources, employees_seen: int, timesheets_seen: int) -> bool:
+    """Refresh from the change sets after the versions last seen; False if a table has been replaced since."""
+    employee_changes = warehouse.employees.changes_since(employees_seen, sources.employees)
+    sheet_changes = warehouse.timesheets.changes_since(timesheets_seen, sources.timesheets)
     if employee_changes is None or sheet_changes is None:
         return False
 
-    everyone, published = warehouse.employees.read(employees), warehouse.cost.read()
+    everyone, published = warehouse.employees.read(sources.employees), warehouse.cost.read()
     employee_versions = signed_versions(employee_changes, warehouse.employees.spec)
     sheet_versions = signed_versions(sheet_changes, warehouse.timesheets.spec)
     # Once cached, the staff in scope have a known size, and are broadcast if a small change has made them few.
@@ -130,15 +129,22 @@ def _refresh_in_part(warehouse: Warehouse, employees: Version, timesheets: Versi
         cached(refresh_scope(everyone, employee_versions, sheet_versions)) as scope,
         cached(join_lookup(everyone, scope, "branch_id", spread_by="employee_id")) as staff,
     ):
+        earliest = staff.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
+        # The first condition follows from the second, but unlike it can be pushed into the scan.
+        is_needed = (F.col("work_date") >= F.lit(earliest).cast("date")) & _is_in_scope(F.col("month_start"))
+        recomputed = monthly_totals(_work(warehouse, sources, staff).where(is_needed), staff).select(*cost_columns())
         kept = published.join(scope, "branch_id", "left").where(~_is_in_scope(F.make_date("year", "month", F.lit(1))))
-        recomputed = cost_in_scope(staff, warehouse.timesheets.read(timesheets), policy)
-        cost = kept.select(*published.columns).union(recomputed)
-        warehouse.cost.replace(cost.orderBy(*COST_KEY), **_sources(employees, timesheets, policy))
+        _publish(warehouse, sources, kept.select(*published.columns).union(recomputed))
     return True
 
 
-def _sources(employees: Version, timesheets: Version, policy: HoursPolicy) -> dict:
-    return {"employees": last_change(employees), "timesheets": last_change(timesheets), "policy": asdict(policy)}
+def _work(warehouse: Warehouse, sources: _Sources, staff: DataFrame) -> DataFrame:
+    table, version = warehouse.timesheets, sources.timesheets
+    return credited_work(staff, table.read(version), sources.policy, profile=table.read_uncorrected(version))
+
+
+def _publish(warehouse: Warehouse, sources: _Sources, cost: DataFrame) -> None:
+    warehouse.cost.replace(cost.orderBy(*COST_KEY), setup=sources.setup, last_changes=sources.last_changes)
 
 
 def _is_in_scope(month: Column) -> Column:

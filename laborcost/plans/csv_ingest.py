@@ -23,8 +23,6 @@ from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LINE_IDENTITY = ("fingerprint", "line_no")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -57,10 +55,10 @@ def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbere
         for path, status in delivery.refused.items():
             log.warning("%s: refused %s: %s", spec.name, path, status)
         with written(parse_lines(delivery.lines, spec)) as parsed:
-            rejected = _rejected(parsed).select(*CSV_ORDER, "path", *_LINE_IDENTITY, "reason", "line")
+            rejected = _rejected(parsed).select(*CSV_ORDER, "path", "fingerprint", "line_no", "reason", "line")
             quarantined, days = run_together(
                 warehouse.spark,
-                lambda: set_aside(warehouse.quarantine(table, "csv"), rejected, _LINE_IDENTITY),
+                lambda: set_aside(warehouse.quarantine(table, "csv"), rejected),
                 lambda: staging.write_partitions(_accepted(parsed, spec), {"day": F.col("drop_date")}),
             )
     parts = {**current.parts, **{f"{day}/{current.number + 1}": folder for day, folder in days.items()}}

@@ -9,13 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborcost.operators.changes import STATUS, rejected_rows, winning_rows
+from laborcost.operators.changes import STATUS, check_columns, rejected_rows, winning_rows
 from laborcost.plans.quarantine import set_aside
 from laborcost.schemas import ARCHIVE_ORDER, TableSpec
 from laborcost.session import run_together
 from laborcost.sources.inputs import read_input
 from laborcost.sources.keyed import ChangeCounts, KeyedTable
-from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,12 +48,26 @@ def ingest_drops(warehouse: Warehouse, table: KeyedTable, drops: DataFrame, **no
     return IngestReport(table.spec.name, quarantined, counts).logged()
 
 
-def merge_export(warehouse: Warehouse, table: KeyedTable, export: DataFrame) -> tuple[DataFrame, IngestReport]:
-    """Merge a full re-export, ordered by `arrival_no`, into a table, and show where the two had drifted.
+def ingest_both(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> list[IngestReport]:
+    """`ingest_drops` for the employees and the timesheets side by side."""
+    return run_together(
+        warehouse.spark,
+        lambda: ingest_drops(warehouse, warehouse.employees, employee_drops),
+        lambda: ingest_drops(warehouse, warehouse.timesheets, timesheet_drops),
+    )
+
+
+def merge_export(
+    warehouse: Warehouse, table: KeyedTable, export: DataFrame, order: Sequence[str] = ARCHIVE_ORDER
+) -> tuple[DataFrame, IngestReport]:
+    """Merge a delivery about as large as its table, such as a full re-export, and show where the two had drifted.
 
-    Returns the merged rows, each with a `status` of new, updated, unchanged or retained, and the report.
+    The last usable row of each key by `order` stands for it. Columns that are left out keep their values; an
+    unknown one has the delivery refused before anything is written. Returns the merged rows, each with a `status`
+    of new, updated, unchanged or retained, and the report.
     """
-    winners = winning_rows(export.select(*ARCHIVE_ORDER, *table.spec.columns), table.spec, ARCHIVE_ORDER)
+    winners = winning_rows(export, table.spec, order)
+    check_columns(table.spec, winners)
     quarantined, (rows, counts) = run_together(
         warehouse.spark,
         lambda: set_aside(warehouse.quarantine(table, "export"), rejected_rows(export, table.spec)),
@@ -63,16 +76,15 @@ def merge_export(warehouse: Warehouse, table: KeyedTable, export: DataFrame) ->
     return rows.withColumnRenamed(STATUS, "status"), IngestReport(table.spec.name, quarantined, counts).logged()
 
 
-def merge_into_any_table(table: Table, key: Sequence[str], drop: DataFrame) -> tuple[DataFrame, ChangeCounts]:
-    """Merge a drop with one row per key into any published table. Its columns are taken from the table itself.
+def merge_into_any_table(
+    warehouse: Warehouse, name: str, key: Sequence[str], drop: DataFrame, order: Sequence[str] = ()
+) -> tuple[DataFrame, IngestReport]:
+    """`merge_export` for any clean table, given its name and key. Its other columns are read from the table.
 
-    The drop may leave columns out, which then keep their values. One that brings an unknown column is refused
-    before anything is written. Returns the merged rows with their `status`, and the counts.
+    Without an `order`, the greatest of a key's rows wins, so that the outcome does not depend on chance.
     """
-    spec = TableSpec(table.folder.location, table.read().schema, tuple(key))
-    rows, counts = KeyedTable(table.spark, table.folder.location, spec).merge(drop)
-    log.info("%s: %s", spec.name, counts)
-    return rows.withColumnRenamed(STATUS, "status"), counts
+    spec = TableSpec(name, warehouse.table("clean", name).read().schema, tuple(key))
+    return merge_export(warehouse, warehouse.keyed("clean", spec), drop, order or drop.columns)
 
 
 def run_ingest_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +104,6 @@ def run_ingest_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_merge_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole timesheet archive into the stored timesheets and return every row with its status."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    rows, _ = merge_export(warehouse, warehouse.timesheets, read_input(spark, data_dir, "timesheets_staging"))
+    export = read_input(spark, data_dir, "timesheets_staging").drop("ingest_date")
+    rows, _ = merge_export(warehouse, warehouse.timesheets, export)
     return rows

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +15,17 @@ from laborcost.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def set_aside(quarantine: Table, rejected: DataFrame, identity: Sequence[str] = ("arrival_no",)) -> int:
+def set_aside(quarantine: Table, rejected: DataFrame) -> int:
     """Add rejected rows to a quarantine table and return how many were not in it yet.
 
-    Rows are recognised by their `identity` columns, so a rerun or a second delivery does not add them twice.
+    Rows carry their position in the feed, so one that is there already comes from a rerun or a second delivery.
     """
     if quarantine.exists():
-        rejected = rejected.join(quarantine.read(), list(identity), "left_anti").select(*rejected.columns)
+        known = quarantine.read()
+        # Deliveries may carry different columns; the table keeps them all.
+        rejected = known.limit(0).unionByName(rejected, allowMissingColumns=True).alias("sent")
+        is_same = [F.expr(f"sent.`{name}` <=> known.`{name}`") for name in known.columns]
+        rejected = rejected.join(known.alias("known"), is_same, "left_anti")
     # A few rows from every task of a large scan would otherwise make as many tiny files.
     return quarantine.append(rejected.hint("rebalance"))
 

@@ -68,15 +68,18 @@ class KeyedTable(Table):
     def read_stored(self, version: Version | None = None) -> DataFrame:
         """Like `read`, with each row's position if the table is sequenced."""
         version = version or self.latest()
-        rows = self._read_base(version)
-        if added := _folders(version, _ADDED):
-            rows = rows.union(self.read_folders(added, self.spec.stored_schema))
+        rows = self.read_uncorrected(version)
         if replaced := _folders(version, _REPLACED):
             key, all_columns = list(self.spec.key), columns(rows.columns)
             untouched = rows.join(self._read_changes(replaced).select(*columns(key)), key, "left_anti")
             rows = untouched.select(*all_columns).union(self._last_changes(replaced).select(*all_columns))
         return rows
 
+    def read_uncorrected(self, version: Version) -> DataFrame:
+        """The rows without the replacements since the base was written: no join, and close enough to find hot keys."""
+        base, added = self._read_base(version), _folders(version, _ADDED)
+        return base.union(self.read_folders(added, self.spec.stored_schema)) if added else base
+
     def adopt(self, location: str) -> None:
         """Make existing Parquet data the whole table without copying it. That data is only ever read."""
         self._publish_replacement(self.latest(), Folder(self.spark, location).location, buckets=None)
@@ -91,8 +94,8 @@ class KeyedTable(Table):
         current = self.latest()
         stored = self.read_stored(current)
         if current.notes.get("buckets"):
+            changes.check_columns(self.spec, drop)
             # Spark moves this join down to the base, where the buckets spare it the shuffle.
-            changes.check_columns(self.spec, drop.columns)
             stored = changes.narrowed_to(stored, drop, self.spec)
         return changes.compare(stored, drop, self.spec)
 

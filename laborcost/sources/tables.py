@@ -9,6 +9,7 @@ removed. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -28,11 +29,13 @@ class Version:
     """One published state of a table. Number 0 is a table that has not been written yet.
 
     Attributes:
+        table_id: The same in all versions. It tells a table from an earlier one that was lost or named alike.
         parts: The Parquet folders that hold the rows, each under a name.
         notes: Bookkeeping that is published together with the rows, such as which inputs they include.
     """
 
     number: int = 0
+    table_id: str | None = None
     schema: StructType | None = None
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -128,9 +131,14 @@ class Table:
 
     def publish(self, current: Version, schema: StructType, parts: Mapping[str, str], **notes: Any) -> None:
         """Publish the version after `current`, keeping its other notes. Fails if another writer already has."""
-        number = current.number + 1
-        content = {"number": number, "schema": schema.jsonValue(), "parts": parts, "notes": {**current.notes, **notes}}
-        self.folder.create_text(_version_file(number), json.dumps(content))
+        content = {
+            "number": current.number + 1,
+            "table_id": current.table_id or uuid.uuid4().hex,
+            "schema": schema.jsonValue(),
+            "parts": parts,
+            "notes": {**current.notes, **notes},
+        }
+        self.folder.create_text(_version_file(content["number"]), json.dumps(content))
 
     def _load(self, name: str) -> Version:
         content = json.loads(self.folder.read_text(name))

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from laborcost.operators.changes import BEFORE, STATUS, change_status
@@ -19,9 +19,14 @@ from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
 
 
+def file_watcher(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would pass over one that was written over a week before the rest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def parquet_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    return file_watcher(spark).schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
 def start_batches(

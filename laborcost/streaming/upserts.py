@@ -15,14 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import refresh_cost
 from laborcost.plans.csv_ingest import apply_staged, load_lines
-from laborcost.plans.ingest import ingest_drops
+from laborcost.plans.ingest import ingest_both, ingest_drops
 from laborcost.schemas import EMPLOYEES, TIMESHEETS, drop_schema
-from laborcost.session import run_together
 from laborcost.sources.csv_files import scan_lines
 from laborcost.sources.inputs import read_csv_drops, read_drops, read_input
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.warehouse import Warehouse
-from laborcost.streaming.batches import parquet_stream, start_batches
+from laborcost.streaming.batches import file_watcher, parquet_stream, start_batches
 from laborcost.streaming.replay import replay_csv, replay_rows
 
 
@@ -52,7 +51,8 @@ def start_csv_upserts(warehouse: Warehouse, inbox: str, every: str | None = None
         load_lines(warehouse, warehouse.timesheets, batch)
         apply_staged(warehouse, warehouse.timesheets)
 
-    return start_batches(scan_lines(warehouse.spark.readStream, inbox), handle, warehouse.timesheets, "csv", every)
+    lines = scan_lines(file_watcher(warehouse.spark), inbox)
+    return start_batches(lines, handle, warehouse.timesheets, "csv", every)
 
 
 def start_cost_updates(
@@ -73,11 +73,7 @@ def start_cost_updates(
     def handle(batch: DataFrame, _: int) -> None:
         employee_drops = batch.where("NOT is_sheet").select(*drop_schema(EMPLOYEES).fieldNames())
         timesheet_drops = batch.where("is_sheet").select(*drop_schema(TIMESHEETS).fieldNames())
-        run_together(
-            warehouse.spark,
-            lambda: ingest_drops(warehouse, warehouse.employees, employee_drops),
-            lambda: ingest_drops(warehouse, warehouse.timesheets, timesheet_drops),
-        )
+        ingest_both(warehouse, employee_drops, timesheet_drops)
         refresh_cost(warehouse, policy)
 
     both = employees.unionByName(sheets, allowMissingColumns=True)

@@ -77,8 +77,8 @@ def test_any_table_can_be_merged_whatever_its_key_and_column_names(spark):
     )
 
 
-@pytest.mark.parametrize("columns", ["employee_id long, bonus long", "salary long"])
-def test_a_drop_with_an_unknown_column_or_without_the_key_is_refused(spark, columns):
+@pytest.mark.parametrize("columns", ["employee_id long, bonus long", "salary long", "employee_id long, salary double"])
+def test_a_drop_with_an_unknown_column_no_key_or_a_lossy_type_is_refused(spark, columns):
     with pytest.raises(SchemaMismatch):
         changes.compare(frame(spark, EMPLOYEES.schema, []), frame(spark, columns, []), EMPLOYEES)
 

@@ -151,6 +151,12 @@ def test_peer_groups_are_tight_and_do_not_depend_on_row_order(spark, data_dir):
         assert ((points - centres[group]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_fewer_distinct_branches_than_groups(spark):
+    sheets = sheets_of(spark, [(1, "2024-01-02", 0, 300), (2, "2024-01-02", 0, 300), (3, "2024-01-02", 0, 500)])
+    grouped = peers.branch_peer_groups(staff_of(spark, {1: 1, 2: 2, 3: 3}), sheets)
+    assert_rows(grouped.select("branch_id", "peer_group"), [(1, 0), (2, 0), (3, 1)])
+
+
 def test_predictions_cover_their_sheets_and_beat_the_flat_default(spark, data_dir):
     predictions = habits.run_predict_missing_minutes(spark, data_dir)
     wanted = f"""

@@ -137,6 +137,13 @@ def test_a_new_policy_or_a_replaced_table_rebuilds_in_full(two_branches):
     assert_rows(two_branches.cost.read(), [(1, 2024, month, 800, 1.0, 800.0) for month in (1, 2)])
 
 
+def test_a_cost_table_built_from_other_tables_is_stale(spark, two_branches):
+    other = Warehouse(spark, two_branches.folder.location, employees_table="temps")
+    other.employees.replace(two_branches.employees.read().where("employee_id = 1"))
+    assert other.employees.latest().number == two_branches.employees.latest().number
+    assert refresh_cost(other) == Refresh.FULL
+
+
 def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data):
     policy = HoursPolicy(merge_days=True, daily_cap=480)
     warehouse.adopt(awkward_data)
@@ -184,17 +191,30 @@ def test_a_full_snapshot_quarantines_keyless_rows_and_can_go_back_in_time(wareho
 
 def test_a_merge_reports_what_it_wrote(spark, warehouse, awkward_data):
     warehouse.adopt(awkward_data)
-    rows, report = merge_export(warehouse, warehouse.timesheets, read_input(spark, awkward_data, "timesheets_staging"))
+    export = read_input(spark, awkward_data, "timesheets_staging").drop("ingest_date")
+    rows, report = merge_export(warehouse, warehouse.timesheets, export)
     assert_rows(rows.groupBy("status").count(), vars(report.counts).items())
     assert_rows(warehouse.timesheets.read(), rows_of(rows.drop("status")))
     assert report.quarantined == warehouse.quarantine(warehouse.timesheets, "export").read().count() > 0
 
 
+def test_any_table_takes_drops_with_repeated_keys_null_keys_and_changing_columns(spark, warehouse):
+    warehouse.table("clean", "branches").replace(frame(spark, "code string, city string, rent long", [("A", "Ely", 1)]))
+    rents = frame(spark, "code string, rent long, sent long", [("A", 3, 1), ("A", 2, 2), (None, 9, 3)])
+    cities = frame(spark, "city string, code string", [("Rye", "B"), ("Rye", "B"), ("Usk", None)])
+    merge_into_any_table(warehouse, "branches", ["code"], rents, order=["sent"])
+    rows, _ = merge_into_any_table(warehouse, "branches", ["code"], cities)
+
+    assert_rows(rows, [("A", "Ely", 2, "retained"), ("B", "Rye", None, "new")])
+    quarantined = warehouse.table("quarantine", "branches_export").read()
+    assert_rows(quarantined.select("rent", "city", "reason"), [(9, None, "null_key"), (None, "Usk", "null_key")])
+
+
 def test_a_drop_with_an_unknown_column_is_refused_before_any_write(spark, two_branches, tmp_path):
     drop = frame(spark, "drop_date date, arrival_no long, employee_id long, bonus long", [("2025-01-01", 1, None, 5)])
     tables = files_under(tmp_path)
     with pytest.raises(SchemaMismatch, match="bonus"):
         ingest_drops(two_branches, two_branches.employees, drop)
     with pytest.raises(SchemaMismatch, match="bonus"):
-        merge_into_any_table(two_branches.employees, ["employee_id"], drop.select("employee_id", "bonus"))
+        merge_into_any_table(two_branches, "employees", ["employee_id"], drop.select("employee_id", "bonus"))
     assert files_under(tmp_path) == tables

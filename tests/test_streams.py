@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from laborcost import EMPLOYEES, TIMESHEETS, Warehouse
@@ -59,6 +61,7 @@ def test_a_running_csv_stream_goes_on_past_a_refused_file_and_a_late_one(warehou
         stream.processAllAvailable()
         assert_rows(warehouse.timesheets.read(), [(1, None, None, "09:00:00", None)])
         late = write_csv(tmp_path / "upload", "timesheet_id,date,checkin", "1,2025-01-01,8:00:00")
+        os.utime(late, (0, 86_400))
         late.rename(tmp_path / "inbox/2025-01-02/1.csv")
         stream.processAllAvailable()
     finally:
