@@ -6,13 +6,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laborcost.estimates import forecast, habits, peers, seasons, sketches, typical_shift
 from laborcost.operators.cost import COST_KEY
 from laborcost.operators.hours import HoursPolicy
-from laborcost.plans.cost_history import append_daily_cost
+from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv
 from laborcost.plans.cost_table import refresh_cost
 from laborcost.plans.daily import daily_increment
 from laborcost.plans.full_snapshot import full_snapshot, full_snapshot_from_csv
@@ -92,6 +93,11 @@ def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
     append_daily_cost(warehouse, *read_drops(warehouse.spark, args.data))
 
 
+def _append_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Like append, for new days of CSV files."""
+    append_daily_cost_from_csv(warehouse, args.employees_csv, args.timesheets_csv)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep all three tables current from Parquet drops that arrive in two folders."""
     stream = start_cost_updates(warehouse, args.employee_inbox, args.timesheet_inbox, _policy(args), args.every)
@@ -104,6 +110,13 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
         table.compact(fold_share=0)
 
 
+def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that only old versions of the three main tables need. Nothing is deleted."""
+    for table in (warehouse.employees, warehouse.timesheets, warehouse.cost):
+        for folder in table.unused_folders(args.keep):
+            print(folder)
+
+
 def _cost(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export the published cost table."""
     _deliver(warehouse.cost.read().orderBy(*COST_KEY), args)
@@ -114,6 +127,11 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](*warehouse.read_clean()), args)
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show or export the result of a SQL file that reads {employees}, {timesheets} or {cost}."""
+    _deliver(warehouse.sql(args.file.read_text()), args)
+
+
 def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export the hours and cost to expect for each branch."""
     _deliver(forecast.forecast_branch_hours(*warehouse.read_clean(), args.start, args.months), args)
@@ -164,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("adopt", _adopt, data, rules)
     command("append", _append, data)
+    command("append-csv", _append_csv, files)
 
     stream = command("stream", _stream, rules)
     stream.add_argument("--employee-inbox", required=True)
@@ -171,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop once caught up")
 
     command("compact", _compact)
+    command("unused", _unused).add_argument("--keep", type=int, default=30, help="how many versions to keep readable")
     command("cost", _cost, output)
+    command("sql", _sql, output).add_argument("file", type=Path)
     command("report", _report, output).add_argument("name", choices=sorted(REPORTS))
 
     ahead = command("forecast", _forecast, output)

@@ -12,10 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laborcost.functions.clock import minute_of_day
 from laborcost.functions.columns import computed_once
-from laborcost.functions.shifts import MINUTES_PER_DAY, STANDARD_DAY_MINUTES, span_minutes
-from laborcost.operators.hours import with_employee
+from laborcost.functions.shifts import MINUTES_PER_DAY, STANDARD_DAY_MINUTES
+from laborcost.operators.hours import with_employee, with_minutes, with_times_read
 from laborcost.operators.skew import join_lookup
 from laborcost.sources.folders import saved
 from laborcost.sources.inputs import read_stored
@@ -42,7 +41,7 @@ def predict_missing_minutes(employees: DataFrame, timesheets: DataFrame, learn_b
     Only measured sheets dated before `learn_before` are learned from. The estimate is the employee's median for
     that kind of day. Lacking one, it is their overall median, then their branch's, then a standard day.
     """
-    sheets = computed_once(timesheets, {"span": span_minutes(F.col("checkin"), F.col("checkout"))})
+    sheets = computed_once(with_minutes(timesheets), "span")
     span, is_past = F.col("span"), F.col("work_date") < learn_before
     is_kind = {kind: F.weekday("work_date").isin(*days) for kind, days in DAY_KINDS.items()}
     lengths = {"any_day": span, **{kind: F.when(applies, span) for kind, applies in is_kind.items()}}
@@ -81,12 +80,12 @@ def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFra
     The `*_off` columns give each departure in minutes, and `score` is their weighted sum; a sheet with nothing to
     compare scores 0. Equal scores share a `review_rank`.
     """
-    times = computed_once(timesheets, {f"_{name}": minute_of_day(F.col(name)) for name in ("checkin", "checkout")})
-    sheets = times.withColumn("_length", F.pmod(F.col("_checkout") - F.col("_checkin"), MINUTES_PER_DAY))
+    times = with_times_read(timesheets.withColumn("as_sent", F.struct("checkin", "checkout")))
+    sheets = times.withColumn("length", F.pmod(F.col("checkout") - F.col("checkin"), MINUTES_PER_DAY))
     learned = (
         sheets.where(F.col("employee_id").isNotNull())
         .groupBy("employee_id")
-        .agg(*[_habit_on_the_clock(F.col(f"_{signal}")).alias(signal) for signal in SIGNAL_WEIGHTS])
+        .agg(*[_habit_on_the_clock(F.col(signal)).alias(signal) for signal in SIGNAL_WEIGHTS])
     )
     parts = [F.col(name)[part].alias(f"{part}_{name}") for name in SIGNAL_WEIGHTS for part in ("usual", "spread")]
     habits = _completed_from_branch(saved(learned.select("employee_id", *parts)), employees)
@@ -97,7 +96,8 @@ def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFra
         for signal, weight in SIGNAL_WEIGHTS.items()
     )
     scored = with_employee(sheets, habits, how="left", profile=timesheets).withColumns(departures)
-    return _ranked(saved(scored.select(*timesheets.columns, *departures, (F.floor(score * 100) / 100).alias("score"))))
+    shown = ["timesheet_id", "employee_id", "work_date", "as_sent.*", *departures]
+    return _ranked(saved(scored.select(*shown, (F.floor(score * 100) / 100).alias("score"))))
 
 
 def run_predict_missing_minutes(
@@ -140,7 +140,7 @@ def _habit_on_the_clock(minute: Column) -> Column:
 def _minutes_off(signal: str) -> Column:
     """How much later than usual one signal of a sheet is, going the short way about the clock."""
     half_day = MINUTES_PER_DAY // 2
-    return F.pmod(F.col(f"_{signal}") - F.col(f"usual_{signal}").cast("int") + half_day, MINUTES_PER_DAY) - half_day
+    return F.pmod(F.col(signal) - F.col(f"usual_{signal}").cast("int") + half_day, MINUTES_PER_DAY) - half_day
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def is_clock_time(text: Column) -> Column:
 
 def is_malformed(text: Column) -> Column:
     """Whether the text is neither a clock time nor null or blank; never null."""
-    return text.isNotNull() & ~text.rlike(CLOCK_TIME) & (F.trim(text) != "")
+    return text.isNotNull() & ~is_clock_time(text) & (F.trim(text) != "")
 
 
 def clock_time(text: Column) -> Column:
@@ -37,14 +37,32 @@ def canonical_time(text: Column) -> Column:
     return clock_time(text).when(F.trim(text) != "", text)
 
 
-def minute_of_day(text: Column) -> Column:
-    """Whole minutes since midnight, 0 to 1440, with the seconds cut off; null unless it is a clock time."""
-    return F.when(text.rlike(CLOCK_TIME), _minutes(text))
+def clock_digits(name: str) -> Column:
+    """The text of the named column as the number HHMMSS, for `minute_of_day` or `second_of_day` to check and read.
 
+    Every sheet passes through here twice, and matching the pattern would cost more than the rest of the scan. So
+    the usual eight bytes are read by position. The cast then accepts only digits: the first byte cannot be a sign
+    or padding, and the added zero keeps padding from ending the number.
+    """
+    text = f"`{name}`"
+    pairs = ", ".join(f"substr(binary({text}), {start}, 2)" for start in (1, 4, 7))
+    return F.expr(f"""
+        CASE
+            WHEN octet_length({text}) = 8 AND locate(':', {text}) = 3 AND locate(':', {text}, 4) = 6
+                AND {text} BETWEEN '0' AND '3'
+                THEN int(try_cast(string(concat({pairs}, binary('0'))) AS INT) div 10)
+            WHEN {text} RLIKE r'{CLOCK_TIME}' THEN int(replace({text}, ':', ''))
+        END""")
 
-def second_of_day(text: Column) -> Column:
-    """Seconds since midnight; null unless it is a clock time."""
-    return F.when(text.rlike(CLOCK_TIME), _minutes(text) * 60 + F.substring_index(text, ":", -1).cast("int"))
+
+def minute_of_day(digits: str) -> Column:
+    """A column of `clock_digits` as minutes since midnight, with the seconds cut off; null unless a clock time."""
+    return _if_on_the_clock(digits, f"{digits} div 10000 * 60 + {digits} div 100 % 100")
+
+
+def second_of_day(digits: str) -> Column:
+    """A column of `clock_digits` as seconds since midnight; null unless a clock time."""
+    return _if_on_the_clock(digits, f"{digits} div 10000 * 3600 + {digits} div 100 % 100 * 60 + {digits} % 100")
 
 
 def format_seconds(seconds: Column) -> Column:
@@ -56,7 +74,6 @@ def format_seconds(seconds: Column) -> Column:
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
 
 
-def _minutes(text: Column) -> Column:
-    hours = F.substring_index(text, ":", 1)
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1)
-    return hours.cast("int") * 60 + minutes.cast("int")
+def _if_on_the_clock(digits: str, value: str) -> Column:
+    is_in_range = f"{digits} <= 240000 AND {digits} % 10000 < 6000 AND {digits} % 100 < 60"
+    return F.expr(f"CASE WHEN {is_in_range} THEN int({value}) END")

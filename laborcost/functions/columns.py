@@ -31,14 +31,14 @@ def sum_where(condition: Column, value: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
 
 
-def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that will be filtered on.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with costly columns moved to the end and shielded from the filters that follow.
 
     Spark moves a filter below a projection by copying the projected expressions into it, which would parse the
-    same text several times. It cannot move one below the generator that these columns come from.
+    same text several times. It cannot move one below the generator that these columns now come from.
     """
-    kept = columns(name for name in rows.columns if name not in values)
-    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+    others = columns(name for name in rows.columns if name not in names)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns(names)))))
 
 
 def lookup(values: Mapping[Any, Any], key: Column, default: Any) -> Column:

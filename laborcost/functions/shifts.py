@@ -1,26 +1,18 @@
-"""How long a sheet is worth, and on which days an employee's sheets count."""
+"""How long a sheet is worth, and on which days an employee's sheets count.
+
+A sheet's *span* is its check-out minus its check-in in whole minutes, and null unless both are clock times.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborcost.functions.clock import minute_of_day
-
 # The standard working day, which is also what a sheet that lacks a time is taken to be worth.
 STANDARD_DAY_MINUTES = 8 * 60
 MINUTES_PER_DAY = 24 * 60
 
 
-def span_minutes(checkin: Column, checkout: Column) -> Column:
-    """Check-out minus check-in with the seconds cut from each; null unless both are clock times.
-
-    The span is negative for a shift past midnight. Every rule about a sheet's length starts from it, so the
-    time text is parsed once and only an integer is ever shuffled.
-    """
-    return minute_of_day(checkout) - minute_of_day(checkin)
-
-
 def worked_minutes(span: Column) -> Column:
     """The minutes credited for a span: a standard day if it is unknown, and nothing if it is not positive."""
     return F.greatest(F.coalesce(span, F.lit(STANDARD_DAY_MINUTES)), F.lit(0))

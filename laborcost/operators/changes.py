@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType
 
 from laborcost.functions.clock import canonical_time, is_malformed, padded_time
 from laborcost.functions.columns import any_of, column, columns
-from laborcost.operators.dedup import keep_last
+from laborcost.operators.dedup import keep_last, keep_last_per_column
 from laborcost.operators.skew import PREVIOUS, fits_broadcast, join_lookup, with_previous
-from laborcost.schemas import ABSENT, DROP_ORDER, SchemaMismatch, TableSpec
+from laborcost.schemas import ABSENT, CSV_ORDER, DROP_ORDER, SchemaMismatch, TableSpec
 
 # Columns that a comparison adds to those of the table. `_before` is the whole stored row, null for a new key.
 STATUS, BEFORE = "_status", "_before"
@@ -134,6 +134,21 @@ def compare_by_day(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Data
     return paired.withColumn(BEFORE, F.coalesce(day_before, BEFORE)).withColumn(STATUS, change_status(spec))
 
 
+def completed_by_day(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Staged CSV rows, which may lack columns, as whole drop rows: each key as each of its days leaves it."""
+    daily = keep_last_per_column(staged, [*spec.key, "drop_date"], CSV_ORDER)
+    so_far = Window.partitionBy(*spec.key).orderBy("drop_date")
+
+    def value(name: str) -> Column:
+        # Wrapped in an array, a null that was sent can be told from a column that was not.
+        sent = F.last(F.when(~F.array_contains(ABSENT, name), F.array(column(name))), ignorenulls=True).over(so_far)
+        return F.coalesce(sent, F.array(F.col(BEFORE)[name]))[0]
+
+    paired = daily.join(_stored_rows(stored, daily, spec), list(spec.key), "left")
+    completed = paired.withColumns({name: value(name) for name in spec.values})
+    return completed.select("drop_date", F.lit(0).cast("long").alias("arrival_no"), *columns(spec.columns))
+
+
 def compare_in_sequence(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
     """Every drop row for a sequenced table, with `_before` and `_status` against the row just before it.
 

@@ -73,17 +73,18 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     values = [F.col(f"_value_{slot}") for slot in slots]
     absent = F.array(*[F.when(F.col("positions")[slot] < 0, spec.columns[slot]).otherwise("") for slot in slots])
     results = {**dict(zip(spec.columns, values)), ABSENT: F.array_remove(absent, ""), "reason": _reason(spec, values)}
-    parsed = computed_once(typed, results).drop(*LAYOUT, *(set(typed.columns) - set(lines.columns)))
+    working_columns = set(typed.columns) - set(lines.columns)
+    parsed = computed_once(typed.withColumns(results).drop(*LAYOUT, *working_columns), *results)
     return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def judge_lines(lines: DataFrame, specs: Sequence[TableSpec] = TARGETS) -> DataFrame:
+def check_lines(lines: DataFrame, specs: Sequence[TableSpec] = TARGETS) -> DataFrame:
     """Add only the `reason`, in one pass over lines for any mix of tables. It is null for blank lines too."""
     texts = _with_texts(lines, max(len(spec.columns) for spec in specs))
     reason = F.when(F.col("positions").isNull(), BAD_FILE).otherwise(
         _by_target(specs, lambda spec: _reason(spec, _values(spec)))
     )
-    return computed_once(texts, {"reason": F.when(is_record(), reason)}).select(*lines.columns, "reason")
+    return computed_once(texts.select(*lines.columns, F.when(is_record(), reason).alias("reason")), "reason")
 
 
 def _by_target(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column]) -> Column:

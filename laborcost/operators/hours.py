@@ -6,16 +6,18 @@ resign date. Undated sheets, and those of unknown employees, never do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.functions.clock import second_of_day
+from laborcost.functions.clock import clock_digits, minute_of_day, second_of_day
 from laborcost.functions.columns import computed_once
 from laborcost.functions.months import month_of
-from laborcost.functions.shifts import MINUTES_PER_DAY, is_employed_on, span_minutes, worked_minutes
+from laborcost.functions.shifts import MINUTES_PER_DAY, is_employed_on, worked_minutes
 from laborcost.operators.skew import join_lookup
+from laborcost.schemas import TIMESHEETS
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,18 @@ class HoursPolicy:
 PLAIN_HOURS = HoursPolicy()
 
 
+def with_times_read(timesheets: DataFrame, read: Callable[[str], Column] = minute_of_day) -> DataFrame:
+    """Turn `checkin` and `checkout` from text into numbers, by default the minute of the day."""
+    digits = timesheets.withColumns({name: clock_digits(name) for name in TIMESHEETS.clock_columns})
+    return digits.withColumns({name: read(name) for name in TIMESHEETS.clock_columns})
+
+
 def with_minutes(timesheets: DataFrame) -> DataFrame:
-    """Replace each sheet's two times by its `span` and the `minutes` that it is worth."""
-    spans = timesheets.withColumn("span", span_minutes(F.col("checkin"), F.col("checkout")))
+    """Replace each sheet's two times by its `span`, negative past midnight, and the `minutes` that it is worth.
+
+    Every rule about a sheet's length starts from these, so the text is parsed once and never shuffled.
+    """
+    spans = with_times_read(timesheets).withColumn("span", F.col("checkout") - F.col("checkin"))
     return spans.drop("checkin", "checkout").withColumn("minutes", worked_minutes(F.col("span")))
 
 
@@ -66,8 +77,8 @@ def counting_sheets(employees: DataFrame, timesheets: DataFrame, profile: DataFr
 
 def measured_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """The counting sheets of branch staff whose length is measured rather than assumed or invalid."""
-    sheets = counting_sheets(branch_staff(employees), timesheets)
-    return computed_once(sheets, {"minutes": F.col("span")}).where(F.col("minutes") > 0).drop("span")
+    sheets = computed_once(counting_sheets(branch_staff(employees), timesheets), "span")
+    return sheets.where(F.col("span") > 0).withColumn("minutes", F.col("span"))
 
 
 def work_days(timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataFrame:
@@ -76,12 +87,7 @@ def work_days(timesheets: DataFrame, policy: HoursPolicy = PLAIN_HOURS) -> DataF
     `first_checkin` and `last_checkout` are in seconds since midnight. `minutes` is what the policy credits
     for the day, and `plain_minutes` what its sheets are worth on their own.
     """
-    sheets = timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL").select(
-        "employee_id",
-        "work_date",
-        second_of_day(F.col("checkin")).alias("checkin"),
-        second_of_day(F.col("checkout")).alias("checkout"),
-    )
+    sheets = with_times_read(timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL"), second_of_day)
     span = _span_of_seconds("checkin", "checkout")
     days = sheets.groupBy("employee_id", "work_date").agg(
         F.count("*").alias("sheet_count"),

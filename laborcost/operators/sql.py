@@ -135,11 +135,11 @@ SHEETS_AFTER_DROPS = upserted("timesheets", SHEET_DROP, "timesheet_id")
 DROP_DAYS = "(SELECT drop_date AS day FROM employee_drops UNION SELECT drop_date FROM timesheet_drops)"
 
 
-def table_by_day(stored: str, drops: str, key: str, applied: str = "<=") -> str:
-    """For each `day` of the drops, the whole table after it, or before it if `applied` is '<'."""
+def table_by_day(stored: str, drops: str, key: str, applied: str, days: str = DROP_DAYS) -> str:
+    """For each `day` of the drops, the whole table after it if `applied` is '<=', or before it if that is '<'."""
     return f"""(
         SELECT day, r.* EXCLUDE (drop_date, arrival_no)
-        FROM {DROP_DAYS} JOIN (FROM {stored} UNION ALL BY NAME FROM {drops}) r
+        FROM {days} JOIN (FROM {stored} UNION ALL BY NAME FROM {drops}) r
             ON r.drop_date IS NULL OR r.drop_date {applied} day
         QUALIFY row_number() OVER (PARTITION BY day, {key} ORDER BY drop_date DESC NULLS LAST, arrival_no DESC) = 1
     )"""
@@ -224,15 +224,34 @@ def csv_rows(target: str) -> str:
 
 def after_csv(target: str, stored: str = "true") -> str:
     """A table after all its CSV lines, starting from its rows that meet the `stored` condition."""
+    key, last_sent, chosen = _csv_merge(target)
+    return f"""(
+        SELECT {key}, {chosen}
+        FROM (FROM {target} WHERE {stored}) s
+        FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} GROUP BY {key}) d USING ({key})
+    )"""
+
+
+def csv_as_drops(target: str) -> str:
+    """For each key and day with an accepted CSV line, its whole row after all lines up to that day."""
+    key, last_sent, chosen = _csv_merge(target)
+    return f"""(
+        WITH lines AS {csv_rows(target)}
+        SELECT day AS drop_date, 0 AS arrival_no, {key}, {chosen}
+        FROM (
+            SELECT day, {key}, {last_sent}
+            FROM (SELECT DISTINCT drop_date AS day, {key} FROM lines) JOIN lines USING ({key})
+            WHERE drop_date <= day GROUP BY day, {key}
+        ) d LEFT JOIN {target} s USING ({key})
+    )"""
+
+
+def _csv_merge(target: str) -> tuple[str, str, str]:
+    """The key; aggregates for the last value sent of each column; and the choice between those and stored ones."""
     key, *names = CSV_COLUMNS[target]
     last_sent = ", ".join(
         f"(list([{name}] ORDER BY drop_date, file_id, arrival_no) "
         f"FILTER (list_contains(sent, '{CSV_COLUMNS[target][name][0]}')))[-1] AS {name}"
         for name in names
     )
-    chosen = ", ".join(f"if(d.{name} IS NULL, s.{name}, d.{name}[1]) AS {name}" for name in names)
-    return f"""(
-        SELECT {key}, {chosen}
-        FROM (FROM {target} WHERE {stored}) s
-        FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} GROUP BY {key}) d USING ({key})
-    )"""
+    return key, last_sent, ", ".join(f"if(d.{name} IS NULL, s.{name}, d.{name}[1]) AS {name}" for name in names)

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laborcost.operators.changes import compare_by_day, is_changed
+from laborcost.operators.changes import compare_by_day, completed_by_day, is_changed
 from laborcost.operators.history import cost_changes_by_day
+from laborcost.plans.csv_ingest import load_both, unapplied_staging
 from laborcost.plans.ingest import ingest_drops
+from laborcost.schemas import TARGETS
 from laborcost.session import run_together
-from laborcost.sources.folders import written
-from laborcost.sources.inputs import read_drops
+from laborcost.sources.csv_export import as_csv_files
+from laborcost.sources.folders import saved, temporary_folder, written
+from laborcost.sources.inputs import read_csv_drops, read_drops
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
@@ -37,16 +40,33 @@ def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet
     if last_day is None and current.number:
         return
 
-    with (
-        written(_changes_by_day(warehouse.employees, new_employee_drops)) as employee_changes,
-        written(_changes_by_day(warehouse.timesheets, new_timesheet_drops)) as sheet_changes,
-    ):
-        rows = cost_changes_by_day(*warehouse.read_clean(), employee_changes, sheet_changes)
+    with temporary_folder(warehouse.spark) as scratch:
+        changes = run_together(
+            warehouse.spark,
+            lambda: saved(_changes_by_day(warehouse.employees, new_employee_drops), scratch.path("employees")),
+            lambda: saved(_changes_by_day(warehouse.timesheets, new_timesheet_drops), scratch.path("timesheets")),
+        )
+        rows = cost_changes_by_day(*warehouse.read_clean(), *changes)
         added = history.write_partitions(rows, {"day": F.col("drop_date")})
     history.publish(current, rows.schema, {**current.parts, **added}, last_day=last_day and last_day.isoformat())
     _catch_up_tables(warehouse, *pending)
 
 
+def append_daily_cost_from_csv(warehouse: Warehouse, employees_csv: str, timesheets_csv: str) -> None:
+    """`append_daily_cost` for the new CSV files under two locations."""
+    load_both(warehouse, employees_csv, timesheets_csv)
+
+    def staged_drops(table: KeyedTable) -> DataFrame:
+        staged = warehouse.staging(table).read(unapplied_staging(warehouse, table))
+        return completed_by_day(table.read_stored(), _after(staged, _last_day(table)), table.spec)
+
+    with (
+        written(staged_drops(warehouse.employees)) as employee_drops,
+        written(staged_drops(warehouse.timesheets)) as timesheet_drops,
+    ):
+        append_daily_cost(warehouse, employee_drops, timesheet_drops)
+
+
 def run_append_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all days of the pending drops in append mode and return the history."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -54,6 +74,14 @@ def run_append_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cost_history.read()
 
 
+def run_append_daily_cost_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all days of the pending CSV drops, read as files, in append mode and return the history."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    with as_csv_files(*read_csv_drops(spark, data_dir), TARGETS) as locations:
+        append_daily_cost_from_csv(warehouse, *locations)
+    return warehouse.cost_history.read()
+
+
 def _changes_by_day(table: KeyedTable, drops: DataFrame) -> DataFrame:
     unsequenced = replace(table.spec, position=StructType())
     return compare_by_day(table.read(), drops, unsequenced).where(is_changed())

@@ -20,7 +20,7 @@ from laborcost.operators.cost import COST_KEY, cost_columns, monthly_totals
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy, branch_staff, credited_work
 from laborcost.operators.skew import join_lookup
 from laborcost.plans.ingest import ingest_both
-from laborcost.sources.folders import cached
+from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_drops
 from laborcost.sources.keyed import last_change
 from laborcost.sources.tables import Version
@@ -124,10 +124,10 @@ def _refresh_in_part(warehouse: Warehouse, sources: _Sources, employees_seen: in
     everyone, published = warehouse.employees.read(sources.employees), warehouse.cost.read()
     employee_versions = signed_versions(employee_changes, warehouse.employees.spec)
     sheet_versions = signed_versions(sheet_changes, warehouse.timesheets.spec)
-    # Once cached, the staff in scope have a known size, and are broadcast if a small change has made them few.
+    # Once written, the staff in scope have a known size, and are broadcast if a small change has made them few.
     with (
-        cached(refresh_scope(everyone, employee_versions, sheet_versions)) as scope,
-        cached(join_lookup(everyone, scope, "branch_id", spread_by="employee_id")) as staff,
+        written(refresh_scope(everyone, employee_versions, sheet_versions)) as scope,
+        written(join_lookup(everyone, scope, "branch_id", spread_by="employee_id")) as staff,
     ):
         earliest = staff.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
         # The first condition follows from the second, but unlike it can be pushed into the scan.

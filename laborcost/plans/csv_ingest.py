@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from laborcost.sources.csv_files import open_delivery, scan_lines, without_files
 from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.keyed import ChangeCounts, KeyedTable
+from laborcost.sources.tables import Version
 from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,15 @@ def load_csv(warehouse: Warehouse, table: KeyedTable, location: str, numbered: b
     return load_lines(warehouse, table, scan_lines(warehouse.spark.read, location), numbered)
 
 
+def load_both(warehouse: Warehouse, employees_csv: str, timesheets_csv: str) -> list[LoadReport]:
+    """`load_csv` for the employees and the timesheets side by side."""
+    return run_together(
+        warehouse.spark,
+        lambda: load_csv(warehouse, warehouse.employees, employees_csv),
+        lambda: load_csv(warehouse, warehouse.timesheets, timesheets_csv),
+    )
+
+
 def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbered: bool = False) -> LoadReport:
     """Parse lines from `scan_lines` into the table's staging table, which has a folder per drop date.
 
@@ -68,21 +78,26 @@ def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbere
     return LoadReport(len(delivery.fingerprints), quarantined, delivery.refused)
 
 
-def apply_staged(warehouse: Warehouse, table: KeyedTable) -> ChangeCounts:
-    """Upsert the staged rows that the table has not seen. Each column takes its last value sent.
+def unapplied_staging(warehouse: Warehouse, table: KeyedTable) -> Version:
+    """The current version of the table's staging table, reduced to the parts that still have to be applied.
 
-    Everything from the earliest day with new rows onward is applied. Usually that is just the new rows; if a
-    file came in late, those sent after it are applied again, so they still win.
+    These are all from the earliest day with new rows onward. Usually that is just the new rows; if a file came in
+    late, those sent after it are applied again, so they still win.
     """
     staging = warehouse.staging(table)
     staged, applied = staging.latest(), staging.version(table.latest().notes.get("staging_version", 0))
-    new_days = [_day_of(part) for part in staged.parts if part not in applied.parts]
-    if not new_days:
+    first_day = min((_day_of(part) for part in staged.parts if part not in applied.parts), default=None)
+    parts = {part: folder for part, folder in staged.parts.items() if first_day and _day_of(part) >= first_day}
+    return replace(staged, parts=parts)
+
+
+def apply_staged(warehouse: Warehouse, table: KeyedTable) -> ChangeCounts:
+    """Upsert the staged rows that the table has not seen. Each column takes its last value sent."""
+    pending = unapplied_staging(warehouse, table)
+    if not pending.parts:
         return ChangeCounts()
-    first_day = min(new_days)
-    folders = [folder for part, folder in staged.parts.items() if _day_of(part) >= first_day]
-    latest = keep_last_per_column(staging.read_folders(folders, staged.schema), table.spec.key, CSV_ORDER)
-    return table.upsert(latest, staging_version=staged.number)
+    latest = keep_last_per_column(warehouse.staging(table).read(pending), table.spec.key, CSV_ORDER)
+    return table.upsert(latest, staging_version=pending.number)
 
 
 def replace_from_staging(warehouse: Warehouse, table: KeyedTable) -> None:

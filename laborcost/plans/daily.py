@@ -1,4 +1,4 @@
-"""The daily run: upsert employees, then timesheets, then refresh the cost table if anything has changed.
+"""The daily run: upsert employees and timesheets, then refresh the cost table if anything has changed.
 
 Every step publishes at once and knows from the tables themselves what is left to do, so after any failure the
 remedy is to run the same job again.
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
-from laborcost.plans.csv_ingest import apply_staged, load_csv
-from laborcost.plans.ingest import IngestReport, ingest_drops
+from laborcost.plans.csv_ingest import apply_staged, load_both
+from laborcost.plans.ingest import IngestReport, ingest_both
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files
@@ -39,32 +39,20 @@ def daily_increment(
 ) -> DailyReport:
     """The daily run on CSV files. Each location is a file or a folder; files loaded before are not read again.
 
-    The warehouse supplies the names and keys of the tables and the name of the result.
+    Employees are written before timesheets. The warehouse supplies the names and keys of the tables and the name
+    of the result.
 
     Args:
         partial: Recompute only the branch-months that the changes reach instead of the whole cost table.
     """
-    tables = (warehouse.employees, warehouse.timesheets)
-    loads = run_together(
-        warehouse.spark,
-        lambda: load_csv(warehouse, warehouse.employees, employees_csv),
-        lambda: load_csv(warehouse, warehouse.timesheets, timesheets_csv),
-    )
+    loads = load_both(warehouse, employees_csv, timesheets_csv)
     employees, timesheets = [
         IngestReport(table.spec.name, load.quarantined, apply_staged(warehouse, table)).logged()
-        for table, load in zip(tables, loads)
+        for table, load in zip((warehouse.employees, warehouse.timesheets), loads)
     ]
     return DailyReport(employees, timesheets, refresh_cost(warehouse, policy, partial))
 
 
-def upsert_drops(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> list[IngestReport]:
-    """The first half of `daily_increment_from_drops`: upsert employees, then timesheets."""
-    return [
-        ingest_drops(warehouse, warehouse.employees, employee_drops),
-        ingest_drops(warehouse, warehouse.timesheets, timesheet_drops),
-    ]
-
-
 def daily_increment_from_drops(
     warehouse: Warehouse,
     employee_drops: DataFrame,
@@ -73,7 +61,7 @@ def daily_increment_from_drops(
     partial: bool = False,
 ) -> DailyReport:
     """The daily run on drops that are already split into columns."""
-    employees, timesheets = upsert_drops(warehouse, employee_drops, timesheet_drops)
+    employees, timesheets = ingest_both(warehouse, employee_drops, timesheet_drops)
     return DailyReport(employees, timesheets, refresh_cost(warehouse, policy, partial))
 
 
@@ -95,7 +83,7 @@ def run_restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     employees, timesheets = read_stored(spark, data_dir)
     run_together(spark, lambda: stopped.employees.replace(employees), lambda: stopped.timesheets.replace(timesheets))
     rebuild_cost(stopped)
-    upsert_drops(stopped, *read_drops(spark, data_dir))
+    ingest_both(stopped, *read_drops(spark, data_dir))
 
     restarted = Warehouse(spark, stopped.folder.location)
     daily_increment_from_drops(restarted, *read_drops(spark, data_dir))

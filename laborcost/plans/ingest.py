@@ -84,7 +84,8 @@ def merge_into_any_table(
     Without an `order`, the greatest of a key's rows wins, so that the outcome does not depend on chance.
     """
     spec = TableSpec(name, warehouse.table("clean", name).read().schema, tuple(key))
-    return merge_export(warehouse, warehouse.keyed("clean", spec), drop, order or drop.columns)
+    by_value = [column for column in spec.columns if column in drop.columns]
+    return merge_export(warehouse, warehouse.keyed("clean", spec), drop, order or by_value)
 
 
 def run_ingest_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from laborcost.operators.csv_lines import REASONS, check_headers, judge_lines, with_layout
+from laborcost.operators.csv_lines import REASONS, check_headers, check_lines, with_layout
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
@@ -35,8 +35,8 @@ def quarantine_csv_lines(quarantine: Table, files: DataFrame, lines: DataFrame)
 
     Lines of files that `files` does not list are included. Returns the count per reason.
     """
-    judged = judge_lines(with_layout(lines, check_headers(files), how="left"))
-    rejected = judged.where(F.col("reason").isNotNull()).select("arrival_no", "file_id", "reason", "line")
+    verdicts = check_lines(with_layout(lines, check_headers(files), how="left"))
+    rejected = verdicts.where(F.col("reason").isNotNull()).select("arrival_no", "file_id", "reason", "line")
     seen = Observation()
     counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS]
     quarantine.replace(rejected.hint("rebalance").observe(seen, *counts))

@@ -15,6 +15,7 @@ from laborcost.operators.sql import (
     SHEETS_AFTER_DROPS,
     after_csv,
     cost_table,
+    csv_as_drops,
     csv_rows,
     is_paid,
     last_employees,
@@ -85,8 +86,8 @@ FROM drop_files LEFT JOIN drop_lines USING (file_id) GROUP BY ALL
 def _cost_by_day(applied: str) -> str:
     """The whole cost table as it is after each day of drops, or before it if `applied` is '<'."""
     return f"""(
-        WITH staff AS {table_by_day("employees", GOOD_EMPLOYEE_DROPS, "employee_id", applied)},
-        sheets AS {table_by_day("timesheets", GOOD_SHEET_DROPS, "timesheet_id", applied)},
+        WITH staff AS {table_by_day("employees", "sent_staff", "employee_id", applied, "drop_days")},
+        sheets AS {table_by_day("timesheets", "sent_sheets", "timesheet_id", applied, "drop_days")},
         worked AS (
             SELECT day, branch_id, {month("work_date")} AS month_start, sum({MINUTES}) AS minutes
             FROM sheets JOIN staff USING (day, employee_id) WHERE {IS_EMPLOYED} GROUP BY ALL
@@ -96,11 +97,19 @@ def _cost_by_day(applied: str) -> str:
     )"""
 
 
-COST_HISTORY_SQL = f"""
-SELECT day AS drop_date, {COST_COLUMNS}
-FROM (
-    SELECT day, branch_id, month_start, later.pay, later.minutes
-    FROM {_cost_by_day("<=")} later FULL JOIN {_cost_by_day("<")} earlier USING (day, branch_id, month_start)
-    WHERE later.pay IS DISTINCT FROM earlier.pay OR later.minutes IS DISTINCT FROM earlier.minutes
-)
-"""
+def _cost_history(employee_drops: str, sheet_drops: str) -> str:
+    return f"""
+        WITH sent_staff AS {employee_drops}, sent_sheets AS {sheet_drops},
+        drop_days AS (SELECT drop_date AS day FROM sent_staff UNION SELECT drop_date FROM sent_sheets)
+        SELECT day AS drop_date, {COST_COLUMNS}
+        FROM (
+            SELECT day, branch_id, month_start, later.pay, later.minutes
+            FROM {_cost_by_day("<=")} later FULL JOIN {_cost_by_day("<")} earlier USING (day, branch_id, month_start)
+            WHERE later.pay IS DISTINCT FROM earlier.pay OR later.minutes IS DISTINCT FROM earlier.minutes
+        )
+    """
+
+
+COST_HISTORY_SQL = _cost_history(GOOD_EMPLOYEE_DROPS, GOOD_SHEET_DROPS)
+
+CSV_COST_HISTORY_SQL = _cost_history(csv_as_drops("employees"), csv_as_drops("timesheets"))

@@ -96,7 +96,7 @@ def costliest_branches(employees: DataFrame, timesheets: DataFrame, top: int = 1
 def cost_outliers(employees: DataFrame, timesheets: DataFrame, threshold: float = 5, min_months: int = 6) -> DataFrame:
     """Months whose cost is more than `threshold` median absolute deviations from their branch's median.
 
-    Branches with fewer than `min_months` months of work, or with hardly any spread, are not judged.
+    Branches with fewer than `min_months` months of work, or with hardly any spread, are not verdicts.
     """
     branch, distance = Window.partitionBy("branch_id"), F.col("cost_per_hour") - F.col("median_cost")
     months = (
@@ -107,8 +107,8 @@ def cost_outliers(employees: DataFrame, timesheets: DataFrame, threshold: float
         .withColumn("deviation", F.median(F.abs(distance)).over(branch))
         .withColumn("score", F.try_divide(distance, "deviation"))
     )
-    is_judged = (F.col("months") >= min_months) & (F.col("deviation") > F.abs("median_cost") * _NEGLIGIBLE_SPREAD)
-    outliers = months.where(is_judged & (F.abs("score") > threshold))
+    is_comparable = (F.col("months") >= min_months) & (F.col("deviation") > F.abs("median_cost") * _NEGLIGIBLE_SPREAD)
+    outliers = months.where(is_comparable & (F.abs("score") > threshold))
     return outliers.select("branch_id", *year_and_month(), "cost_per_hour", "median_cost", "score")
 
 

@@ -9,7 +9,7 @@ from laborcost.functions.columns import sum_where
 from laborcost.functions.months import month_of, year_and_month
 from laborcost.operators import changes
 from laborcost.operators.changes import BEFORE, NEW, STATUS, UNCHANGED, UPDATED
-from laborcost.operators.csv_lines import check_headers, is_record, judge_lines, with_layout
+from laborcost.operators.csv_lines import check_headers, is_record, check_lines, with_layout
 from laborcost.operators.hours import branch_staff, counting_sheets
 from laborcost.schemas import EMPLOYEES, TARGETS, TIMESHEETS, TableSpec
 from laborcost.sources.folders import saved
@@ -24,8 +24,8 @@ def validate_drop_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         "rejected_lines": F.count("reason"),
         "blank_lines": F.count_if(~is_record()),
     }
-    judged = judge_lines(with_layout(lines, checked))
-    per_file = judged.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
+    verdicts = check_lines(with_layout(lines, checked))
+    per_file = verdicts.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
     return checked.select("file_id", "status", "absent_columns").join(per_file, "file_id", "left").fillna(0, [*counts])
 
 

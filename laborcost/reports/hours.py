@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laborcost.functions.clock import format_seconds, minute_of_day
+from laborcost.functions.clock import format_seconds
 from laborcost.functions.columns import computed_once
 from laborcost.functions.months import year_and_month
 from laborcost.functions.rates import hours
 from laborcost.functions.shifts import STANDARD_DAY_MINUTES, minutes_basis
-from laborcost.operators.hours import HoursPolicy, branch_staff, counting_sheets, with_minutes, work_days
+from laborcost.operators.hours import (
+    HoursPolicy,
+    branch_staff,
+    counting_sheets,
+    with_minutes,
+    with_times_read,
+    work_days,
+)
 from laborcost.operators.skew import gathered_by
 from laborcost.sources.inputs import read_input, read_stored
 
@@ -87,9 +94,8 @@ def overlapping_sheets(timesheets: DataFrame) -> DataFrame:
     minutes tells how many are open. A day has at most 1441 such rows, however many sheets its badge has.
     """
     day = ["employee_id", "work_date"]
-    times = {name: minute_of_day(F.col(name)) for name in ("checkin", "checkout")}
     dated = timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL")
-    measured = computed_once(dated, times).where(F.col("checkin") < F.col("checkout"))
+    measured = computed_once(with_times_read(dated), "checkin", "checkout").where(F.col("checkin") < F.col("checkout"))
     events = (
         gathered_by(measured, *day, profile=dated)
         .select(*day, F.posexplode(F.array("checkout", "checkin")).alias("opens", "minute"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborcost.functions.clock import minute_of_day
 from laborcost.functions.months import month_of
 from laborcost.functions.shifts import STANDARD_DAY_MINUTES
-from laborcost.operators.hours import with_employee, with_minutes
+from laborcost.operators.hours import with_employee, with_minutes, with_times_read
 from laborcost.sources.inputs import read_stored
 
 
@@ -17,7 +16,6 @@ def timesheet_quality(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
 
     There is a row for each month with sheets, one for 'undated' sheets if any, and always one for 'all'.
     """
-    times = timesheets.withColumns({name: minute_of_day(F.col(name)) for name in ("checkin", "checkout")})
     span = F.col("checkout") - F.col("checkin")
     counts = {
         "sheet_count": F.count("*"),
@@ -29,7 +27,7 @@ def timesheet_quality(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
         "orphan_sheets": F.count_if(F.col("is_known").isNull()),
     }
     monthly = (
-        with_employee(times, _marked(employees.select("employee_id")), how="left")
+        with_employee(with_times_read(timesheets), _marked(employees.select("employee_id")), how="left")
         .groupBy(month_of("work_date").alias("month_start"))
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
@@ -82,8 +80,8 @@ def excluded_timesheets(employees: DataFrame, timesheets: DataFrame) -> DataFram
         .when(F.col("branch_id").isNull(), "no_branch")
     )
     sheets = with_employee(with_minutes(timesheets), _marked(employees), how="left")
-    judged = sheets.select("timesheet_id", "employee_id", "work_date", reason.alias("reason"), "minutes")
-    return judged.where(F.col("reason").isNotNull())
+    verdicts = sheets.select("timesheet_id", "employee_id", "work_date", reason.alias("reason"), "minutes")
+    return verdicts.where(F.col("reason").isNotNull())
 
 
 def run_timesheet_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,6 +140,13 @@ class Table:
         }
         self.folder.create_text(_version_file(content["number"]), json.dumps(content))
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the last `keep` versions needs. They may be deleted while no job runs."""
+        last = self.latest().number
+        versions = [self.version(number) for number in range(max(last - keep, 0) + 1, last + 1)]
+        used = {"/".join(part.split("/")[:2]) for each in [*versions, self.latest()] for part in each.parts.values()}
+        return [self.folder.path(name) for name in self.folder.glob("data/*") if name not in used]
+
     def _load(self, name: str) -> Version:
         content = json.loads(self.folder.read_text(name))
         return Version(**{**content, "schema": StructType.fromJson(content["schema"])})

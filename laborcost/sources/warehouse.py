@@ -70,6 +70,11 @@ class Warehouse:
         """The current employees and timesheets, as the reports take them."""
         return self.employees.read(), self.timesheets.read()
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL on the current tables, written as `{employees}`, `{timesheets}` and, once built, `{cost}`."""
+        cost = {"cost": self.cost.read()} if self.cost.exists() else {}
+        return self.spark.sql(query, employees=self.employees.read(), timesheets=self.timesheets.read(), **cost)
+
     def table(self, zone: str, name: str, schema: StructType | None = None) -> Table:
         """Any table in one of the zones."""
         return Table(self.spark, self.folder.path(f"{zone}/{name}"), schema)

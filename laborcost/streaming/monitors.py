@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType
 
-from laborcost.functions.clock import is_clock_time
 from laborcost.functions.rates import hours
 from laborcost.functions.shifts import is_employed_on
 from laborcost.operators.changes import signed_versions
@@ -104,12 +103,11 @@ def start_missing_time_alerts(warehouse: Warehouse, inbox: str, every: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.latest().notes.get("batch", -1):
             return
-        rows = batch.withColumn("is_complete", is_clock_time(F.col("checkin")) & is_clock_time(F.col("checkout")))
         branch = F.coalesce(F.col("branch_id").cast(STRING), F.lit("none"))
         amounts = (
-            _with_employee(rows, warehouse)
+            _with_employee(with_minutes(batch), warehouse)
             .groupBy(F.trunc("ingest_date", "week").alias("week_start"), branch.alias("branch"))
-            .agg(F.count("*").alias("received"), F.count_if(~F.col("is_complete")).alias("missing_rows"))
+            .agg(F.count("*").alias("received"), F.count_if(F.col("span").isNull()).alias("missing_rows"))
         )
         add_to_totals(totals, amounts, derived, batch=batch_id)
 

@@ -25,6 +25,7 @@ STATEMENTS = {
     daily.run_restart_drill: plan_sql.COST_AFTER_DROPS_SQL,
     cost_table.run_incremental_cost_refresh: plan_sql.COST_AFTER_DROPS_SQL,
     cost_history.run_append_daily_cost: plan_sql.COST_HISTORY_SQL,
+    cost_history.run_append_daily_cost_from_csv: plan_sql.CSV_COST_HISTORY_SQL,
     full_snapshot.run_dedup_employees: plan_sql.CLEAN_EMPLOYEES_SQL,
     full_snapshot.run_dedup_timesheets: plan_sql.CLEAN_TIMESHEETS_SQL,
     ingest.run_ingest_employees: plan_sql.EMPLOYEES_AFTER_DROPS_SQL,

@@ -6,7 +6,7 @@ from laborcost.cli import main
 from laborcost.plans.sql import COST_AFTER_DROPS_SQL, COST_HISTORY_SQL, RESTORED_COST_SQL
 from laborcost.reports.sql import COST_TREND_SQL
 from laborcost.sources.inputs import read_drops
-from tests.support import assert_matches_sql, write_csv
+from tests.support import assert_matches_sql, assert_rows, write_csv
 
 
 def run(warehouse, command, *options):
@@ -27,6 +27,22 @@ def test_a_daily_run_with_a_cap_is_exported_as_csv(warehouse, tmp_path, capsys):
     assert "forecast_cost" in capsys.readouterr().out
 
 
+def test_a_first_load_is_followed_by_appended_days_and_queried_with_sql(spark, warehouse, tmp_path):
+    write_csv(tmp_path / "staff/2025-01-01.csv", "employee_id,branch_id,salary,join_date", "1,3,800,2024-01-01")
+    write_csv(tmp_path / "sheets/2025-01-01.csv", "timesheet_id,employee_id,date", "10,1,2024-12-30")
+    files = ["--employees-csv", tmp_path / "staff", "--timesheets-csv", tmp_path / "sheets"]
+    write_csv(tmp_path / "staff/2025-01-02.csv", "employee_id,salary", "1,1200")
+    run(warehouse, "snapshot", *files)
+    for day, salary in ((3, 1600), (4, 1600), (5, 2400)):
+        write_csv(tmp_path / f"staff/2025-01-0{day}.csv", "employee_id,salary", f"1,{salary}")
+        run(warehouse, "append-csv", *files)
+    assert_rows(warehouse.cost_history.read()["drop_date", "cost_per_hour"], [("2025-01-03", 200), ("2025-01-05", 300)])
+
+    query = write_csv(tmp_path / "own.sql", "SELECT salary FROM {employees} JOIN {timesheets} USING (employee_id)")
+    run(warehouse, "sql", query, "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2400,)])
+
+
 def test_restoring_to_a_day(warehouse, awkward_data):
     run(warehouse, "rebuild", "--data", awkward_data, "--as-of", "2024-06-30", "--buckets", 4)
     assert_matches_sql(warehouse.cost.read(), RESTORED_COST_SQL, awkward_data)

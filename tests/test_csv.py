@@ -128,7 +128,7 @@ def test_any_keyed_table_can_be_loaded_from_csv(warehouse, inbox):
     assert_rows(branches.read(), [("PR", 'Port "Royal", East', 1.5)])
 
 
-def test_exported_files_are_judged_as_their_tables_are(spark, warehouse, inbox):
+def test_exported_files_lose_the_same_lines_as_their_tables(spark, warehouse, inbox):
     files, lines = read_csv_drops(spark, shared_data("sf0.01"))
     quarantine, folder = warehouse.table("quarantine", "lines"), Folder(spark, str(inbox))
     counts = quarantine_csv_lines(quarantine, files, lines)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from laborcost.functions import clock, csv_fields, months, rates, shifts
 from laborcost.functions.columns import lookup
+from laborcost.operators.hours import with_minutes
 from laborcost.schemas import DATE, LONG
 from tests.support import frame
 
@@ -22,14 +23,20 @@ def text(spark):
     return F.col("text")
 
 
-def evaluate(spark, schema, rows, *expressions):
+def evaluate(spark, schema, rows, *expressions, prepare=lambda rows: rows):
     """The expressions' values for each row, in the order of the rows."""
-    values = frame(spark, schema, rows).select(*expressions).collect()
+    values = prepare(frame(spark, schema, rows)).select(*expressions).collect()
     return [tuple(row) if len(row) > 1 else row[0] for row in values]
 
 
 def on_texts(spark, texts, *expressions):
-    return dict(zip(texts, evaluate(spark, "text string", [(text,) for text in texts], *expressions)))
+    """The expressions' values for each `text`. They may also use its `digits`."""
+    rows = [(text,) for text in texts]
+    return dict(zip(texts, evaluate(spark, "text string", rows, *expressions, prepare=with_digits)))
+
+
+def with_digits(texts):
+    return texts.withColumn("digits", clock.clock_digits("text"))
 
 
 def test_clock_times_are_read_by_value(spark, text):
@@ -39,15 +46,15 @@ def test_clock_times_are_read_by_value(spark, text):
         "  0:00:00 ": ("00:00:00", 0, 0),
         "24:00:00": ("24:00:00", 1440, 86400),
     }
-    readings = clock.clock_time(text), clock.minute_of_day(text), clock.second_of_day(text)
+    readings = clock.clock_time(text), clock.minute_of_day("digits"), clock.second_of_day("digits")
     assert on_texts(spark, expected, *readings) == expected
 
 
 def test_other_text_is_malformed_and_kept_as_it_stands(spark, text):
     texts = ["24:00:01", "25:00:00", "08:60:00", "08:00:60", "8:5:00", "008:00:00", "08:00", "\t08:00:00", "08:00:00\n"]
     texts += ["-1:00:00", "０８:３０:００", " day off "]
-    readers = clock.is_clock_time, clock.is_malformed, clock.minute_of_day, clock.canonical_time
-    readings = [read(text) for read in readers]
+    minute = clock.minute_of_day("digits")
+    readings = clock.is_clock_time(text), clock.is_malformed(text), minute, clock.canonical_time(text)
     assert on_texts(spark, texts, *readings) == {sent: (False, True, None, sent) for sent in texts}
 
 
@@ -56,9 +63,22 @@ def test_blank_text_is_no_time_rather_than_a_malformed_one(spark, text):
     assert set(on_texts(spark, [None, "", "   "], *readings).values()) == {(False, False, None)}
 
 
-def test_every_second_of_the_day_survives_formatting_and_parsing(spark, text):
-    seconds = spark.range(86_401).withColumn("text", clock.format_seconds(F.col("id")))
-    assert seconds.where(~clock.second_of_day(text).eqNullSafe(F.col("id"))).isEmpty()
+def test_every_second_of_the_day_survives_formatting_and_parsing(spark):
+    seconds = with_digits(spark.range(86_401).withColumn("text", clock.format_seconds(F.col("id"))))
+    assert seconds.where(~clock.second_of_day("digits").eqNullSafe(F.col("id"))).isEmpty()
+
+
+def test_reading_by_position_accepts_exactly_what_the_pattern_does(spark, text):
+    edits = [*map(chr, range(128)), "", "é", "８", "  ", "-0", "+1", ".0", "e1"]
+    texts = {
+        time[:start] + edit + time[start + cut :]
+        for time in ("08:30:15", "24:00:00", "00:00:00", "19:59:59")
+        for start in range(9)
+        for cut in range(3)
+        for edit in edits
+    }
+    verdicts = on_texts(spark, sorted(texts), clock.is_clock_time(text), clock.second_of_day("digits").isNotNull())
+    assert set(verdicts.values()) == {(True, True), (False, False)}
 
 
 def test_worked_minutes(spark):
@@ -71,9 +91,9 @@ def test_worked_minutes(spark):
         ("08:00:00", "soon"): (480, "default"),
         (None, None): (480, "default"),
     }
-    span = shifts.span_minutes(F.col("checkin"), F.col("checkout"))
-    results = shifts.worked_minutes(span), shifts.minutes_basis(span)
-    assert evaluate(spark, "checkin string, checkout string", expected, *results) == list(expected.values())
+    results = "minutes", shifts.minutes_basis(F.col("span"))
+    found = evaluate(spark, "checkin string, checkout string", expected, *results, prepare=with_minutes)
+    assert found == list(expected.values())
 
 
 def test_cost_per_hour_divides_by_one_without_hours(spark):

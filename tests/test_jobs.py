@@ -11,9 +11,9 @@ from laborcost import EMPLOYEES, TIMESHEETS, HoursPolicy, Warehouse, branch_mont
 from laborcost.plans import cost_history, daily
 from laborcost.plans.cost_history import append_daily_cost
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
-from laborcost.plans.daily import daily_increment, daily_increment_from_drops, upsert_drops
+from laborcost.plans.daily import daily_increment, daily_increment_from_drops
 from laborcost.plans.full_snapshot import full_snapshot
-from laborcost.plans.ingest import ingest_drops, merge_export, merge_into_any_table
+from laborcost.plans.ingest import ingest_both, ingest_drops, merge_export, merge_into_any_table
 from laborcost.plans.sql import COST_AFTER_DROPS_SQL, COST_HISTORY_SQL, TIMESHEETS_AFTER_DROPS_SQL
 from laborcost.schemas import SchemaMismatch
 from laborcost.sources.inputs import read_drops, read_input
@@ -97,7 +97,7 @@ def test_a_restart_finds_no_changed_row_yet_rebuilds_and_then_rests(spark, wareh
     drops = read_drops(spark, awkward_data)
     warehouse.adopt(awkward_data)
     rebuild_cost(warehouse)
-    assert all(report.counts.changed and report.quarantined for report in upsert_drops(warehouse, *drops))
+    assert all(report.counts.changed and report.quarantined for report in ingest_both(warehouse, *drops))
 
     restarted = Warehouse(spark, warehouse.folder.location)
     report = daily_increment_from_drops(restarted, *drops)
@@ -149,7 +149,7 @@ def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, a
     warehouse.adopt(awkward_data)
     rebuild_cost(warehouse, policy)
     for day in ("2025-01-02", "2025-01-04", "2025-01-05"):
-        upsert_drops(warehouse, *[drops.where(f"drop_date = '{day}'") for drops in read_drops(spark, awkward_data)])
+        ingest_both(warehouse, *[drops.where(f"drop_date = '{day}'") for drops in read_drops(spark, awkward_data)])
         assert refresh_cost(warehouse, policy) == Refresh.PARTIAL
         assert_rows(warehouse.cost.read(), rows_of(branch_month_cost(*warehouse.read_clean(), policy)))
 

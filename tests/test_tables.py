@@ -136,6 +136,15 @@ def test_changes_are_unknown_across_a_replacement(table, pairs):
     assert table.changes_since(2, table.latest()).isEmpty()
 
 
+def test_only_folders_of_older_versions_are_listed_as_unused(table, pairs):
+    table.replace(pairs((1, 10)))
+    table.upsert(pairs((1, 11), (2, 20)))
+    assert table.unused_folders(keep=1) == []
+    earlier = [table.folder.path(name) for name in table.folder.glob("data/*")]
+    table.compact(fold_share=0)
+    assert (table.unused_folders(keep=1), table.unused_folders(keep=2)) == (earlier, [])
+
+
 def test_intermediate_rows_are_removed_after_use(spark):
     with written(spark.range(3)) as rows:
         files = [Path(urlparse(location).path) for location in rows.inputFiles()]
