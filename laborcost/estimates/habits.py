@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborcost.functions.columns import computed_once
 from laborcost.functions.shifts import MINUTES_PER_DAY, STANDARD_DAY_MINUTES
 from laborcost.operators.hours import with_employee, with_minutes, with_times_read
-from laborcost.operators.skew import join_lookup
+from laborcost.operators.skew import clustered_by, join_lookup
 from laborcost.sources.folders import saved
 from laborcost.sources.inputs import read_stored
 
@@ -46,8 +46,7 @@ def predict_missing_minutes(employees: DataFrame, timesheets: DataFrame, learn_b
     is_kind = {kind: F.weekday("work_date").isin(*days) for kind, days in DAY_KINDS.items()}
     lengths = {"any_day": span, **{kind: F.when(applies, span) for kind, applies in is_kind.items()}}
     own = saved(
-        sheets.where((span > 0) & is_past & F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
+        _per_employee(sheets.where((span > 0) & is_past), timesheets)
         .agg(*[F.when(F.count(v) >= _SHEETS_FOR_LENGTH, F.median(v)).alias(kind) for kind, v in lengths.items()])
         .withColumns({kind: F.coalesce(kind, "any_day") for kind in DAY_KINDS})
     )
@@ -82,11 +81,7 @@ def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFra
     """
     times = with_times_read(timesheets.withColumn("as_sent", F.struct("checkin", "checkout")))
     sheets = times.withColumn("length", F.pmod(F.col("checkout") - F.col("checkin"), MINUTES_PER_DAY))
-    learned = (
-        sheets.where(F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
-        .agg(*[_habit_on_the_clock(F.col(signal)).alias(signal) for signal in SIGNAL_WEIGHTS])
-    )
+    learned = _per_employee(sheets, timesheets).agg(*[_habit_on_the_clock(signal) for signal in SIGNAL_WEIGHTS])
     parts = [F.col(name)[part].alias(f"{part}_{name}") for name in SIGNAL_WEIGHTS for part in ("usual", "spread")]
     habits = _completed_from_branch(saved(learned.select("employee_id", *parts)), employees)
 
@@ -114,6 +109,11 @@ def run_score_unusual_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unusual_sheets(*read_stored(spark, data_dir))
 
 
+def _per_employee(sheets: DataFrame, timesheets: DataFrame) -> GroupedData:
+    badged = sheets.where(F.col("employee_id").isNotNull())
+    return clustered_by(badged, "employee_id", spread_by="timesheet_id", profile=timesheets).groupBy("employee_id")
+
+
 def _completed_from_branch(own: DataFrame, employees: DataFrame) -> DataFrame:
     """Habits for every employee and badge: their own where known, else the mean among their branch's staff."""
     names = own.drop("employee_id").columns
@@ -123,18 +123,18 @@ def _completed_from_branch(own: DataFrame, employees: DataFrame) -> DataFrame:
     return saved(joined.select("employee_id", *[F.coalesce(name, f"branch_{name}").alias(name) for name in names]))
 
 
-def _habit_on_the_clock(minute: Column) -> Column:
+def _habit_on_the_clock(signal: str) -> Column:
     """Aggregate: the `spread` and `usual` value of a time of day; null with too few values.
 
     Times on both sides of midnight look scattered, so the day is also tried as starting at noon, and the
     reading with the smaller spread is taken.
     """
-    readings = []
+    minute, readings = F.col(signal), []
     for start in (0, MINUTES_PER_DAY // 2):
         quartiles = F.percentile(F.pmod(minute - start, MINUTES_PER_DAY), [0.25, 0.5, 0.75])
         usual = (quartiles[1] + start) % MINUTES_PER_DAY
         readings.append(F.struct((quartiles[2] - quartiles[0]).alias("spread"), usual.alias("usual")))
-    return F.when(F.count(minute) >= _SHEETS_FOR_SPREAD, F.least(*readings))
+    return F.when(F.count(minute) >= _SHEETS_FOR_SPREAD, F.least(*readings)).alias(signal)
 
 
 def _minutes_off(signal: str) -> Column:

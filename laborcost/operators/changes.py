@@ -90,14 +90,18 @@ def is_changed() -> Column:
     return F.col(STATUS).isin(NEW, UPDATED)
 
 
-def compare(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
+def compare(stored: DataFrame, drop: DataFrame, spec: TableSpec, narrow: bool = False) -> DataFrame:
     """Each row of a drop, which has one per key, as it will be stored, with `_before` and `_status`.
 
     A column that the drop lacks, or that a row lists in `_absent`, keeps its stored value. In a sequenced
     table, rows with a position that is no later than the stored one are left out.
+
+    Args:
+        narrow: Reduce the table to the drop's keys first, however many they are. Spark moves that step down to
+            where the table's rows are bucketed or already shuffled by key, so they are not shuffled again.
     """
     check_columns(spec, drop)
-    paired = drop.join(_stored_rows(stored, drop, spec), list(spec.key), "left")
+    paired = drop.join(_stored_rows(stored, drop, spec, narrow), list(spec.key), "left")
     if spec.sequence and set(spec.sequence) <= set(drop.columns):
         paired = paired.where(_is_more_recent(spec))
     return paired.select(*_completed(drop, spec), BEFORE).withColumn(STATUS, change_status(spec))
@@ -173,11 +177,6 @@ def signed_versions(changes: DataFrame, spec: TableSpec, *carried: str) -> DataF
     )
 
 
-def narrowed_to(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored rows that a drop names."""
-    return stored.join(drop.select(*columns(spec.key)), list(spec.key), "left_semi")
-
-
 def _whole_row(spec: TableSpec) -> Column:
     return F.struct(*columns(spec.stored_schema.names))
 
@@ -186,14 +185,16 @@ def _as_before(stored: DataFrame, spec: TableSpec) -> DataFrame:
     return stored.select(*columns(spec.key), _whole_row(spec).alias(BEFORE))
 
 
-def _stored_rows(stored: DataFrame, drop: DataFrame, spec: TableSpec) -> DataFrame:
+def _stored_rows(stored: DataFrame, drop: DataFrame, spec: TableSpec, narrow: bool = False) -> DataFrame:
     """The stored rows as `_before`, ready to be left-joined to a drop.
 
     Spark cannot broadcast the outer side of a join. If the drop's keys are few enough to broadcast, the table is
     narrowed to them first, so that it is scanned but not shuffled.
     """
-    has_few_keys = fits_broadcast(drop.select(*columns(spec.key)))
-    return _as_before(narrowed_to(stored, drop, spec) if has_few_keys else stored, spec)
+    keys = drop.select(*columns(spec.key))
+    if narrow or fits_broadcast(keys):
+        stored = stored.join(keys, list(spec.key), "left_semi")
+    return _as_before(stored, spec)
 
 
 def _is_more_recent(spec: TableSpec) -> Column:

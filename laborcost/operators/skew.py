@@ -69,12 +69,22 @@ def join_lookup(
     hot = hot_keys(facts if profile is None else profile, key)
     if not hot:
         return facts.join(lookup, key, how)
-    salts = F.when(_is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(facts)).otherwise(1).cast("long")
+    salts = _pieces(facts, key, hot)
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def clustered_by(rows: DataFrame, key: str, *, spread_by: str, profile: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together, but spread those of hot keys; the arguments are as in `join_lookup`.
+
+    For aggregates with a bulky state, such as medians. A scan task sees each key about once, so its partial
+    results would be many times the size of the rows.
+    """
+    hot = hot_keys(rows if profile is None else profile, key)
+    return rows.repartition(key, F.pmod(F.xxhash64(spread_by), _pieces(rows, key, hot)))
+
+
 def gathered_by(rows: DataFrame, *key: str, profile: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by a key now, unless one key is hot, so that all later grouping within keys shares that shuffle.
 
@@ -117,6 +127,10 @@ def with_previous(
     return rows.where(~is_hot).withColumn(PREVIOUS, F.lag(value).over(by_key)).unionByName(linked)
 
 
+def _pieces(rows: DataFrame, key: str, hot: list) -> Column:
+    return F.when(_is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1).cast("long")
+
+
 def _is_among(key: str, values: list) -> Column:
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)

@@ -24,13 +24,14 @@ from laborcost.schemas import LONG, STRING, TableSpec, schema_of
 from laborcost.sources.folders import Folder
 from laborcost.sources.tables import BASE, Table, Version
 
-# A table is compacted when it has more parts than this; an upsert adds up to two.
+# A table is compacted when it has more parts than this; an upsert adds one per kind of row.
 MAX_PARTS = 32
 
 # Change sets are folded into the base once they take this share of its bytes; until then only into each other.
 FOLD_SHARE = 0.1
 
-_ADDED, _REPLACED = "rows=added", "rows=replaced"
+# The kinds of row in a change set. A resent row only has a later position, so plain readers can pass it over.
+_KINDS = _ADDED, _REPLACED, _RESENT = "rows=added", "rows=replaced", "rows=resent"
 _WRITTEN_IN = "_written_in"
 
 
@@ -63,17 +64,11 @@ class KeyedTable(Table):
         self.buckets = buckets
 
     def read(self, version: Version | None = None) -> DataFrame:
-        return self.read_stored(version).drop(*self.spec.sequence)
+        return self._read_with(version or self.latest(), _REPLACED).drop(*self.spec.sequence)
 
     def read_stored(self, version: Version | None = None) -> DataFrame:
         """Like `read`, with each row's position if the table is sequenced."""
-        version = version or self.latest()
-        rows = self.read_uncorrected(version)
-        if replaced := _folders(version, _REPLACED):
-            key, all_columns = list(self.spec.key), columns(rows.columns)
-            untouched = rows.join(self._read_changes(replaced).select(*columns(key)), key, "left_anti")
-            rows = untouched.select(*all_columns).union(self._last_changes(replaced).select(*all_columns))
-        return rows
+        return self._read_with(version or self.latest(), _REPLACED, _RESENT)
 
     def read_uncorrected(self, version: Version) -> DataFrame:
         """The rows without the replacements since the base was written: no join, and close enough to find hot keys."""
@@ -92,12 +87,8 @@ class KeyedTable(Table):
     def compare(self, drop: DataFrame) -> DataFrame:
         """What a drop with one row per key would do to the table; see `changes.compare`."""
         current = self.latest()
-        stored = self.read_stored(current)
-        if current.notes.get("buckets"):
-            changes.check_columns(self.spec, drop)
-            # Spark moves this join down to the base, where the buckets spare it the shuffle.
-            stored = changes.narrowed_to(stored, drop, self.spec)
-        return changes.compare(stored, drop, self.spec)
+        is_laid_out_by_key = bool(current.notes.get("buckets") or _folders(current, _REPLACED, _RESENT))
+        return changes.compare(self.read_stored(current), drop, self.spec, narrow=is_laid_out_by_key)
 
     def upsert(self, drop: DataFrame, **notes: Any) -> ChangeCounts:
         """Add the new keys of a drop with one row per key and update the others. Nothing is deleted."""
@@ -107,11 +98,12 @@ class KeyedTable(Table):
         """Publish rows from `compare` as a change set. With nothing to write and no notes, nothing is published."""
         current, seen = self.latest(), Observation()
         number = current.number + 1
-        # An unchanged row is still written if its time is spelled anew or its position in the feed has moved.
-        exact = self.spec.clock_columns + self.spec.sequence
-        is_written = is_changed() | any_of(~column(name).eqNullSafe(F.col(BEFORE)[name]) for name in exact)
-        to_write = compared.observe(seen, *_status_counts()).where(is_written)
-        kind = F.when(F.col(STATUS) == NEW, "added").otherwise("replaced")
+        kind = (
+            F.when(F.col(STATUS) == NEW, "added")
+            .when(is_changed() | _any_differs(self.spec.clock_columns), "replaced")
+            .when(_any_differs(self.spec.sequence), "resent")
+        )
+        to_write = compared.observe(seen, *_status_counts()).where(kind.isNotNull())
         written = self.write_partitions(to_write.withColumn(_WRITTEN_IN, F.lit(number).cast(LONG)), {"rows": kind})
 
         counts = ChangeCounts(**seen.get)
@@ -149,13 +141,13 @@ class KeyedTable(Table):
     def compact(self, fold_share: float = FOLD_SHARE) -> None:
         """Publish the same rows in fewer folders. A `fold_share` of 0 always rewrites the base."""
         current, schema = self.latest(), self.spec.stored_schema
-        base, added, replaced = current.parts.get(BASE), _folders(current, _ADDED), _folders(current, _REPLACED)
-        if base is None or sum(map(self.folder.size, added + replaced)) >= fold_share * self.folder.size(base):
+        base, changed_bytes = current.parts.get(BASE), sum(map(self.folder.size, _folders(current, *_KINDS)))
+        if base is None or changed_bytes >= fold_share * self.folder.size(base):
             folded = self._write_base(self.read_stored(current), current)
             self.publish(current, schema, {BASE: folded}, buckets=self._buckets(current))
         else:
-            merged = {_ADDED: self.read_folders(added, schema), _REPLACED: self._last_changes(replaced)}
-            parts = {f"{kind}/compacted": self.write(rows) for kind, rows in merged.items()}
+            kinds = [kind for kind in _KINDS if _folders(current, kind)]
+            parts = {f"{kind}/compacted": self.write(self._last_changes(_folders(current, kind))) for kind in kinds}
             self.publish(current, schema, {BASE: base, **parts})
 
     def _publish_replacement(self, current: Version, base: str, **notes: Any) -> None:
@@ -178,6 +170,14 @@ class KeyedTable(Table):
             bucketed.saveAsTable(_catalog_name(folder.name), format="parquet", path=folder.location)
         return folder.name
 
+    def _read_with(self, version: Version, *kinds: str) -> DataFrame:
+        rows = self.read_uncorrected(version)
+        if not (corrections := _folders(version, *kinds)):
+            return rows
+        key, all_columns = list(self.spec.key), columns(rows.columns)
+        untouched = rows.join(self._read_changes(corrections).select(*columns(key)), key, "left_anti")
+        return untouched.select(*all_columns).union(self._last_changes(corrections).select(*all_columns))
+
     def _read_base(self, version: Version) -> DataFrame:
         base, buckets, schema = version.parts.get(BASE), version.notes.get("buckets"), self.spec.stored_schema
         if not buckets:
@@ -212,8 +212,13 @@ def _status_counts() -> list[Column]:
     return [F.count_if(F.col(STATUS) == status).alias(status) for status in (NEW, UPDATED, UNCHANGED, RETAINED)]
 
 
-def _folders(version: Version, kind: str) -> list[str]:
-    return [folder for name, folder in version.parts.items() if name.startswith(kind)]
+def _any_differs(names: tuple[str, ...]) -> Column:
+    """An exact comparison with `_before`: a time that is only spelled anew is no change, but is still stored."""
+    return any_of(~column(name).eqNullSafe(F.col(BEFORE)[name]) for name in names)
+
+
+def _folders(version: Version, *kinds: str) -> list[str]:
+    return [folder for name, folder in version.parts.items() if name.startswith(kinds)]
 
 
 def _catalog_name(folder: str) -> str:

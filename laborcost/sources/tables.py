@@ -50,21 +50,26 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._unwritten = Version(schema=schema)
-        self._latest: Version | None = None
+        self._unwritten = self._latest = Version(schema=schema)
 
     def latest(self) -> Version:
-        """The current version."""
-        if self._latest is None:
-            listed = self.folder.glob("_versions/*.json")
-            self._latest = self._load(listed[-1]) if listed else self._unwritten
-        while self.folder.exists(_version_file(self._latest.number + 1)):
-            self._latest = self.version(self._latest.number + 1)
+        """The current version. Numbers have no gaps, so it is found in a few growing, then shrinking, steps."""
+        number, step = self._latest.number, 1
+        while step:
+            if self.folder.exists(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._latest.number:
+            self._latest = self.version(number)
         return self._latest
 
     def version(self, number: int) -> Version:
         """An earlier version, or the current one."""
-        return self._load(_version_file(number)) if number else self._unwritten
+        if not number:
+            return self._unwritten
+        content = json.loads(self.folder.read_text(_version_file(number)))
+        return Version(**{**content, "schema": StructType.fromJson(content["schema"])})
 
     def exists(self) -> bool:
         return self.latest().number > 0
@@ -147,10 +152,6 @@ class Table:
         used = {"/".join(part.split("/")[:2]) for each in [*versions, self.latest()] for part in each.parts.values()}
         return [self.folder.path(name) for name in self.folder.glob("data/*") if name not in used]
 
-    def _load(self, name: str) -> Version:
-        content = json.loads(self.folder.read_text(name))
-        return Version(**{**content, "schema": StructType.fromJson(content["schema"])})
-
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from laborcost import TIMESHEETS, branch_month_cost
 from laborcost.cli import REPORTS
-from laborcost.operators.skew import PREVIOUS, fits_broadcast, hot_keys, join_lookup, with_previous
+from laborcost.operators.skew import (
+    PREVIOUS,
+    clustered_by,
+    fits_broadcast,
+    gathered_by,
+    hot_keys,
+    join_lookup,
+    with_previous,
+)
 from laborcost.reports.cost_analysis import costliest_branches
 from laborcost.sources.inputs import read_input, read_stored
 from laborcost.sources.keyed import KeyedTable
@@ -50,6 +58,20 @@ def test_a_hot_key_is_spread_over_partitions_without_changing_the_join(spark, wi
         assert_rows(spread, rows_of(plain))
 
 
+def test_no_way_of_gathering_rows_sends_a_hot_key_to_one_partition(spark):
+    rows = skewed(spark, 7).repartition(8, "arrival")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_partition(gathered_by(rows, "key")) < ROWS / 5
+        assert largest_partition(clustered_by(rows, "key", spread_by="arrival")) < ROWS / 5
+        linked = with_previous(rows, "key", ["arrival"], ["day"])
+        assert largest_partition(linked.where(F.col(PREVIOUS).isNotNull())) < ROWS / 5
+
+
+def test_rows_without_a_hot_key_are_shuffled_once_for_two_levels_of_grouping(spark):
+    rows = gathered_by(skewed(spark, 7).where("key != 7"), "key")
+    assert plan_of(rows.groupBy("key", "day").count().groupBy("key").max("count")).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("order", [["arrival"], ["day", "arrival"]])
 def test_previous_rows_of_a_hot_key_are_those_of_a_plain_window(spark, order):
     rows = skewed(spark, 7)

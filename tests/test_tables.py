@@ -18,7 +18,7 @@ from laborcost.sources import keyed
 from laborcost.sources.folders import scratch_folder, written
 from laborcost.sources.keyed import ChangeCounts, KeyedTable, last_change
 from laborcost.sources.tables import Table
-from tests.support import assert_rows, files_under, frame
+from tests.support import assert_rows, files_under, frame, plan_of
 
 PAIRS = TableSpec("pairs", schema_of(id=LONG, value=LONG), ("id",))
 
@@ -106,6 +106,19 @@ def test_a_sequenced_table_passes_over_older_rows_but_takes_rows_without_a_posit
     assert_rows(table.read_stored(), [(1, 20, 5)])
 
 
+def test_positions_of_resent_rows_survive_compaction_and_cost_readers_no_join(spark, tmp_path):
+    spec = replace(PAIRS, position=schema_of(position=LONG))
+    table = KeyedTable(spark, str(tmp_path), spec)
+    table.replace(frame(spark, spec.schema, [(1, 10), (2, 20)]))
+    table.upsert(frame(spark, spec.stored_schema, [(1, 10, 5), (2, 20, 1)]))
+    assert "Join" not in plan_of(table.read())
+
+    for position, fold_share in enumerate([100, 0], start=2):
+        table.upsert(frame(spark, spec.stored_schema, [(1, 99, position), (2, position, position)]))
+        table.compact(fold_share)
+        assert_rows(table.read_stored(), [(1, 10, 5), (2, position, position)])
+
+
 @pytest.mark.parametrize(("buckets", "base_rows"), [(None, 0), (None, 50_000), (4, 10)])
 def test_many_upserts_with_compaction_equal_a_dictionary(spark, tmp_path, pairs, monkeypatch, buckets, base_rows):
     monkeypatch.setattr(keyed, "MAX_PARTS", 3)
