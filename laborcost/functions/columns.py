@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds a dot."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(*columns([name]))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """`column` for each name."""
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The names quoted, so that `select` and the like take each for one top-level column."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -22,6 +23,8 @@ from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> None:
     """For each new day of drops, append the branch-months whose cost it changed, then apply it to the tables.
@@ -53,8 +56,11 @@ def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet
 
 
 def append_daily_cost_from_csv(warehouse: Warehouse, employees_csv: str, timesheets_csv: str) -> None:
-    """`append_daily_cost` for the new CSV files under two locations."""
-    load_both(warehouse, employees_csv, timesheets_csv)
+    """`append_daily_cost` for the new CSV files under two locations. Files for closed days stay in staging."""
+    closed = _last_day(warehouse.cost_history)
+    for load in load_both(warehouse, employees_csv, timesheets_csv):
+        if closed and load.first_day and load.first_day <= closed:
+            log.warning("new files dated %s to %s are not applied: those days are closed", load.first_day, closed)
 
     def staged_drops(table: KeyedTable) -> DataFrame:
         staged = warehouse.staging(table).read(unapplied_staging(warehouse, table))

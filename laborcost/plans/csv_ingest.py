@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many new files a load read, how many of their lines it quarantined, and why it refused some whole."""
+    """What a load found.
+
+    Attributes:
+        files: How many new files it read.
+        quarantined: How many of their lines it set aside.
+        refused: The path and header status of each file that it refused whole.
+        first_day: The earliest drop date among the files.
+    """
 
     files: int = 0
     quarantined: int = 0
     refused: dict[str, str] = field(default_factory=dict)
+    first_day: date | None = None
 
 
 def load_csv(warehouse: Warehouse, table: KeyedTable, location: str, numbered: bool = False) -> LoadReport:
@@ -75,7 +84,7 @@ def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbere
     files = loaded + delivery.fingerprints
     staging.publish(current, staging_schema(spec), parts, files=files, last_arrival_no=delivery.last_arrival_no)
     log.info("%s: loaded %d files, %d lines quarantined", spec.name, len(delivery.fingerprints), quarantined)
-    return LoadReport(len(delivery.fingerprints), quarantined, delivery.refused)
+    return LoadReport(len(delivery.fingerprints), quarantined, delivery.refused, delivery.first_day)
 
 
 def unapplied_staging(warehouse: Warehouse, table: KeyedTable) -> Version:

@@ -39,11 +39,12 @@ def ingest_drops(warehouse: Warehouse, table: KeyedTable, drops: DataFrame, **no
     Rows with a null key or a malformed time go to quarantine. Drops with a column that the table lacks are
     refused before anything is written. Applying the same drops again changes nothing.
     """
-    compared = table.compare(winning_rows(drops, table.spec))
+    winners = winning_rows(drops, table.spec)
+    check_columns(table.spec, winners)
     quarantined, counts = run_together(
         warehouse.spark,
         lambda: set_aside(warehouse.quarantine(table, "drops"), rejected_rows(drops, table.spec)),
-        lambda: table.apply(compared, **notes),
+        lambda: table.upsert(winners, **notes),
     )
     return IngestReport(table.spec.name, quarantined, counts).logged()
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from laborcost.functions.columns import columns
 from laborcost.operators.csv_lines import REASONS, check_headers, check_lines, with_layout
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.tables import Table
@@ -24,7 +25,7 @@ def set_aside(quarantine: Table, rejected: DataFrame) -> int:
         known = quarantine.read()
         # Deliveries may carry different columns; the table keeps them all.
         rejected = known.limit(0).unionByName(rejected, allowMissingColumns=True).alias("sent")
-        is_same = [F.expr(f"sent.`{name}` <=> known.`{name}`") for name in known.columns]
+        is_same = [F.expr(f"sent.{name} <=> known.{name}") for name in columns(known.columns)]
         rejected = rejected.join(known.alias("known"), is_same, "left_anti")
     # A few rows from every task of a large scan would otherwise make as many tiny files.
     return quarantine.append(rejected.hint("rebalance"))

@@ -35,12 +35,14 @@ class CsvDelivery:
             `fingerprint` and layout, and `line_no` and `line`.
         fingerprints: One per file. It changes when a file is written again under the same name.
         refused: The path and header status of each file that does not fit the table.
+        first_day: The earliest of their drop dates.
         last_arrival_no: The highest number given out.
     """
 
     lines: DataFrame
     fingerprints: list[int]
     refused: dict[str, str]
+    first_day: date
     last_arrival_no: int
 
 
@@ -100,6 +102,7 @@ def open_delivery(
             lines=lines,
             fingerprints=sorted({block["fingerprint"] for block in blocks}),
             refused=dict(checked.where(F.col("status") != OK).select("path", "status").collect()),
+            first_day=blocks[0]["drop_date"],
             last_arrival_no=last_arrival_no + sum(block["lines"] for block in blocks),
         )
 

@@ -9,7 +9,8 @@ many.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,10 +23,7 @@ from laborcost.operators.changes import BEFORE, NEW, RETAINED, STATUS, UNCHANGED
 from laborcost.operators.dedup import keep_last
 from laborcost.schemas import LONG, STRING, TableSpec, schema_of
 from laborcost.sources.folders import Folder
-from laborcost.sources.tables import BASE, Table, Version
-
-# A table is compacted when it has more parts than this; an upsert adds one per kind of row.
-MAX_PARTS = 32
+from laborcost.sources.tables import BASE, MAX_PARTS, Table, Version
 
 # Change sets are folded into the base once they take this share of its bytes; until then only into each other.
 FOLD_SHARE = 0.1
@@ -64,6 +62,7 @@ class KeyedTable(Table):
         self.buckets = buckets
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """One row per key, as of a version, by default the current one."""
         return self._read_with(version or self.latest(), _REPLACED).drop(*self.spec.sequence)
 
     def read_stored(self, version: Version | None = None) -> DataFrame:
@@ -76,27 +75,35 @@ class KeyedTable(Table):
         return base.union(self.read_folders(added, self.spec.stored_schema)) if added else base
 
     def adopt(self, location: str) -> None:
-        """Make existing Parquet data the whole table without copying it. That data is only ever read."""
-        self._publish_replacement(self.latest(), Folder(self.spark, location).location, buckets=None)
+        """Like `replace`, with existing Parquet data, which is not copied and only ever read."""
+        self._publish_base(replace(self.latest(), notes={}), Folder(self.spark, location).location)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make the rows the whole table. Earlier notes told what the earlier rows included, and go with them."""
         current = self.latest()
         base = self._write_base(rows.select(*columns(self.spec.columns)), current)
-        self._publish_replacement(current, base, buckets=self._buckets(current), **notes)
+        self._publish_base(replace(current, notes={}), base, buckets=self._buckets(current), **notes)
 
-    def compare(self, drop: DataFrame) -> DataFrame:
+    def compare(self, drop: DataFrame, version: Version | None = None) -> DataFrame:
         """What a drop with one row per key would do to the table; see `changes.compare`."""
-        current = self.latest()
-        is_laid_out_by_key = bool(current.notes.get("buckets") or _folders(current, _REPLACED, _RESENT))
-        return changes.compare(self.read_stored(current), drop, self.spec, narrow=is_laid_out_by_key)
+        version = version or self.latest()
+        is_laid_out_by_key = bool(version.notes.get("buckets") or _folders(version, _REPLACED, _RESENT))
+        return changes.compare(self.read_stored(version), drop, self.spec, narrow=is_laid_out_by_key)
 
-    def upsert(self, drop: DataFrame, **notes: Any) -> ChangeCounts:
-        """Add the new keys of a drop with one row per key and update the others. Nothing is deleted."""
-        return self.apply(self.compare(drop), **notes)
+    def upsert(
+        self, drop: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **notes: Any
+    ) -> ChangeCounts:
+        """Add the new keys of a drop with one row per key and update the others. Nothing is deleted.
 
-    def apply(self, compared: DataFrame, **notes: Any) -> ChangeCounts:
-        """Publish rows from `compare` as a change set. With nothing to write and no notes, nothing is published."""
+        With nothing to write and no notes, no version is published.
+
+        Args:
+            combine: Turns the compared rows into those to store, where new values depend on `_before`.
+        """
         current, seen = self.latest(), Observation()
+        compared = self.compare(drop, current)
+        if combine:
+            compared = combine(compared).withColumn(STATUS, changes.change_status(self.spec))
         number = current.number + 1
         kind = (
             F.when(F.col(STATUS) == NEW, "added")
@@ -124,7 +131,7 @@ class KeyedTable(Table):
         current, seen = self.latest(), Observation()
         merged = changes.merge(self.read_stored(current), drop, self.spec)
         base = self._write_base(merged, current, seen)
-        self._publish_replacement(current, base, buckets=self._buckets(current))
+        self._publish_base(current, base, buckets=self._buckets(current))
         return self.read_folders([base], merged.schema).drop(*self.spec.sequence), ChangeCounts(**seen.get)
 
     def changes_since(self, number: int, version: Version) -> DataFrame | None:
@@ -150,7 +157,7 @@ class KeyedTable(Table):
             parts = {f"{kind}/compacted": self.write(self._last_changes(_folders(current, kind))) for kind in kinds}
             self.publish(current, schema, {BASE: base, **parts})
 
-    def _publish_replacement(self, current: Version, base: str, **notes: Any) -> None:
+    def _publish_base(self, current: Version, base: str, **notes: Any) -> None:
         number = current.number + 1
         self.publish(current, self.spec.stored_schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)
 
@@ -183,7 +190,7 @@ class KeyedTable(Table):
         if not buckets:
             return self.read_folders([base] if base else [], schema)
         # Spark learns of buckets only through the catalog, and this session's may not know the folder yet.
-        name, key = _catalog_name(base), ", ".join(f"`{part}`" for part in self.spec.key)
+        name, key = _catalog_name(base), ", ".join(columns(self.spec.key))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :location",

@@ -23,6 +23,9 @@ from laborcost.sources.folders import Folder, NewFolder
 
 BASE = "base"
 
+# The folders that small writes add are compacted once there are more than this many.
+MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -102,6 +105,9 @@ class Table:
             parts[f"added-{current.number + 1}"] = folder.name
         else:
             folder.discard()
+        if len(small := [name for name in parts if name.startswith("added-")]) > MAX_PARTS:
+            merged = self.read_folders([parts.pop(name) for name in small], rows.schema)
+            parts[f"merged-{current.number + 1}"] = self.write(merged)
         if count or notes or not current.number:
             self.publish(current, rows.schema, parts, **notes)
         return count

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from laborcost.operators.changes import BEFORE, STATUS, change_status
+from laborcost.operators.changes import BEFORE
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
 
@@ -49,5 +49,4 @@ def add_to_totals(totals: KeyedTable, amounts: DataFrame, derived: Mapping[str,
     """Add amounts, one row per key, to a table of totals, and work out its `derived` columns for those rows."""
     added = [name for name in amounts.columns if name not in totals.spec.key]
     sums = {name: F.col(name) + F.coalesce(F.col(BEFORE)[name], F.lit(0)) for name in added}
-    rows = totals.compare(amounts).withColumns(sums).withColumns(derived)
-    totals.apply(rows.withColumn(STATUS, change_status(totals.spec)), **notes)
+    totals.upsert(amounts, lambda rows: rows.withColumns(sums).withColumns(derived), **notes)

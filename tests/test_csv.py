@@ -120,6 +120,14 @@ def test_a_late_file_does_not_undo_those_sent_after_it(warehouse, inbox):
     assert_rows(warehouse.employees.read().select("branch_id", "salary"), [(4, 300)])
 
 
+def test_staged_files_are_applied_again_to_a_table_that_was_restored(warehouse, inbox):
+    write_csv(inbox / "2025-01-03/1.csv", "employee_id,salary", "1,300")
+    earlier = warehouse.employees.read()
+    ingest_csv(warehouse, warehouse.employees, str(inbox))
+    warehouse.employees.replace(earlier)
+    assert ingest_csv(warehouse, warehouse.employees, str(inbox)).counts == ChangeCounts(new=1)
+
+
 def test_any_keyed_table_can_be_loaded_from_csv(warehouse, inbox):
     columns = StructType.fromDDL("code string, city string, rent double")
     branches = warehouse.keyed("clean", TableSpec("branches", columns, ("code",)))

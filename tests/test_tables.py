@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laborcost import TIMESHEETS, TableSpec
 from laborcost.schemas import LONG, schema_of
-from laborcost.sources import keyed
+from laborcost.sources import keyed, tables
 from laborcost.sources.folders import scratch_folder, written
 from laborcost.sources.keyed import ChangeCounts, KeyedTable, last_change
 from laborcost.sources.tables import Table
@@ -62,6 +62,24 @@ def test_a_second_writer_of_the_same_version_is_turned_away(spark, tmp_path):
     assert_rows(second.read(), [(0,)])
 
 
+def test_an_upsert_fails_rather_than_overwrite_what_was_published_meanwhile(spark, table, pairs):
+    def meanwhile(compared):
+        KeyedTable(spark, table.folder.location, PAIRS).upsert(pairs((1, 10)))
+        return compared
+
+    with pytest.raises(FileExistsError):
+        table.upsert(pairs((1, 20)), meanwhile)
+    assert_rows(table.read(), [(1, 10)])
+
+
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = Table(spark, str(tmp_path))
+    assert [table.append(spark.range(n, n + 1)) for n in range(7)] == [1] * 7
+    assert len(Table(spark, str(tmp_path)).latest().parts) == 3
+    assert_rows(table.read(), zip(range(7)))
+
+
 def test_an_unwritten_table_is_empty_only_if_it_declares_its_schema(spark, tmp_path, table):
     assert_rows(table.read(), [])
     with pytest.raises(FileNotFoundError):
