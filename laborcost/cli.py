@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--cost-table", default="branch_month_cost")
     tables.add_argument("--employees-key", default="employee_id", help="key columns, separated by commas")
     tables.add_argument("--timesheets-key", default="timesheet_id", help="key columns, separated by commas")
-    tables.add_argument("--buckets", type=int, help="bucket the timesheets by key whenever they are rewritten")
+    tables.add_argument("--buckets", type=int, help="buckets for the timesheets; by default chosen by size")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--merge-days", action="store_true", help="credit a day from first check-in to last check-out")

@@ -30,8 +30,8 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def size(self, name: str) -> int:
-        """The bytes stored under a name."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+        """The bytes stored under a name; 0 if there is nothing."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, sorted."""

@@ -28,6 +28,11 @@ from laborcost.sources.tables import BASE, MAX_PARTS, Table, Version
 # Change sets are folded into the base once they take this share of its bytes; until then only into each other.
 FOLD_SHARE = 0.1
 
+# A table is bucketed by key from this size on. The most buckets is Spark's own limit.
+BUCKET_FROM_BYTES = 32 * 2**30
+BYTES_PER_BUCKET = 512 * 2**20
+_MOST_BUCKETS = 100_000
+
 # The kinds of row in a change set. A resent row only has a later position, so plain readers can pass it over.
 _KINDS = _ADDED, _REPLACED, _RESENT = "rows=added", "rows=replaced", "rows=resent"
 _WRITTEN_IN = "_written_in"
@@ -50,10 +55,11 @@ class ChangeCounts:
 class KeyedTable(Table):
     """A table with one row per key. It reads as empty until it is first written.
 
+    Once a table is large, its next upsert rewrites the base bucketed by key. Reads and upserts then never shuffle
+    it again, even when the changed keys are too many to broadcast.
+
     Args:
-        buckets: Write the base bucketed by key into this many files. Reads and upserts then never shuffle it,
-            even when the changed keys are too many to broadcast. Aim for a few hundred megabytes per bucket.
-            Left out, a bucketed table keeps the number that it has.
+        buckets: How many buckets to have, whatever the size. Left out, a bucketed table keeps its number.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int | None = None) -> None:
@@ -100,6 +106,8 @@ class KeyedTable(Table):
         Args:
             combine: Turns the compared rows into those to store, where new values depend on `_before`.
         """
+        if self._buckets(self.latest()) != self.latest().notes.get("buckets"):
+            self.compact(fold_share=0)
         current, seen = self.latest(), Observation()
         compared = self.compare(drop, current)
         if combine:
@@ -162,7 +170,11 @@ class KeyedTable(Table):
         self.publish(current, self.spec.stored_schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)
 
     def _buckets(self, current: Version) -> int | None:
-        return self.buckets or current.notes.get("buckets")
+        """The number of buckets that the next base is to have, if any."""
+        if chosen := self.buckets or current.notes.get("buckets"):
+            return chosen
+        size = sum(map(self.folder.size, current.parts.values()))
+        return min(size // BYTES_PER_BUCKET, _MOST_BUCKETS) if size >= BUCKET_FROM_BYTES else None
 
     def _write_base(self, rows: DataFrame, current: Version, seen: Observation | None = None) -> str:
         key, buckets = self.spec.key, self._buckets(current)

@@ -25,7 +25,7 @@ class Warehouse:
     """Where the jobs keep their tables, what these are called and how they are keyed.
 
     Args:
-        buckets: Bucket the timesheets by key; see `KeyedTable`. Set it for any table of cluster size.
+        buckets: How many buckets the timesheets have. By default that follows from their size; see `KeyedTable`.
         sequenced: Keep on every clean row the `drop_date` and `arrival_no` of the drop row that last set it,
             so that drops may be applied in any order. The streams need this. Tables written that way stay so.
     """

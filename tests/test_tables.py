@@ -153,6 +153,18 @@ def test_many_upserts_with_compaction_equal_a_dictionary(spark, tmp_path, pairs,
     assert table.changes_since(1, table.latest()).count() == changed
 
 
+def test_a_table_that_has_grown_large_is_bucketed_once(table, pairs, monkeypatch):
+    table.replace(pairs((1, 10), (2, 20)))
+    size = table.folder.size("data")
+    monkeypatch.setattr(keyed, "BUCKET_FROM_BYTES", size)
+    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", size // 3)
+    table.upsert(pairs((2, 21)))
+    bucketed = table.latest()
+    table.upsert(pairs((3, 30)))
+    assert bucketed.notes["buckets"] == 3 and table.latest().parts["base"] == bucketed.parts["base"]
+    assert_rows(table.read(), [(1, 10), (2, 21), (3, 30)])
+
+
 def test_a_bucketed_table_is_readable_by_a_session_whose_catalog_lacks_it(spark, tmp_path, pairs):
     KeyedTable(spark, str(tmp_path / "it's here"), PAIRS, buckets=2).replace(pairs((1, 10), (2, 20)))
     for known in spark.catalog.listTables(pattern="laborcost_*"):
