@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laborcost import catalog
 from laborcost.estimates import forecast, habits, peers, seasons, sketches, typical_shift
 from laborcost.operators.cost import COST_KEY
 from laborcost.operators.hours import HoursPolicy
@@ -64,7 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("laborcost").setLevel(logging.INFO)
-    args.run(_open_warehouse(build_session(args.master), args), args)
+    spark = build_session(args.master)
+    args.run(_open_warehouse(spark, args) if "warehouse" in args else spark, args)
 
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -137,10 +139,17 @@ def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(forecast.forecast_branch_hours(*warehouse.read_clean(), args.start, args.months), args)
 
 
+def _try(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any job or report on a data folder, in scratch space, and show or export its result."""
+    _deliver(catalog.runnable()[args.name](spark, args.data), args)
+
+
 def _parser() -> argparse.ArgumentParser:
-    tables = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; leave out under spark-submit")
+
+    tables = argparse.ArgumentParser(add_help=False, parents=[session])
     tables.add_argument("--warehouse", required=True, help="root folder of the tables")
-    tables.add_argument("--master", help="Spark master; leave out under spark-submit")
     tables.add_argument("--employees-table", default="employees")
     tables.add_argument("--timesheets-table", default="timesheets")
     tables.add_argument("--cost-table", default="branch_month_cost")
@@ -198,6 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     ahead = command("forecast", _forecast, output)
     ahead.add_argument("--start", type=date.fromisoformat, required=True, help="a day of the first month to forecast")
     ahead.add_argument("--months", type=int, default=3)
+
+    trial = commands.add_parser(
+        "try",
+        parents=[session, data, output],
+        help=_try.__doc__,
+        description=f"{_try.__doc__}\n\n{catalog.described()}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    trial.add_argument("name", choices=catalog.runnable(), metavar="NAME")
+    trial.set_defaults(run=_try)
     return parser
 
 

@@ -12,7 +12,7 @@ from laborcost.functions.clock import canonical_time, is_malformed, padded_time
 from laborcost.functions.columns import any_of, column, columns
 from laborcost.operators.dedup import keep_last, keep_last_per_column
 from laborcost.operators.skew import PREVIOUS, fits_broadcast, join_lookup, with_previous
-from laborcost.schemas import ABSENT, CSV_ORDER, DROP_ORDER, SchemaMismatch, TableSpec
+from laborcost.schemas import ABSENT, CSV_ORDER, DROP_ORDER, SchemaMismatch, TableSpec, check_unused
 
 # Columns that a comparison adds to those of the table. `_before` is the whole stored row, null for a new key.
 STATUS, BEFORE = "_status", "_before"
@@ -33,6 +33,7 @@ def is_rejected(drops: DataFrame, spec: TableSpec) -> Column:
 
 def rejected_rows(drops: DataFrame, spec: TableSpec) -> DataFrame:
     """The drop rows that cannot be applied, each with its `reason`: 'null_key' or 'malformed'."""
+    check_unused(["reason"], drops.columns)
     reason = F.when(lacks_key(spec), "null_key").otherwise("malformed")
     return drops.where(is_rejected(drops, spec)).withColumn("reason", reason)
 

@@ -11,7 +11,7 @@ from laborcost.functions.clock import clock_time
 from laborcost.functions.columns import any_of, computed_once
 from laborcost.functions.csv_fields import field_text, header_names, split_fields, typed_value
 from laborcost.operators.skew import join_lookup
-from laborcost.schemas import ABSENT, TARGETS, TableSpec
+from laborcost.schemas import ABSENT, TARGETS, TableSpec, check_unused
 
 OK = "ok"
 
@@ -66,6 +66,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Adds the table's columns, `_absent` and `reason`, which is null for an accepted line. Only rejected lines
     keep their text. One bad field rejects its line; it never turns into a null.
     """
+    check_unused([*lines.columns, "reason"], spec.columns)
     slots = range(len(spec.columns))
     typed = _with_texts(lines.where(is_record()), len(slots)).withColumns(
         {f"_value_{slot}": value for slot, value in enumerate(_values(spec))}

@@ -73,14 +73,16 @@ def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbere
             return LoadReport()
         for path, status in delivery.refused.items():
             log.warning("%s: refused %s: %s", spec.name, path, status)
-        with written(parse_lines(delivery.lines, spec)) as parsed:
-            rejected = _rejected(parsed).select(*CSV_ORDER, "path", "fingerprint", "line_no", "reason", "line")
-            quarantined, days = run_together(
-                warehouse.spark,
-                lambda: set_aside(warehouse.quarantine(table, "csv"), rejected),
-                lambda: staging.write_partitions(_accepted(parsed, spec), {"day": F.col("drop_date")}),
-            )
-    parts = {**current.parts, **{f"{day}/{current.number + 1}": folder for day, folder in days.items()}}
+        # Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
+        is_rejected = F.col("reason").isNotNull()
+        parsed = parse_lines(delivery.lines, spec).withColumn("path", F.when(is_rejected, F.col("path")))
+        day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
+        days = staging.write_partitions(parsed, {"day": day})
+
+    rejected = staging.read_folders([days.pop("day=none")] if "day=none" in days else [], parsed.schema)
+    located = rejected.select(*CSV_ORDER, "path", "fingerprint", "line_no", "reason", "line")
+    quarantined = set_aside(warehouse.quarantine(table, "csv"), located)
+    parts = {**current.parts, **{f"{leaf}/{current.number + 1}": folder for leaf, folder in days.items()}}
     files = loaded + delivery.fingerprints
     staging.publish(current, staging_schema(spec), parts, files=files, last_arrival_no=delivery.last_arrival_no)
     log.info("%s: loaded %d files, %d lines quarantined", spec.name, len(delivery.fingerprints), quarantined)
@@ -127,11 +129,12 @@ def ingest_archived_csv(warehouse: Warehouse, table: KeyedTable, files: DataFram
     spec = table.spec
     checked = check_headers(files.where(F.col("target_table") == spec.name), [spec])
     with written(parse_lines(with_layout(lines, checked), spec)) as parsed:
-        rejected = _rejected(parsed).select(*CSV_ORDER, "reason", "line")
+        rejected = parsed.where(F.col("reason").isNotNull()).select(*CSV_ORDER, "reason", "line")
+        accepted = parsed.where(F.col("reason").isNull()).select(*staging_schema(spec).names)
         quarantined, counts = run_together(
             warehouse.spark,
             lambda: set_aside(warehouse.quarantine(table, "archived_csv"), rejected),
-            lambda: table.upsert(keep_last_per_column(_accepted(parsed, spec), spec.key, CSV_ORDER)),
+            lambda: table.upsert(keep_last_per_column(accepted, spec.key, CSV_ORDER)),
         )
     return IngestReport(spec.name, quarantined, counts).logged()
 
@@ -161,13 +164,5 @@ def _stage_from_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> Da
     return warehouse.staging(table).read().select("arrival_no", "drop_date", *spec.columns)
 
 
-def _accepted(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*staging_schema(spec).fieldNames())
-
-
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull())
-
-
 def _day_of(part: str) -> str:
     return part.partition("/")[0]

@@ -39,11 +39,11 @@ def ingest_drops(warehouse: Warehouse, table: KeyedTable, drops: DataFrame, **no
     Rows with a null key or a malformed time go to quarantine. Drops with a column that the table lacks are
     refused before anything is written. Applying the same drops again changes nothing.
     """
-    winners = winning_rows(drops, table.spec)
+    winners, rejected = winning_rows(drops, table.spec), rejected_rows(drops, table.spec)
     check_columns(table.spec, winners)
     quarantined, counts = run_together(
         warehouse.spark,
-        lambda: set_aside(warehouse.quarantine(table, "drops"), rejected_rows(drops, table.spec)),
+        lambda: set_aside(warehouse.quarantine(table, "drops"), rejected),
         lambda: table.upsert(winners, **notes),
     )
     return IngestReport(table.spec.name, quarantined, counts).logged()
@@ -64,17 +64,17 @@ def merge_export(
     """Merge a delivery about as large as its table, such as a full re-export, and show where the two had drifted.
 
     The last usable row of each key by `order` stands for it. Columns that are left out keep their values; an
-    unknown one has the delivery refused before anything is written. Returns the merged rows, each with a `status`
+    unknown one has the delivery refused before anything is written. Returns the merged rows, each with a `_status`
     of new, updated, unchanged or retained, and the report.
     """
-    winners = winning_rows(export, table.spec, order)
+    winners, rejected = winning_rows(export, table.spec, order), rejected_rows(export, table.spec)
     check_columns(table.spec, winners)
     quarantined, (rows, counts) = run_together(
         warehouse.spark,
-        lambda: set_aside(warehouse.quarantine(table, "export"), rejected_rows(export, table.spec)),
+        lambda: set_aside(warehouse.quarantine(table, "export"), rejected),
         lambda: table.merge(winners),
     )
-    return rows.withColumnRenamed(STATUS, "status"), IngestReport(table.spec.name, quarantined, counts).logged()
+    return rows, IngestReport(table.spec.name, quarantined, counts).logged()
 
 
 def merge_into_any_table(
@@ -108,4 +108,4 @@ def run_merge_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     export = read_input(spark, data_dir, "timesheets_staging").drop("ingest_date")
     rows, _ = merge_export(warehouse, warehouse.timesheets, export)
-    return rows
+    return rows.withColumnRenamed(STATUS, "status")

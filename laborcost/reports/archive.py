@@ -108,7 +108,7 @@ def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same deduplication on a table with a key of two columns: the last shipped row of each order line."""
+    """Deduplicate by a key of two columns and a chosen order: the last shipped row of each line in `lineitem`."""
     key, values = ["l_orderkey", "l_linenumber"], ["l_partkey", "l_suppkey", "l_quantity"]
     lines = read_input(spark, data_dir, "lineitem").select(*key, "l_shipdate", *values)
     return keep_last(lines, key, ["l_shipdate", *values], count_as="copies").drop("l_shipdate")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import ArrayType, DataType, DateType, LongType, StringType, StructField, StructType
@@ -19,6 +19,12 @@ class SchemaMismatch(ValueError):
     """A drop or a key does not fit the columns of its table."""
 
 
+def check_unused(names: Iterable[str], columns: Iterable[str]) -> None:
+    """Refuse columns that bear one of the names a step needs for itself, rather than overwrite them."""
+    if taken := sorted({name.lower() for name in names} & {name.lower() for name in columns}):
+        raise SchemaMismatch(f"these column names are reserved here: {taken}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Describes a table with one row per key, so that the same ingestion code serves any table.

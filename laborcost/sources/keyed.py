@@ -34,7 +34,7 @@ BYTES_PER_BUCKET = 512 * 2**20
 _MOST_BUCKETS = 100_000
 
 # The kinds of row in a change set. A resent row only has a later position, so plain readers can pass it over.
-_KINDS = _ADDED, _REPLACED, _RESENT = "rows=added", "rows=replaced", "rows=resent"
+_KINDS = _ADDED, _REPLACED, _RESENT = "row_kind=added", "row_kind=replaced", "row_kind=resent"
 _WRITTEN_IN = "_written_in"
 
 
@@ -119,7 +119,7 @@ class KeyedTable(Table):
             .when(_any_differs(self.spec.sequence), "resent")
         )
         to_write = compared.observe(seen, *_status_counts()).where(kind.isNotNull())
-        written = self.write_partitions(to_write.withColumn(_WRITTEN_IN, F.lit(number).cast(LONG)), {"rows": kind})
+        written = self.write_partitions(to_write.withColumn(_WRITTEN_IN, F.lit(number).cast(LONG)), {"row_kind": kind})
 
         counts = ChangeCounts(**seen.get)
         if counts.changed:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laborcost.schemas import check_unused
 from laborcost.sources.folders import Folder, NewFolder
 
 BASE = "base"
@@ -123,6 +124,7 @@ class Table:
 
         A level `day` of dates gives names like `day=2025-01-01`. The files keep all columns of the rows.
         """
+        check_unused(levels, rows.columns)
         with self.new_data_folder() as folder:
             rows.withColumns(levels).write.partitionBy(*levels).parquet(folder.location)
         leaves = folder.glob("/".join(f"{level}=*" for level in levels))

@@ -43,6 +43,11 @@ def test_a_first_load_is_followed_by_appended_days_and_queried_with_sql(spark, w
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2400,)])
 
 
+def test_any_report_can_be_tried_on_a_data_folder(spark, tmp_path, awkward_data):
+    main(["try", "cost_trend", "--data", awkward_data, "--output", str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), COST_TREND_SQL, awkward_data)
+
+
 def test_restoring_to_a_day(warehouse, awkward_data):
     run(warehouse, "rebuild", "--data", awkward_data, "--as-of", "2024-06-30", "--buckets", 4)
     assert_matches_sql(warehouse.cost.read(), RESTORED_COST_SQL, awkward_data)

@@ -14,7 +14,7 @@ from laborcost import TableSpec
 from laborcost.plans.csv_ingest import LoadReport, ingest_csv, load_csv
 from laborcost.plans.quarantine import quarantine_csv_lines
 from laborcost.plans.raw_archive import archive_inventory, archived_drops, land_drops
-from laborcost.schemas import DROP_FILES, DROP_LINES
+from laborcost.schemas import DROP_FILES, DROP_LINES, SchemaMismatch
 from laborcost.sources.csv_export import export_drops
 from laborcost.sources.csv_files import place_in_feed
 from laborcost.sources.folders import Folder
@@ -136,6 +136,14 @@ def test_any_keyed_table_can_be_loaded_from_csv(warehouse, inbox):
     assert_rows(branches.read(), [("PR", 'Port "Royal", East', 1.5)])
 
 
+@pytest.mark.parametrize("name", ["line", "Reason", "day"])
+def test_a_column_named_like_the_loads_own_is_refused_rather_than_overwritten(warehouse, inbox, name):
+    table = warehouse.keyed("clean", TableSpec("notes", StructType.fromDDL(f"id long, {name} string"), ("id",)))
+    write_csv(inbox / "notes.csv", f"id,{name}", "1,text")
+    with pytest.raises(SchemaMismatch, match="reserved"):
+        ingest_csv(warehouse, table, str(inbox))
+
+
 def test_exported_files_lose_the_same_lines_as_their_tables(spark, warehouse, inbox):
     files, lines = read_csv_drops(spark, shared_data("sf0.01"))
     quarantine, folder = warehouse.table("quarantine", "lines"), Folder(spark, str(inbox))

@@ -193,8 +193,8 @@ def test_a_merge_reports_what_it_wrote(spark, warehouse, awkward_data):
     warehouse.adopt(awkward_data)
     export = read_input(spark, awkward_data, "timesheets_staging").drop("ingest_date")
     rows, report = merge_export(warehouse, warehouse.timesheets, export)
-    assert_rows(rows.groupBy("status").count(), vars(report.counts).items())
-    assert_rows(warehouse.timesheets.read(), rows_of(rows.drop("status")))
+    assert_rows(rows.groupBy("_status").count(), vars(report.counts).items())
+    assert_rows(warehouse.timesheets.read(), rows_of(rows.drop("_status")))
     assert report.quarantined == warehouse.quarantine(warehouse.timesheets, "export").read().count() > 0
 
 
