@@ -145,81 +145,84 @@ def _try(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master; leave out under spark-submit")
-
-    tables = argparse.ArgumentParser(add_help=False, parents=[session])
-    tables.add_argument("--warehouse", required=True, help="root folder of the tables")
-    tables.add_argument("--employees-table", default="employees")
-    tables.add_argument("--timesheets-table", default="timesheets")
-    tables.add_argument("--cost-table", default="branch_month_cost")
-    tables.add_argument("--employees-key", default="employee_id", help="key columns, separated by commas")
-    tables.add_argument("--timesheets-key", default="timesheet_id", help="key columns, separated by commas")
-    tables.add_argument("--buckets", type=int, help="buckets for the timesheets; by default chosen by size")
-
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--merge-days", action="store_true", help="credit a day from first check-in to last check-out")
-    rules.add_argument("--credit-overnight", action="store_true", help="credit shifts that run past midnight")
-    rules.add_argument("--daily-cap", type=int, metavar="MINUTES", help="the most that one day is credited")
-
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="a new folder for all rows; without it the first rows are shown")
-    output.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder that holds each input table as <name>.parquet")
-
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("--employees-csv", required=True, help="a file, or a folder of files")
-    files.add_argument("--timesheets-csv", required=True, help="a file, or a folder of files")
-
     parser = argparse.ArgumentParser(prog="laborcost", description="Cost per hour worked, by branch and month.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[tables, *options], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        layout = argparse.RawDescriptionHelpFormatter
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=layout)
         added.set_defaults(run=run)
+        added.add_argument("--master", help="Spark master; leave out under spark-submit")
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    command("snapshot", _snapshot, files, rules)
+    command("snapshot", _snapshot, _table_options, _csv_options, _policy_options)
 
-    daily = command("daily", _daily, files, rules)
+    daily = command("daily", _daily, _table_options, _csv_options, _policy_options)
     daily.add_argument("--partial", action="store_true", help="recompute only the branch-months that changes reach")
 
-    rebuild = command("rebuild", _rebuild, data, rules)
+    rebuild = command("rebuild", _rebuild, _table_options, _data_option, _policy_options)
     rebuild.add_argument("--as-of", type=date.fromisoformat, help="restore the tables as they stood on this day")
 
-    command("adopt", _adopt, data, rules)
-    command("append", _append, data)
-    command("append-csv", _append_csv, files)
+    command("adopt", _adopt, _table_options, _data_option, _policy_options)
+    command("append", _append, _table_options, _data_option)
+    command("append-csv", _append_csv, _table_options, _csv_options)
 
-    stream = command("stream", _stream, rules)
+    stream = command("stream", _stream, _table_options, _policy_options)
     stream.add_argument("--employee-inbox", required=True)
     stream.add_argument("--timesheet-inbox", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop once caught up")
 
-    command("compact", _compact)
-    command("unused", _unused).add_argument("--keep", type=int, default=30, help="how many versions to keep readable")
-    command("cost", _cost, output)
-    command("sql", _sql, output).add_argument("file", type=Path)
-    command("report", _report, output).add_argument("name", choices=sorted(REPORTS))
+    command("compact", _compact, _table_options)
+
+    unused = command("unused", _unused, _table_options)
+    unused.add_argument("--keep", type=int, default=30, help="how many versions to keep readable")
 
-    ahead = command("forecast", _forecast, output)
+    command("cost", _cost, _table_options, _output_options)
+    command("sql", _sql, _table_options, _output_options).add_argument("file", type=Path)
+    command("report", _report, _table_options, _output_options).add_argument("name", choices=sorted(REPORTS))
+
+    ahead = command("forecast", _forecast, _table_options, _output_options)
     ahead.add_argument("--start", type=date.fromisoformat, required=True, help="a day of the first month to forecast")
     ahead.add_argument("--months", type=int, default=3)
 
-    trial = commands.add_parser(
-        "try",
-        parents=[session, data, output],
-        help=_try.__doc__,
-        description=f"{_try.__doc__}\n\n{catalog.described()}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    trial.add_argument("name", choices=catalog.runnable(), metavar="NAME")
-    trial.set_defaults(run=_try)
+    trial = command("try", _try, _data_option, _output_options)
+    trial.add_argument("name", choices=catalog.runnable(), metavar="NAME", help="one of those below")
+    trial.epilog = catalog.described()
     return parser
 
 
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the tables")
+    parser.add_argument("--employees-table", default="employees")
+    parser.add_argument("--timesheets-table", default="timesheets")
+    parser.add_argument("--cost-table", default="branch_month_cost")
+    parser.add_argument("--employees-key", default="employee_id", help="key columns, separated by commas")
+    parser.add_argument("--timesheets-key", default="timesheet_id", help="key columns, separated by commas")
+    parser.add_argument("--buckets", type=int, help="buckets for the timesheets; by default chosen by size")
+
+
+def _csv_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--employees-csv", required=True, help="a file, or a folder of files")
+    parser.add_argument("--timesheets-csv", required=True, help="a file, or a folder of files")
+
+
+def _data_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder that holds each input table as <name>.parquet")
+
+
+def _policy_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--merge-days", action="store_true", help="credit a day from first check-in to last check-out")
+    parser.add_argument("--credit-overnight", action="store_true", help="credit shifts that run past midnight")
+    parser.add_argument("--daily-cap", type=int, metavar="MINUTES", help="the most that one day is credited")
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for all rows; without it the first rows are shown")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+
 def _open_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(
         spark,

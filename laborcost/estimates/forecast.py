@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from laborcost.functions.columns import lookup
 from laborcost.functions.months import month_of, month_range, weekdays_between, year_and_month
 from laborcost.functions.rates import hours, per_hour
-from laborcost.operators.hours import branch_staff
+from laborcost.operators.hours import branch_staff, employee_months
 from laborcost.operators.payroll import pay_periods
-from laborcost.reports.hours import employee_months
 from laborcost.sources.folders import saved
 from laborcost.sources.inputs import read_stored
 
@@ -31,44 +30,84 @@ def forecast_branch_hours(employees: DataFrame, timesheets: DataFrame, start: da
     factor for that time of year. So known joiners, leavers and short months are accounted for. Only the year
     of sheets before the first month is learned from; later sheets just fill in `actual_hours`.
     """
-    first, month = month_of(F.lit(start)), F.col("month_start")
-    since, last = F.add_months(first, -12), F.add_months(first, months - 1)
-    staff = branch_staff(employees)
+    first = month_of(F.lit(start))
+    last, is_past = F.add_months(first, months - 1), F.col("month_start") < first
+    roster = saved(_roster(branch_staff(employees), timesheets, F.add_months(first, -12), last))
+    season = lookup(_season_factors(roster.where(is_past)), F.month("month_start"), 1.0)
+    roster = roster.withColumn("days", F.col("weekdays") * season)
+
+    paces = _employee_paces(roster.where(is_past), first)
+    branch_months = _branch_paces(paces).withColumn("month_start", F.explode(month_range(first, last)))
+    expected = branch_months.join(_months_ahead(roster.where(~is_past), paces), ["branch_id", "month_start"], "left")
+    forecast = F.col("own_minutes") + F.col("days_at_branch_pace") * F.col("branch_pace")
+    return expected.fillna(0).select(
+        "branch_id",
+        *year_and_month(),
+        "pay",
+        hours("minutes").alias("actual_hours"),
+        hours(forecast).alias("forecast_hours"),
+        per_hour("pay", forecast).alias("forecast_cost"),
+    )
+
+
+def run_forecast_branch_hours(spark: SparkSession, data_dir: str, start: date = date(2024, 10, 1)) -> DataFrame:
+    """The forecast for a quarter of the stored tables, beside what was really worked."""
+    return forecast_branch_hours(*read_stored(spark, data_dir), start)
+
+
+def _roster(staff: DataFrame, timesheets: DataFrame, since: Column, last: Column) -> DataFrame:
+    """Each employee's paid months in a range, with the `weekdays` employed and the `minutes` worked."""
+    month = F.col("month_start")
     worked = employee_months(staff, timesheets.where(F.col("work_date").between(since, F.last_day(last))))
     weekdays = weekdays_between(F.greatest(month, "join_date"), F.least(F.add_months(month, 1), "resign_date"))
-    roster = saved(
+    return (
         pay_periods(staff, since, last)
         .withColumn("month_start", F.explode(month_range(F.col("first_month"), F.col("last_month"))))
         .join(worked, ["employee_id", "month_start"], "left")
         .select("employee_id", "branch_id", "month_start", "salary", "minutes", weekdays.alias("weekdays"))
         .fillna(0, ["salary", "minutes"])
     )
-    season = lookup(_season_factors(roster.where(month < first)), F.month(month), 1.0)
-    roster = roster.withColumn("days", F.col("weekdays") * season)
 
-    weight = F.pow(F.lit(_DECAY), F.months_between(first, month) - 1)
-    paces = (
-        roster.where((month < first) & (month >= _first_worked(roster)))
+
+def _season_factors(past: DataFrame) -> dict[int, float]:
+    """For each month of the year with work, its minutes per rostered weekday relative to the mean of those."""
+    pace = F.try_divide(F.sum("minutes"), F.sum("weekdays"))
+    paces = {month: value for month, value in past.groupBy(F.month("month_start")).agg(pace).collect() if value}
+    return {month: value / fmean(paces.values()) for month, value in paces.items()}
+
+
+def _employee_paces(past: DataFrame, first: Column) -> DataFrame:
+    """Each employee's minutes and days, recent months weighing more, and whether they worked in the last one."""
+    month = F.col("month_start")
+    age = F.months_between(first, month) - 1
+    weight = F.pow(F.lit(_DECAY), age)
+    # Months before the first with any work predate the sheets and say nothing about anyone's pace.
+    first_worked = past.where(F.col("minutes") > 0).agg(F.min(month)).scalar()
+    return (
+        past.where(month >= first_worked)
         .groupBy("employee_id", "branch_id")
         .agg(
             F.sum(weight * F.col("minutes")).alias("past_minutes"),
             F.sum(weight * F.col("days")).alias("past_days"),
-            F.bool_or((month == F.add_months(first, -1)) & (F.col("minutes") > 0)).alias("is_working"),
+            F.bool_or((age == 0) & (F.col("minutes") > 0)).alias("is_working"),
         )
     )
-    branches = (
-        paces.groupBy("branch_id")
-        .agg(
-            F.median(F.try_divide("past_minutes", "past_days").cast("long")).alias("branch_pace"),
-            F.bool_or("is_working").alias("is_working"),
-        )
-        .where("is_working")
-        .withColumn("month_start", F.explode(month_range(first, last)))
+
+
+def _branch_paces(paces: DataFrame) -> DataFrame:
+    """The median pace of each branch that is still working. In whole minutes it takes few distinct values."""
+    branches = paces.groupBy("branch_id").agg(
+        F.median(F.try_divide("past_minutes", "past_days").cast("long")).alias("branch_pace"),
+        F.bool_or("is_working").alias("is_working"),
     )
+    return branches.where("is_working")
+
+
+def _months_ahead(ahead: DataFrame, paces: DataFrame) -> DataFrame:
+    """Per branch and coming month: its true figures, what its staff's own paces give, and the days left over."""
     share = F.col("days") / (F.coalesce("past_days", F.lit(0.0)) + _BRANCH_WEIGHT_DAYS)
-    ahead = (
-        roster.where(month >= first)
-        .join(paces, ["employee_id", "branch_id"], "left")
+    return (
+        ahead.join(paces, ["employee_id", "branch_id"], "left")
         .groupBy("branch_id", "month_start")
         .agg(
             F.sum("salary").alias("pay"),
@@ -77,33 +116,3 @@ def forecast_branch_hours(employees: DataFrame, timesheets: DataFrame, start: da
             F.sum(share * _BRANCH_WEIGHT_DAYS).alias("days_at_branch_pace"),
         )
     )
-    forecast = F.col("own_minutes") + F.col("days_at_branch_pace") * F.col("branch_pace")
-    return (
-        branches.join(ahead, ["branch_id", "month_start"], "left")
-        .fillna(0)
-        .select(
-            "branch_id",
-            *year_and_month(),
-            "pay",
-            hours("minutes").alias("actual_hours"),
-            hours(forecast).alias("forecast_hours"),
-            per_hour("pay", forecast).alias("forecast_cost"),
-        )
-    )
-
-
-def run_forecast_branch_hours(spark: SparkSession, data_dir: str, start: date = date(2024, 10, 1)) -> DataFrame:
-    """The forecast for a quarter of the stored tables, beside what was really worked."""
-    return forecast_branch_hours(*read_stored(spark, data_dir), start)
-
-
-def _season_factors(past: DataFrame) -> dict[int, float]:
-    """For each month of the year with work, its minutes per rostered weekday relative to the mean of those."""
-    pace = F.try_divide(F.sum("minutes"), F.sum("weekdays"))
-    paces = {month: value for month, value in past.groupBy(F.month("month_start")).agg(pace).collect() if value}
-    return {month: value / fmean(paces.values()) for month, value in paces.items()}
-
-
-def _first_worked(roster: DataFrame) -> Column:
-    """Months before the first with any work predate the sheets and say nothing about anyone's pace."""
-    return roster.where(F.col("minutes") > 0).agg(F.min("month_start")).scalar()

@@ -24,6 +24,7 @@ class Calendar:
 
     @classmethod
     def of(cls, timesheets: DataFrame) -> Calendar:
+        """The calendar of some sheets. Only their dates are read, and only once a result needs them."""
         first, last = month_of(F.min("work_date")), month_of(F.max("work_date"))
         return cls(timesheets.agg(F.struct(first.alias("first"), last.alias("last")).alias("bounds")))
 

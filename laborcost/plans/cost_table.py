@@ -52,6 +52,7 @@ class _Sources:
 
     @property
     def last_changes(self) -> list[int]:
+        """The version in which each of the two tables last had a row added or updated."""
         return [last_change(self.employees), last_change(self.timesheets)]
 
 

@@ -29,6 +29,7 @@ class IngestReport:
     counts: ChangeCounts
 
     def logged(self) -> IngestReport:
+        """This report, after writing it to the log."""
         log.info("%s: %s, %d quarantined", self.table, self.counts, self.quarantined)
         return self
 

@@ -10,9 +10,8 @@ from laborcost.functions.rates import hours, per_hour
 from laborcost.operators.cost import cost_columns
 from laborcost.operators.dedup import keep_last
 from laborcost.operators.history import is_valid_in, month_end_versions
-from laborcost.operators.hours import branch_staff, with_employee, with_minutes, within_employment
+from laborcost.operators.hours import branch_staff, employee_months, with_employee, with_minutes, within_employment
 from laborcost.operators.payroll import pay_periods, with_pay
-from laborcost.reports.hours import employee_months
 from laborcost.schemas import ARCHIVE_ORDER, EMPLOYEES
 from laborcost.sources.inputs import read_archive, read_input
 

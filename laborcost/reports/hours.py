@@ -14,6 +14,7 @@ from laborcost.operators.hours import (
     HoursPolicy,
     branch_staff,
     counting_sheets,
+    employee_months,
     with_minutes,
     with_times_read,
     work_days,
@@ -27,12 +28,6 @@ def sheet_minutes(timesheets: DataFrame) -> DataFrame:
     return with_minutes(timesheets).select("timesheet_id", minutes_basis(F.col("span")).alias("basis"), "minutes")
 
 
-def employee_months(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
-    """The `sheet_count` and `minutes` of each employee and `month_start` with a counting sheet."""
-    months = counting_sheets(employees, timesheets).groupBy("employee_id", "month_start")
-    return months.agg(F.count("*").alias("sheet_count"), F.sum("minutes").alias("minutes"))
-
-
 def employee_month_hours(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Hours per employee and month.
 

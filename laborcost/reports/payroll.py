@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from laborcost.functions.columns import sum_where
 from laborcost.functions.months import month_of, month_range, year_and_month
 from laborcost.functions.rates import hours, per_hour
-from laborcost.operators.hours import branch_staff, counting_sheets
+from laborcost.operators.hours import branch_staff, counting_sheets, employee_months
 from laborcost.operators.payroll import Calendar, branch_payroll, pay_periods
-from laborcost.reports.hours import employee_months
 from laborcost.sources.inputs import read_input, read_stored
 
 

@@ -52,6 +52,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the table's own columns."""
         return self.schema.fieldNames()
 
     @property
@@ -61,10 +62,12 @@ class TableSpec:
 
     @property
     def csv_columns(self) -> list[str]:
+        """The columns as a CSV header names them."""
         return [self.csv_names.get(name, name) for name in self.columns]
 
     @property
     def sequence(self) -> tuple[str, ...]:
+        """The names of the position columns; none unless the table is sequenced."""
         return tuple(self.position.fieldNames())
 
     @property

@@ -19,7 +19,7 @@ class Folder:
         self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(location))
-        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(root).toString()
 
     def path(self, name: str) -> str:
@@ -27,6 +27,7 @@ class Folder:
         return self._child(name).toString()
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
     def size(self, name: str) -> int:
@@ -48,6 +49,7 @@ class Folder:
         return NewFolder(self, prefix)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -83,6 +85,7 @@ class NewFolder(Folder):
             raise OSError(f"could not move {self.path(name)} to {self.path(to)}")
 
     def discard(self) -> None:
+        """Remove this folder with all that this run has put into it."""
         self._fs.delete(self._hadoop_path(self.location), True)
 
 

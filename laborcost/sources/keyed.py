@@ -49,6 +49,7 @@ class ChangeCounts:
 
     @property
     def changed(self) -> bool:
+        """Whether any row was added or updated."""
         return self.new + self.updated > 0
 
 

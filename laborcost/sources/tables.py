@@ -76,6 +76,7 @@ class Table:
         return Version(**{**content, "schema": StructType.fromJson(content["schema"])})
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.latest().number > 0
 
     def read(self, version: Version | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.support import assert_rows, frame
 SMALL = st.one_of(st.none(), st.integers(0, 3))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(SMALL, SMALL, SMALL), max_size=40), st.integers(1, 5))
 def test_the_last_row_wins_whole_however_rows_are_partitioned(spark, rows, partitions):
     numbered = [(*row, arrival) for arrival, row in enumerate(rows)]

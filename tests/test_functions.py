@@ -139,7 +139,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark, text):
     assert [len(field) for field in on_texts(spark, [line], csv_fields.split_fields(text))[line]] == [1, 200_002, 1]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('ab ,"é', max_size=5), min_size=2, max_size=5), min_size=10, max_size=30))
 def test_fields_written_by_a_csv_writer_are_read_back(spark, records):
     written = io.StringIO()
