@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -43,8 +43,11 @@ def winning_rows(
 ) -> DataFrame:
     """The last usable drop row of each key, or of each key and `per` columns, with its times as HH:MM:SS.
 
-    Rejected rows are set aside first, so a bad resend does not hide an earlier good row.
+    Rejected rows are set aside first, so a bad resend does not hide an earlier good row. Staged CSV rows, known by
+    their `_absent` column, have been checked already and win column by column.
     """
+    if ABSENT in drops.columns:
+        return keep_last_per_column(drops, [*spec.key, *per], CSV_ORDER)
     winners = keep_last(drops.where(~is_rejected(drops, spec)), [*spec.key, *per], order)
     times = {name: padded_time(column(name)) for name in spec.clock_columns if name in drops.columns}
     unneeded = [] if tuple(order) == spec.sequence else [name for name in order if name not in (*spec.columns, *per)]
@@ -134,24 +137,12 @@ def compare_by_day(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Data
     All days are compared in one pass over the stored table. A key has at most one row per day in the window.
     """
     winners = winning_rows(drops, spec, per=["drop_date"])
-    day_before = F.lag(_whole_row(spec)).over(Window.partitionBy(*spec.key).orderBy("drop_date"))
     paired = winners.join(_stored_rows(stored, winners, spec), list(spec.key), "left")
-    return paired.withColumn(BEFORE, F.coalesce(day_before, BEFORE)).withColumn(STATUS, change_status(spec))
-
-
-def completed_by_day(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Staged CSV rows, which may lack columns, as whole drop rows: each key as each of its days leaves it."""
-    daily = keep_last_per_column(staged, [*spec.key, "drop_date"], CSV_ORDER)
     so_far = Window.partitionBy(*spec.key).orderBy("drop_date")
-
-    def value(name: str) -> Column:
-        # Wrapped in an array, a null that was sent can be told from a column that was not.
-        sent = F.last(F.when(~F.array_contains(ABSENT, name), F.array(column(name))), ignorenulls=True).over(so_far)
-        return F.coalesce(sent, F.array(F.col(BEFORE)[name]))[0]
-
-    paired = daily.join(_stored_rows(stored, daily, spec), list(spec.key), "left")
-    completed = paired.withColumns({name: value(name) for name in spec.values})
-    return completed.select("drop_date", F.lit(0).cast("long").alias("arrival_no"), *columns(spec.columns))
+    if ABSENT in winners.columns:
+        paired = paired.withColumns({name: _last_known(name, so_far) for name in spec.values})
+    day_before = F.lag(_whole_row(spec)).over(so_far)
+    return paired.withColumn(BEFORE, F.coalesce(day_before, BEFORE)).withColumn(STATUS, change_status(spec))
 
 
 def compare_in_sequence(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
@@ -198,6 +189,12 @@ def _stored_rows(stored: DataFrame, drop: DataFrame, spec: TableSpec, narrow: bo
     return _as_before(stored, spec)
 
 
+def _last_known(name: str, so_far: WindowSpec) -> Column:
+    """The last value sent for a column, else the stored one. An array tells a null that was sent from no value."""
+    sent = F.last(F.when(~F.array_contains(ABSENT, name), F.array(column(name))), ignorenulls=True).over(so_far)
+    return F.coalesce(sent, F.array(F.col(BEFORE)[name]))[0]
+
+
 def _is_more_recent(spec: TableSpec) -> Column:
     """Null ranks lowest inside a struct, so any row is more recent than a missing or unsequenced one."""
     return F.struct(*spec.sequence) > F.struct(*[F.col(BEFORE)[name].alias(name) for name in spec.sequence])

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laborcost.operators.changes import compare_by_day, completed_by_day, is_changed
+from laborcost.operators.changes import compare_by_day, is_changed
 from laborcost.operators.history import cost_changes_by_day
 from laborcost.plans.csv_ingest import load_both, unapplied_staging
 from laborcost.plans.ingest import ingest_drops
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files
-from laborcost.sources.folders import saved, temporary_folder, written
+from laborcost.sources.folders import saved, temporary_folder
 from laborcost.sources.inputs import read_csv_drops, read_drops
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.tables import Table
@@ -61,16 +61,9 @@ def append_daily_cost_from_csv(warehouse: Warehouse, employees_csv: str, timeshe
     for load in load_both(warehouse, employees_csv, timesheets_csv):
         if closed and load.first_day and load.first_day <= closed:
             log.warning("new files dated %s to %s are not applied: those days are closed", load.first_day, closed)
-
-    def staged_drops(table: KeyedTable) -> DataFrame:
-        staged = warehouse.staging(table).read(unapplied_staging(warehouse, table))
-        return completed_by_day(table.read_stored(), _after(staged, _last_day(table)), table.spec)
-
-    with (
-        written(staged_drops(warehouse.employees)) as employee_drops,
-        written(staged_drops(warehouse.timesheets)) as timesheet_drops,
-    ):
-        append_daily_cost(warehouse, employee_drops, timesheet_drops)
+    tables = (warehouse.employees, warehouse.timesheets)
+    staged = [warehouse.staging(table).read(unapplied_staging(warehouse, table)) for table in tables]
+    append_daily_cost(warehouse, *staged)
 
 
 def run_append_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from laborcost import EMPLOYEES, TIMESHEETS, HoursPolicy, Warehouse, branch_month_cost
 from laborcost.plans import cost_history, daily
-from laborcost.plans.cost_history import append_daily_cost
+from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
 from laborcost.plans.daily import daily_increment, daily_increment_from_drops
 from laborcost.plans.full_snapshot import full_snapshot
@@ -171,6 +171,17 @@ def test_append_mode_in_several_runs_with_a_failure_equals_one_run(spark, wareho
     assert files_under(tmp_path) == tables
 
 
+def test_append_mode_takes_a_csv_line_for_a_sheet_whose_stored_time_is_malformed(spark, two_branches, tmp_path):
+    # The malformed time is made up for the test.
+    two_branches.timesheets.replace(frame(spark, TIMESHEETS.schema, [(11, 1, "2024-01-05", "8h30", None)]))
+    employees = write_csv(tmp_path / "staff-2025-01-01.csv", "employee_id")
+    timesheets = write_csv(tmp_path / "sheets-2025-01-01.csv", "timesheet_id,employee_id", "11,2")
+    append_daily_cost_from_csv(two_branches, str(employees), str(timesheets))
+
+    assert_rows(two_branches.timesheets.read(), [(11, 2, "2024-01-05", "8h30", None)])
+    assert_rows(two_branches.cost_history.read().select("branch_id", "cost_per_hour"), [(1, None), (2, 100.0)])
+
+
 def test_a_full_snapshot_quarantines_keyless_rows_and_can_go_back_in_time(warehouse, tmp_path):
     employees = [(1, "2024-01-01", 7, 100, 1_000_000), (2, "2024-02-01", 7, 99, 1_500_000)]
     employees += [(3, "2024-03-01", 7, 98, 2_500_000), (4, "2024-01-01", None, 1, 1)]
