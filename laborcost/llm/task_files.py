@@ -1,0 +1,44 @@
+"""Files that tasks stream themselves, on the file systems that Arrow can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, SubTreeFileSystem
+
+
+def locate(location: str) -> tuple[FileSystem, str]:
+    """The file system of a full location, as Hadoop writes it, and the path within it."""
+    scheme, rest = location.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def private_folder(parent: str) -> Iterator[FileSystem]:
+    """A new folder that only this attempt of a task uses, for as long as the block runs."""
+    files, path = locate(f"{parent}/{uuid.uuid4().hex}")
+    files.create_dir(path)
+    try:
+        yield SubTreeFileSystem(path, files)
+    finally:
+        files.delete_dir(path)
+
+
+@contextmanager
+def published_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name once it is whole. A repeated attempt replaces it, and a failed one leaves nothing."""
+    files, path = locate(folder)
+    files.create_dir(path)
+    draft = f"{path}/_{uuid.uuid4().hex}.draft"
+    stream = files.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, f"{path}/{name}")
