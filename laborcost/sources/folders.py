@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,16 +59,33 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file so that readers see all of it or none. Raises `FileExistsError` if it is there."""
+        """Create a small text file; see `create`."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file so that readers see all of it or none. Raises `FileExistsError` if it is there.
+
+        Of two writers that race for a name, one fails on a mounted file system and on HDFS. Object stores have no
+        such step; there the writers must take turns.
+        """
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
+        try:
+            if self.exists(name) or not self._claim(draft, self._child(name)):
+                raise FileExistsError(self.path(name))
+        finally:
             self._fs.delete(draft, False)
-            raise FileExistsError(self.path(name))
+
+    def _claim(self, draft, target) -> bool:
+        """Give a file a name unless that is taken. A local rename would overwrite, while a hard link refuses."""
+        if self._fs.getUri().getScheme() != "file":
+            return self._fs.rename(draft, target)
+        os.link(draft.toUri().getPath(), target.toUri().getPath())
+        return True
 
     def _child(self, name: str):
         return self._hadoop_path(self.location, name)
@@ -87,10 +106,16 @@ class NewFolder(Folder):
     def discard(self) -> None:
         """Remove this folder with all that this run has put into it."""
         self._fs.delete(self._hadoop_path(self.location), True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.location))
+
+    def discard_at_exit(self) -> None:
+        """Have this folder removed when the application ends."""
+        self._fs.mkdirs(self._hadoop_path(self.location))
+        self._fs.deleteOnExit(self._hadoop_path(self.location))
 
 
 def scratch_folder(spark: SparkSession) -> NewFolder:
-    """A fresh folder under the shared location that `spark.checkpoint.dir` names.
+    """A fresh folder under the shared location that `spark.checkpoint.dir` names. It ends with the application.
 
     Only a local session, whose tasks all see this machine's disk, may leave the setting out.
     """
@@ -98,9 +123,15 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="laborcost-")
-        spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, root).new_folder("laborcost-")
+        root = _local_scratch_root()
+    folder = Folder(spark, root).new_folder("laborcost-")
+    folder.discard_at_exit()
+    return folder
+
+
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="laborcost-")
 
 
 @contextmanager
@@ -117,7 +148,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[NewFolder]:
 def written(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once into shared scratch space, for as long as the block runs."""
     with temporary_folder(rows.sparkSession) as folder:
-        yield saved(rows, folder.location)
+        yield saved(rows, folder.path("rows"))
 
 
 @contextmanager
@@ -130,7 +161,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def saved(rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Compute rows once, by default into shared scratch space, where they stay for a result that is read later."""
-    location = location or scratch_folder(rows.sparkSession).location
+    """Compute rows once, by default into shared scratch space, where they stay until the application ends."""
+    location = location or scratch_folder(rows.sparkSession).path("rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
