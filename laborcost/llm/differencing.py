@@ -9,6 +9,9 @@ from typing import NamedTuple
 # A window that is at least this full is final even if others of the same attempt overflow.
 FULL_ENOUGH = 0.97
 
+# How many of the emptier windows an overflowing one tries to even out with.
+PARTNERS = 8
+
 
 class Window(NamedTuple):
     """Some items, by their places in a list of lengths, and their total length."""
@@ -39,8 +42,9 @@ def balanced_windows(lengths: Sequence[int], items: Sequence[int], count: int) -
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
     """Put positive lengths into few windows of at most `capacity`.
 
-    The first attempt has as few windows as the total allows. While any of them overflows, the well-filled ones are
-    set aside and the other items are divided again, among one window more if the attempt settled none.
+    The first attempt has as few windows as the total allows. While any of them overflows even after evening out,
+    the well-filled ones are set aside and the other items are divided again, among one window more if the attempt
+    settled none.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"a piece of {max(lengths)} does not fit a window of {capacity}")
@@ -48,10 +52,24 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
     items, count = list(range(len(lengths))), 1
     while True:
         count = max(count, -(-sum(lengths[item] for item in items) // capacity))
-        windows = balanced_windows(lengths, items, count)
+        windows = _evened_out(lengths, balanced_windows(lengths, items, count), capacity)
         if not windows or windows[-1].total <= capacity:
             return settled + windows
         final = {window for window in windows if FULL_ENOUGH * capacity <= window.total <= capacity}
         settled += sorted(final)
         items = [item for window in windows if window not in final for item in window.items]
         count = count - len(final) if final else count + 1
+
+
+def _evened_out(lengths: Sequence[int], windows: list[Window], capacity: int) -> list[Window]:
+    """Difference each overflowing window anew with windows of the emptier half, wherever that lowers it."""
+    half = len(windows) // 2
+    for shift in range(min(PARTNERS, half)):
+        for place in range(half):
+            emptier, fuller = (place + shift) % half, -1 - place
+            if windows[fuller].total > capacity:
+                pair = balanced_windows(lengths, windows[emptier].items + windows[fuller].items, 2)
+                if pair[-1].total < windows[fuller].total:
+                    windows[emptier], windows[fuller] = pair
+        windows.sort()
+    return windows
