@@ -23,7 +23,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
-def plan_mix(sizes: DataFrame, weights: Weights, *, budget: float = 1.0, max_rate: float = 3.0, seeds: int = 16) -> DataFrame:
+def plan_mix(sizes: DataFrame, weights: Weights, *, budget: float = 1.0, max_rate: float = 3.0, seeds: int = 64) -> DataFrame:
     """One row per `source`, null being a source too, with its `source_size`, `weight`, `target`, `rate` and `seed`.
 
     Args:
