@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from laborcost.llm.frames import ship_library
-from laborcost.llm.task_files import locate, published_file
 from laborcost.sources.folders import Folder
+from laborcost.sources.task_files import locate, published_file, ship_library
 
 Record = dict[str, Any]
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column
-from laborcost.llm.frames import Store, ship_library
+from laborcost.llm.frames import Store
+from laborcost.sources.task_files import ship_library
 
 LINK_SCHEMA = "node long, root long"
 

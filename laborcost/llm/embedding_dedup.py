@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from laborcost.llm import binary_codes
 from laborcost.llm.arrays import bytes_of, column, lists
 from laborcost.llm.components import connected_components, smallest_reachable
-from laborcost.llm.frames import ship_library, stored, tiles, with_fields, workspace
+from laborcost.llm.frames import stored, tiles, with_fields, workspace
+from laborcost.sources.task_files import ship_library
 
 _GROUP = ["label", "dimension"]
 _CELL = [*_GROUP, "table", "cell"]

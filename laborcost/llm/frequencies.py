@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column, lists, runs, scramble, slices
-from laborcost.llm.frames import Store, ship_library
+from laborcost.llm.frames import Store
 from laborcost.llm.words import SLICE_BYTES
+from laborcost.sources.task_files import ship_library
 
 Entries = dict[str, np.ndarray]
 

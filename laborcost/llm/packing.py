@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from laborcost.llm.arrays import column, offsets_of, ranges, slices
 from laborcost.llm.differencing import fill_windows
-from laborcost.llm.frames import ship_library, stored, text_of, unique_name
+from laborcost.llm.frames import stored, text_of, unique_name
 from laborcost.llm.tokenizing import task_encoder
+from laborcost.sources.task_files import ship_library
 
 SEQUENCE_LENGTH = 2048
 

@@ -18,9 +18,10 @@ from pyspark.sql.types import NumericType
 
 from laborcost.llm.arrays import column, lists, offsets_of, slices
 from laborcost.llm.factorization_machine import FactorizationMachine, SparseRows
-from laborcost.llm.frames import labelled_sample, ship_library, text_of
+from laborcost.llm.frames import labelled_sample, text_of
 from laborcost.llm.text_statistics import FEATURES, count_texts, feature_arrays
 from laborcost.llm.words import SLICE_BYTES, Words
+from laborcost.sources.task_files import ship_library
 
 _STRUCTURE = len(FEATURES)
 _SLOTS_PER_METADATA_COLUMN = 1024

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column
 from laborcost.llm.decision_list import DecisionList, learn_decision_list
-from laborcost.llm.frames import labelled_sample, ship_library, text_of, with_fields
+from laborcost.llm.frames import labelled_sample, text_of, with_fields
 from laborcost.llm.text_statistics import COUNTS, feature_arrays, feature_columns, text_counts
+from laborcost.sources.task_files import ship_library
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

@@ -28,8 +28,8 @@ from laborcost.llm.arrays import GOLDEN, bytes_of, column, lists, offsets_of, ru
 from laborcost.llm.collection_bwt import suffix_array
 from laborcost.llm.frames import stored, text_of, unique_name, workspace
 from laborcost.llm.frequencies import Entries, repeated_keys
-from laborcost.llm.task_files import private_folder
 from laborcost.sources.folders import temporary_folder
+from laborcost.sources.task_files import private_folder
 
 _DOCUMENT = ["doc_id", "checksum"]
 _POSITION = [*_DOCUMENT, "start"]

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from laborcost.llm.arrays import slices
-from laborcost.llm.frames import ship_library, text_of, with_fields
+from laborcost.llm.frames import text_of, with_fields
 from laborcost.llm.words import Words
+from laborcost.sources.task_files import ship_library
 
 WORD_START = "▁"
 

@@ -17,7 +17,7 @@ from laborcost.llm.arrays import bytes_of
 from laborcost.llm.collection_bwt import suffix_array
 from laborcost.llm.queries import run_substring_dedup
 from laborcost.llm.substring_dedup import remove_repeats
-from laborcost.llm.task_files import private_folder
+from laborcost.sources.task_files import private_folder
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shared_rows
 from tests.support import assert_rows, shared_data
 

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from laborcost.llm.arc import parse_arc, read_arc, to_warc_records
-from laborcost.llm.task_files import published_file
 from laborcost.llm.warc import RECORD_FIELDS, digest, mark_revisits, parse_warc, read_warc, render_record, write_warc
+from laborcost.sources.task_files import published_file
 from tests.support import assert_rows, rows_of
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
