@@ -18,12 +18,11 @@ from laborcost.llm.archive_files import MAX_LINE_BYTES, Record, read_block, read
 
 # The header line of each version. URLs and content types are found in real archives with spaces in them.
 _LEADING_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.*?) "
+_ADDED_FIELDS = r"(?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+ "
+_LENGTH = r"(?P<length>\d{1,18})\r?\n"
 _HEADER_LINES = {
-    1: re.compile(_LEADING_FIELDS + r"(?P<length>\d{1,18})\r?\n", re.ASCII),
-    2: re.compile(
-        _LEADING_FIELDS + r"(?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+ (?P<length>\d{1,18})\r?\n",
-        re.ASCII,
-    ),
+    1: re.compile(_LEADING_FIELDS + _LENGTH, re.ASCII),
+    2: re.compile(_LEADING_FIELDS + _ADDED_FIELDS + _LENGTH, re.ASCII),
 }
 _ABSENT = ("", "-", "no-type")
 
@@ -64,7 +63,13 @@ def parse_arc(stream: BinaryIO) -> Iterator[Record]:
         content = read_block(stream, length)
         lost, position = False, position + len(content)
         if not describes_file:
-            yield {"offset": offset, "version": version, "declared_length": length, **fields, **warc.split_response(content)}
+            yield {
+                "offset": offset,
+                "version": version,
+                "declared_length": length,
+                **fields,
+                **warc.split_response(content),
+            }
         elif content[:2] in (b"1 ", b"2 "):
             version = int(content[:1])
         else:
@@ -88,7 +93,9 @@ def to_warc_records(records: DataFrame) -> DataFrame:
         "date": _warc_date(F.col("archive_date")),
         "target_uri": F.coalesce(F.replace(F.col("url"), F.lit(" "), F.lit("%20")), F.lit("about:blank")),
         "ip_address": F.nullif(F.col("ip_address"), F.lit("0.0.0.0")),
-        "content_type": F.when(is_http, warc.HTTP_RESPONSE).otherwise(F.coalesce("content_type", F.lit("application/octet-stream"))),
+        "content_type": F.when(is_http, warc.HTTP_RESPONSE).otherwise(
+            F.coalesce("content_type", F.lit("application/octet-stream"))
+        ),
         "payload_digest": warc.digest_column(F.col("payload")),
         "truncated": F.when(cut_short, "unspecified"),
         "http_headers": F.col("http_headers"),
@@ -102,4 +109,5 @@ def _warc_date(archive_date: Column) -> Column:
     moment = F.try_make_timestamp_ntz(
         *(F.substring(F.rpad(archive_date, 14, "0"), start, size).cast("int") for start, size in _DATE_PARTS)
     )
-    return F.coalesce(F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")), F.lit("1970-01-01T00:00:00Z"))
+    written = F.coalesce(moment.cast("string"), F.lit("1970-01-01 00:00:00"))
+    return F.concat(F.translate(written, " ", "T"), F.lit("Z"))

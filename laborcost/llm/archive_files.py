@@ -28,7 +28,9 @@ _BATCH_BYTES = 8 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def read_records(spark: SparkSession, location: str, parse: Callable[[BinaryIO], Iterator[Record]], fields: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, location: str, parse: Callable[[BinaryIO], Iterator[Record]], fields: str
+) -> DataFrame:
     """The records of all files at a location: `path`, `offset` in the uncompressed file, the fields and `error`.
 
     Damaged compression ends a file with one row that has an `error`; the records before it are kept.

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
 # The template's own markers, and those of other common templates that a tokenizer may read as special tokens.
-CONTROL_STRINGS = (START, MESSAGE, END, "<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+CONTROL_STRINGS = (
+    START, MESSAGE, END, "<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>"
+)
 
 # The examples of a longer conversation are dealt out to the tasks in parts of this many turns.
 TURNS_PER_PART = 64
@@ -31,7 +33,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?={_control_pattern(r'\\')})(.)\\", "$1")
 
 
-def prefix_target_examples(turns: DataFrame, *, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def prefix_target_examples(
+    turns: DataFrame, *, trained_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
     """One example per turn of the trained role: all turns before it as context, and only that reply under the loss.
 
     Args:
@@ -48,11 +52,15 @@ def prefix_target_examples(turns: DataFrame, *, trained_role: str = "assistant",
     The last example is the whole conversation in one string, so each conversation must fit in a task's memory.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))))
+    ordered = F.sort_array(
+        F.collect_list(F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text")))
+    )
     conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
     count = F.size("turns")
 
-    short = conversations.where(count <= TURNS_PER_PART).select("conv_id", F.lit(0).alias("first"), count.alias("count"), "turns")
+    short = conversations.where(count <= TURNS_PER_PART).select(
+        "conv_id", F.lit(0).alias("first"), count.alias("count"), "turns"
+    )
     firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(TURNS_PER_PART)))
     parts = (
         conversations.where(count > TURNS_PER_PART)
@@ -110,4 +118,6 @@ def _expand(parts: DataFrame, trained_role: str, keep_unanswered: bool) -> DataF
         F.when(F.col("trained"), F.length(reply) - len(END)).otherwise(0).alias("reply_length"),
     )
     loss_end = (F.length("text") - len(END)).cast("long")
-    return examples.select("conv_id", "n_turns", "text", (loss_end - F.col("reply_length")).alias("loss_start"), loss_end.alias("loss_end"))
+    return examples.select(
+        "conv_id", "n_turns", "text", (loss_end - F.col("reply_length")).alias("loss_start"), loss_end.alias("loss_end")
+    )

@@ -89,7 +89,9 @@ def transform(
     return entries.astype(np.uint8), entries >> 8
 
 
-def _weave(old: pa.NativeFile, column: _Column, symbols: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+def _weave(
+    old: pa.NativeFile, column: _Column, symbols: np.ndarray, first: int, end: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Rows `first` to `end` of a round's file, and which suffixes of the column are among them."""
     entry = column.above.dtype
     inserted = np.arange(*np.searchsorted(column.rows, [first, end]))
@@ -149,7 +151,9 @@ class _Scan:
         """The suffixes of the next round, once the whole file has been read."""
         order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != START)]
         first_row = empty_suffixes + np.cumsum(self.seen) - self.seen
-        return _Column(strings[order], first_row[symbols[order]] + self.rank[order], self.above[order], self.below[order])
+        return _Column(
+            strings[order], first_row[symbols[order]] + self.rank[order], self.above[order], self.below[order]
+        )
 
 
 def _least_between(shared: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ class Condition:
 
 @dataclass(frozen=True)
 class Rule:
-    """Conditions that together give a verdict, with the number of examples they decided and the share decided rightly."""
+    """Conditions that together give a verdict, with how many examples they decided and what share rightly."""
 
     conditions: tuple[Condition, ...]
     verdict: bool
@@ -127,11 +127,15 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
         gains = hit * np.log2(np.maximum(hit, 1) / covered / wanted.mean())
         at = int(np.argmax(gains))
         low, high = distinct[at : at + 2]
-        cuts.append((float(gains[at]), float((high - low) / values.std()), Condition(name, above, float((low + high) / 2))))
+        cuts.append(
+            (float(gains[at]), float((high - low) / values.std()), Condition(name, above, float((low + high) / 2)))
+        )
     return cuts
 
 
-def _prune(conditions: tuple[Condition, ...], features: Features, wanted: np.ndarray, held_back: np.ndarray) -> tuple[Condition, ...]:
+def _prune(
+    conditions: tuple[Condition, ...], features: Features, wanted: np.ndarray, held_back: np.ndarray
+) -> tuple[Condition, ...]:
     """The leading conditions that do best on examples they were not grown on; none if no such rule is worthwhile."""
     best, best_worth = (), 0.0
     for length in range(1, len(conditions) + 1):

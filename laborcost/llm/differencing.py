@@ -32,7 +32,9 @@ def balanced_windows(lengths: Sequence[int], items: Sequence[int], count: int) -
     while len(partitions) > 1:
         (_, tiebreak, first), (_, _, second) = heapq.heappop(partitions), heapq.heappop(partitions)
         paired = max(0, len(first) + len(second) - count)
-        joined = [Window(a.total + b.total, a.items + b.items) for a, b in zip(first[:paired], reversed(second[:paired]))]
+        joined = [
+            Window(a.total + b.total, a.items + b.items) for a, b in zip(first[:paired], reversed(second[:paired]))
+        ]
         merged = sorted(first[paired:] + second[paired:] + joined)
         emptiest = merged[0].total if len(merged) == count else 0
         heapq.heappush(partitions, (emptiest - merged[-1].total, tiebreak, merged))

@@ -67,7 +67,8 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingDedupSettings =
     vectors = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = vectors.where(F.col("label").isNotNull() & _has_direction(F.col("embedding")))
     with workspace(vectors.sparkSession) as store:
-        usable = store(usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*"))
+        one_per_id = usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
+        usable = store(one_per_id.select("vec_id", "row.*"))
         distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         coded = store(_encode(distinct.withColumn("dimension", F.size("embedding")), settings))
         found = store(_compare(coded, settings))
@@ -110,7 +111,10 @@ def _encode(distinct: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
     def encode(vectors: pa.Array, planes: pa.Array, tables: pa.Array) -> pa.Array:
         shapes = np.column_stack([vectors.value_lengths().to_numpy(), planes.to_numpy(), tables.to_numpy()])
         shapes, shape_of = np.unique(shapes, axis=0, return_inverse=True)
-        parts = [_encode_alike(vectors.filter(shape_of == at), *shape[1:], settings.seed) for at, shape in enumerate(shapes.tolist())]
+        parts = [
+            _encode_alike(vectors.filter(shape_of == at), *shape[1:], settings.seed)
+            for at, shape in enumerate(shapes.tolist())
+        ]
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(shape_of, kind="stable")))
 
     encoded = F.arrow_udf(encode, "code binary, correction double, cells array<int>")("embedding", "planes", "tables")
@@ -120,7 +124,8 @@ def _encode(distinct: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
 def _encode_alike(vectors: pa.Array, planes: int, tables: int, seed: int) -> pa.StructArray:
     units = _units(vectors)
     codes, corrections = binary_codes.encode(units, seed)
-    normals = np.random.default_rng([seed, units.shape[1], planes, tables]).normal(size=(tables, units.shape[1], planes))
+    random = np.random.default_rng([seed, units.shape[1], planes, tables])
+    normals = random.normal(size=(tables, units.shape[1], planes))
     cells = np.column_stack([(units @ table > 0) @ (1 << np.arange(planes)) for table in normals]).astype(np.int32)
     fields = [pa.array(map(bytes, codes), pa.binary()), corrections, lists(np.full(len(units), tables), cells.ravel())]
     return pa.StructArray.from_arrays(fields, ["code", "correction", "cells"])

@@ -79,7 +79,8 @@ def tiles(block: Column, partners: Column) -> Column:
 
     A group too large for one task is cut into blocks, and each pair of blocks is compared by a task of its own.
     """
-    others = F.sequence(F.lit(0), partners - 1)
-    return F.inline(
-        F.transform(others, lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
-    )
+
+    def pair(other: Column) -> Column:
+        return F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+
+    return F.inline(F.transform(F.sequence(F.lit(0), partners - 1), pair))

@@ -49,7 +49,8 @@ def repeated_keys(
     """
     ship_library(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / bytes_per_entry / entries_per_bucket), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(size / bytes_per_entry / entries_per_bucket), cores)
     fields = {"key": "long", "doc_id": "long", **payload}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,9 @@ def repeated_keys(
         flat = (pa.record_batch({name: batch[name].flatten() for name in [*fields, "spread"]}) for batch in batches)
         yield from _count_bucket(flat, 3 * entries_per_bucket)
 
-    dealt = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields.items()), "spread array<boolean>"])
+    dealt = ", ".join(
+        ["bucket long", *(f"{name} array<{kind}>" for name, kind in fields.items()), "spread array<boolean>"]
+    )
     counted = ", ".join([*(f"{name} {kind}" for name, kind in fields.items()), "frequency long"])
     entries = store(docs.mapInArrow(deal, dealt).groupBy("bucket").applyInArrow(count, counted))
     uncounted = entries.where(F.col("frequency").isNull()).drop("frequency")

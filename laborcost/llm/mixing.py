@@ -23,7 +23,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
 
 
-def plan_mix(sizes: DataFrame, weights: Weights, *, budget: float = 1.0, max_rate: float = 3.0, seeds: int = 64) -> DataFrame:
+def plan_mix(
+    sizes: DataFrame, weights: Weights, *, budget: float = 1.0, max_rate: float = 3.0, seeds: int = 64
+) -> DataFrame:
     """One row per `source`, null being a source too, with its `source_size`, `weight`, `target`, `rate` and `seed`.
 
     Args:
@@ -43,12 +45,13 @@ def plan_mix(sizes: DataFrame, weights: Weights, *, budget: float = 1.0, max_rat
     sources = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
     rates = stored(_with_rates(sources.withColumn("weight", _weight(weights)), budget, max_rate))
 
-    misses = [
-        F.struct(F.abs(F.sum(F.col("size") * _copies(F.col("plan.rate"), F.lit(seed))) - F.col("plan.target")), F.lit(seed).alias("seed"))
-        for seed in range(seeds)
-    ]
+    def miss(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("plan.rate"), F.lit(seed)))
+        return F.struct(F.abs(taken - F.col("plan.target")), F.lit(seed).alias("seed"))
+
+    best_seed = F.array_min(F.array(*map(miss, range(seeds))))["seed"]
     planned = _join_plan(sizes.select("doc_id", "source", "size"), rates, "plan")
-    return stored(planned.groupBy("plan").agg(F.array_min(F.array(*misses))["seed"].alias("seed")).select("plan.*", "seed"))
+    return stored(planned.groupBy("plan").agg(best_seed.alias("seed")).select("plan.*", "seed"))
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -65,7 +68,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _join_plan(rows: DataFrame, plan: DataFrame, name: str) -> DataFrame:
-    return rows.join(plan.select(F.struct("*").alias(name)), F.col("source").cast("string").eqNullSafe(F.col(name)["source"]))
+    same_source = F.col("source").cast("string").eqNullSafe(F.col(name)["source"])
+    return rows.join(plan.select(F.struct("*").alias(name)), same_source)
 
 
 def _copies(rate: Column, seed: Column) -> Column:
@@ -90,7 +94,8 @@ def _with_rates(sources: DataFrame, budget: float, max_rate: float) -> DataFrame
     size, weight = F.col("source_size"), F.col("weight")
     limit = F.when(weight > 0, size * float(max_rate)).otherwise(0.0)
     order = Window.orderBy(F.try_divide(limit, weight), "source")
-    whole, so_far = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = F.sum(size).over(whole) * float(budget) - (F.sum(limit).over(so_far) - limit)
     open_weight = F.sum(weight).over(whole) - (F.sum(weight).over(so_far) - weight)
     levelled = sources.withColumn("level", F.try_divide(left, open_weight))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column, lists, offsets_of, ranges, whole_groups
 from laborcost.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from laborcost.llm.frames import Store, stored, tiles, unique_name, workspace
+from laborcost.llm.frames import stored, tiles, unique_name, workspace
 from laborcost.llm.shingle_weights import shared_shingles, weigh
 from laborcost.llm.weighted_minhash import band_keys, signatures
 
@@ -86,11 +86,15 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDedupSettings = NearDe
         if not remaining.isEmpty():
             classes = connected_components(classes.union(remaining), store)
 
-        class_id = F.coalesce("root", "doc_id")
-        by_digest = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select("digest", class_id.alias("root"))
+        classed = distinct.join(classes, F.col("doc_id") == F.col("node"), "left")
+        by_digest = classed.select("digest", F.coalesce("root", "doc_id").alias("root"))
         found = sets.select("doc_id", "digest").join(by_digest, "digest").select("doc_id", "root")
         alone = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"))
-        every = found.union(alone.withColumn("root", F.col("doc_id"))).groupBy("doc_id").agg(F.min("root").alias("class_id"))
+        every = (
+            found.union(alone.withColumn("root", F.col("doc_id")))
+            .groupBy("doc_id")
+            .agg(F.min("root").alias("class_id"))
+        )
         return stored(every.withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
@@ -115,7 +119,9 @@ def _signed_sets(shingles: DataFrame, settings: NearDedupSettings) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "doc_id", 200_000):
             sets = weigh(rows, settings.idf_power, settings.threshold - _ROUNDING)
-            samples = signatures(sets.elements, sets.weights, sets.sizes, settings.bands * settings.band_samples, settings.seed)
+            samples = signatures(
+                sets.elements, sets.weights, sets.sizes, settings.bands * settings.band_samples, settings.seed
+            )
             pairs = np.stack([sets.elements, sets.weights.view(np.int64)], axis=1)
             offsets = offsets_of(sets.sizes)
             digests = [xxhash.xxh3_128_digest(pairs[start:end]) for start, end in zip(offsets, offsets[1:])]
@@ -162,7 +168,9 @@ def _overlap(elements: np.ndarray, weights: np.ndarray, other_elements: np.ndarr
     return np.minimum(weights[here], other_weights[there]).sum()
 
 
-def _remaining_links(members: DataFrame, classes: DataFrame, contents: DataFrame, settings: NearDedupSettings) -> DataFrame:
+def _remaining_links(
+    members: DataFrame, classes: DataFrame, contents: DataFrame, settings: NearDedupSettings
+) -> DataFrame:
     """Links between the given classes, as many as it takes to connect all whose members are linked."""
     placed = members.join(classes, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("bucket", "doc_id", "size", F.coalesce("root", "doc_id").alias("class_id"))
@@ -177,11 +185,14 @@ def _remaining_links(members: DataFrame, classes: DataFrame, contents: DataFrame
         )
         .where("other_blocks > 0")
     )
-    in_main, main_blocks, other_blocks = F.col("class_id") == F.col("main_class"), F.col("main_blocks"), F.col("other_blocks")
+    in_main = F.col("class_id") == F.col("main_class")
+    main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
     salt = F.xxhash64("doc_id")
     block = F.when(in_main, other_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, other_blocks))
     partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    blocked = placed.join(divided, "bucket").select("bucket", "doc_id", "class_id", block.alias("block"), partners.alias("partners"))
+    blocked = placed.join(divided, "bucket").select(
+        "bucket", "doc_id", "class_id", block.alias("block"), partners.alias("partners")
+    )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, settings.threshold)
@@ -206,7 +217,9 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
         if len(others):
             own, theirs = slice(offsets[row], offsets[row + 1]), ranges(offsets[others], sizes[others])
             dense[places[own]] = weights[own]
-            overlap = np.add.reduceat(np.minimum(dense[places[theirs]], weights[theirs]), offsets_of(sizes[others])[:-1])
+            overlap = np.add.reduceat(
+                np.minimum(dense[places[theirs]], weights[theirs]), offsets_of(sizes[others])[:-1]
+            )
             dense[places[own]] = 0
             linked = others[_similar(overlap, total[others], total[row], threshold)]
             classes[np.isin(classes, classes[linked])] = classes[row]

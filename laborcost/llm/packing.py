@@ -30,7 +30,9 @@ ID_TYPE = np.dtype("<u4")
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, *, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Tokenise each row, add `end_id`, and cut the ids into pieces of at most a sequence.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and the `ids`. A null or
@@ -43,7 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, sequence_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], 4 << 20)):
             ids, counts = task_encoder(definition.value).encode(rows["text"])
-            yield _pieces(rows["doc_id"], np.insert(ids.astype(ID_TYPE), np.cumsum(counts), end_id), counts + 1, sequence_length)
+            ended = np.insert(ids.astype(ID_TYPE), np.cumsum(counts), end_id)
+            yield _pieces(rows["doc_id"], ended, counts + 1, sequence_length)
 
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
 
@@ -68,7 +71,11 @@ def pack_pieces(pieces: DataFrame, *, sequence_length: int = SEQUENCE_LENGTH, gr
             used += int(sequences[-1]) + 1
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))).groupBy(group).applyInArrow(pack, schema)
+    return (
+        pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+        .groupBy(group)
+        .applyInArrow(pack, schema)
+    )
 
 
 def assemble_sequences(packed: DataFrame, *, pad_id: int = 0, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -96,7 +103,9 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, sequence_len
     lengths = np.minimum(counts[rows] - starts, sequence_length)
     offsets = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
     values = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-    return pa.record_batch({"doc_id": doc_ids.take(rows), "start": starts, "length": lengths, "doc_tokens": counts[rows], "ids": values})
+    return pa.record_batch(
+        {"doc_id": doc_ids.take(rows), "start": starts, "length": lengths, "doc_tokens": counts[rows], "ids": values}
+    )
 
 
 def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -63,13 +63,16 @@ def train_quality_classifier(
         fields = ([lists(rows.sizes, rows.features), lists(rows.sizes, rows.values)] for rows in parts)
         return pa.concat_arrays([pa.StructArray.from_arrays(part, ["features", "values"]) for part in fields])
 
-    extracted = F.arrow_udf(extract, "features array<int>, values array<float>")(text_of(), _metadata_slots(docs, metadata))
+    slots = _metadata_slots(docs, metadata)
+    extracted = F.arrow_udf(extract, "features array<int>, values array<float>")(text_of(), slots)
     sample = labelled_sample(docs, labels, label, max_examples, extracted.alias("row"))
     examples = sample.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
     features, values = (examples[name].combine_chunks() for name in ("features", "values"))
     rows = SparseRows(features.value_lengths().to_numpy(), features.flatten().to_numpy(), values.flatten().to_numpy())
 
-    structure = rows.values[rows.features < _STRUCTURE].reshape(-1, _STRUCTURE) if len(examples) else np.zeros((1, _STRUCTURE))
+    structure = (
+        rows.values[rows.features < _STRUCTURE].reshape(-1, _STRUCTURE) if len(examples) else np.zeros((1, _STRUCTURE))
+    )
     means, spreads = structure.mean(axis=0), np.maximum(structure.std(axis=0), 0.01)
     size = _STRUCTURE + word_slots + _SLOTS_PER_METADATA_COLUMN * len(metadata)
     machine = FactorizationMachine.fit(_standardised(rows, means, spreads), column(examples, "label"), size, rank=rank)

@@ -15,7 +15,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_examples: int = 20_000) -> DecisionList:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_examples: int = 20_000
+) -> DecisionList:
     """Learn which text statistics mark a document as good (label 1) or bad (label 0).
 
     The rules are fitted on the statistics of at most `max_examples` labelled documents; see `labelled_sample`.
@@ -24,7 +26,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, label: str = "qua
     ship_library(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, max_examples, text_counts(text_of()).alias("counts"))
     examples = sample.select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")
-    return learn_decision_list(feature_arrays({name: column(examples, name) for name in COUNTS}), column(examples, "label"))
+    features = feature_arrays({name: column(examples, name) for name in COUNTS})
+    return learn_decision_list(features, column(examples, "label"))
 
 
 def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:

@@ -43,7 +43,9 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main counts, the verdict of the fixed and the learned rules, and the rule that applies."""
     docs = read_input(spark, data_dir, "documents")
     judged = apply_quality_rules(docs, learn_quality_rules(docs, read_input(spark, data_dir, "labels")))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +55,19 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     emitted = mix_sources(sizes, plan).unionByName(sizes, allowMissingColumns=True)
     copies = emitted.groupBy("doc_id", "source", "size").agg(F.count("copy").alias("copies"))
     planned = copies.join(plan.withColumnRenamed("source", "planned"), F.col("source").eqNullSafe(F.col("planned")))
-    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+    return planned.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source"
+    )
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its quality score. The labels of a fifth of the ids are held out, so that accuracy can be measured."""
+    """Per document, its quality score. The labels of a fifth of the ids are held out, to measure accuracy on."""
     docs = read_input(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    classifier = train_quality_classifier(docs, read_input(spark, data_dir, "labels").where(~held_out), metadata=["n_chars"])
+    labels = read_input(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(docs, train_quality_classifier(docs, labels, metadata=["n_chars"]))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
-    return score_quality(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,8 @@ def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its source and language and its numbers of pre-tokens and tokens."""
     model = UnigramModel.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
-    return count_tokens(read_input(spark, data_dir, "documents"), model).select("doc_id", "source", "lang", "n_pretokens", "n_tokens")
+    counted = count_tokens(read_input(spark, data_dir, "documents"), model)
+    return counted.select("doc_id", "source", "lang", "n_pretokens", "n_tokens")
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def weigh(shingles: pa.Table, idf_power: float, least_shared: float) -> Weighted
     chosen = shared >= least_shared * total
     kept = np.repeat(chosen, sizes) & (weights > 0)
     sizes = sizes - (weights[heads] == 0)
-    return WeightedSets(doc_ids[heads][chosen], total[chosen], shared[chosen], sizes[chosen], elements[kept], weights[kept])
+    return WeightedSets(
+        doc_ids[heads][chosen], total[chosen], shared[chosen], sizes[chosen], elements[kept], weights[kept]
+    )
 
 
 def _shingles(docs: pa.RecordBatch, width: int) -> Entries:

@@ -65,7 +65,9 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 100, collection_size: i
             "text": F.arrow_udf(_kept_text, "string")(text_of(), removed),
             "kept_bytes": F.arrow_udf(_kept_bytes, "binary")(text_of(), removed),
             "n_bytes": F.octet_length(text_of()).cast("long"),
-            "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda size, span: size + span["end"] - span["start"]),
+            "n_removed": F.aggregate(
+                removed, F.lit(0).cast("long"), lambda size, span: size + span["end"] - span["start"]
+            ),
             "removed_spans": removed,
         }
     ).drop(name)
@@ -84,14 +86,17 @@ def repeated_spans(docs: DataFrame, *, min_length: int = 100, collection_size: i
     with workspace(spark) as store, temporary_folder(spark) as folder:
         with workspace(spark) as store_briefly:
             extract = partial(_passages, min_length=min_length)
-            shared = repeated_keys(texts, extract, _PASSAGE_FIELDS, store_briefly, bytes_per_entry=max(min_length / 3, 1))
+            shared = repeated_keys(
+                texts, extract, _PASSAGE_FIELDS, store_briefly, bytes_per_entry=max(min_length / 3, 1)
+            )
             wanted = store(
                 shared.repartition("doc_id")
                 .groupBy(*_DOCUMENT, (F.col("frequency") > collection_size).alias("crowded"))
                 .agg(F.collect_list(F.struct("start", "windows", "key", "periodic")).alias("passages"))
             )
         crowded = F.col("crowded")
-        repeats = _repeats_by_suffix_array(_cut(texts, wanted.where(~crowded), min_length), min_length, collection_size, folder.location)
+        passages = _cut(texts, wanted.where(~crowded), min_length)
+        repeats = _repeats_by_suffix_array(passages, min_length, collection_size, folder.location)
         marks = repeats.withColumn("sign", F.lit(1))
         if not wanted.where(crowded).isEmpty():
             marks = marks.unionByName(_crowded_marks(texts, wanted.where(crowded), min_length))
@@ -154,7 +159,9 @@ def _cut(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
             text = data.tobytes()
             content = pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
             owners = [docs[name].take(rows) for name in _DOCUMENT]
-            yield pa.record_batch([*owners, *passages.columns, content], [*_DOCUMENT, *passages.column_names, "content"])
+            yield pa.record_batch(
+                [*owners, *passages.columns, content], [*_DOCUMENT, *passages.column_names, "content"]
+            )
 
     return texts.join(wanted.hint("shuffle_hash"), _DOCUMENT).mapInArrow(cut, _PASSAGE_SCHEMA)
 
@@ -197,7 +204,9 @@ def _collection_repeats(passages: pa.Table, min_length: int, files: FileSystem)
     places = passages.select([*_POSITION, "windows"])
     found = places.take(strings[owners[firsts]])
     starts = column(found, "start") + repeated[firsts] - offsets[owners[firsts]]
-    partly = pa.table([found["doc_id"], found["checksum"], starts.astype(np.int32), windows.astype(np.int32)], schema=places.schema)
+    partly = pa.table(
+        [found["doc_id"], found["checksum"], starts.astype(np.int32), windows.astype(np.int32)], schema=places.schema
+    )
     return pa.concat_tables([partly, places.take(np.delete(np.arange(len(places)), earliest))])
 
 
@@ -205,7 +214,9 @@ def _crowded_marks(texts: DataFrame, wanted: DataFrame, min_length: int) -> Data
     """For crowded anchors: all their windows with `sign` 1, and the first occurrence of each with -1."""
     position = F.struct(*_POSITION)
     distinct = _cut(texts, wanted, min_length).groupBy("content", "windows").agg(F.min(position).alias("first"))
-    windows = distinct.select("first.*", "content", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("shift"))
+    windows = distinct.select(
+        "first.*", "content", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("shift")
+    )
     firsts = (
         windows.withColumn("start", F.col("start") + F.col("shift"))
         .groupBy(F.substring("content", F.col("shift") + 1, min_length))
@@ -233,7 +244,8 @@ def _merge_spans(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator
         starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
         firsts, sizes = runs(starts >> 32)
         spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-        yield from marks.select(_DOCUMENT).take(starts[firsts] >> 32).append_column("spans", lists(sizes, spans)).to_batches()
+        documents = marks.select(_DOCUMENT).take(starts[firsts] >> 32)
+        yield from documents.append_column("spans", lists(sizes, spans)).to_batches()
 
 
 def _kept_pieces(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:

@@ -23,7 +23,16 @@ _CHARACTER_COUNTS = {
     "n_capitals": string.ascii_uppercase,
 }
 
-COUNTS = ("n_words", "word_chars", "n_distinct_words", "n_top_word", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTER_COUNTS)
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_distinct_words",
+    "n_top_word",
+    "n_repeat_words",
+    "n_lines",
+    "n_dup_lines",
+    *_CHARACTER_COUNTS,
+)
 
 # Each feature is one count over another, the divisor being at least 1, or a count by itself.
 FEATURES = {
@@ -69,7 +78,10 @@ def feature_columns() -> dict[str, Column]:
 
 def feature_arrays(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The same values as `feature_columns`, from arrays."""
-    return {name: counts[count] / (np.maximum(counts[divisor], 1) if divisor else 1) for name, (count, divisor) in FEATURES.items()}
+    return {
+        name: counts[count] / (np.maximum(counts[divisor], 1) if divisor else 1)
+        for name, (count, divisor) in FEATURES.items()
+    }
 
 
 def count_texts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -118,5 +130,6 @@ def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         kind_of_byte[list(characters.encode())] = kind
     kinds = kind_of_byte[data]
     return {
-        name: np.diff(np.searchsorted(np.flatnonzero(kinds == kind), offsets)) for kind, name in enumerate(_CHARACTER_COUNTS, 1)
+        name: np.diff(np.searchsorted(np.flatnonzero(kinds == kind), offsets))
+        for kind, name in enumerate(_CHARACTER_COUNTS, 1)
     }

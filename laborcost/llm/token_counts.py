@@ -32,7 +32,7 @@ UNKNOWN_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Pieces with their log-probabilities. An unknown character is a token per UTF-8 byte, or one without `byte_fallback`."""
+    """Pieces with their log-probabilities. An unknown character is one token, or with `byte_fallback` one per byte."""
 
     scores: Mapping[str, float]
     byte_fallback: bool = True
@@ -61,7 +61,8 @@ class PrefixTrie:
         self._model = model
         self._unknown_score = min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # Every ending of a piece, so that the search leftwards from a node stops once no piece can match.
-        self._endings = {piece[start:]: -math.inf for piece in model.scores for start in range(len(piece))} | dict(model.scores)
+        self._endings = {piece[start:]: -math.inf for piece in model.scores for start in range(len(piece))}
+        self._endings.update(model.scores)
         self.clear()
 
     def __len__(self) -> int:
@@ -123,4 +124,5 @@ def _count(words: Words, trie: PrefixTrie, trie_nodes: int) -> pa.StructArray:
         if len(trie) > trie_nodes:
             trie.clear()
         tokens.append(trie.insert(WORD_START + word))
-    return pa.StructArray.from_arrays([words.counts, words.total(np.array(tokens, np.int64))], ["n_pretokens", "n_tokens"])
+    totals = words.total(np.array(tokens, np.int64))
+    return pa.StructArray.from_arrays([words.counts, totals], ["n_pretokens", "n_tokens"])

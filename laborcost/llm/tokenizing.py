@@ -30,7 +30,7 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
-    If the tokenizer drops white space, each distinct word is encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space, each distinct word is encoded once and remembered, which is much faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,7 +38,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        self.by_word = self._encode_each(pa.array([_PROBE])).flatten() == self._encode_each(pa.array(_PROBE.split())).flatten()
+        whole, in_words = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
+        self.by_word = whole == in_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -63,7 +64,9 @@ class Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for part in slices(texts, 1 << 15):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(
+                texts[part].to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
+            )
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 

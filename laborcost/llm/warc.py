@@ -62,7 +62,9 @@ def record_id(name: Column) -> Column:
     """A record identifier that depends only on a name: its version 5 UUID in the URL namespace."""
     sha = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
     variant = F.translate(F.substring(sha, 17, 1), "0123456789abcdef", "89ab" * 4)
-    return F.regexp_replace(F.overlay(sha, variant, 17), "(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "<urn:uuid:$1-$2-5$3-$4-$5>")
+    return F.regexp_replace(
+        F.overlay(sha, variant, 17), "(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "<urn:uuid:$1-$2-5$3-$4-$5>"
+    )
 
 
 def split_response(block: bytes) -> Record:
@@ -87,7 +89,8 @@ def mark_revisits(records: DataFrame, *, preference: Column | None = None, min_p
     groups = records.where(eligible).groupBy("payload_digest").agg(best.alias(name), F.count("*").alias("copies"))
     originals, original = stored(groups.where("copies > 1").select(name)), F.col(name)
 
-    repeats = (F.col("payload_digest") == original["payload_digest"]) & eligible & (F.col("record_id") != original["record_id"])
+    is_other = F.col("record_id") != original["record_id"]
+    repeats = (F.col("payload_digest") == original["payload_digest"]) & eligible & is_other
     changes = {
         "record_type": F.lit("revisit"),
         "profile": F.lit(REVISIT_PROFILE),
@@ -122,7 +125,11 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 def render_record(record: Record) -> bytes:
     """The bytes of one record."""
     block = (record.get("http_headers") or b"") + (record.get("payload") or b"")
-    fields = [f"{header}: {record[name].translate(_LINE_BREAKS)}" for name, header in HEADERS.items() if record.get(name) is not None]
+    fields = [
+        f"{header}: {record[name].translate(_LINE_BREAKS)}"
+        for name, header in HEADERS.items()
+        if record.get(name) is not None
+    ]
     lines = ["WARC/1.1", *fields, f"WARC-Block-Digest: {digest(block)}", f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 

@@ -21,7 +21,9 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(random: Random, words: int) -> str:
     """A text of random words."""
-    return " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyzéß", k=random.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices("abcdefghijklmnopqrstuvwxyzéß", k=random.randint(2, 8))) for _ in range(words)
+    )
 
 
 def edited(random: Random, text: str, edits: int) -> str:

@@ -42,7 +42,9 @@ def test_regrouped_batches_divide_no_key_and_lose_no_row(keys, batch_rows, rows)
 @pytest.mark.parametrize("links_per_task", [100, 10_000])
 def test_components_of_chains_hubs_and_loops(spark, links_per_task):
     chain = Random(1).sample(range(-50, 50), 24)
-    links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 300)], (7000, 7000), (5000, 5001), (5001, 5000)]
+    links = [
+        *zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 300)], (7000, 7000), (5000, 5001), (5001, 5000)
+    ]
     expected = smallest_linked({node for link in links for node in link}, links)
     with workspace(spark) as store:
         found = connected_components(frame(spark, "a long, b long", links), store, links_per_task=links_per_task)
@@ -59,7 +61,9 @@ def test_key_frequencies_are_exact_for_rare_and_hot_keys(spark, entries_per_buck
         return {"key": column(docs, "text").astype(np.int64), "doc_id": column(docs, "doc_id")}
 
     with workspace(spark) as store:
-        found = repeated_keys(documents(spark, rows), extract, {}, store, bytes_per_entry=1000, entries_per_bucket=entries_per_bucket)
+        found = repeated_keys(
+            documents(spark, rows), extract, {}, store, bytes_per_entry=1000, entries_per_bucket=entries_per_bucket
+        )
         assert_rows(found, [(int(text), doc_id, counts[text]) for doc_id, text in rows if counts[text] > 1])
 
 

@@ -22,7 +22,10 @@ def by_brute_force(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     components = smallest_linked(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(vec_id, count, components[vec_id], components[vec_id] == vec_id) for vec_id, count in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+    return [
+        (vec_id, count, components[vec_id], components[vec_id] == vec_id)
+        for vec_id, count in zip(ids.tolist(), linked.sum(axis=1).tolist())
+    ]
 
 
 def test_estimates_are_unbiased_over_rotations_and_within_their_bounds():
@@ -39,7 +42,8 @@ def test_estimates_are_unbiased_over_rotations_and_within_their_bounds():
 def test_the_bounds_rule_out_nearly_all_unrelated_pairs():
     units = binary_codes.unit_vectors(np.random.default_rng(15).normal(size=(600, 64)))
     codes, corrections = binary_codes.encode(units[:300], 0)
-    highest = binary_codes.estimates(codes, corrections, units[300:], 0) + binary_codes.error_bounds(corrections, 64, 0.93, 6)[:, None]
+    bounds = binary_codes.error_bounds(corrections, 64, 0.93, 6)
+    highest = binary_codes.estimates(codes, corrections, units[300:], 0) + bounds[:, None]
     assert (highest >= 0.93).mean() < 0.001
 
 
@@ -48,17 +52,31 @@ def test_clusters_copies_and_a_hot_label(spark, block_size):
     random = np.random.default_rng(16)
     vectors = random.normal(size=(30, 24))[random.integers(0, 30, 700)] + 0.3 * random.normal(size=(700, 24))
     vectors = np.vstack([vectors, np.tile(vectors[0], (300, 1)), vectors[1:4] * 7])
-    rows = [(int(vec_id), vector.tolist(), int(vec_id % 7 == 0)) for vec_id, vector in zip(random.permutation(1003) - 50, vectors)]
+    rows = [
+        (int(vec_id), vector.tolist(), int(vec_id % 7 == 0))
+        for vec_id, vector in zip(random.permutation(1003) - 50, vectors)
+    ]
     found = embedding_components(frame(spark, VECTORS, rows), EmbeddingDedupSettings(block_size=block_size))
     assert_rows(found, by_brute_force(rows))
 
 
 def test_unusable_vectors_other_lengths_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2)] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2)] + [
+        (20, [1.0, 1.0], None), (21, [1.0, 1.0], None)
+    ]
     rows += [(22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1), (24, [-2.0], 1)]
-    linked = [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1.1e-300], 1), (40, [2.0], 1), (41, [3.0], 1)]
-    vectors = frame(spark, VECTORS, [*rows, *linked, (None, [1.0, 1.0], 1)]).withColumns({"node": F.lit(1), "kept": F.lit(2)})
+    linked = [
+        (30, [1.0, 1.0], 1),
+        (30, [1.0, 1.0], 1),
+        (31, [1e300, 1e300], 1),
+        (32, [1e-300, 1.1e-300], 1),
+        (40, [2.0], 1),
+        (41, [3.0], 1),
+    ]
+    vectors = (
+        frame(spark, VECTORS, [*rows, *linked, (None, [1.0, 1.0], 1)]).withColumns({"node": F.lit(1), "kept": F.lit(2)})
+    )
     expected = [(30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False), (40, 1, 40, True), (41, 1, 40, False)]
     assert_rows(embedding_components(vectors), [*expected, *((vec_id, 0, vec_id, True) for vec_id, *_ in rows)])
 

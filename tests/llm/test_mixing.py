@@ -42,14 +42,18 @@ def test_documents_get_the_whole_copies_and_one_more_as_often_as_the_fraction(sp
     plan = plan_mix(sizes, {"a": 2, "b": 1}, budget=0.6, seeds=1)
     mix = rows_of(mix_sources(sizes, plan))
     assert mix == rows_of(mix_sources(sizes.repartition(5), plan))
-    for source, rate, documents in [(*row, {"a": 2000, "b": 6000, "c": 4000}[row[0]]) for row in rows_of(plan["source", "rate"])]:
+    for source, rate, documents in [
+        (*row, {"a": 2000, "b": 6000, "c": 4000}[row[0]]) for row in rows_of(plan["source", "rate"])
+    ]:
         copies = Counter(copy for _, name, _, copy in mix if name == source)
         assert [copies[copy] for copy in range(int(rate))] == [documents] * int(rate) and not copies[int(rate) + 1]
         assert copies[int(rate)] / documents == pytest.approx(rate % 1, abs=0.03)
 
 
 def test_odd_repeated_rows_and_clashing_columns(spark):
-    rows = [*((place, None, text) for place, text in enumerate(ODD_TEXTS)), (None, None, "word " * 50_000), (3, None, "one")]
+    rows = [
+        *((place, None, text) for place, text in enumerate(ODD_TEXTS)), (None, None, "word " * 50_000), (3, None, "one")
+    ]
     docs = frame(spark, DOCS, rows).withColumns({"rate": F.lit("own"), "size": F.lit(-1), "copy": F.lit("stale")})
     sizes = document_sizes(docs)
     assert_rows(sizes, [(doc_id, None, len(words_of(text))) for doc_id, _, text in rows])

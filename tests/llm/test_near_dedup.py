@@ -46,7 +46,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(noise):
 
 
 @pytest.mark.parametrize(
-    "settings", [NearDedupSettings(), NearDedupSettings(idf_power=1, bands=8, band_samples=1, tile_elements=3000)], ids=["default", "tiled"]
+    "settings", [
+        NearDedupSettings(), NearDedupSettings(idf_power=1, bands=8, band_samples=1, tile_elements=3000)
+    ], ids=["default", "tiled"]
 )
 def test_copies_drifting_chains_and_odd_texts(spark, settings):
     random = Random(5)
@@ -55,7 +57,9 @@ def test_copies_drifting_chains_and_odd_texts(spark, settings):
         chain.append(edited(random, chain[-1], random.randint(2, 5)))
     texts = [*ODD_TEXTS, "ONE", "one two", *[template] * 40, template.upper().replace("SS", "ß"), *chain]
     texts += [edited(random, template, random.randint(1, 7)) for _ in range(50)]
-    texts += [template + " " + template, "again " * 50, "again " * 55, "again " * 500, *(prose(random, 50) for _ in range(30))]
+    texts += [
+        template + " " + template, "again " * 50, "again " * 55, "again " * 500, *(prose(random, 50) for _ in range(30))
+    ]
     long_text = prose(random, 20_000)
     texts += [long_text, edited(random, long_text, 30), long_text[:9000] + prose(random, 3000)]
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))

@@ -60,7 +60,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
 
 def test_sequences_hold_every_id_of_odd_long_and_repeated_documents(spark):
     random = Random(20)
-    texts = [*ODD_TEXTS, "the " * 63, "the " * 64, prose(random, 5000), *(prose(random, random.randrange(30)) for _ in range(50))]
+    texts = [
+        *ODD_TEXTS,
+        "the " * 63,
+        "the " * 64,
+        prose(random, 5000),
+        *(prose(random, random.randrange(30)) for _ in range(50)),
+    ]
     rows = [*enumerate(texts), *[(3, "one")] * 300]
     expected = [[*ids, 1] for ids in token_ids(texts)]
     docs = documents(spark, rows).withColumn("length", F.lit("own"))
@@ -86,9 +92,13 @@ def test_an_empty_table_gives_no_sequences(spark):
 
 def test_the_shared_documents_are_packed_whole_with_little_padding(spark):
     rows = shared_rows("documents", "sf0.01")
-    expected = {row["doc_id"]: np.array([*ids, 1], ID_TYPE) for row, ids in zip(rows, token_ids(row["text"] for row in rows))}
+    expected = {
+        row["doc_id"]: np.array([*ids, 1], ID_TYPE) for row, ids in zip(rows, token_ids(row["text"] for row in rows))
+    }
     reached, sequences = Counter(), defaultdict(list)
-    for doc_id, start, length, checksum, doc_tokens, sequence_id, offset in rows_of(run_packing(spark, shared_data("sf0.01"))):
+    for doc_id, start, length, checksum, doc_tokens, sequence_id, offset in rows_of(
+        run_packing(spark, shared_data("sf0.01"))
+    ):
         assert (start, doc_tokens) == (reached[doc_id], len(expected[doc_id]))
         assert checksum == zlib.crc32(expected[doc_id][start : start + length])
         reached[doc_id] += length

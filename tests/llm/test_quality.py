@@ -44,7 +44,13 @@ def base_row(doc_id, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é# ", "\n", " \r\n"]), max_size=40).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a ", "a\n", "é# ", "\n", " \r\n"]), max_size=40).map("".join),
+        min_size=1,
+        max_size=4,
+    )
+)
 def test_counts_are_those_of_plain_python(texts):
     counts = count_texts(pa.array(texts), Words.of(pa.array(texts)))
     assert list(zip(*(counts[name].tolist() for name in BASE_COUNTS))) == list(map(base_counts, texts))
@@ -55,7 +61,9 @@ def test_rules_recover_a_conjunction_and_a_second_cause_despite_noise():
     features = dict(zip("abcd", random.random((4, 4000))))
     bad = (features["a"] > 0.7) & (features["b"] <= 0.4) | (features["c"] > 0.9)
     learned = learn_decision_list(features, ~bad ^ (random.random(4000) < 0.03))
-    rejected = np.any([np.all([test.holds(features) for test in rule.conditions], axis=0) for rule in learned.rules], axis=0)
+    rejected = np.any(
+        [np.all([test.holds(features) for test in rule.conditions], axis=0) for rule in learned.rules], axis=0
+    )
     assert learned.default and len(learned.rules) <= 4
     assert (rejected == bad).mean() > 0.99
 
@@ -67,7 +75,9 @@ def test_nothing_is_learned_from_labels_that_the_features_do_not_explain(share):
 
 
 def test_the_first_rule_that_holds_decides(spark):
-    rules = DecisionList((Rule((Condition("x", True, 5),), True, 9, 1.0), Rule((Condition("x", True, 2),), False, 9, 1.0)))
+    rules = DecisionList(
+        (Rule((Condition("x", True, 5),), True, 9, 1.0), Rule((Condition("x", True, 2),), False, 9, 1.0))
+    )
     features = {"x": F.col("id")}
     found = spark.range(2, 9, 3).select("id", rules.verdict(features), rules.reason(features))
     assert_rows(found, [(2, True, None), (5, False, "x > 2"), (8, True, "x > 5")])
@@ -110,7 +120,8 @@ def test_the_machine_scores_like_the_sum_over_all_pairs():
     logit = 0.3 + machine.weights[features] @ values
     for (i, x), (j, y) in combinations(zip(features, values), 2):
         logit += machine.factors[:, i] @ machine.factors[:, j] * x * y
-    assert machine.probabilities(SparseRows(np.array([4]), features, values)) == pytest.approx([1 / (1 + np.exp(-logit))])
+    (probability,) = machine.probabilities(SparseRows(np.array([4]), features, values))
+    assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
 def test_the_machine_learns_what_only_pairs_of_features_tell():
@@ -124,7 +135,9 @@ def test_the_classifier_is_right_on_held_out_documents(spark):
     scored = rows_of(run_quality_classifier(spark, shared_data("sf0.1")))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, *_ in scored)
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in scored)
-    outcomes = [predicted == labels[doc_id] for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels]
+    outcomes = [
+        predicted == labels[doc_id] for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels
+    ]
     assert np.mean(outcomes) > 0.95
 
 
@@ -135,7 +148,11 @@ def test_scores_depend_on_text_and_metadata_alone(spark):
     docs = frame(spark, "doc_id long, text string, origin string, score string", [*rows, rows[0]])
     labels = frame(spark, LABELS, [(doc_id, int(doc_id < 20)) for doc_id in range(40)])
     scores, again = (
-        rows_of(score_quality(layout, train_quality_classifier(layout, labels, metadata=["origin"], word_slots=256))["doc_id", "score"])
+        rows_of(
+            score_quality(
+                layout, train_quality_classifier(layout, labels, metadata=["origin"], word_slots=256)
+            )["doc_id", "score"]
+        )
         for layout in (docs, docs.repartition(5))
     )
     assert_rows(pa.table(list(map(list, zip(*scores))), ["doc_id", "score"]), again)

@@ -39,12 +39,17 @@ def by_brute_force(rows, length):
 
 def assert_like_brute_force(spark, rows, length, **options):
     found = remove_repeats(documents(spark, rows), min_length=length, **options)
-    assert_rows(found.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans"), "kept_bytes"), by_brute_force(rows, length))
+    assert_rows(
+        found.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans"), "kept_bytes"),
+        by_brute_force(rows, length),
+    )
 
 
 def assert_sorted_suffixes(strings, folder, block_entries):
     data, offsets = bytes_of(pa.array(strings, pa.string()))
-    expected = sorted((data[at:end].tobytes(), at) for start, end in zip(offsets, offsets[1:]) for at in range(start, end))
+    expected = sorted(
+        (data[at:end].tobytes(), at) for start, end in zip(offsets, offsets[1:]) for at in range(start, end)
+    )
     with private_folder(folder.as_uri()) as files:
         positions, shared = suffix_array(data, offsets, files, block_entries)
     suffixes = [suffix for suffix, _ in expected]
@@ -69,10 +74,16 @@ def test_copies_passages_periods_and_odd_texts(spark, collection_size):
     original, passage = prose(random, 150), prose(random, 60)
     texts = [*ODD_TEXTS, *[original] * 9, *(edited(random, original, 4) for _ in range(9))]
     texts += [f"{prose(random, 20)} {passage} {prose(random, 20)}" for _ in range(12)]
-    texts += ["a" * 99, "b" * 100, "c" * 101, "d" * 5000, "xyz" * 34, "é😀" * 300, prose(random, 9) * 9, prose(random, 30_000)]
+    texts += [
+        "a" * 99, "b" * 100, "c" * 101, "d" * 5000, "xyz" * 34, "é😀" * 300, prose(random, 9) * 9, prose(random, 30_000)
+    ]
     ascii_text = "".join(random.choices("abcdefgh", k=400))
-    texts += [ascii_text, "1" + ascii_text[:99] + "1", "2" + ascii_text[100:200] + "2", ascii_text[250:320], ascii_text[320:]]
-    assert_like_brute_force(spark, list(zip(random.sample(range(-99, 99), len(texts)), texts)), 100, collection_size=collection_size)
+    texts += [
+        ascii_text, "1" + ascii_text[:99] + "1", "2" + ascii_text[100:200] + "2", ascii_text[250:320], ascii_text[320:]
+    ]
+    assert_like_brute_force(
+        spark, list(zip(random.sample(range(-99, 99), len(texts)), texts)), 100, collection_size=collection_size
+    )
 
 
 @pytest.mark.parametrize("length", [1, 12])
@@ -83,7 +94,9 @@ def test_texts_of_two_letters_in_which_matches_abound(spark, length):
 
 
 def test_repeated_rows_clashing_columns_and_cuts_through_characters(spark):
-    rows = [(1, "xé0123456789é"), (1, "xé0123456789é"), (2, "yĩ0123456789è"), (2, "another text"), (None, "xé0123456789é")]
+    rows = [
+        (1, "xé0123456789é"), (1, "xé0123456789é"), (2, "yĩ0123456789è"), (2, "another text"), (None, "xé0123456789é")
+    ]
     docs = documents(spark, rows).withColumns({"n_removed": F.lit("stale"), "checksum": F.lit(5), "a.b": F.lit(6)})
     found = remove_repeats(docs, min_length=8).select("doc_id", "text", "n_removed", "checksum", "`a.b`")
     assert_rows(found, [(doc_id, *(("y", 12) if "y" in text else (text, 0)), 5, 6) for doc_id, text in rows])

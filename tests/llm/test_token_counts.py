@@ -42,7 +42,9 @@ def test_counts_are_those_of_the_best_division_and_each_prefix_is_one_node(words
     model = UnigramModel(MODEL.scores, byte_fallback)
     trie, ordered = PrefixTrie(model), sorted("▁" + word for word in words)
     assert [trie.insert("▁" + word) for word in words] == list(map(by_brute_force(model), words))
-    assert len(trie) == 1 + sum(len(word) - len(commonprefix([before, word])) for before, word in zip(["", *ordered], ordered))
+    assert len(trie) == 1 + sum(
+        len(word) - len(commonprefix([before, word])) for before, word in zip(["", *ordered], ordered)
+    )
 
 
 def test_odd_and_repeated_rows_with_a_trie_that_keeps_filling_up(spark):

@@ -39,12 +39,19 @@ def converted(spark, folder, *records):
 
 def test_header_lines_are_read_by_the_version_of_their_file():
     lookalike = page("inner", b"no record")
-    content = FIRST_VERSION + record("http://a.example/a b 192.0.2.1 19961104142103 text/html; charset=x", HEAD + lookalike)
-    content += SECOND_VERSION + record("http://b.example/ - 19961104 no-type 302 fac0 http://c.example/ 209 two.arc", b"\xff\n")
+    content = FIRST_VERSION + record(
+        "http://a.example/a b 192.0.2.1 19961104142103 text/html; charset=x", HEAD + lookalike
+    )
+    content += SECOND_VERSION + record(
+        "http://b.example/ - 19961104 no-type 302 fac0 http://c.example/ 209 two.arc", b"\xff\n"
+    )
     first, second = parse_arc(io.BytesIO(content))
-    assert (first["version"], first["url"], first["content_type"]) == (1, "http://a.example/a b", "text/html; charset=x")
+    assert (first["version"], first["url"], first["content_type"]) == (
+        1, "http://a.example/a b", "text/html; charset=x"
+    )
     assert (first["offset"], first["http_headers"], first["payload"]) == (len(FIRST_VERSION), HEAD, lookalike)
-    assert (second["version"], second["result_code"], second["checksum"], second["location"]) == (2, "302", "fac0", "http://c.example/")
+    assert (second["version"], second["result_code"], second["checksum"]) == (2, "302", "fac0")
+    assert second["location"] == "http://c.example/"
     assert (second["ip_address"], second["content_type"], second["payload"]) == (None, None, b"\xff\n")
 
 
@@ -63,14 +70,27 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
 
 
 def test_identifiers_dates_types_and_digests_are_synthesised(spark, tmp_path):
-    records = [page("a", b"abc"), record("dns:a b 0.0.0.0 199611041421 text/dns", b""), record("- - 19961332000000 -", b"cut short")[:-4]]
+    records = [
+        page("a", b"abc"),
+        record("dns:a b 0.0.0.0 199611041421 text/dns", b""),
+        record("- - 19961332000000 -", b"cut short")[:-4],
+    ]
     found = converted(spark, tmp_path / "my 100% archives", FIRST_VERSION, *records)
     name = f"old.arc {len(FIRST_VERSION)} http://a.example/ 19961104142103"
-    assert found.where("record_type = 'response'").first().record_id == f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+    assert found.where(
+        "record_type = 'response'"
+    ).first().record_id == f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
     assert_rows(
         found.select("record_type", "date", "target_uri", "ip_address", "payload_digest", "truncated"),
         [
-            ("response", "1996-11-04T14:21:03Z", "http://a.example/", "192.0.2.1", "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5", None),
+            (
+                "response",
+                "1996-11-04T14:21:03Z",
+                "http://a.example/",
+                "192.0.2.1",
+                "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5",
+                None,
+            ),
             ("resource", "1996-11-04T14:21:00Z", "dns:a%20b", None, "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ", None),
             ("resource", "1970-01-01T00:00:00Z", "about:blank", None, digest(b"cut sh"), "unspecified"),
         ],
@@ -79,15 +99,25 @@ def test_identifiers_dates_types_and_digests_are_synthesised(spark, tmp_path):
 
 def test_converted_records_with_revisits_survive_writing_and_reading(spark, tmp_path, without_broadcast):
     copies = [page(f"copy{year}", b"same", f"{year}0101000000") for year in (1999, 1997, 1998)]
-    others = [page("empty1", b""), page("empty2", b""), page("large", bytes(range(256)) * 40_000), page("nested", b"\r\n\r\nWARC/1.1\r\n")]
+    others = [
+        page("empty1", b""),
+        page("empty2", b""),
+        page("large", bytes(range(256)) * 40_000),
+        page("nested", b"\r\n\r\nWARC/1.1\r\n"),
+    ]
     records = converted(spark, tmp_path / "arc", FIRST_VERSION, *copies, *others).withColumn("copies", F.lit("own"))
     marked = mark_revisits(records, min_payload_bytes=1)
     assert write_warc(marked.repartition(3), str(tmp_path / "new warc")) == 7
 
     found = read_warc(spark, str(tmp_path / "new warc")).where("record_type != 'warcinfo'")
-    assert_rows(found.select(*RECORD_FIELDS, "error"), rows_of(marked.select(*RECORD_FIELDS, F.lit(None).cast("string"))))
+    assert_rows(
+        found.select(*RECORD_FIELDS, "error"), rows_of(marked.select(*RECORD_FIELDS, F.lit(None).cast("string")))
+    )
     revisits = found.where("record_type = 'revisit'").select("target_uri", "refers_to_uri", "payload", "payload_digest")
-    assert_rows(revisits, [(f"http://copy{year}.example/", "http://copy1997.example/", b"", digest(b"same")) for year in (1998, 1999)])
+    assert_rows(
+        revisits,
+        [(f"http://copy{year}.example/", "http://copy1997.example/", b"", digest(b"same")) for year in (1998, 1999)],
+    )
 
 
 def test_a_repeated_record_does_not_revisit_itself(spark, tmp_path):
@@ -103,7 +133,9 @@ def test_an_archive_without_records_converts_to_none(spark, tmp_path):
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=30), max_size=4))
 def test_any_payload_is_read_back_and_no_field_can_forge_a_header(payloads):
-    content = b"".join(render_record({"target_uri": "a\r\nContent-Length: 0", "payload": payload}) for payload in payloads)
+    content = b"".join(
+        render_record({"target_uri": "a\r\nContent-Length: 0", "payload": payload}) for payload in payloads
+    )
     found = [(row["target_uri"], row["payload"], row["error"]) for row in parse_warc(io.BytesIO(content))]
     assert found == [("a%0D%0AContent-Length: 0", payload, None) for payload in payloads]
 
