@@ -6,7 +6,10 @@ through Spark's map-side combining; joins and windows need the operators here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +23,12 @@ _PROFILE_FRACTION = 0.01
 # A key seen no more often than this has a few hundred rows, which any task can take.
 _CHANCE_SIGHTINGS = 3
 
-# A hot key is cut into more pieces than there are partitions, since pieces are hashed and some will meet in one.
+# A hot key is cut into more pieces than it would fill partitions, since pieces are hashed and some will meet in one.
 _PIECES_PER_PARTITION = 4
 
+# The most runs into which `with_previous` cuts a key. Each takes a quantile.
+_MOST_RUNS = 2048
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -30,19 +36,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of `key`, null included, that would fill more than half of an average shuffle partition.
 
-    There can be at most twice as many of them as there are partitions.
+    Each comes with the number of pieces to cut it into: a power of two in proportion to its rows. So all pieces
+    together are fewer than eight times the partitions.
     """
-    most = 2 * _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
+    most = 2 * partitions
     counts = rows.select(key).sample(_PROFILE_FRACTION, seed=0).rollup(key)
     largest = (
         counts.agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(most + 1)
     )
-    return [row[key] for row in largest[1:] if row["size"] > max(largest[0]["size"] / most, _CHANCE_SIGHTINGS)]
+    return {
+        row[key]: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * partitions * row["size"] / largest[0]["size"]))
+        for row in largest[1:]
+        if row["size"] > max(largest[0]["size"] / most, _CHANCE_SIGHTINGS)
+    }
 
 
 def join_lookup(
@@ -57,7 +69,7 @@ def join_lookup(
     """Inner or left join of `facts` to a `lookup` that has few rows per key.
 
     The lookup is broadcast if its size allows. Beyond that, both sides are shuffled, and the facts of each hot
-    key are spread over all partitions, with the lookup rows of that key repeated to meet them.
+    key are cut into pieces, with the lookup rows of that key repeated to meet them.
 
     Args:
         spread_by: A column of `facts` that differs from row to row. The spread is a hash of it, so a task that
@@ -69,7 +81,7 @@ def join_lookup(
     hot = hot_keys(facts if profile is None else profile, key)
     if not hot:
         return facts.join(lookup, key, how)
-    salts = _pieces(facts, key, hot)
+    salts = _pieces(key, hot)
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -82,7 +94,7 @@ def clustered_by(rows: DataFrame, key: str, *, spread_by: str, profile: DataFram
     results would be many times the size of the rows.
     """
     hot = hot_keys(rows if profile is None else profile, key)
-    return rows.repartition(key, F.pmod(F.xxhash64(spread_by), _pieces(rows, key, hot)))
+    return rows.repartition(key, F.pmod(F.xxhash64(spread_by), _pieces(key, hot)))
 
 
 def gathered_by(rows: DataFrame, *key: str, profile: DataFrame | None = None) -> DataFrame:
@@ -111,7 +123,7 @@ def with_previous(
     if not hot:
         return rows.withColumn(PREVIOUS, F.lag(value).over(by_key))
 
-    is_hot, runs = _is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(rows)
+    is_hot, runs = _is_among(key, hot), min(2 * max(hot.values()), _MOST_RUNS)
     cutter = QuantileDiscretizer(numBuckets=runs, relativeError=0.5 / runs, inputCol=order[-1], outputCol="_run")
     in_run = Window.partitionBy(key, "_run").orderBy(*order)
     is_inner = F.lag(order[-1]).over(in_run).isNotNull() & F.lead(order[-1]).over(in_run).isNotNull()
@@ -127,16 +139,22 @@ def with_previous(
     return rows.where(~is_hot).withColumn(PREVIOUS, F.lag(value).over(by_key)).unionByName(linked)
 
 
-def _pieces(rows: DataFrame, key: str, hot: list) -> Column:
-    return F.when(_is_among(key, hot), _PIECES_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1).cast("long")
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of the session starts with."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_among(key: str, values: list) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def _pieces(key: str, hot: dict[Any, int]) -> Column:
+    """Into how many pieces a row's key is cut. It takes one set lookup per power of two, however many are hot."""
+    by_pieces = defaultdict(list)
+    for value, pieces in hot.items():
+        by_pieces[pieces].append(value)
+    cases = [F.when(_is_among(key, values), pieces) for pieces, values in by_pieces.items()]
+    return F.coalesce(*cases, F.lit(1)).cast("long")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+def _is_among(key: str, values: Collection) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
