@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from statistics import fmean
 
@@ -27,12 +28,13 @@ def forecast_branch_hours(employees: DataFrame, timesheets: DataFrame, start: da
     """Forecast `months` months from that of `start` for the branches that worked in the month before it.
 
     Hours are each employee's weekdays on the roster, times their recent minutes per weekday, times the company's
-    factor for that time of year. So known joiners, leavers and short months are accounted for. Only the year
-    of sheets before the first month is learned from; later sheets just fill in `actual_hours`.
+    factor for that time of year. So known joiners, leavers and short months are accounted for. All sheets
+    before the first month are learned from; later sheets just fill in `actual_hours`.
     """
     first = month_of(F.lit(start))
     last, is_past = F.add_months(first, months - 1), F.col("month_start") < first
-    roster = saved(_roster(branch_staff(employees), timesheets, F.add_months(first, -12), last))
+    since = timesheets.agg(F.least(month_of(F.min("work_date")), first)).first()[0]
+    roster = saved(_roster(branch_staff(employees), timesheets, F.lit(since), last))
     season = lookup(_season_factors(roster.where(is_past)), F.month("month_start"), 1.0)
     roster = roster.withColumn("days", F.col("weekdays") * season)
 
@@ -58,7 +60,7 @@ def run_forecast_branch_hours(spark: SparkSession, data_dir: str, start: date =
 def _roster(staff: DataFrame, timesheets: DataFrame, since: Column, last: Column) -> DataFrame:
     """Each employee's paid months in a range, with the `weekdays` employed and the `minutes` worked."""
     month = F.col("month_start")
-    worked = employee_months(staff, timesheets.where(F.col("work_date").between(since, F.last_day(last))))
+    worked = employee_months(staff, timesheets.where(F.col("work_date") <= F.last_day(last)))
     weekdays = weekdays_between(F.greatest(month, "join_date"), F.least(F.add_months(month, 1), "resign_date"))
     return (
         pay_periods(staff, since, last)
@@ -70,9 +72,15 @@ def _roster(staff: DataFrame, timesheets: DataFrame, since: Column, last: Column
 
 
 def _season_factors(past: DataFrame) -> dict[int, float]:
-    """For each month of the year with work, its minutes per rostered weekday relative to the mean of those."""
-    pace = F.try_divide(F.sum("minutes"), F.sum("weekdays"))
-    paces = {month: value for month, value in past.groupBy(F.month("month_start")).agg(pace).collect() if value}
+    """For each month of the year with work, its minutes per rostered weekday relative to the mean of those.
+
+    The years are weighted by their minutes, so a stray sheet from before the records began counts for little.
+    """
+    years = defaultdict(list)
+    for month, minutes, weekdays in sorted(past.groupBy("month_start").sum("minutes", "weekdays").collect()):
+        if minutes and weekdays:
+            years[month.month].append((minutes / weekdays, minutes))
+    paces = {month: fmean(*zip(*weighted)) for month, weighted in years.items()}
     return {month: value / fmean(paces.values()) for month, value in paces.items()}
 
 

@@ -7,11 +7,14 @@ group needs at most a few thousand counters however many sheets it has, and the
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laborcost.functions.clock import is_malformed
 from laborcost.functions.columns import computed_once
 from laborcost.functions.shifts import MINUTES_PER_DAY, STANDARD_DAY_MINUTES
 from laborcost.operators.hours import with_employee, with_minutes, with_times_read
@@ -33,6 +36,14 @@ _LEAST_SPREAD = 15
 
 # An odd length, which is what gets paid, points to an error more than a normal shift at an odd hour does.
 SIGNAL_WEIGHTS = {"length": 1.0, "checkin": 0.25, "checkout": 0.25}
+_TIMES = ("checkin", "checkout")
+
+# About one sheet in twenty lacks a time. Someone's own rate starts from that, as if from this many sheets.
+_USUAL_OMISSION_RATE = 0.05
+_SHEETS_FOR_OMISSIONS = 20
+
+# Text that is no time at all is an error for certain, and scores this much more than a time left out.
+_MALFORMED_SCORE = 20.0
 
 
 def predict_missing_minutes(employees: DataFrame, timesheets: DataFrame, learn_before: date) -> DataFrame:
@@ -43,21 +54,19 @@ def predict_missing_minutes(employees: DataFrame, timesheets: DataFrame, learn_b
     """
     sheets = computed_once(with_minutes(timesheets), "span")
     span, is_past = F.col("span"), F.col("work_date") < learn_before
-    is_kind = {kind: F.weekday("work_date").isin(*days) for kind, days in DAY_KINDS.items()}
-    lengths = {"any_day": span, **{kind: F.when(applies, span) for kind, applies in is_kind.items()}}
+    lengths = {kind: F.when(applies, span) for kind, applies in _kinds_of_day().items()}
     own = saved(
         _per_employee(sheets.where((span > 0) & is_past), timesheets)
         .agg(*[F.when(F.count(v) >= _SHEETS_FOR_LENGTH, F.median(v)).alias(kind) for kind, v in lengths.items()])
         .withColumns({kind: F.coalesce(kind, "any_day") for kind in DAY_KINDS})
     )
-    for_the_day = [F.when(applies, F.col(kind)) for kind, applies in is_kind.items()]
     role = F.when(span.isNull(), "fill").when((span > 0) & ~is_past, "check")
     wanted = sheets.withColumn("role", role).where(F.col("role").isNotNull())
     return with_employee(wanted, _completed_from_branch(own, employees), how="left").select(
         "timesheet_id",
         "role",
         span.alias("actual_minutes"),
-        F.coalesce(*for_the_day, "any_day", F.lit(float(STANDARD_DAY_MINUTES))).alias("predicted_minutes"),
+        F.coalesce(_for_the_day("{}"), F.lit(float(STANDARD_DAY_MINUTES))).alias("predicted_minutes"),
     )
 
 
@@ -74,25 +83,21 @@ def held_out_error(predictions: DataFrame) -> Row:
 def score_unusual_sheets(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Score every sheet by how far it departs from its employee's habits, and rank the likeliest errors first.
 
-    Length, check-in and check-out are each held against the employee's median, in units of their interquartile
-    range, so night shifts are usual for those who work them. Someone with few sheets is held against the branch.
-    The `*_off` columns give each departure in minutes, and `score` is their weighted sum; a sheet with nothing to
-    compare scores 0. Equal scores share a `review_rank`.
+    Length, check-in and check-out are each held against the employee's median for that kind of day, in units of their
+    interquartile range, so night shifts and short Saturdays are usual for those who work them. Someone with few such
+    sheets is held against their other days, or else the branch. The `*_off` columns give each departure in minutes,
+    and `score` is their weighted sum. A missing time adds how surprising that is for the employee, in bits, and a
+    malformed one more. Equal scores share a `review_rank`.
     """
-    times = with_times_read(timesheets.withColumn("as_sent", F.struct("checkin", "checkout")))
-    sheets = times.withColumn("length", F.pmod(F.col("checkout") - F.col("checkin"), MINUTES_PER_DAY))
-    learned = _per_employee(sheets, timesheets).agg(*[_habit_on_the_clock(signal) for signal in SIGNAL_WEIGHTS])
-    parts = [F.col(name)[part].alias(f"{part}_{name}") for name in SIGNAL_WEIGHTS for part in ("usual", "spread")]
-    habits = _completed_from_branch(saved(learned.select("employee_id", *parts)), employees)
+    times = with_times_read(timesheets.withColumn("as_sent", F.struct(*_TIMES)))
+    span = F.col("checkout") - F.col("checkin")
+    sheets = times.withColumn("length", F.when(span < 0, span + MINUTES_PER_DAY).otherwise(span))
 
     departures = {f"{signal}_off": _minutes_off(signal) for signal in SIGNAL_WEIGHTS}
-    score = sum(
-        F.coalesce(F.abs(f"{signal}_off"), F.lit(0)) * weight / F.greatest(f"spread_{signal}", F.lit(_LEAST_SPREAD))
-        for signal, weight in SIGNAL_WEIGHTS.items()
-    )
-    scored = with_employee(sheets, habits, how="left", profile=timesheets).withColumns(departures)
+    score = _omission_score() + sum(map(_departure_score, SIGNAL_WEIGHTS))
+    scored = with_employee(sheets, _habits(sheets, employees, timesheets), how="left", profile=timesheets)
     shown = ["timesheet_id", "employee_id", "work_date", "as_sent.*", *departures]
-    return _ranked(saved(scored.select(*shown, (F.floor(score * 100) / 100).alias("score"))))
+    return _ranked(saved(scored.withColumns(departures).select(*shown, (F.floor(score * 100) / 100).alias("score"))))
 
 
 def run_predict_missing_minutes(
@@ -114,40 +119,95 @@ def _per_employee(sheets: DataFrame, timesheets: DataFrame) -> GroupedData:
     return clustered_by(badged, "employee_id", spread_by="timesheet_id", profile=timesheets).groupBy("employee_id")
 
 
-def _completed_from_branch(own: DataFrame, employees: DataFrame) -> DataFrame:
-    """Habits for every employee and badge: their own where known, else the mean among their branch's staff."""
+def _kinds_of_day() -> dict[str, Column]:
+    """Whether a sheet is of each of the `DAY_KINDS`, and last of 'any_day'."""
+    return {**{kind: F.weekday("work_date").isin(*days) for kind, days in DAY_KINDS.items()}, "any_day": F.lit(True)}
+
+
+def _for_the_day(pattern: str) -> Column:
+    """Of the columns that a pattern names by kind of day, that of the sheet's own kind, or if null that of any day."""
+    return F.coalesce(*[F.when(applies, F.col(pattern.format(kind))) for kind, applies in _kinds_of_day().items()])
+
+
+def _habits(sheets: DataFrame, employees: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Per employee: the `omission_rate`, and the usual value and the spread of each signal on each kind of day."""
+    habits = {
+        f"{signal}_{kind}": _habit(F.when(applies, F.col(signal)), is_time=signal in _TIMES)
+        for signal in SIGNAL_WEIGHTS
+        for kind, applies in _kinds_of_day().items()
+    }
+    omissions = F.count_if(F.col("length").isNull()) + _USUAL_OMISSION_RATE * _SHEETS_FOR_OMISSIONS
+    omission_rate = (omissions / (F.count("*") + _SHEETS_FOR_OMISSIONS)).alias("omission_rate")
+    learned = _per_employee(sheets, timesheets).agg(
+        omission_rate, *[habit.alias(name) for name, habit in habits.items()]
+    )
+    parts = [F.col(name)[part].alias(f"{part}_{name}") for name in habits for part in ("usual", "spread")]
+    times = [f"usual_{name}" for name in habits if name.startswith(_TIMES)]
+    return _completed_from_branch(saved(learned.select("employee_id", "omission_rate", *parts)), employees, times)
+
+
+def _completed_from_branch(own: DataFrame, employees: DataFrame, times: Collection[str] = ()) -> DataFrame:
+    """Habits for every employee and badge: their own where known, else the mean among their branch's staff.
+
+    The columns in `times` are times of day, and are averaged about the clock.
+    """
     names = own.drop("employee_id").columns
     everyone = own.join(employees.select("employee_id", "branch_id"), "employee_id", "full")
-    branches = everyone.groupBy("branch_id").agg(*[F.avg(name).alias(f"branch_{name}") for name in names])
+    means = [(_mean_time(name) if name in times else F.avg(name)).alias(f"branch_{name}") for name in names]
+    branches = everyone.groupBy("branch_id").agg(*means)
     joined = join_lookup(everyone, branches, "branch_id", spread_by="employee_id", how="left", profile=employees)
     return saved(joined.select("employee_id", *[F.coalesce(name, f"branch_{name}").alias(name) for name in names]))
 
 
-def _habit_on_the_clock(signal: str) -> Column:
-    """Aggregate: the `spread` and `usual` value of a time of day; null with too few values.
+def _mean_time(name: str) -> Column:
+    """Aggregate: the mean direction of minutes of the day on a clock face, so that 23:50 and 00:10 give midnight."""
+    angle = F.col(name) * math.tau / MINUTES_PER_DAY
+    mean = F.atan2(F.avg(F.sin(angle)), F.avg(F.cos(angle))) * MINUTES_PER_DAY / math.tau
+    return F.pmod(F.round(mean, 3), MINUTES_PER_DAY)
+
+
+def _habit(minutes: Column, is_time: bool) -> Column:
+    """Aggregate: the `usual` value and the `spread` of a length or a time of day; each null with too few values.
 
     Times on both sides of midnight look scattered, so the day is also tried as starting at noon, and the
     reading with the smaller spread is taken.
     """
-    minute, readings = F.col(signal), []
-    for start in (0, MINUTES_PER_DAY // 2):
-        quartiles = F.percentile(F.pmod(minute - start, MINUTES_PER_DAY), [0.25, 0.5, 0.75])
-        usual = (quartiles[1] + start) % MINUTES_PER_DAY
-        readings.append(F.struct((quartiles[2] - quartiles[0]).alias("spread"), usual.alias("usual")))
-    return F.when(F.count(minute) >= _SHEETS_FOR_SPREAD, F.least(*readings)).alias(signal)
+
+    def reading(values: Column, start: int) -> Column:
+        quartiles = F.percentile(values, [0.25, 0.5, 0.75])
+        return F.struct((quartiles[2] - quartiles[0]).alias("spread"), (quartiles[1] + start).alias("usual"))
+
+    best, noon = reading(minutes, 0), MINUTES_PER_DAY // 2
+    if is_time:
+        best = F.least(best, reading(F.pmod(minutes - noon, MINUTES_PER_DAY), noon))
+    return F.struct(
+        F.when(F.count(minutes) >= _SHEETS_FOR_LENGTH, best["usual"]).alias("usual"),
+        F.when(F.count(minutes) >= _SHEETS_FOR_SPREAD, best["spread"]).alias("spread"),
+    )
 
 
 def _minutes_off(signal: str) -> Column:
-    """How much later than usual one signal of a sheet is, going the short way about the clock."""
-    half_day = MINUTES_PER_DAY // 2
-    return F.pmod(F.col(signal) - F.col(f"usual_{signal}").cast("int") + half_day, MINUTES_PER_DAY) - half_day
+    """How much longer than usual a sheet is, or how much later a time is, going the short way about the clock."""
+    off, half_day = F.col(signal) - _for_the_day(f"usual_{signal}_{{}}").cast("int"), MINUTES_PER_DAY // 2
+    return F.pmod(off + half_day, MINUTES_PER_DAY) - half_day if signal in _TIMES else off
+
+
+def _departure_score(signal: str) -> Column:
+    spread = F.greatest(_for_the_day(f"spread_{signal}_{{}}"), F.lit(_LEAST_SPREAD))
+    return F.coalesce(F.abs(f"{signal}_off"), F.lit(0)) * SIGNAL_WEIGHTS[signal] / spread
+
+
+def _omission_score() -> Column:
+    surprise = -F.log2(F.coalesce("omission_rate", F.lit(_USUAL_OMISSION_RATE)))
+    has_junk = is_malformed(F.col("as_sent.checkin")) | is_malformed(F.col("as_sent.checkout"))
+    return F.when(F.col("length").isNull(), surprise + has_junk.cast("int") * _MALFORMED_SCORE).otherwise(0.0)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
     """Add `review_rank` from a count per score, without sorting the sheets.
 
-    A score has two decimals and is at most 72, half a day over the least spread times the weights. So the window
-    and the broadcast hold at most 7201 rows.
+    A score has two decimals and is at most 120: a day in length and half a day in each time, over the least spread.
+    So the window and the broadcast hold at most 12,001 rows.
     """
     rank = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count") + 1
     ranks = scored.groupBy("score").count().select("score", rank.alias("review_rank"))

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborcost.functions.columns import lookup
 from laborcost.functions.months import is_weekend
 from laborcost.operators.hours import branch_staff, counting_sheets
 from laborcost.sources.folders import saved
 from laborcost.sources.inputs import read_stored
 
-_BRANCHES_PER_TASK = 100_000
-_MAX_ITERATIONS = 300
+log = logging.getLogger(__name__)
+
+_TRAITS = ("length", "weekends", "size")
+
+# Traits are whole numbers of this many units per standard deviation, so their sums do not depend on the order of rows.
+_UNITS = 1 << 20
+
+# Starting centres are found on a grid with cells of this many units, which reaches this many cells from the mean.
+_CELL_UNITS = _UNITS // 8
+_GRID_RADIUS = 32
+_STARTS = 10
+_GRID_PASSES = 50
 
 
 def branch_profiles(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
@@ -35,29 +45,84 @@ def branch_profiles(employees: DataFrame, timesheets: DataFrame) -> DataFrame:
     )
 
 
-def branch_peer_groups(employees: DataFrame, timesheets: DataFrame, groups: int = 5) -> DataFrame:
+def branch_peer_groups(
+    employees: DataFrame, timesheets: DataFrame, groups: int = 5, max_passes: int = 100
+) -> DataFrame:
     """Each branch's profile and its `peer_group`, by k-means on the standardised profile with size as a logarithm.
 
-    Branches are laid out by id before the fit and groups are numbered by their centres, so the result does not
-    depend on how the input is ordered or partitioned.
+    Every pass is an exact aggregate over all branches, and groups are numbered by their centres, so the result does
+    not depend on how the input is ordered or partitioned. If branches still change groups after `max_passes`, a
+    warning says so.
     """
     profiles = saved(branch_profiles(employees, timesheets))
-    traits = [F.col("mean_minutes"), F.col("weekend_share"), F.log("employee_count")]
-    count, *scales = profiles.agg(F.count("*"), *[F.array(F.avg(t), F.stddev_pop(t)) for t in traits]).first()
-    if not any(spread for _, spread in scales):
+    points = _with_traits(profiles)
+    centres = _starting_centres(points, groups)
+    if not len(centres):
         return profiles.withColumn("peer_group", F.lit(0))
-
-    standardised = [(trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, scales)]
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    laid_out = points.repartition(count // _BRANCHES_PER_TASK + 1, "branch_id").sortWithinPartitions("branch_id")
-    # Unlike the block solver, the row solver copes with fewer distinct branches than groups.
-    model = KMeans(k=groups, seed=0, maxIter=_MAX_ITERATIONS, solver="row").fit(laid_out)
-    by_centre = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1].tolist())
-    numbers = {cluster: number for number, (cluster, _) in enumerate(by_centre)}
-    peer_group = lookup(numbers, F.col("prediction"), 0).alias("peer_group")
-    return model.transform(points).select(*profiles.columns, peer_group)
+    for _ in range(max_passes):
+        centres, before = _means(points, _nearest(centres))[0], centres
+        if np.array_equal(centres, before):
+            break
+    else:
+        log.warning("the peer groups have not settled after %d passes", max_passes)
+    return points.select(*profiles.columns, _nearest(centres).alias("peer_group"))
 
 
 def run_branch_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches of the stored tables in five peer groups."""
     return branch_peer_groups(*read_stored(spark, data_dir))
+
+
+def _with_traits(profiles: DataFrame) -> DataFrame:
+    """Add the standardised `_TRAITS`; one that all branches share is 0. Decimals make the sums exact."""
+    values = [F.col("mean_minutes"), F.col("weekend_share"), F.log("employee_count")]
+    values = [value.cast("decimal(12, 7)") for value in values]
+    count, *sums = profiles.agg(F.count("*"), *[F.struct(F.sum(v), F.sum(v * v)) for v in values]).first()
+    traits = {}
+    for name, value, (total, squares) in zip(_TRAITS, values, sums):
+        spread = float(max(squares / count - (total / count) ** 2, 0)) ** 0.5 if count else 0
+        traits[name] = ((value - float(total / count)) / spread * _UNITS if spread else F.lit(0)).cast("long")
+    return profiles.withColumns(traits)
+
+
+def _means(points: DataFrame, *group: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The mean traits and the size of each group of points, ordered by those means."""
+    groups = points.groupBy(*group).agg(F.array(*map(F.sum, _TRAITS), F.count("*")).alias("sums"))
+    sums = groups.select("sums").collect()
+    ordered = sorted([*(total / size for total in totals), size] for ((*totals, size),) in sums)
+    table = np.array(ordered).reshape(-1, len(_TRAITS) + 1)
+    return table[:, :-1], table[:, -1]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = F.array(
+        *[sum((F.col(name) - at) ** 2 for name, at in zip(_TRAITS, centre)) for centre in centres.tolist()]
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _starting_centres(points: DataFrame, groups: int) -> np.ndarray:
+    """The best of several k-means++ fits to the cells of a grid, of which there are at most 65 to the third power."""
+    cells = [
+        F.greatest(F.least(F.floor(F.col(name) / _CELL_UNITS), F.lit(_GRID_RADIUS)), F.lit(-_GRID_RADIUS))
+        for name in _TRAITS
+    ]
+    means, sizes = _means(points, *cells)
+    if len(means) <= groups:
+        return means
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(means[:, None] - centres).sum(axis=2)
+
+    def fit(random: np.random.Generator) -> np.ndarray:
+        centres, chances = means[:0], sizes
+        while len(centres) < groups:
+            centres = np.vstack([centres, random.choice(means, p=chances / chances.sum())])
+            chances = sizes * distances(centres).min(axis=1)
+        for _ in range(_GRID_PASSES):
+            nearest = distances(centres).argmin(axis=1)
+            centres = np.array([np.average(means[nearest == n], 0, sizes[nearest == n]) for n in np.unique(nearest)])
+        return centres
+
+    fits = [fit(np.random.default_rng(seed)) for seed in range(_STARTS)]
+    return min(fits, key=lambda centres: sizes @ distances(centres).min(axis=1))

@@ -96,7 +96,7 @@ def costliest_branches(employees: DataFrame, timesheets: DataFrame, top: int = 1
 def cost_outliers(employees: DataFrame, timesheets: DataFrame, threshold: float = 5, min_months: int = 6) -> DataFrame:
     """Months whose cost is more than `threshold` median absolute deviations from their branch's median.
 
-    Branches with fewer than `min_months` months of work, or with hardly any spread, are not verdicts.
+    Branches with fewer than `min_months` months of work, or with hardly any spread, are left out.
     """
     branch, distance = Window.partitionBy("branch_id"), F.col("cost_per_hour") - F.col("median_cost")
     months = (

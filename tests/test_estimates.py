@@ -151,6 +151,11 @@ def test_peer_groups_are_tight_and_do_not_depend_on_row_order(spark, data_dir):
         assert ((points - centres[group]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_peer_groups_that_have_not_settled_are_reported(spark, awkward_data, caplog):
+    peers.branch_peer_groups(*read_stored(spark, awkward_data), groups=2, max_passes=0)
+    assert "have not settled" in caplog.text
+
+
 def test_fewer_distinct_branches_than_groups(spark):
     sheets = sheets_of(spark, [(1, "2024-01-02", 0, 300), (2, "2024-01-02", 0, 300), (3, "2024-01-02", 0, 500)])
     grouped = peers.branch_peer_groups(staff_of(spark, {1: 1, 2: 2, 3: 3}), sheets)
@@ -190,6 +195,35 @@ def test_planted_recording_errors_rank_first_and_habitual_nights_do_not(spark):
     assert_rows(scored.where("review_rank <= 4 OR score > 4").select("timesheet_id"), [(0,), (1,), (2,), (3,)])
 
 
+def test_lengths_omissions_midnights_and_kinds_of_day_are_each_judged_by_their_own_habit(spark):
+    monday, saturday = "2024-01-01", "2024-01-06"
+    # The probes, the junk time among them, are made up for the test.
+    probes = {
+        "usual": (1, monday, "08:00:00", "12:00:00"),
+        "twelve hours": (1, monday, "08:00:00", "20:00:00"),
+        "nearly all day": (1, monday, "00:10:00", "23:50:00"),
+        "all day": (1, monday, "0:00:00", "24:00:00"),
+        "usual saturday": (1, saturday, "10:00:00", "11:00:00"),
+        "saturday's hours on a monday": (1, monday, "10:00:00", "11:00:00"),
+        "rare omission": (1, monday, "08:00:00", None),
+        "junk": (1, monday, "08:00:00", "noon"),
+        "habitual omission": (2, monday, "08:00:00", None),
+        "newcomer at midnight": (5, monday, "00:00:00", "08:00:00"),
+    }
+    usual = [probes["usual"]] * 80 + [probes["usual saturday"], probes["habitual omission"]] * 20
+    usual += [(3, monday, "23:50:00", "07:50:00"), (4, monday, "00:10:00", "08:10:00")] * 12
+    sheets = frame(spark, TIMESHEETS.schema, [(key, *row) for key, row in enumerate([*probes.values(), *usual])])
+    scored = habits.score_unusual_sheets(staff_of(spark, {1: 10, 2: 10, 3: 11, 4: 11, 5: 11}), sheets)
+    rows = dict(zip(probes, scored.orderBy("timesheet_id").collect()))
+    score = {name: row.score for name, row in rows.items()}
+
+    assert [rows[name].length_off for name in ("twelve hours", "nearly all day", "all day")] == [480, 1180, 1200]
+    assert 0 == score["usual"] < score["twelve hours"] < score["nearly all day"] < score["all day"]
+    assert 0 < score["habitual omission"] < score["rare omission"] < score["junk"]
+    assert (rows["newcomer at midnight"].checkin_off, score["newcomer at midnight"]) == (0, 0)
+    assert 0 == score["usual saturday"] < score["saturday's hours on a monday"]
+
+
 def test_every_sheet_is_scored_once_and_ranked_by_its_score(spark, data_dir):
     scored = habits.run_score_unusual_sheets(spark, data_dir).toArrow().to_pandas()
     assert_rows(run_sql("SELECT timesheet_id FROM timesheets", data_dir), zip(scored.timesheet_id))
@@ -217,6 +251,15 @@ def test_the_forecast_has_true_figures_and_beats_repeating_the_last_month(spark,
         assert (made.forecast_hours - made.actual_hours).abs().sum() <= 0.9 * error_of_repeating
 
 
+def test_the_forecast_learns_from_sheets_of_more_than_a_year_ago(spark):
+    def forecast_after(old_minutes):
+        sheets = sheets_of(spark, [(1, "2022-10-03", 0, old_minutes), (1, "2024-09-02", 0, 480)])
+        result = forecast.forecast_branch_hours(staff_of(spark, {1: 10}), sheets, date(2024, 10, 1), months=1)
+        return result.first().forecast_hours
+
+    assert forecast_after(100) < forecast_after(900)
+
+
 def test_the_forecast_does_not_look_at_the_months_it_predicts(spark, awkward_data):
     employees, timesheets = read_stored(spark, awkward_data)
     start = date(2024, 10, 1)
