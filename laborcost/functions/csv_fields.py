@@ -33,6 +33,11 @@ def field_text(field: Column) -> Column:
     return F.nullif(F.when(is_quoted, unquoted).otherwise(text), F.lit(""))
 
 
+def has_stray_quote(field: Column) -> Column:
+    """Whether a field has a quote that nothing closes, as when a record runs on over several lines."""
+    return field.contains('"') & ~F.trim(field).rlike(rf"\A{_QUOTED}\z")
+
+
 def typed_value(text: Column, data_type: DataType) -> Column:
     """The text as a value of the type; null if it is not one."""
     if isinstance(data_type, IntegralType):

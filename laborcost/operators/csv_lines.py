@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from laborcost.functions.clock import clock_time
 from laborcost.functions.columns import any_of, computed_once
-from laborcost.functions.csv_fields import field_text, header_names, split_fields, typed_value
+from laborcost.functions.csv_fields import field_text, has_stray_quote, header_names, split_fields, typed_value
 from laborcost.operators.skew import join_lookup
 from laborcost.schemas import ABSENT, TARGETS, TableSpec, check_unused
 
@@ -109,6 +110,9 @@ def _values(spec: TableSpec) -> list[Column]:
 def _reason(spec: TableSpec, values: Sequence[Column]) -> Column:
     texts = [F.col(f"_text_{slot}") for slot in range(len(values))]
     has_bad_field = any_of(text.isNotNull() & value.isNull() for text, value in zip(texts, values))
+    # Every other type refuses a quote by itself.
+    if any(isinstance(field.dataType, StringType) and field.name not in spec.clock_columns for field in spec.schema):
+        has_bad_field |= F.exists("_fields", has_stray_quote)
     lacks_key = any_of(texts[spec.columns.index(name)].isNull() for name in spec.key)
     return (
         F.when(F.col("positions").isNull(), BAD_FILE)
