@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.llm.embedding_dedup import embedding_components
+from laborcost.llm.frames import text_of
 from laborcost.llm.mixing import document_sizes, mix_sources, plan_mix
 from laborcost.llm.near_dedup import near_duplicate_classes
 from laborcost.llm.packing import pack_pieces, token_pieces
@@ -61,8 +62,11 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its quality score. The labels of a fifth of the ids are held out, to measure accuracy on."""
-    docs = read_input(spark, data_dir, "documents")
+    """Per document, its quality score. The labels of a fifth of the ids are held out, to measure accuracy on.
+
+    The only metadata is the length, counted afresh so that equal texts always score alike.
+    """
+    docs = read_input(spark, data_dir, "documents").withColumn("n_chars", F.length(text_of()))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_input(spark, data_dir, "labels").where(~held_out)
     scored = score_quality(docs, train_quality_classifier(docs, labels, metadata=["n_chars"]))
