@@ -15,15 +15,19 @@ from laborcost.estimates import forecast, habits, peers, seasons, sketches, typi
 from laborcost.operators.cost import COST_KEY
 from laborcost.operators.hours import HoursPolicy
 from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv
-from laborcost.plans.cost_table import refresh_cost
+from laborcost.plans.cost_table import is_cost_current, refresh_cost
 from laborcost.plans.daily import daily_increment
 from laborcost.plans.full_snapshot import full_snapshot, full_snapshot_from_csv
+from laborcost.plans.recovery import restore_from_raw_zone, withdraw_day
+from laborcost.plans.results import UserMart, WriteMode
 from laborcost.reports import cost_analysis, cost_variants, hours, payroll, quality
 from laborcost.session import build_session
 from laborcost.sources.inputs import read_drops
 from laborcost.sources.warehouse import Warehouse
 from laborcost.streaming.upserts import start_cost_updates
 
+log = logging.getLogger(__name__)
+
 # The reports that need nothing but the two clean tables.
 REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     report.__name__: report
@@ -70,8 +74,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load new CSV drops, upsert both tables, and refresh the cost table if anything changed."""
-    daily_increment(warehouse, args.employees_csv, args.timesheets_csv, _policy(args), args.partial)
+    """Land and load new CSV drops, upsert both tables, and refresh the results if anything changed."""
+    daily_increment(
+        warehouse,
+        args.employees_csv,
+        args.timesheets_csv,
+        _policy(args),
+        args.partial,
+        run_date=args.run_date,
+        mode=args.mode,
+        result_table=args.result_table,
+        mart=UserMart(args.mart or args.mart_query.stem, args.mart_query) if args.mart_query else None,
+    )
+
+
+def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Restore all tables to a day from the files that the warehouse itself has kept."""
+    restore_from_raw_zone(warehouse, args.as_of, _policy(args))
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take back the drops of one day, keeping later changes, and show or export the rows repaired."""
+    _deliver(withdraw_day(warehouse, args.day, _policy(args)), args)
 
 
 def _snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -85,19 +109,19 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Start from existing employees and timesheets tables, without copying them, and build their cost table."""
-    warehouse.adopt(args.data)
+    """Start from existing employees and timesheets tables and build their cost table."""
+    warehouse.adopt(args.data, args.keep_copy)
     refresh_cost(warehouse, _policy(args))
 
 
 def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Apply new days of drops and append the costs that each changed to the cost history."""
-    append_daily_cost(warehouse, *read_drops(warehouse.spark, args.data))
+    """Apply new drops day by day and append the costs that each day changed to the cost history."""
+    append_daily_cost(warehouse, *read_drops(warehouse.spark, args.data), _policy(args))
 
 
 def _append_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Like append, for new days of CSV files."""
-    append_daily_cost_from_csv(warehouse, args.employees_csv, args.timesheets_csv)
+    """Like append, for a backlog of CSV files."""
+    append_daily_cost_from_csv(warehouse, args.employees_csv, args.timesheets_csv, _policy(args))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -121,9 +145,16 @@ def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _cost(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export the published cost table."""
+    if not is_cost_current(warehouse):
+        log.warning("the clean tables have changed since the cost table was computed; the next daily run refreshes it")
     _deliver(warehouse.cost.read().orderBy(*COST_KEY), args)
 
 
+def _result(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show or export any published result, such as the cost history or that of your own query."""
+    _deliver(warehouse.table("mart", args.name).read(), args)
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export a report on the clean tables."""
     _deliver(REPORTS[args.name](*warehouse.read_clean()), args)
@@ -158,16 +189,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("snapshot", _snapshot, _table_options, _csv_options, _policy_options)
+    command("daily", _daily, _table_options, _csv_options, _policy_options, _result_options)
+
+    restore = command("restore", _restore, _table_options, _policy_options)
+    restore.add_argument("--as-of", type=date.fromisoformat, default=date.max, help="the last day of files to use")
 
-    daily = command("daily", _daily, _table_options, _csv_options, _policy_options)
-    daily.add_argument("--partial", action="store_true", help="recompute only the branch-months that changes reach")
+    withdraw = command("withdraw", _withdraw, _table_options, _policy_options, _output_options)
+    withdraw.add_argument("day", type=date.fromisoformat, help="the drop date to take back")
 
     rebuild = command("rebuild", _rebuild, _table_options, _data_option, _policy_options)
     rebuild.add_argument("--as-of", type=date.fromisoformat, help="restore the tables as they stood on this day")
 
-    command("adopt", _adopt, _table_options, _data_option, _policy_options)
-    command("append", _append, _table_options, _data_option)
-    command("append-csv", _append_csv, _table_options, _csv_options)
+    adopt = command("adopt", _adopt, _table_options, _data_option, _policy_options)
+    adopt.add_argument("--keep-copy", action="store_true", help="copy them into the raw zone; else read them in place")
+
+    command("append", _append, _table_options, _data_option, _policy_options)
+    command("append-csv", _append_csv, _table_options, _csv_options, _policy_options)
 
     stream = command("stream", _stream, _table_options, _policy_options)
     stream.add_argument("--employee-inbox", required=True)
@@ -180,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("--keep", type=int, default=30, help="how many versions to keep readable")
 
     command("cost", _cost, _table_options, _output_options)
+    command("result", _result, _table_options, _output_options).add_argument("name")
     command("sql", _sql, _table_options, _output_options).add_argument("file", type=Path)
     command("report", _report, _table_options, _output_options).add_argument("name", choices=sorted(REPORTS))
 
@@ -200,7 +238,6 @@ def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--cost-table", default="branch_month_cost")
     parser.add_argument("--employees-key", default="employee_id", help="key columns, separated by commas")
     parser.add_argument("--timesheets-key", default="timesheet_id", help="key columns, separated by commas")
-    parser.add_argument("--buckets", type=int, help="buckets for the timesheets; by default chosen by size")
 
 
 def _csv_options(parser: argparse.ArgumentParser) -> None:
@@ -218,6 +255,15 @@ def _policy_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--daily-cap", type=int, metavar="MINUTES", help="the most that one day is credited")
 
 
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--partial", action="store_true", help="recompute only the branch-months that changes reach")
+    parser.add_argument("--run-date", type=date.fromisoformat, help="the day the files count as received; else today")
+    parser.add_argument("--mode", type=WriteMode, choices=list(WriteMode), help="how to write a dated cost result")
+    parser.add_argument("--result-table", help="the name of the dated result; else that of the cost table + _history")
+    parser.add_argument("--mart-query", type=Path, help="a SQL file on {employees} and {timesheets} to publish too")
+    parser.add_argument("--mart", help="the name of that query's result; else that of its file")
+
+
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for all rows; without it the first rows are shown")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -232,7 +278,6 @@ def _open_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
         cost_table=args.cost_table,
         employees_key=args.employees_key.split(","),
         timesheets_key=args.timesheets_key.split(","),
-        buckets=args.buckets,
         sequenced=args.run is _stream,
     )
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from laborcost.functions.clock import canonical_time, is_malformed, padded_time
 from laborcost.functions.columns import any_of, column, columns
-from laborcost.operators.dedup import keep_last, keep_last_per_column
+from laborcost.operators.dedup import keep_last
 from laborcost.operators.skew import PREVIOUS, fits_broadcast, join_lookup, with_previous
-from laborcost.schemas import ABSENT, CSV_ORDER, DROP_ORDER, SchemaMismatch, TableSpec, check_unused
+from laborcost.schemas import ABSENT, DROP_ORDER, SchemaMismatch, TableSpec, check_unused
 
 # Columns that a comparison adds to those of the table. `_before` is the whole stored row, null for a new key.
 STATUS, BEFORE = "_status", "_before"
@@ -43,11 +44,8 @@ def winning_rows(
 ) -> DataFrame:
     """The last usable drop row of each key, or of each key and `per` columns, with its times as HH:MM:SS.
 
-    Rejected rows are set aside first, so a bad resend does not hide an earlier good row. Staged CSV rows, known by
-    their `_absent` column, have been checked already and win column by column.
+    Rejected rows are set aside first, so a bad resend does not hide an earlier good row.
     """
-    if ABSENT in drops.columns:
-        return keep_last_per_column(drops, [*spec.key, *per], CSV_ORDER)
     winners = keep_last(drops.where(~is_rejected(drops, spec)), [*spec.key, *per], order)
     times = {name: padded_time(column(name)) for name in spec.clock_columns if name in drops.columns}
     unneeded = [] if tuple(order) == spec.sequence else [name for name in order if name not in (*spec.columns, *per)]
@@ -139,8 +137,6 @@ def compare_by_day(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Data
     winners = winning_rows(drops, spec, per=["drop_date"])
     paired = winners.join(_stored_rows(stored, winners, spec), list(spec.key), "left")
     so_far = Window.partitionBy(*spec.key).orderBy("drop_date")
-    if ABSENT in winners.columns:
-        paired = paired.withColumns({name: _last_known(name, so_far) for name in spec.values})
     day_before = F.lag(_whole_row(spec)).over(so_far)
     return paired.withColumn(BEFORE, F.coalesce(day_before, BEFORE)).withColumn(STATUS, change_status(spec))
 
@@ -148,17 +144,35 @@ def compare_by_day(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> Data
 def compare_in_sequence(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
     """Every drop row for a sequenced table, with `_before` and `_status` against the row just before it.
 
-    Rejected rows, and rows no more recent than the stored one, are left out.
+    Rejected rows and `overtaken_rows` are left out.
     """
     (key,) = spec.key
-    usable = drops.where(~is_rejected(drops, spec))
-    known = _stored_rows(stored, usable.select(key).distinct(), spec)
-    paired = join_lookup(usable, known, key, spread_by=spec.sequence[-1], how="left")
-    recent = paired.where(_is_more_recent(spec))
-    linked = with_previous(recent, key, spec.sequence, spec.stored_schema.names, profile=usable)
+    recent = _usable_with_stored(stored, drops, spec).where(_is_more_recent(spec))
+    linked = with_previous(recent, key, spec.sequence, spec.stored_schema.names, profile=drops.where(~lacks_key(spec)))
     return linked.withColumn(BEFORE, F.coalesce(PREVIOUS, BEFORE)).withColumn(STATUS, change_status(spec))
 
 
+def overtaken_rows(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
+    """The usable drop rows for a sequenced table that are no more recent than the stored row of their key."""
+    return _usable_with_stored(stored, drops, spec).where(~_is_more_recent(spec)).select(*columns(drops.columns))
+
+
+def side_by_side(*tables: tuple[TableSpec, DataFrame]) -> DataFrame:
+    """Rows of several tables as one list: `target`, `id`, each table's values, null for the others, and the rest.
+
+    Times are shown as they are compared.
+    """
+
+    def listed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        (key,) = spec.key
+        times = {name: canonical_time(column(name)) for name in spec.clock_columns}
+        return rows.withColumns({**times, "target": F.lit(spec.name)}).withColumnRenamed(key, "id")
+
+    rows = reduce(lambda one, other: one.unionByName(other, True), [listed(*table) for table in tables])
+    leading = ["target", "id", *(name for spec, _ in tables for name in spec.values)]
+    return rows.select(*leading, *rows.drop(*leading).columns)
+
+
 def signed_versions(changes: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
     """Each compared row as its new version with `sign` 1 and, if it had one, its old version with `sign` -1."""
     versions = F.posexplode(F.array(F.col(BEFORE), _whole_row(spec))).alias("_is_new", "_row")
@@ -189,10 +203,11 @@ def _stored_rows(stored: DataFrame, drop: DataFrame, spec: TableSpec, narrow: bo
     return _as_before(stored, spec)
 
 
-def _last_known(name: str, so_far: WindowSpec) -> Column:
-    """The last value sent for a column, else the stored one. An array tells a null that was sent from no value."""
-    sent = F.last(F.when(~F.array_contains(ABSENT, name), F.array(column(name))), ignorenulls=True).over(so_far)
-    return F.coalesce(sent, F.array(F.col(BEFORE)[name]))[0]
+def _usable_with_stored(stored: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
+    (key,) = spec.key
+    usable = drops.where(~is_rejected(drops, spec))
+    known = _stored_rows(stored, usable.select(key).distinct(), spec)
+    return join_lookup(usable, known, key, spread_by=spec.sequence[-1], how="left")
 
 
 def _is_more_recent(spec: TableSpec) -> Column:

@@ -1,4 +1,4 @@
-"""Reading the past out of the raw archive, and following the cost table through several days of changes."""
+"""Reading the past out of the raw archive."""
 
 from __future__ import annotations
 
@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcost.functions.months import month_of
-from laborcost.operators.changes import signed_versions
-from laborcost.operators.cost import cost_columns
 from laborcost.operators.dedup import keep_last
-from laborcost.operators.hours import branch_staff, with_employee, with_minutes, within_employment
-from laborcost.operators.payroll import Calendar, pay_periods
 from laborcost.operators.skew import gathered_by
-from laborcost.schemas import ARCHIVE_ORDER, EMPLOYEES, TIMESHEETS, TableSpec
+from laborcost.schemas import ARCHIVE_ORDER
 
 
 def month_end_versions(archive: DataFrame, key: str) -> DataFrame:
@@ -33,54 +29,3 @@ def is_valid_in(month: Column) -> Column:
     """Whether a month lies from the row's `valid_from` through its `valid_through`; null sets no limit."""
     since, through = F.col("valid_from"), F.col("valid_through")
     return (since.isNull() | (since <= month)) & (through.isNull() | (month <= through))
-
-
-def cost_changes_by_day(
-    employees: DataFrame, timesheets: DataFrame, employee_changes: DataFrame, sheet_changes: DataFrame
-) -> DataFrame:
-    """For each `drop_date`, the cost rows that its changes make appear, alter, or vanish (shown as nulls).
-
-    The changes are the new and updated rows from `compare_by_day`. Any number of days takes one pass over the
-    timesheets: every change withdraws one version of a row and adds another, and a version of a sheet meets a
-    version of its employee from the later of their two days, with the product of their signs. Running sums over
-    the days then give each branch-month as every day left it.
-    """
-    staff = branch_staff(_signed_rows(employees, employee_changes, EMPLOYEES))
-    sheets = _signed_rows(timesheets, sheet_changes, TIMESHEETS).withColumnsRenamed(
-        {"drop_date": "sheet_drop_date", "sign": "sheet_sign"}
-    )
-    sign = F.col("sign") * F.col("sheet_sign")
-    worked = within_employment(with_employee(with_minutes(sheets), staff, profile=timesheets)).select(
-        "branch_id",
-        "month_start",
-        F.greatest("drop_date", "sheet_drop_date").alias("drop_date"),
-        sign.alias("sheets"),
-        (sign * F.col("minutes")).alias("minutes"),
-    )
-    paid = (
-        Calendar.of(sheets)
-        .expand(pay_periods(staff))
-        .select("branch_id", "month_start", "drop_date", (F.col("sign") * F.col("salary")).alias("pay"))
-    )
-    measures = ("sheets", "minutes", "pay")
-    moves = (
-        worked.unionByName(paid, allowMissingColumns=True)
-        .groupBy("branch_id", "month_start", "drop_date")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_moved") for name in measures])
-    )
-    so_far = Window.partitionBy("branch_id", "month_start").orderBy(F.asc_nulls_first("drop_date"))
-    levels = moves.withColumns({name: F.sum(f"{name}_moved").over(so_far) for name in measures})
-
-    is_listed, was_listed = F.col("sheets") > 0, F.col("sheets") > F.col("sheets_moved")
-    has_moved = (F.col("minutes_moved") != 0) | (F.col("pay_moved") != 0)
-    return (
-        levels.where(F.col("drop_date").isNotNull() & ((is_listed != was_listed) | (is_listed & has_moved)))
-        .withColumns({name: F.when(is_listed, F.col(name)) for name in ("minutes", "pay")})
-        .select("drop_date", *cost_columns())
-    )
-
-
-def _signed_rows(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored rows, which have no `drop_date`, and every version that the changes add or withdraw."""
-    initial = stored.select(*spec.columns, F.lit(1).alias("sign"))
-    return initial.unionByName(signed_versions(changes, spec, "drop_date"), allowMissingColumns=True)

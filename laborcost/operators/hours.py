@@ -34,6 +34,11 @@ class HoursPolicy:
     credit_overnight: bool = False
     daily_cap: int | None = None
 
+    @property
+    def is_by_day(self) -> bool:
+        """Whether what a sheet is credited depends on the other sheets of its day."""
+        return self.merge_days or self.daily_cap is not None
+
 
 PLAIN_HOURS = HoursPolicy()
 
@@ -116,7 +121,7 @@ def credited_work(
 
     A row is a sheet, or an employee's day if the policy has a rule about days.
     """
-    if policy.merge_days or policy.daily_cap is not None:
+    if policy.is_by_day:
         return within_employment(work_days(timesheets, policy).join(employees, "employee_id"))
     return counting_sheets(employees, timesheets, profile).withColumns(
         {"plain_minutes": F.col("minutes"), "minutes": _credited(F.col("span"), policy)}

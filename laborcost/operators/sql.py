@@ -208,6 +208,8 @@ CSV_COLUMNS = {
     },
 }
 
+RECEIVED = "(SELECT file_id, min(received_date) AS received FROM file_deliveries GROUP BY ALL)"
+
 
 def csv_rows(target: str) -> str:
     """The accepted CSV lines for a table, typed, with the CSV names of the columns `sent`."""
@@ -222,26 +224,30 @@ def csv_rows(target: str) -> str:
     )"""
 
 
-def after_csv(target: str, stored: str = "true") -> str:
-    """A table after all its CSV lines, starting from its rows that meet the `stored` condition."""
+def after_csv(target: str, stored: str = "true", received_by: str | None = None) -> str:
+    """A table after all its CSV lines, or those received by a day, starting from its rows that are `stored`."""
     key, last_sent, chosen = _csv_merge(target)
+    delivered = f"JOIN {RECEIVED} USING (file_id) WHERE received <= '{received_by}'" if received_by else ""
     return f"""(
         SELECT {key}, {chosen}
         FROM (FROM {target} WHERE {stored}) s
-        FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} GROUP BY {key}) d USING ({key})
+        FULL JOIN (SELECT {key}, {last_sent} FROM {csv_rows(target)} {delivered} GROUP BY {key}) d USING ({key})
     )"""
 
 
-def csv_as_drops(target: str) -> str:
-    """For each key and day with an accepted CSV line, its whole row after all lines up to that day."""
+def csv_as_drops(target: str, day: str = "drop_date") -> str:
+    """For each key and day with an accepted CSV line, its whole row after all lines up to that day.
+
+    A line's day is its 'drop_date' or the day on which its file was 'received'.
+    """
     key, last_sent, chosen = _csv_merge(target)
     return f"""(
-        WITH lines AS {csv_rows(target)}
+        WITH lines AS (FROM {csv_rows(target)} LEFT JOIN {RECEIVED} USING (file_id))
         SELECT day AS drop_date, 0 AS arrival_no, {key}, {chosen}
         FROM (
             SELECT day, {key}, {last_sent}
-            FROM (SELECT DISTINCT drop_date AS day, {key} FROM lines) JOIN lines USING ({key})
-            WHERE drop_date <= day GROUP BY day, {key}
+            FROM (SELECT DISTINCT {day} AS day, {key} FROM lines) JOIN lines USING ({key})
+            WHERE {day} <= day GROUP BY day, {key}
         ) d LEFT JOIN {target} s USING ({key})
     )"""
 

@@ -1,76 +1,67 @@
-"""Append mode: instead of replacing the cost table, each day adds the rows that it changed to a history."""
+"""Catching up on days of drops in append mode: each day adds the cost rows that it changed to a history."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from laborcost.operators.changes import compare_by_day, is_changed
-from laborcost.operators.history import cost_changes_by_day
-from laborcost.plans.csv_ingest import load_both, unapplied_staging
-from laborcost.plans.ingest import ingest_drops
+from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
+from laborcost.plans.cost_table import refresh_cost
+from laborcost.plans.csv_ingest import load_both
+from laborcost.plans.results import CostHistory, WriteMode
+from laborcost.plans.staging import apply_staged, pending_days, stage_both
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files
-from laborcost.sources.folders import saved, temporary_folder
 from laborcost.sources.inputs import read_csv_drops, read_drops
-from laborcost.sources.keyed import KeyedTable
-from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
+def append_daily_cost(
+    warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame, policy: HoursPolicy = PLAIN_HOURS
+) -> None:
+    """Stage the drop rows that are new, then `append_staged_days`. A rerun adds nothing."""
+    stage_both(warehouse, employee_drops, timesheet_drops)
+    append_staged_days(warehouse, policy)
 
-def append_daily_cost(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> None:
-    """For each new day of drops, append the branch-months whose cost it changed, then apply it to the tables.
 
-    A day gets a folder of its own, which is never rewritten; one without changes gets none. Days up to the last
-    one appended are closed and skipped, so a rerun adds nothing; hand a day in only once both its drops are
-    complete. A backlog of days takes one pass over the timesheets, not one per day.
+def append_daily_cost_from_csv(
+    warehouse: Warehouse, employees_csv: str, timesheets_csv: str, policy: HoursPolicy = PLAIN_HOURS
+) -> None:
+    """Load the new CSV files under two locations, then `append_staged_days`."""
+    load_both(warehouse, employees_csv, timesheets_csv)
+    append_staged_days(warehouse, policy)
+
+
+def append_staged_days(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS) -> None:
+    """Apply what is staged, one drop date at a time, refresh the cost table in part, and append what changed.
+
+    Rows for a day that has been appended already are applied all the same, in the order in which they were sent.
+    Their effect is booked on the next open day, and that of rows dated in the future on today. Earlier days' rows
+    are never rewritten, and a day without changes adds none.
     """
-    history, pending = warehouse.cost_history, (employee_drops, timesheet_drops)
-    _catch_up_tables(warehouse, *pending)
-
-    current, closed = history.latest(), _last_day(history)
-    new_employee_drops, new_timesheet_drops = (_after(drops, closed) for drops in pending)
-    days = new_employee_drops.select("drop_date").union(new_timesheet_drops.select("drop_date"))
-    last_day = days.agg(F.max("drop_date")).first()[0]
-    if last_day is None and current.number:
-        return
-
-    with temporary_folder(warehouse.spark) as scratch:
-        changes = run_together(
-            warehouse.spark,
-            lambda: saved(_changes_by_day(warehouse.employees, new_employee_drops), scratch.path("employees")),
-            lambda: saved(_changes_by_day(warehouse.timesheets, new_timesheet_drops), scratch.path("timesheets")),
-        )
-        rows = cost_changes_by_day(*warehouse.read_clean(), *changes)
-        added = history.write_partitions(rows, {"day": F.col("drop_date")})
-    history.publish(current, rows.schema, {**current.parts, **added}, last_day=last_day and last_day.isoformat())
-    _catch_up_tables(warehouse, *pending)
-
-
-def append_daily_cost_from_csv(warehouse: Warehouse, employees_csv: str, timesheets_csv: str) -> None:
-    """`append_daily_cost` for the new CSV files under two locations. Files for closed days stay in staging."""
-    closed = _last_day(warehouse.cost_history)
-    for load in load_both(warehouse, employees_csv, timesheets_csv):
-        if closed and load.first_day and load.first_day <= closed:
-            log.warning("new files dated %s to %s are not applied: those days are closed", load.first_day, closed)
-    tables = (warehouse.employees, warehouse.timesheets)
-    staged = [warehouse.staging(table).read(unapplied_staging(warehouse, table)) for table in tables]
-    append_daily_cost(warehouse, *staged)
+    history, tables = CostHistory(warehouse), (warehouse.employees, warehouse.timesheets)
+    history.open(policy, partial=True)
+    # The day in hand is noted before its upserts, so a run that dies after them is finished under the same date.
+    days = set().union(*(pending_days(warehouse, table) for table in tables))
+    in_hand = _noted(history, "in_hand")
+    for day in sorted(days | {in_hand} if in_hand else days):
+        closed = _noted(history, "closed") or date.min
+        history.table.annotate(in_hand=day.isoformat())
+        run_together(warehouse.spark, *(partial(apply_staged, warehouse, table, day) for table in tables))
+        refresh_cost(warehouse, policy)
+        booked_on = min(day, date.today())
+        history.write(WriteMode.APPEND, max(booked_on, closed + timedelta(1)))
+        history.table.annotate(in_hand=None, closed=max(day if day == booked_on else closed, closed).isoformat())
 
 
 def run_append_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all days of the pending drops in append mode and return the history."""
     warehouse = Warehouse.scratch(spark, data_dir)
     append_daily_cost(warehouse, *read_drops(spark, data_dir))
-    return warehouse.cost_history.read()
+    return history_by_day(warehouse)
 
 
 def run_append_daily_cost_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,35 +69,14 @@ def run_append_daily_cost_from_csv(spark: SparkSession, data_dir: str) -> DataFr
     warehouse = Warehouse.scratch(spark, data_dir)
     with as_csv_files(*read_csv_drops(spark, data_dir), TARGETS) as locations:
         append_daily_cost_from_csv(warehouse, *locations)
-    return warehouse.cost_history.read()
-
-
-def _changes_by_day(table: KeyedTable, drops: DataFrame) -> DataFrame:
-    unsequenced = replace(table.spec, position=StructType())
-    return compare_by_day(table.read(), drops, unsequenced).where(is_changed())
+    return history_by_day(warehouse)
 
 
-def _catch_up_tables(warehouse: Warehouse, employee_drops: DataFrame, timesheet_drops: DataFrame) -> None:
-    """Apply the days that the history has and the clean tables lack, also those left by a run that died."""
-    closed = _last_day(warehouse.cost_history)
+def history_by_day(warehouse: Warehouse) -> DataFrame:
+    """The rows that `append_staged_days` has appended, each with the `drop_date` on which it was booked."""
+    return warehouse.cost_history.read().withColumnRenamed("run_date", "drop_date").drop("run_no")
 
-    def catch_up(table: KeyedTable, drops: DataFrame) -> None:
-        if (applied := _last_day(table)) != closed:
-            days = _after(drops, applied).where(F.col("drop_date") <= closed)
-            ingest_drops(warehouse, table, days, last_day=closed.isoformat())
 
-    if closed is not None:
-        run_together(
-            warehouse.spark,
-            lambda: catch_up(warehouse.employees, employee_drops),
-            lambda: catch_up(warehouse.timesheets, timesheet_drops),
-        )
-
-
-def _last_day(table: Table) -> date | None:
-    noted = table.latest().notes.get("last_day")
+def _noted(history: CostHistory, name: str) -> date | None:
+    noted = history.table.latest().notes.get(name)
     return date.fromisoformat(noted) if noted else None
-
-
-def _after(drops: DataFrame, day: date | None) -> DataFrame:
-    return drops if day is None else drops.where(F.col("drop_date") > day)

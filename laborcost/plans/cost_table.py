@@ -8,7 +8,6 @@ its upserts and the rebuild is made good by the next.
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,72 +16,62 @@ from pyspark.sql import functions as F
 from laborcost.functions.months import month_of
 from laborcost.operators.changes import signed_versions
 from laborcost.operators.cost import COST_KEY, cost_columns, monthly_totals
-from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy, branch_staff, credited_work
+from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy, branch_staff
 from laborcost.operators.skew import join_lookup
 from laborcost.plans.ingest import ingest_both
-from laborcost.sources.folders import written
+from laborcost.plans.work_totals import Sources, work_totals
+from laborcost.session import run_together
+from laborcost.sources.folders import saved, temporary_folder
 from laborcost.sources.inputs import read_drops
-from laborcost.sources.keyed import last_change
-from laborcost.sources.tables import Version
 from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Refresh(StrEnum):
-    """What it took to bring the cost table up to date."""
+    """What it took to bring a result up to date."""
 
     NOT_NEEDED = "not needed"
     PARTIAL = "partial"
     FULL = "full"
 
 
-@dataclass(frozen=True)
-class _Sources:
-    """All that a cost table follows from."""
-
-    employees: Version
-    timesheets: Version
-    policy: HoursPolicy
-
-    @property
-    def setup(self) -> list:
-        """Which tables and which rules. If these differ, no row of an earlier cost table can be kept."""
-        return [self.employees.table_id, self.timesheets.table_id, asdict(self.policy)]
-
-    @property
-    def last_changes(self) -> list[int]:
-        """The version in which each of the two tables last had a row added or updated."""
-        return [last_change(self.employees), last_change(self.timesheets)]
-
-
 def rebuild_cost(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS) -> None:
-    """Replace the cost table as a whole, ordered by branch, year and month."""
-    sources = _Sources(warehouse.employees.latest(), warehouse.timesheets.latest(), policy)
+    """Replace the cost table as a whole, straight from the sheets, ordered by branch, year and month."""
+    sources = Sources.current(warehouse, policy)
     staff = branch_staff(warehouse.employees.read(sources.employees))
-    _publish(warehouse, sources, monthly_totals(_work(warehouse, sources, staff), staff).select(*cost_columns()))
+    _publish(sources, monthly_totals(sources.work(staff), staff).select(*cost_columns()))
 
 
 def refresh_cost(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS, partial: bool = True) -> Refresh:
     """Bring the cost table up to date if it is missing, or a clean row has changed since it was computed.
 
     Args:
-        partial: Recompute only the branch-months that the changed rows can reach, where these are known.
+        partial: Recompute only the branch-months that the changed rows can reach, where these are known, and take
+            their hours from `work_totals` instead of the sheets. Only the first such refresh reads all sheets.
     """
-    sources = _Sources(warehouse.employees.latest(), warehouse.timesheets.latest(), policy)
-    built_from = warehouse.cost.latest().notes
-    is_same_setup = built_from.get("setup") == sources.setup
-    if is_same_setup and built_from["last_changes"] == sources.last_changes:
+    sources, built_from = Sources.current(warehouse, policy), warehouse.cost.latest().notes
+    outcome = Refresh.FULL
+    if sources.are_in(built_from):
         outcome = Refresh.NOT_NEEDED
-    elif is_same_setup and partial and _refresh_in_part(warehouse, sources, *built_from["last_changes"]):
+    elif not partial:
+        rebuild_cost(warehouse, policy)
+    elif changes := sources.changes_since(built_from):
+        _refresh_in_part(sources, *changes)
         outcome = Refresh.PARTIAL
     else:
-        rebuild_cost(warehouse, policy)
-        outcome = Refresh.FULL
+        staff = branch_staff(warehouse.employees.read(sources.employees))
+        _publish(sources, _cost_of(work_totals(sources), staff, F.lit(True)))
     log.info("cost table refresh: %s", outcome)
     return outcome
 
 
+def is_cost_current(warehouse: Warehouse) -> bool:
+    """Whether the cost table includes every change to the clean tables, under whatever rules it was computed."""
+    notes = warehouse.cost.latest().notes
+    return "setup" in notes and Sources.current(warehouse, HoursPolicy(**notes["setup"][-1])).are_in(notes)
+
+
 def refresh_scope(employees: DataFrame, employee_versions: DataFrame, sheet_versions: DataFrame) -> DataFrame:
     """What the old and new versions of changed rows can reach: per branch some `months`, and all `since` one.
 
@@ -109,43 +98,37 @@ def run_branch_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_incremental_cost_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cost table, apply the pending drops, refresh only what they reach, and return the table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    rebuild_cost(warehouse)
+    refresh_cost(warehouse)
     ingest_both(warehouse, *read_drops(spark, data_dir))
     refresh_cost(warehouse)
     return warehouse.cost.read()
 
 
-def _refresh_in_part(warehouse: Warehouse, sources: _Sources, employees_seen: int, timesheets_seen: int) -> bool:
-    """Refresh from the change sets after the versions last seen; False if a table has been replaced since."""
-    employee_changes = warehouse.employees.changes_since(employees_seen, sources.employees)
-    sheet_changes = warehouse.timesheets.changes_since(timesheets_seen, sources.timesheets)
-    if employee_changes is None or sheet_changes is None:
-        return False
-
+def _refresh_in_part(sources: Sources, employee_changes: DataFrame, sheet_changes: DataFrame) -> None:
+    warehouse = sources.warehouse
     everyone, published = warehouse.employees.read(sources.employees), warehouse.cost.read()
     employee_versions = signed_versions(employee_changes, warehouse.employees.spec)
     sheet_versions = signed_versions(sheet_changes, warehouse.timesheets.spec)
-    # Once written, the staff in scope have a known size, and are broadcast if a small change has made them few.
-    with (
-        written(refresh_scope(everyone, employee_versions, sheet_versions)) as scope,
-        written(join_lookup(everyone, scope, "branch_id", spread_by="employee_id")) as staff,
-    ):
-        earliest = staff.agg(F.min(F.least("since", F.array_min("months")))).first()[0]
-        # The first condition follows from the second, but unlike it can be pushed into the scan.
-        is_needed = (F.col("work_date") >= F.lit(earliest).cast("date")) & _is_in_scope(F.col("month_start"))
-        recomputed = monthly_totals(_work(warehouse, sources, staff).where(is_needed), staff).select(*cost_columns())
+    with temporary_folder(warehouse.spark) as scratch:
+        totals, scope = run_together(
+            warehouse.spark,
+            lambda: work_totals(sources),
+            lambda: saved(refresh_scope(everyone, employee_versions, sheet_versions), scratch.path("scope")),
+        )
+        staff = join_lookup(everyone, scope, "branch_id", spread_by="employee_id")
+        recomputed = _cost_of(totals, staff, _is_in_scope(F.col("month_start")))
         kept = published.join(scope, "branch_id", "left").where(~_is_in_scope(F.make_date("year", "month", F.lit(1))))
-        _publish(warehouse, sources, kept.select(*published.columns).union(recomputed))
-    return True
+        _publish(sources, kept.select(*published.columns).union(recomputed))
 
 
-def _work(warehouse: Warehouse, sources: _Sources, staff: DataFrame) -> DataFrame:
-    table, version = warehouse.timesheets, sources.timesheets
-    return credited_work(staff, table.read(version), sources.policy, profile=table.read_uncorrected(version))
+def _cost_of(totals: DataFrame, staff: DataFrame, is_wanted: Column) -> DataFrame:
+    """Cost rows from totals per employee and month. With one row a month, a shared badge is no hot key here."""
+    work = totals.join(staff, "employee_id").where(is_wanted).withColumn("plain_minutes", F.col("minutes"))
+    return monthly_totals(work, staff).select(*cost_columns())
 
 
-def _publish(warehouse: Warehouse, sources: _Sources, cost: DataFrame) -> None:
-    warehouse.cost.replace(cost.orderBy(*COST_KEY), setup=sources.setup, last_changes=sources.last_changes)
+def _publish(sources: Sources, cost: DataFrame) -> None:
+    sources.warehouse.cost.replace(cost.orderBy(*COST_KEY), **sources.notes)
 
 
 def _is_in_scope(month: Column) -> Column:

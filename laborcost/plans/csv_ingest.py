@@ -1,26 +1,27 @@
-"""Taking CSV drops into the clean tables, in two restartable steps: files to staging, and staging to table."""
+"""Taking CSV drops into the clean tables, in three restartable steps: land the files, stage their rows, upsert."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from laborcost.operators.csv_lines import check_headers, parse_lines, with_layout
+from laborcost.functions.columns import columns
+from laborcost.operators.csv_lines import LAYOUT, OK, check_headers, parse_lines, with_layout
 from laborcost.operators.dedup import keep_last_per_column
 from laborcost.plans.ingest import IngestReport
 from laborcost.plans.quarantine import set_aside
+from laborcost.plans.staging import apply_staged, publish_days
 from laborcost.schemas import CSV_ORDER, EMPLOYEES, TIMESHEETS, TableSpec, staging_schema
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files
-from laborcost.sources.csv_files import open_delivery, scan_lines, without_files
+from laborcost.sources.csv_files import list_files, read_lines
 from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_csv_drops
-from laborcost.sources.keyed import ChangeCounts, KeyedTable
-from laborcost.sources.tables import Version
+from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,90 +33,73 @@ class LoadReport:
 
     Attributes:
         files: How many new files it read.
-        quarantined: How many of their lines it set aside.
-        refused: The path and header status of each file that it refused whole.
-        first_day: The earliest drop date among the files.
+        refused: How many of them it refused whole, for their header.
+        quarantined: How many lines it set aside, the first lines of refused files included.
     """
 
     files: int = 0
+    refused: int = 0
     quarantined: int = 0
-    refused: dict[str, str] = field(default_factory=dict)
-    first_day: date | None = None
 
 
-def load_csv(warehouse: Warehouse, table: KeyedTable, location: str, numbered: bool = False) -> LoadReport:
-    """Read the CSV files under a location that are not loaded yet into the table's staging table."""
-    return load_lines(warehouse, table, scan_lines(warehouse.spark.read, location), numbered)
+def load_csv(warehouse: Warehouse, table: KeyedTable, location: str, received: date | None = None) -> LoadReport:
+    """Land and stage the CSV files under a location that are new; see `load_files`."""
+    return load_files(warehouse, table, list_files(warehouse.spark.read, location), received)
 
 
-def load_both(warehouse: Warehouse, employees_csv: str, timesheets_csv: str) -> list[LoadReport]:
+def load_both(
+    warehouse: Warehouse, employees_csv: str, timesheets_csv: str, received: date | None = None
+) -> list[LoadReport]:
     """`load_csv` for the employees and the timesheets side by side."""
     return run_together(
         warehouse.spark,
-        lambda: load_csv(warehouse, warehouse.employees, employees_csv),
-        lambda: load_csv(warehouse, warehouse.timesheets, timesheets_csv),
+        lambda: load_csv(warehouse, warehouse.employees, employees_csv, received),
+        lambda: load_csv(warehouse, warehouse.timesheets, timesheets_csv, received),
     )
 
 
-def load_lines(warehouse: Warehouse, table: KeyedTable, text: DataFrame, numbered: bool = False) -> LoadReport:
-    """Parse lines from `scan_lines` into the table's staging table, which has a folder per drop date.
+def load_files(warehouse: Warehouse, table: KeyedTable, listed: DataFrame, received: date | None = None) -> LoadReport:
+    """Copy the new ones among listed files into the raw zone, as received today by default, and stage the copies.
 
-    Headers are checked before anything is written. Rejected lines, and all lines of refused files, go to
-    quarantine with their path and line number. The staging table lists the files that it holds in the same
-    version as their rows, so no file is ever loaded twice.
+    Rejected lines go to quarantine with their path and line number. So do all lines of a refused file, the first with
+    the header's status as its reason. The staging table notes the last landing that it holds in the same version as
+    its rows, so no file is staged twice or left out.
     """
-    spec, staging = table.spec, warehouse.staging(table)
-    current = staging.latest()
-    loaded, last_arrival_no = current.notes.get("files", []), current.notes.get("last_arrival_no", 0)
-
-    with open_delivery(without_files(text, loaded), spec, last_arrival_no, numbered) as delivery:
-        if delivery is None:
-            return LoadReport()
-        for path, status in delivery.refused.items():
-            log.warning("%s: refused %s: %s", spec.name, path, status)
-        # Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
-        is_rejected = F.col("reason").isNotNull()
-        parsed = parse_lines(delivery.lines, spec).withColumn("path", F.when(is_rejected, F.col("path")))
-        day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
-        days = staging.write_partitions(parsed, {"day": day})
+    spec, landed, staging = table.spec, warehouse.landed_files(table), warehouse.staging(table)
+    landed.land(listed, received or date.today())
+    ledger, current = landed.latest(), staging.latest()
+    if ledger.number == (staged_landing := current.notes.get("landing", 0)):
+        return LoadReport()
+    files, tasks = landed.files(ledger, after=staged_landing)
+
+    # Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
+    is_rejected = F.col("reason").isNotNull()
+    parsed = parse_files(files, tasks, spec).withColumn("path", F.when(is_rejected, F.col("path")))
+    day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
+    days = staging.write_partitions(parsed, {"day": day})
 
     rejected = staging.read_folders([days.pop("day=none")] if "day=none" in days else [], parsed.schema)
-    located = rejected.select(*CSV_ORDER, "path", "fingerprint", "line_no", "reason", "line")
+    seen, is_refused = Observation(), F.col("status") != OK
+    checked = _checked(files, spec).observe(seen, F.count("*").alias("files"), F.count_if(is_refused).alias("refused"))
+    header = ["drop_date", "file_id", "lines_before", "path", F.lit(1), "status", "header_line"]
+    headers = checked.where(is_refused).select(*header)
+    located = rejected.select(*CSV_ORDER, "path", "line_no", "reason", "line").union(headers)
     quarantined = set_aside(warehouse.quarantine(table, "csv"), located)
-    parts = {**current.parts, **{f"{leaf}/{current.number + 1}": folder for leaf, folder in days.items()}}
-    files = loaded + delivery.fingerprints
-    staging.publish(current, staging_schema(spec), parts, files=files, last_arrival_no=delivery.last_arrival_no)
-    log.info("%s: loaded %d files, %d lines quarantined", spec.name, len(delivery.fingerprints), quarantined)
-    return LoadReport(len(delivery.fingerprints), quarantined, delivery.refused, delivery.first_day)
+    publish_days(staging, current, days, landing=ledger.number)
 
+    report = LoadReport(**seen.get, quarantined=quarantined)
+    log.log(logging.WARNING if report.refused else logging.INFO, "%s: %s", spec.name, report)
+    return report
 
-def unapplied_staging(warehouse: Warehouse, table: KeyedTable) -> Version:
-    """The current version of the table's staging table, reduced to the parts that still have to be applied.
 
-    These are all from the earliest day with new rows onward. Usually that is just the new rows; if a file came in
-    late, those sent after it are applied again, so they still win.
-    """
-    staging = warehouse.staging(table)
-    staged, applied = staging.latest(), staging.version(table.latest().notes.get("staging_version", 0))
-    first_day = min((_day_of(part) for part in staged.parts if part not in applied.parts), default=None)
-    parts = {part: folder for part, folder in staged.parts.items() if first_day and _day_of(part) >= first_day}
-    return replace(staged, parts=parts)
-
-
-def apply_staged(warehouse: Warehouse, table: KeyedTable) -> ChangeCounts:
-    """Upsert the staged rows that the table has not seen. Each column takes its last value sent."""
-    pending = unapplied_staging(warehouse, table)
-    if not pending.parts:
-        return ChangeCounts()
-    latest = keep_last_per_column(warehouse.staging(table).read(pending), table.spec.key, CSV_ORDER)
-    return table.upsert(latest, staging_version=pending.number)
+def parse_files(files: DataFrame, tasks: int, spec: TableSpec) -> DataFrame:
+    """The records of landed files as `parse_lines` gives them, each read by the header of its own file.
 
-
-def replace_from_staging(warehouse: Warehouse, table: KeyedTable) -> None:
-    """Replace the table by what all its staged rows amount to. Each column takes its last value sent."""
-    staging = warehouse.staging(table)
-    staged = staging.latest()
-    table.replace(keep_last_per_column(staging.read(staged), table.spec.key, CSV_ORDER), staging_version=staged.number)
+    A record's `arrival_no` is its place, from 1, among all lines after a header under its drop date and file id.
+    """
+    lines = read_lines(_checked(files, spec), tasks, "drop_date", "file_id", "lines_before", "path", *LAYOUT)
+    numbered = lines.withColumn("arrival_no", F.col("lines_before") + F.col("line_no") - 1).drop("lines_before")
+    return parse_lines(numbered.where(F.col("line_no") > 1), spec)
 
 
 def ingest_csv(warehouse: Warehouse, table: KeyedTable, location: str) -> IngestReport:
@@ -130,15 +114,19 @@ def ingest_archived_csv(warehouse: Warehouse, table: KeyedTable, files: DataFram
     checked = check_headers(files.where(F.col("target_table") == spec.name), [spec])
     with written(parse_lines(with_layout(lines, checked), spec)) as parsed:
         rejected = parsed.where(F.col("reason").isNotNull()).select(*CSV_ORDER, "reason", "line")
-        accepted = parsed.where(F.col("reason").isNull()).select(*staging_schema(spec).names)
         quarantined, counts = run_together(
             warehouse.spark,
             lambda: set_aside(warehouse.quarantine(table, "archived_csv"), rejected),
-            lambda: table.upsert(keep_last_per_column(accepted, spec.key, CSV_ORDER)),
+            lambda: table.upsert(keep_last_per_column(accepted_rows(parsed, spec), spec.key, CSV_ORDER)),
         )
     return IngestReport(spec.name, quarantined, counts).logged()
 
 
+def accepted_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Of parsed records, those that were not rejected, in the columns of a staging table."""
+    return parsed.where(F.col("reason").isNull()).select(*columns(staging_schema(spec).names))
+
+
 def run_load_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending employee drops from CSV files and return the staging table."""
     return _stage_from_files(spark, data_dir, EMPLOYEES)
@@ -156,13 +144,14 @@ def run_ingest_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.employees.read()
 
 
+def _checked(files: DataFrame, spec: TableSpec) -> DataFrame:
+    return check_headers(files.withColumn("target_table", F.lit(spec.name)), [spec])
+
+
 def _stage_from_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     table = warehouse.keyed("clean", spec)
-    with as_csv_files(*read_csv_drops(spark, data_dir), [spec], numbered=True) as (location,):
-        load_csv(warehouse, table, location, numbered=True)
-    return warehouse.staging(table).read().select("arrival_no", "drop_date", *spec.columns)
-
-
-def _day_of(part: str) -> str:
-    return part.partition("/")[0]
+    with as_csv_files(*read_csv_drops(spark, data_dir), [spec]) as (location,):
+        load_csv(warehouse, table, location)
+    line_no = F.col("arrival_no").alias("line_no")
+    return warehouse.staging(table).read().select("file_id", line_no, "drop_date", *spec.columns)

@@ -1,4 +1,4 @@
-"""The daily run: upsert employees and timesheets, then refresh the cost table if anything has changed.
+"""The daily run: upsert employees and timesheets, then refresh the results if anything has changed.
 
 Every step publishes at once and knows from the tables themselves what is left to do, so after any failure the
 remedy is to run the same job again.
@@ -6,20 +6,30 @@ remedy is to run the same job again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from laborcost.operators.changes import side_by_side
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
-from laborcost.plans.csv_ingest import apply_staged, load_both
-from laborcost.plans.ingest import IngestReport, ingest_both
+from laborcost.plans.csv_ingest import load_both
+from laborcost.plans.ingest import IngestReport
+from laborcost.plans.results import CostHistory, UserMart, WriteMode
+from laborcost.plans.staging import apply_staged, stage_both
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
-from laborcost.sources.csv_export import as_csv_files
-from laborcost.sources.inputs import read_csv_drops, read_drops, read_stored
+from laborcost.sources.csv_export import as_csv_files, as_deliveries
+from laborcost.sources.inputs import read_csv_drops, read_deliveries, read_drops, read_stored
+from laborcost.sources.keyed import WRITTEN_IN, KeyedTable
 from laborcost.sources.warehouse import Warehouse
 
+STAFFING_BY_HOUR = UserMart("staffing_by_hour", resources.files(__package__) / "staffing_by_hour.sql")
+
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -28,6 +38,7 @@ class DailyReport:
     employees: IngestReport
     timesheets: IngestReport
     cost: Refresh
+    mart: Refresh | None = None
 
 
 def daily_increment(
@@ -36,21 +47,33 @@ def daily_increment(
     timesheets_csv: str,
     policy: HoursPolicy = PLAIN_HOURS,
     partial: bool = False,
+    *,
+    run_date: date | None = None,
+    mode: WriteMode | None = None,
+    result_table: str | None = None,
+    mart: UserMart | None = None,
 ) -> DailyReport:
     """The daily run on CSV files. Each location is a file or a folder; files loaded before are not read again.
 
-    Employees are written before timesheets. The warehouse supplies the names and keys of the tables and the name
-    of the result.
+    New files are first copied into the raw zone. They take effect in this run, whatever their own dates, without
+    undoing files sent after them. Employees are written before timesheets. The warehouse supplies the names and
+    keys of the tables and the name of the cost table, which is always brought up to date.
 
     Args:
         partial: Recompute only the branch-months that the changes reach instead of the whole cost table.
+        run_date: The day on which the files count as received; today by default.
+        mode: Also write a dated result, by appending to it or overwriting it; see `CostHistory`.
+        result_table: The name of that result; by default that of the cost table with `_history`.
+        mart: Also keep the result of this query of the user's up to date.
     """
-    loads = load_both(warehouse, employees_csv, timesheets_csv)
-    employees, timesheets = [
-        IngestReport(table.spec.name, load.quarantined, apply_staged(warehouse, table)).logged()
-        for table, load in zip((warehouse.employees, warehouse.timesheets), loads)
-    ]
-    return DailyReport(employees, timesheets, refresh_cost(warehouse, policy, partial))
+    run_date, history = run_date or date.today(), CostHistory(warehouse, result_table)
+    if mode == WriteMode.APPEND:
+        history.open(policy, partial)
+    employees, timesheets = ingest_delivery(warehouse, employees_csv, timesheets_csv, run_date)
+    cost = refresh_cost(warehouse, policy, partial)
+    if mode:
+        history.write(WriteMode(mode), run_date)
+    return DailyReport(employees, timesheets, cost, mart.refresh(warehouse) if mart else None)
 
 
 def daily_increment_from_drops(
@@ -61,10 +84,18 @@ def daily_increment_from_drops(
     partial: bool = False,
 ) -> DailyReport:
     """The daily run on drops that are already split into columns."""
-    employees, timesheets = ingest_both(warehouse, employee_drops, timesheet_drops)
+    employees, timesheets = _upsert_both(warehouse, stage_both(warehouse, employee_drops, timesheet_drops))
     return DailyReport(employees, timesheets, refresh_cost(warehouse, policy, partial))
 
 
+def ingest_delivery(
+    warehouse: Warehouse, employees_csv: str, timesheets_csv: str, received: date
+) -> list[IngestReport]:
+    """The first half of the daily run: land and stage the new files, and upsert both tables."""
+    loads = load_both(warehouse, employees_csv, timesheets_csv, received)
+    return _upsert_both(warehouse, [load.quarantined for load in loads])
+
+
 def run_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the pending CSV drops, laid out as files, and return the cost table."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -73,6 +104,36 @@ def run_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cost.read()
 
 
+def run_user_mart(spark: SparkSession, data_dir: str, mart: UserMart = STAFFING_BY_HOUR) -> DataFrame:
+    """Run the daily job with a query of the user's, by default on staffing by hour, and return its result."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    with as_csv_files(*read_csv_drops(spark, data_dir), TARGETS) as locations:
+        daily_increment(warehouse, *locations, mart=mart)
+    return warehouse.table("mart", mart.name).read()
+
+
+def run_write_modes(spark: SparkSession, data_dir: str, overwrite_on: date = date(2025, 1, 3)) -> DataFrame:
+    """Run the daily job on each day's deliveries, appending on all days but one, and return the dated result."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    with as_deliveries(*read_deliveries(spark, data_dir), [overwrite_on]) as days:
+        for day, locations in days.items():
+            mode = WriteMode.OVERWRITE if day == overwrite_on else WriteMode.APPEND
+            daily_increment(warehouse, *locations, partial=True, run_date=day, mode=mode, result_table="daily_cost")
+    return warehouse.table("mart", "daily_cost").read().drop("run_no")
+
+
+def run_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the CSV files day by day as they really came in; return all rows with the day that last changed each."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    versions: dict[KeyedTable, dict[date, int]] = {warehouse.employees: {}, warehouse.timesheets: {}}
+    with as_deliveries(*read_deliveries(spark, data_dir)) as days:
+        for day, locations in days.items():
+            ingest_delivery(warehouse, *locations, day)
+            for table, numbers in versions.items():
+                numbers[day] = table.latest().number
+    return side_by_side(*((table.spec, _with_last_change(table, numbers)) for table, numbers in versions.items()))
+
+
 def run_restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery on a copy: stop a daily run after its upserts, start it again, return the cost table.
 
@@ -83,8 +144,24 @@ def run_restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     employees, timesheets = read_stored(spark, data_dir)
     run_together(spark, lambda: stopped.employees.replace(employees), lambda: stopped.timesheets.replace(timesheets))
     rebuild_cost(stopped)
-    ingest_both(stopped, *read_drops(spark, data_dir))
+    _upsert_both(stopped, stage_both(stopped, *read_drops(spark, data_dir)))
 
     restarted = Warehouse(spark, stopped.folder.location)
     daily_increment_from_drops(restarted, *read_drops(spark, data_dir))
     return restarted.cost.read()
+
+
+def _upsert_both(warehouse: Warehouse, quarantined: Sequence[int]) -> list[IngestReport]:
+    return [
+        IngestReport(table.spec.name, set_aside, apply_staged(warehouse, table)).logged()
+        for table, set_aside in zip((warehouse.employees, warehouse.timesheets), quarantined)
+    ]
+
+
+def _with_last_change(table: KeyedTable, versions: dict[date, int]) -> DataFrame:
+    """A table's rows with `changed_on`, from its change sets and the version that each day ended with."""
+    key, current = list(table.spec.key), table.latest()
+    days = [F.when(F.max(WRITTEN_IN) <= number, day) for day, number in versions.items()]
+    changes = table.changes_since(current.notes["replaced_in"], current)
+    changed = changes.groupBy(*key).agg(F.coalesce(*days, F.lit(None).cast("date")).alias("changed_on"))
+    return table.read(current).join(changed, key, "left")

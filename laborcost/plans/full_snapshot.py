@@ -12,8 +12,9 @@ from laborcost.operators.changes import lacks_key
 from laborcost.operators.dedup import keep_last
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import rebuild_cost
-from laborcost.plans.csv_ingest import load_csv, replace_from_staging
+from laborcost.plans.csv_ingest import load_csv
 from laborcost.plans.quarantine import set_aside
+from laborcost.plans.staging import replace_from_staging
 from laborcost.schemas import ARCHIVE_ORDER, TARGETS
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files

@@ -4,6 +4,7 @@ from laborcost.operators.sql import (
     COST_COLUMNS,
     CSV_VERDICTS,
     EMPLOYEE_COLUMNS,
+    EMPLOYEE_VALUES,
     EMPLOYEES_AFTER_DROPS,
     GOOD_EMPLOYEE_DROPS,
     GOOD_SHEET_DROPS,
@@ -15,14 +16,17 @@ from laborcost.operators.sql import (
     SHEETS_AFTER_DROPS,
     after_csv,
     cost_table,
+    counting,
     csv_as_drops,
     csv_rows,
     is_paid,
     last_employees,
     last_sheets,
+    minute,
     month,
     status,
     table_by_day,
+    upserted,
     with_compared_times,
 )
 
@@ -56,9 +60,19 @@ UNION ALL
 FROM timesheets JOIN statuses USING (timesheet_id) WHERE status IN ('unchanged', 'retained')
 """
 
-STAGED_EMPLOYEES_SQL = f"SELECT arrival_no, drop_date, {EMPLOYEE_COLUMNS} FROM {csv_rows('employees')}"
+_LINE_NUMBERS = """(
+    SELECT arrival_no, row_number() OVER (PARTITION BY file_id ORDER BY arrival_no) AS line_no FROM drop_lines
+)"""
 
-STAGED_TIMESHEETS_SQL = f"SELECT arrival_no, drop_date, {SHEET_COLUMNS} FROM {csv_rows('timesheets')}"
+STAGED_EMPLOYEES_SQL = f"""
+SELECT file_id, line_no, drop_date, {EMPLOYEE_COLUMNS}
+FROM {csv_rows("employees")} JOIN {_LINE_NUMBERS} USING (arrival_no)
+"""
+
+STAGED_TIMESHEETS_SQL = f"""
+SELECT file_id, line_no, drop_date, {SHEET_COLUMNS}
+FROM {csv_rows("timesheets")} JOIN {_LINE_NUMBERS} USING (arrival_no)
+"""
 
 QUARANTINED_LINES_SQL = f"""
 SELECT arrival_no, file_id, verdict AS reason, line FROM {CSV_VERDICTS} WHERE verdict NOT IN ('accepted', 'blank')
@@ -113,3 +127,77 @@ def _cost_history(employee_drops: str, sheet_drops: str) -> str:
 COST_HISTORY_SQL = _cost_history(GOOD_EMPLOYEE_DROPS, GOOD_SHEET_DROPS)
 
 CSV_COST_HISTORY_SQL = _cost_history(csv_as_drops("employees"), csv_as_drops("timesheets"))
+
+
+def _cost_received_by(day: str) -> str:
+    return f"""
+        WITH staff AS {after_csv("employees", received_by=day)}, sheets AS {after_csv("timesheets", received_by=day)}
+        {cost_table("staff", "sheets")}
+    """
+
+
+COST_OF_LANDED_FILES_SQL = _cost_received_by("2025-01-07")
+
+OVERWRITTEN_THEN_APPENDED_SQL = f"""
+SELECT DATE '2025-01-03' AS run_date, * FROM ({_cost_received_by("2025-01-03")})
+UNION ALL
+FROM ({_cost_history(csv_as_drops("employees", "received"), csv_as_drops("timesheets", "received"))})
+WHERE drop_date > '2025-01-03'
+"""
+
+STAFFING_BY_HOUR_SQL = f"""
+WITH staff AS {after_csv("employees")}, sheets AS {after_csv("timesheets")},
+shifts AS MATERIALIZED (SELECT *, {minute("checkin")} AS first FROM {counting("staff", "sheets")} WHERE span > 0)
+SELECT branch_id, year(work_date)::INT AS year, month(work_date)::INT AS month, hour::INT AS hour_of_day,
+    sum(covered)::BIGINT AS staffed_minutes, count(DISTINCT employee_id) AS employee_count
+FROM (
+    SELECT *, least(first + span, hour * 60 + 60) - greatest(first, hour * 60) AS covered
+    FROM (SELECT *, unnest(range(24)) AS hour FROM shifts)
+)
+WHERE covered > 0 AND branch_id IS NOT NULL GROUP BY ALL
+"""
+
+_ALL_VALUES = ", ".join(EMPLOYEE_VALUES + SHEET_VALUES)
+_TABLES = (("employees", "employee_id", EMPLOYEE_VALUES), ("timesheets", "timesheet_id", SHEET_VALUES))
+
+
+def _as_shown(target: str, rows: str) -> str:
+    return with_compared_times(rows) if target == "timesheets" else rows
+
+
+def _last_changes(target: str, key: str, values: tuple[str, ...]) -> str:
+    versions = _as_shown(target, f"(FROM {target} UNION ALL BY NAME FROM {csv_as_drops(target, 'received')})")
+    differs = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER w" for name in values)
+    return f"""(
+        SELECT '{target}' AS target, {key} AS id, {", ".join(values)},
+            max(if(is_change, drop_date, NULL)) OVER (PARTITION BY {key}) AS changed_on
+        FROM (
+            SELECT *, row_number() OVER w = 1 OR {differs} AS is_change, lead(true) OVER w IS NULL AS is_last
+            FROM {versions} WINDOW w AS (PARTITION BY {key} ORDER BY drop_date NULLS FIRST)
+        )
+        QUALIFY is_last
+    )"""
+
+
+ROWS_AFTER_DELIVERIES_SQL = f"""
+SELECT target, id, {_ALL_VALUES}, changed_on
+FROM ({" UNION ALL BY NAME ".join(_last_changes(*table) for table in _TABLES)})
+"""
+
+
+def _repairs(target: str, key: str, values: tuple[str, ...]) -> str:
+    last, drops = (last_sheets, GOOD_SHEET_DROPS) if target == "timesheets" else (last_employees, GOOD_EMPLOYEE_DROPS)
+    with_day, without_day = (
+        _as_shown(target, upserted(target, last(drops, days, "drop_date DESC, arrival_no DESC"), key))
+        for days in ("true", "drop_date <> '2025-01-09'")
+    )
+    return f"""(
+        SELECT '{target}' AS target, s.{key} AS id, if(d.{key} IS NULL, 'removed', 'reverted') AS action,
+            d.* EXCLUDE ({key})
+        FROM {with_day} s LEFT JOIN {without_day} d ON s.{key} = d.{key} WHERE {status(key, values)} <> 'unchanged'
+    )"""
+
+
+REPAIRED_ROWS_SQL = f"""
+SELECT target, id, action, {_ALL_VALUES} FROM ({" UNION ALL BY NAME ".join(_repairs(*table) for table in _TABLES)})
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import ArrayType, DataType, DateType, LongType, StringType, StructField, StructType
 
@@ -70,6 +70,11 @@ class TableSpec:
         """The names of the position columns; none unless the table is sequenced."""
         return tuple(self.position.fieldNames())
 
+    @property
+    def unsequenced(self) -> TableSpec:
+        """The same table as its readers see it, without positions."""
+        return replace(self, position=StructType())
+
     @property
     def stored_schema(self) -> StructType:
         """The columns as they are stored: the table's own, then the position."""
@@ -110,6 +115,9 @@ ABSENT = "_absent"
 DROP_FILES = schema_of(file_id=LONG, drop_date=DATE, target_table=STRING, header_line=STRING)
 DROP_LINES = schema_of(arrival_no=LONG, file_id=LONG, line=STRING)
 
+# When those files really came in. A file may be delivered many times, or never.
+FILE_DELIVERIES = schema_of(delivery_no=LONG, file_id=LONG, received_date=DATE)
+
 
 def archive_schema(spec: TableSpec) -> StructType:
     """The raw archive of a table: every row ever received."""

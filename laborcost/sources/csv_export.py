@@ -2,62 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.operators.skew import join_lookup
-from laborcost.schemas import TableSpec
-from laborcost.sources.folders import Folder, temporary_folder
+from laborcost.schemas import TARGETS, TableSpec
+from laborcost.sources.folders import Folder, temporary_folder, written
 
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+LINES_PER_PART = 1_000_000
 
 
-def export_drops(files: DataFrame, lines: DataFrame, folder: Folder, numbered: bool = False) -> None:
-    """Write drops held as tables out as CSV files, under `target_table=…/drop_date=…/file_id=…/`.
+def export_drops(files: DataFrame, lines: DataFrame, folder: Folder, under: Sequence[str] = ()) -> None:
+    """Write drops held as tables out as CSV files, under `target_table=…/drop_date=…/file_id=…/part=…/`.
 
-    A large file is written by many tasks, as consecutive pieces that each repeat the header. A line break or
-    byte-order mark inside a line would change how it is read back, and is written as U+FFFD.
+    A large file is written by many tasks, as parts that each repeat the header. Parts are equal ranges of
+    `arrival_no`, so exporting again gives the same bytes. A line break inside a line would change how it is read
+    back, as would a byte-order mark in a header; both are written as U+FFFD.
 
     Args:
-        numbered: Put each line's `arrival_no` in front of it, so that loading restores the same numbers.
+        under: More columns of `files` to make folders of, below that of the target.
     """
-    header, line = F.coalesce("header_line", F.lit("")), F.coalesce("line", F.lit(""))
-    if numbered:
-        header, line = F.concat(F.lit("arrival_no,"), header), F.concat_ws(",", "arrival_no", line)
-    place = ["target_table", "drop_date", "file_id"]
-    listed = join_lookup(lines, files, "file_id", spread_by="arrival_no")
-    # The row that stands for the file itself has no arrival_no, and so sorts before the file's lines.
-    ordered = (
-        listed.unionByName(files, allowMissingColumns=True)
-        .repartitionByRange(*place, "arrival_no")
-        .sortWithinPartitions(*place, "arrival_no")
-        .withColumn("starts_piece", F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0)
-    )
-    texts = (
-        F.when(F.col("arrival_no").isNull(), F.array(header))
-        .when(F.col("starts_piece"), F.array(header, line))
-        .otherwise(F.array(line))
-    )
-    (
-        ordered.select(*place, "arrival_no", F.posexplode(texts).alias("position", "text"))
-        .sortWithinPartitions(*place, "arrival_no", "position")
-        .select(*place, F.regexp_replace("text", "[\r\n\N{BOM}]", "\N{REPLACEMENT CHARACTER}").alias("text"))
-        .write.mode("append")
-        .partitionBy(*place)
-        .text(folder.location)
+    place = ["target_table", *under, "drop_date", "file_id", "part"]
+    number = F.col("arrival_no").cast("double")
+    extents = lines.groupBy("file_id").agg(
+        F.min(number).alias("first"),
+        ((F.max(number) - F.min(number) + 1) / F.ceil(F.count("*") / LINES_PER_PART)).alias("step"),
+        (F.ceil(F.count("*") / LINES_PER_PART) - 1).alias("last_part"),
     )
+    with written(files.join(extents, "file_id", "left").fillna(0, "last_part")) as sized:
+        headers = sized.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+        part = F.least(F.floor((number - F.col("first")) / F.col("step")), "last_part")
+        listed = join_lookup(lines, sized, "file_id", spread_by="arrival_no").withColumn("part", part)
+        # A header has no arrival_no, and so sorts before the lines of its part.
+        rows = listed.select(*place, "arrival_no", "line").union(headers.select(*place, F.lit(None), "header_line"))
+        text = F.regexp_replace(F.coalesce("line", F.lit("")), "[\r\n\N{BOM}]", "\N{REPLACEMENT CHARACTER}")
+        ordered = rows.repartition(*place).sortWithinPartitions(*place, "arrival_no")
+        ordered.select(*place, text.alias("text")).write.mode("append").partitionBy(*place).text(folder.location)
 
 
 @contextmanager
-def as_csv_files(
-    files: DataFrame, lines: DataFrame, specs: Sequence[TableSpec], numbered: bool = False
-) -> Iterator[list[str]]:
+def as_csv_files(files: DataFrame, lines: DataFrame, specs: Sequence[TableSpec]) -> Iterator[list[str]]:
     """The drops for some tables as files in scratch space, for as long as the block runs: one location per table."""
     targets = [spec.name for spec in specs]
     with temporary_folder(files.sparkSession) as folder:
-        export_drops(files.where(F.col("target_table").isin(targets)), lines, folder, numbered)
+        export_drops(files.where(F.col("target_table").isin(targets)), lines, folder)
         yield [folder.make(f"target_table={target}") for target in targets]
+
+
+@contextmanager
+def as_deliveries(
+    files: DataFrame, lines: DataFrame, deliveries: DataFrame, other_days: Iterable[date] = ()
+) -> Iterator[dict[date, list[str]]]:
+    """Like `as_csv_files`, with a file for every delivery: per day received, in order, a location for each table.
+
+    Args:
+        other_days: Days to list even if nothing came.
+    """
+    targets = [spec.name for spec in TARGETS]
+    days = {row.received_date for row in deliveries.select("received_date").distinct().collect()}
+    delivered = files.where(F.col("target_table").isin(targets)).join(deliveries, "file_id")
+    with temporary_folder(files.sparkSession) as folder:
+        export_drops(delivered, lines, folder, under=["received_date", "delivery_no"])
+        yield {
+            day: [folder.make(f"target_table={target}/received_date={day}") for target in targets]
+            for day in sorted(days.union(other_days))
+        }

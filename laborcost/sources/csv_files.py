@@ -1,110 +1,102 @@
-"""Reading CSV drop files in the order in which they were sent.
+"""Reading CSV drop files, with the number of every line.
 
 A location is one file or a folder of any depth. Each file starts with its own header and has one record per
 line. Its drop date is the last YYYY-MM-DD in its path, or else the day it was last modified (UTC). The first
-number after that date is its `file_id`, which orders the files of a day; equal ids go by name. So
-`2025-01-08/raises_17.csv` and `drop_date=2025-01-08/file_id=17/part-0.txt` both work.
+number after that date is its `file_id`, which orders the files of a day. So `2025-01-08/raises_17.csv` and
+`drop_date=2025-01-08/file_id=17/sheets.txt` both work. Files with the same date and id continue each other, in the
+order of a folder `part=<number>` if they lie in one, and then by name.
+
+Spark's own readers tell neither a line's number nor a file's digest. Files are therefore cut into blocks of a fixed
+size, which tasks read twice: once to count and digest their lines, and once to hand them on with their numbers.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, date, datetime
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from laborcost.operators.csv_lines import LAYOUT, OK, check_headers
-from laborcost.operators.skew import join_lookup
-from laborcost.schemas import TableSpec
-from laborcost.sources.folders import cached
+from laborcost.sources.task_files import locate, ship_library
 
+# What the file system tells of a file. While these stay the same, the file is not opened again.
+LISTING = ["path", "size", "modified"]
 
-@dataclass(frozen=True)
-class CsvDelivery:
-    """Some CSV files, opened for one table.
+BLOCK_BYTES = 32 << 20
 
-    Attributes:
-        lines: Their lines without the headers: `drop_date`, `file_id`, `arrival_no`, the file's `path`,
-            `fingerprint` and layout, and `line_no` and `line`.
-        fingerprints: One per file. It changes when a file is written again under the same name.
-        refused: The path and header status of each file that does not fit the table.
-        first_day: The earliest of their drop dates.
-        last_arrival_no: The highest number given out.
-    """
+# Files with these endings are compressed, and can only be read from their start.
+_COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
 
-    lines: DataFrame
-    fingerprints: list[int]
-    refused: dict[str, str]
-    first_day: date
-    last_arrival_no: int
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """All lines under a location, as a batch or a stream, each with its file and the offset of its block."""
-    source = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")]
-    return reader.text(location, recursiveFileLookup=True).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.unix_seconds("_metadata.file_modification_time").alias("modified"),
-        F.xxhash64(*source).alias("fingerprint"),
-        F.col("_metadata.file_block_start").alias("offset"),
-    )
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 1 << 15
 
+_READ_BYTES = 1 << 20
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
-def without_files(text: DataFrame, fingerprints: Iterable[int]) -> DataFrame:
-    """Leave out the given files. Spark drops them from a batch scan without opening them."""
-    listed = ", ".join(f"{int(fingerprint)}L" for fingerprint in fingerprints)
-    return text.where(f"fingerprint NOT IN ({listed})") if listed else text
 
+def list_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """The `LISTING` of all files under a location that are not empty, as a batch or a stream. None is opened."""
+    files = reader.format("binaryFile").schema(_BINARY_FILES).load(location, recursiveFileLookup=True)
+    return files.select("path", "length", F.unix_millis("modificationTime")).toDF(*LISTING)
 
-@contextmanager
-def open_delivery(
-    text: DataFrame, spec: TableSpec, last_arrival_no: int = 0, numbered: bool = False
-) -> Iterator[CsvDelivery | None]:
-    """Number the lines from `scan_lines` in the order sent and attach their headers; None without any file.
 
-    Spark reads a large file in many blocks at once and in no fixed order. A first pass counts the lines of each
-    block, which tells every block where its numbers start. The scan is cached so that both passes see the same
-    blocks, even if the cluster changes size in between.
+def survey_files(listed: DataFrame, tasks: int) -> DataFrame:
+    """Read listed files in some number of tasks and add what they hold.
 
-    Args:
-        numbered: The files bring their own `arrival_no` as a first column, as `export_drops` can write them.
+    That is `drop_date`, `file_id`, `part`, a `digest` of the content, the `header_line`, the number of `lines` after
+    it, and the `blocks`, each with its `start`, `end` and `first_line_no`.
     """
-    marked = text.withColumns({"block": F.xxhash64("fingerprint", "offset"), "row": F.monotonically_increasing_id()})
-    with cached(marked):
-        blocks = _place_blocks(_summarise_blocks(marked), last_arrival_no)
-        if not blocks:
-            yield None
-            return
-        placed = text.sparkSession.createDataFrame(pa.Table.from_pylist(blocks))
-        if numbered:
-            placed = placed.withColumn("header_line", _after_first_field("header_line"))
-        checked = check_headers(placed.withColumn("target_table", F.lit(spec.name)), [spec])
-        layouts = checked.select("block", "drop_date", "file_id", "first_row", "first_line_no", "numbers_from", *LAYOUT)
-        lines = (
-            join_lookup(marked, layouts, "block", spread_by="row")
-            .withColumn("line_no", F.col("row") - F.col("first_row") + F.col("first_line_no"))
-            .where(F.col("line_no") > 1)
-            .withColumn("arrival_no", F.col("numbers_from") + F.col("line_no"))
-            .select("drop_date", "file_id", "arrival_no", "path", "fingerprint", *LAYOUT, "line_no", "line")
-        )
-        if numbered:
-            own_number = F.substring_index("line", ",", 1).cast("long")
-            lines = lines.withColumns({"arrival_no": own_number, "line": _after_first_field("line")})
-        yield CsvDelivery(
-            lines=lines,
-            fingerprints=sorted({block["fingerprint"] for block in blocks}),
-            refused=dict(checked.where(F.col("status") != OK).select("path", "status").collect()),
-            first_day=blocks[0]["drop_date"],
-            last_arrival_no=last_arrival_no + sum(block["lines"] for block in blocks),
+    ship_library(listed.sparkSession)
+    cut = _with_blocks(listed).repartition(tasks, "path", "start")
+    found = "drop_date date, file_id long, part long, digest string, lines long, header_line string"
+    surveyed = cut.mapInArrow(_survey_blocks, f"{cut.schema.toDDL()}, {found}")
+    first_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines") + 1
+    digests = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
+    return (
+        surveyed.withColumn("first_line_no", first_line_no)
+        .groupBy(*LISTING, "drop_date", "file_id", "part")
+        .agg(
+            F.sha2(F.array_join(digests, ""), 256).alias("digest"),
+            F.max("header_line").alias("header_line"),
+            F.greatest(F.sum("lines") - 1, F.lit(0)).alias("lines"),
+            F.collect_list(F.struct("start", "end", "first_line_no")).alias("blocks"),
         )
+    )
+
+
+def count_tasks(listed: DataFrame) -> int:
+    """How many tasks should read listed files: one per block, except that small files share one."""
+    share = F.least((F.col("size") + _OPENING_BYTES) / _READ_BYTES, F.lit(1.0))
+    return _with_blocks(listed).agg(F.ceil(F.sum(share))).first()[0] or 0
+
+
+def read_lines(files: DataFrame, tasks: int, *carried: str) -> DataFrame:
+    """Every `line` of surveyed files, with its `line_no`, 1 for the header, and some columns of its file.
+
+    The files are read at their `location`.
+    """
+    ship_library(files.sparkSession)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch.select(["location", "start", "end", "first_line_no"]).to_pylist()):
+                line_no = block.pop("first_line_no")
+                for lines in map(_lines, _read_block(**block)):
+                    numbered = batch.select(carried).take(np.full(len(lines), row))
+                    numbered = numbered.append_column("line_no", pa.array(line_no + np.arange(len(lines))))
+                    yield numbered.append_column("line", pa.array(lines, pa.string()))
+                    line_no += len(lines)
+
+    cut = files.select("location", F.inline("blocks"), *carried).repartition(max(tasks, 1), "location", "start")
+    return cut.mapInArrow(read, files.select(*carried).schema.add("line_no", "long").add("line", "string"))
 
 
 def place_in_feed(path: str, modified: int) -> tuple[date, int]:
@@ -117,35 +109,52 @@ def place_in_feed(path: str, modified: int) -> tuple[date, int]:
     return datetime.fromtimestamp(modified, UTC).date(), 0
 
 
-def _summarise_blocks(marked: DataFrame) -> list[Row]:
-    """One row per block of the scan, so no more than Spark already lists to plan it."""
-    first_line = F.min_by(F.struct("path", "modified", "fingerprint", "offset", "line"), "row")
-    summary = marked.groupBy("block").agg(
-        F.min("row").alias("first_row"), F.count("*").alias("lines"), first_line.alias("first")
-    )
-    return summary.select("block", "first_row", "lines", "first.*").collect()
-
-
-def _place_blocks(summaries: list[Row], last_arrival_no: int) -> list[dict]:
-    """Put the blocks in the order sent and work out where each one's line and arrival numbers start."""
-
-    def file_of(block: Row) -> tuple[date, int, str]:
-        return *place_in_feed(block.path, block.modified), block.path
-
-    placed = []
-    in_order = sorted(summaries, key=lambda block: (file_of(block), block.offset))
-    for (drop_date, file_id, _), blocks in groupby(in_order, file_of):
-        lines_before, header = 0, None
-        for block in blocks:
-            summary = block.asDict()
-            first_line = summary.pop("line")
-            header = first_line if header is None else header
-            position = {"first_line_no": lines_before + 1, "numbers_from": last_arrival_no}
-            placed.append({**summary, **position, "drop_date": drop_date, "file_id": file_id, "header_line": header})
-            lines_before += block.lines
-        last_arrival_no += lines_before
-    return placed
-
-
-def _after_first_field(name: str) -> Column:
-    return F.substr(name, F.instr(name, ",") + 1)
+def _with_blocks(listed: DataFrame) -> DataFrame:
+    """One row per block, with its `start` and `end` in the file. A compressed file is one block without an end."""
+    can_be_cut = ~F.col("path").rlike(_COMPRESSED)
+    last_byte = F.when(can_be_cut, F.col("size") - 1).otherwise(0)
+    blocks = listed.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(BLOCK_BYTES))))
+    return blocks.withColumn("end", F.when(can_be_cut, F.least(F.col("start") + BLOCK_BYTES, "size")))
+
+
+def _survey_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        path, modified, start, end = (block[name][0].as_py() for name in ("path", "modified", "start", "end"))
+        digest, count, header = hashlib.sha256(), 0, None
+        for content in _read_block(path, start, end):
+            lines = _lines(content)
+            if start == count == 0:
+                header = lines[0].removeprefix("\N{BOM}")
+            digest.update(content)
+            count += len(lines)
+        drop_date, file_id = place_in_feed(path, modified // 1000)
+        part = re.search(r"/part=([0-9]{1,18})/[^/]*$", path)
+        found = {
+            "drop_date": [drop_date],
+            "file_id": [file_id],
+            "part": [int(part.group(1)) if part else 0],
+            "digest": [digest.hexdigest()],
+            "lines": [count],
+            "header_line": pa.array([header], pa.string()),
+        }
+        yield pa.record_batch({**dict(zip(block.column_names, block.columns)), **found})
+
+
+def _read_block(location: str, start: int, end: int | None) -> Iterator[bytes]:
+    """The lines that start within a block, a few at a time and with their line ends."""
+    files, path = locate(location)
+    with files.open_input_stream(path) if end is None else files.open_input_file(path) as file:
+        stream, position = io.BufferedReader(file, _READ_BYTES), start
+        if start:
+            stream.seek(start - 1)
+            position += len(stream.readline()) - 1
+        while content := stream.read(_READ_BYTES if end is None else max(min(_READ_BYTES, end - position), 0)):
+            if not content.endswith(b"\n"):
+                content += stream.readline()
+            position += len(content)
+            yield content
+
+
+def _lines(content: bytes) -> list[str]:
+    text = content.decode(errors="replace").replace("\r\n", "\n").replace("\r", "\n")
+    return text.removesuffix("\n").split("\n")

@@ -151,15 +151,6 @@ def written(rows: DataFrame) -> Iterator[DataFrame]:
         yield saved(rows, folder.path("rows"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for as long as the block runs. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def saved(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute rows once, by default into shared scratch space, where they stay until the application ends."""
     location = location or scratch_folder(rows.sparkSession).path("rows")

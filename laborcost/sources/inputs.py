@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborcost.schemas import DROP_FILES, DROP_LINES, EMPLOYEES, TIMESHEETS, archive_schema, drop_schema
+from laborcost.schemas import (
+    DROP_FILES,
+    DROP_LINES,
+    EMPLOYEES,
+    FILE_DELIVERIES,
+    TIMESHEETS,
+    archive_schema,
+    drop_schema,
+)
 
 INPUT_SCHEMAS = {
     "employees": EMPLOYEES.schema,
@@ -19,6 +27,7 @@ INPUT_SCHEMAS = {
     "timesheet_drops": drop_schema(TIMESHEETS),
     "drop_files": DROP_FILES,
     "drop_lines": DROP_LINES,
+    "file_deliveries": FILE_DELIVERIES,
 }
 
 
@@ -51,3 +60,8 @@ def read_drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def read_csv_drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The files and the lines of the CSV drops that have not been applied yet."""
     return read_input(spark, data_dir, "drop_files"), read_input(spark, data_dir, "drop_lines")
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The files and the lines of the CSV drops, and the days on which the files came in."""
+    return *read_csv_drops(spark, data_dir), read_input(spark, data_dir, "file_deliveries")

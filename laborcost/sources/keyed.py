@@ -9,6 +9,7 @@ many.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,21 +22,20 @@ from laborcost.functions.columns import any_of, column, columns
 from laborcost.operators import changes
 from laborcost.operators.changes import BEFORE, NEW, RETAINED, STATUS, UNCHANGED, UPDATED, is_changed
 from laborcost.operators.dedup import keep_last
+from laborcost.operators.skew import fits_broadcast
 from laborcost.schemas import LONG, STRING, TableSpec, schema_of
+from laborcost.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from laborcost.sources.folders import Folder
 from laborcost.sources.tables import BASE, MAX_PARTS, Table, Version
 
 # Change sets are folded into the base once they take this share of its bytes; until then only into each other.
 FOLD_SHARE = 0.1
 
-# A table is bucketed by key from this size on. The most buckets is Spark's own limit.
-BUCKET_FROM_BYTES = 32 * 2**30
-BYTES_PER_BUCKET = 512 * 2**20
-_MOST_BUCKETS = 100_000
-
 # The kinds of row in a change set. A resent row only has a later position, so plain readers can pass it over.
 _KINDS = _ADDED, _REPLACED, _RESENT = "row_kind=added", "row_kind=replaced", "row_kind=resent"
-_WRITTEN_IN = "_written_in"
+
+# On the rows of a change set: the number of the version that added it.
+WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
@@ -56,17 +56,14 @@ class ChangeCounts:
 class KeyedTable(Table):
     """A table with one row per key. It reads as empty until it is first written.
 
-    Once a table is large, its next upsert rewrites the base bucketed by key. Reads and upserts then never shuffle
-    it again, even when the changed keys are too many to broadcast.
-
-    Args:
-        buckets: How many buckets to have, whatever the size. Left out, a bucketed table keeps its number.
+    Every base that it writes is bucketed by key, in as many buckets as its size then calls for. Reads and upserts
+    never shuffle such a base, even when the changed keys are too many to broadcast. An adopted base stays as it was
+    given until `compact` is called.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         super().__init__(spark, location, spec.stored_schema)
         self.spec = spec
-        self.buckets = buckets
 
     def read(self, version: Version | None = None) -> DataFrame:
         """One row per key, as of a version, by default the current one."""
@@ -76,26 +73,28 @@ class KeyedTable(Table):
         """Like `read`, with each row's position if the table is sequenced."""
         return self._read_with(version or self.latest(), _REPLACED, _RESENT)
 
-    def read_uncorrected(self, version: Version) -> DataFrame:
+    def read_uncorrected(self, version: Version, by_bucket: bool = False) -> DataFrame:
         """The rows without the replacements since the base was written: no join, and close enough to find hot keys."""
-        base, added = self._read_base(version), _folders(version, _ADDED)
+        base, added = self._read_base(version, by_bucket), _folders(version, _ADDED)
         return base.union(self.read_folders(added, self.spec.stored_schema)) if added else base
 
-    def adopt(self, location: str) -> None:
+    def adopt(self, location: str, **notes: Any) -> None:
         """Like `replace`, with existing Parquet data, which is not copied and only ever read."""
-        self._publish_base(replace(self.latest(), notes={}), Folder(self.spark, location).location)
+        self._publish_base(replace(self.latest(), notes={}), Folder(self.spark, location).location, **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole table. Earlier notes told what the earlier rows included, and go with them."""
-        current = self.latest()
-        base = self._write_base(rows.select(*columns(self.spec.columns)), current)
-        self._publish_base(replace(current, notes={}), base, buckets=self._buckets(current), **notes)
+        current, positions = self.latest(), [name for name in self.spec.sequence if name in rows.columns]
+        base, buckets = self._write_base(rows.select(*columns([*self.spec.columns, *positions])))
+        self._publish_base(replace(current, notes={}), base, buckets=buckets, **notes)
 
     def compare(self, drop: DataFrame, version: Version | None = None) -> DataFrame:
         """What a drop with one row per key would do to the table; see `changes.compare`."""
         version = version or self.latest()
-        is_laid_out_by_key = bool(version.notes.get("buckets") or _folders(version, _REPLACED, _RESENT))
-        return changes.compare(self.read_stored(version), drop, self.spec, narrow=is_laid_out_by_key)
+        changes.check_columns(self.spec, drop)
+        by_bucket = bool(version.notes.get("buckets")) and not fits_broadcast(drop.select(*columns(self.spec.key)))
+        stored = self._read_with(version, _REPLACED, _RESENT, by_bucket=by_bucket)
+        return changes.compare(stored, drop, self.spec, narrow=by_bucket or bool(_folders(version, _REPLACED, _RESENT)))
 
     def upsert(
         self, drop: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **notes: Any
@@ -107,8 +106,6 @@ class KeyedTable(Table):
         Args:
             combine: Turns the compared rows into those to store, where new values depend on `_before`.
         """
-        if self._buckets(self.latest()) != self.latest().notes.get("buckets"):
-            self.compact(fold_share=0)
         current, seen = self.latest(), Observation()
         compared = self.compare(drop, current)
         if combine:
@@ -120,7 +117,7 @@ class KeyedTable(Table):
             .when(_any_differs(self.spec.sequence), "resent")
         )
         to_write = compared.observe(seen, *_status_counts()).where(kind.isNotNull())
-        written = self.write_partitions(to_write.withColumn(_WRITTEN_IN, F.lit(number).cast(LONG)), {"row_kind": kind})
+        written = self.write_partitions(to_write.withColumn(WRITTEN_IN, F.lit(number).cast(LONG)), {"row_kind": kind})
 
         counts = ChangeCounts(**seen.get)
         if counts.changed:
@@ -129,7 +126,8 @@ class KeyedTable(Table):
             change_set = {f"{leaf}/{number}": folder for leaf, folder in written.items()}
             self.publish(current, self.spec.stored_schema, {**current.parts, **change_set}, **notes)
         if len(self.latest().parts) > MAX_PARTS:
-            self.compact()
+            is_adopted = BASE in current.parts and not current.notes.get("buckets")
+            self.compact(math.inf if is_adopted else FOLD_SHARE)
         return counts
 
     def merge(self, drop: DataFrame) -> tuple[DataFrame, ChangeCounts]:
@@ -139,8 +137,8 @@ class KeyedTable(Table):
         """
         current, seen = self.latest(), Observation()
         merged = changes.merge(self.read_stored(current), drop, self.spec)
-        base = self._write_base(merged, current, seen)
-        self._publish_base(current, base, buckets=self._buckets(current))
+        base, buckets = self._write_base(merged, seen)
+        self._publish_base(current, base, buckets=buckets, follows_raw_zone=False)
         return self.read_folders([base], merged.schema).drop(*self.spec.sequence), ChangeCounts(**seen.get)
 
     def changes_since(self, number: int, version: Version) -> DataFrame | None:
@@ -152,15 +150,15 @@ class KeyedTable(Table):
             return None
         later = [self.version(n) for n in range(number + 1, version.number + 1)]
         folders = [each.parts.get(f"{kind}/{each.number}") for each in later for kind in (_ADDED, _REPLACED)]
-        return self._read_changes([folder for folder in folders if folder]).where(is_changed()).drop(_WRITTEN_IN)
+        return self._read_changes([folder for folder in folders if folder]).where(is_changed())
 
     def compact(self, fold_share: float = FOLD_SHARE) -> None:
         """Publish the same rows in fewer folders. A `fold_share` of 0 always rewrites the base."""
         current, schema = self.latest(), self.spec.stored_schema
         base, changed_bytes = current.parts.get(BASE), sum(map(self.folder.size, _folders(current, *_KINDS)))
         if base is None or changed_bytes >= fold_share * self.folder.size(base):
-            folded = self._write_base(self.read_stored(current), current)
-            self.publish(current, schema, {BASE: folded}, buckets=self._buckets(current))
+            folded, buckets = self._write_base(self.read_stored(current))
+            self.publish(current, schema, {BASE: folded}, buckets=buckets)
         else:
             kinds = [kind for kind in _KINDS if _folders(current, kind)]
             parts = {f"{kind}/compacted": self.write(self._last_changes(_folders(current, kind))) for kind in kinds}
@@ -170,57 +168,36 @@ class KeyedTable(Table):
         number = current.number + 1
         self.publish(current, self.spec.stored_schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)
 
-    def _buckets(self, current: Version) -> int | None:
-        """The number of buckets that the next base is to have, if any."""
-        if chosen := self.buckets or current.notes.get("buckets"):
-            return chosen
-        size = sum(map(self.folder.size, current.parts.values()))
-        return min(size // BYTES_PER_BUCKET, _MOST_BUCKETS) if size >= BUCKET_FROM_BYTES else None
-
-    def _write_base(self, rows: DataFrame, current: Version, seen: Observation | None = None) -> str:
-        key, buckets = self.spec.key, self._buckets(current)
-        if buckets:
-            rows = rows.repartition(buckets, *columns(key))
-        if seen:
-            rows = rows.observe(seen, *_status_counts())
-        if not buckets:
-            return self.write(rows)
+    def _write_base(self, rows: DataFrame, seen: Observation | None = None) -> tuple[str, int]:
+        """Write rows into buckets. Spark leaves out the shuffle if they come straight from one by the same key."""
+        buckets, rows = bucket_count(rows), rows.repartition(*columns(self.spec.key))
         with self.new_data_folder() as folder:
-            bucketed = rows.write.bucketBy(buckets, *key).sortBy(*key)
-            bucketed.saveAsTable(_catalog_name(folder.name), format="parquet", path=folder.location)
-        return folder.name
+            write_bucketed(rows.observe(seen, *_status_counts()) if seen else rows, folder, self.spec.key, buckets)
+        return folder.name, buckets
 
-    def _read_with(self, version: Version, *kinds: str) -> DataFrame:
-        rows = self.read_uncorrected(version)
+    def _read_with(self, version: Version, *kinds: str, by_bucket: bool = False) -> DataFrame:
         if not (corrections := _folders(version, *kinds)):
-            return rows
-        key, all_columns = list(self.spec.key), columns(rows.columns)
-        untouched = rows.join(self._read_changes(corrections).select(*columns(key)), key, "left_anti")
+            return self.read_uncorrected(version, by_bucket)
+        key, all_columns = list(self.spec.key), columns(self.spec.stored_schema.names)
+        corrected = self._read_changes(corrections).select(*columns(key))
+        rows = self.read_uncorrected(version, by_bucket or not fits_broadcast(corrected))
+        untouched = rows.join(corrected, key, "left_anti")
         return untouched.select(*all_columns).union(self._last_changes(corrections).select(*all_columns))
 
-    def _read_base(self, version: Version) -> DataFrame:
+    def _read_base(self, version: Version, by_bucket: bool) -> DataFrame:
         base, buckets, schema = version.parts.get(BASE), version.notes.get("buckets"), self.spec.stored_schema
-        if not buckets:
-            return self.read_folders([base] if base else [], schema)
-        # Spark learns of buckets only through the catalog, and this session's may not know the folder yet.
-        name, key = _catalog_name(base), ", ".join(columns(self.spec.key))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :location",
-            args={"location": self.folder.path(base)},
-        )
-        rows = self.spark.table(name)
-        unset = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.position if f.name not in rows.columns}
-        return rows.withColumns(unset).select(*columns(schema.names))
+        if buckets and by_bucket:
+            return read_bucketed(self.spark, self.folder.path(base), schema, self.spec.key, buckets)
+        return self.read_folders([base] if base else [], schema)
 
     def _read_changes(self, folders: list[str]) -> DataFrame:
         schema = self.spec.stored_schema
-        extra = schema_of(**{BEFORE: schema, STATUS: STRING, _WRITTEN_IN: LONG})
+        extra = schema_of(**{BEFORE: schema, STATUS: STRING, WRITTEN_IN: LONG})
         return self.read_folders(folders, StructType(schema.fields + extra.fields))
 
     def _last_changes(self, folders: list[str]) -> DataFrame:
         rows = self._read_changes(folders)
-        return rows if len(folders) == 1 else keep_last(rows, self.spec.key, [_WRITTEN_IN])
+        return rows if len(folders) == 1 else keep_last(rows, self.spec.key, [WRITTEN_IN])
 
 
 def last_change(version: Version) -> int:
@@ -239,7 +216,3 @@ def _any_differs(names: tuple[str, ...]) -> Column:
 
 def _folders(version: Version, *kinds: str) -> list[str]:
     return [folder for name, folder in version.parts.items() if name.startswith(kinds)]
-
-
-def _catalog_name(folder: str) -> str:
-    return "laborcost_" + folder.replace("/", "_")

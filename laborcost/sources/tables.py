@@ -154,6 +154,11 @@ class Table:
         }
         self.folder.create_text(_version_file(content["number"]), json.dumps(content))
 
+    def annotate(self, **notes: Any) -> None:
+        """Publish the same rows with other notes."""
+        current = self.latest()
+        self.publish(current, current.schema, current.parts, **notes)
+
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that none of the last `keep` versions needs. They may be deleted while no job runs."""
         last = self.latest().number

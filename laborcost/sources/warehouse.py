@@ -1,6 +1,6 @@
 """The tables that the jobs maintain, under one root folder.
 
-    raw/         drops as they were received, and typed staging tables
+    raw/         opening states, files as they were received, and typed staging tables
     clean/       employees and timesheets, one row per key
     mart/        the cost table and other published results
     quarantine/  rows and lines that could not be applied, with the reason
@@ -8,8 +8,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,14 +20,14 @@ from laborcost.schemas import DROP_POSITION, EMPLOYEES, TIMESHEETS, TableSpec, s
 from laborcost.sources.folders import Folder, scratch_folder
 from laborcost.sources.inputs import input_path
 from laborcost.sources.keyed import KeyedTable
-from laborcost.sources.tables import Table
+from laborcost.sources.landing import LandedFiles
+from laborcost.sources.tables import BASE, Table
 
 
 class Warehouse:
     """Where the jobs keep their tables, what these are called and how they are keyed.
 
     Args:
-        buckets: How many buckets the timesheets have. By default that follows from their size; see `KeyedTable`.
         sequenced: Keep on every clean row the `drop_date` and `arrival_no` of the drop row that last set it,
             so that drops may be applied in any order. The streams need this. Tables written that way stay so.
     """
@@ -40,18 +42,17 @@ class Warehouse:
         cost_table: str = "branch_month_cost",
         employees_key: Sequence[str] = EMPLOYEES.key,
         timesheets_key: Sequence[str] = TIMESHEETS.key,
-        buckets: int | None = None,
         sequenced: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.buckets = buckets
         employees = replace(EMPLOYEES, name=employees_table, key=tuple(employees_key))
         timesheets = replace(TIMESHEETS, name=timesheets_table, key=tuple(timesheets_key))
-        self.employees = self._clean_table(employees, None, sequenced)
-        self.timesheets = self._clean_table(timesheets, buckets, sequenced)
+        self.employees = self._clean_table(employees, sequenced)
+        self.timesheets = self._clean_table(timesheets, sequenced)
         self.cost = self.table("mart", cost_table)
         self.cost_history = self.table("mart", f"{cost_table}_history")
+        self.work_totals = self.table("mart", f"{cost_table}_work")
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None, *, sequenced: bool = False) -> Warehouse:
@@ -61,38 +62,72 @@ class Warehouse:
             warehouse.adopt(data_dir)
         return warehouse
 
-    def adopt(self, data_dir: str) -> None:
-        """Make the employees and timesheets of a data folder the clean tables. They are not copied or changed."""
-        self.employees.adopt(input_path(data_dir, EMPLOYEES.name))
-        self.timesheets.adopt(input_path(data_dir, TIMESHEETS.name))
+    def adopt(self, data_dir: str, keep_copy: bool = False) -> None:
+        """Make the employees and timesheets of a data folder the clean tables and the raw zone's opening state.
+
+        They are never changed. Unless `keep_copy` asks for a copy in the raw zone, they are read where they lie.
+        """
+        for table, name in ((self.employees, EMPLOYEES.name), (self.timesheets, TIMESHEETS.name)):
+            opening, schema = self.opening_state(table), table.spec.schema
+            rows = Folder(self.spark, input_path(data_dir, name)).location
+            if keep_copy:
+                rows = opening.write(opening.read_folders([rows], schema))
+            opening.publish(opening.latest(), schema, {BASE: rows})
+            table.adopt(opening.folder.path(rows), follows_raw_zone=True)
 
     def read_clean(self) -> tuple[DataFrame, DataFrame]:
         """The current employees and timesheets, as the reports take them."""
         return self.employees.read(), self.timesheets.read()
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL on the current tables, written as `{employees}`, `{timesheets}` and, once built, `{cost}`."""
-        cost = {"cost": self.cost.read()} if self.cost.exists() else {}
-        return self.spark.sql(query, employees=self.employees.read(), timesheets=self.timesheets.read(), **cost)
+        """Run Spark SQL on the current tables, written as `{employees}`, `{timesheets}` and, once built, `{cost}`.
+
+        Any other braces stand for themselves.
+        """
+        tables = {"employees": self.employees, "timesheets": self.timesheets, "cost": self.cost}
+        named = {name: table.read() for name, table in tables.items() if f"{{{name}}}" in query}
+        placeholder_or_brace = r"(\{(?:employees|timesheets|cost)\})|[{}]"
+        escaped = re.sub(placeholder_or_brace, lambda found: found.group(1) or 2 * found.group(), query)
+        return self.spark.sql(escaped, **named) if named else self.spark.sql(query)
 
     def table(self, zone: str, name: str, schema: StructType | None = None) -> Table:
         """Any table in one of the zones."""
         return Table(self.spark, self.folder.path(f"{zone}/{name}"), schema)
 
-    def keyed(self, zone: str, spec: TableSpec, buckets: int | None = None) -> KeyedTable:
+    def keyed(self, zone: str, spec: TableSpec) -> KeyedTable:
         """Any table with one row per key in one of the zones."""
-        return KeyedTable(self.spark, self.folder.path(f"{zone}/{spec.name}"), spec, buckets)
+        return KeyedTable(self.spark, self.folder.path(f"{zone}/{spec.name}"), spec)
+
+    def opening_state(self, table: KeyedTable) -> Table:
+        """The rows that a clean table had before its first drop; none unless it was adopted."""
+        return self.table("raw", f"{table.spec.name}_opening", table.spec.schema)
+
+    def landed_files(self, table: KeyedTable) -> LandedFiles:
+        """The unchanged copies of the CSV files received for a clean table."""
+        return LandedFiles(self.spark, self.folder.path(f"raw/{table.spec.name}_files"))
 
     def staging(self, table: KeyedTable) -> Table:
-        """The typed rows of the CSV files loaded for a clean table."""
+        """The usable rows of the files and drops loaded for a clean table, typed."""
         return self.table("raw", f"{table.spec.name}_staging", staging_schema(table.spec))
 
+    def withdrawn_days(self) -> list[date]:
+        """The drop dates whose rows stay in the raw zone but are no longer to be applied."""
+        return [date.fromisoformat(day) for day in self._withdrawals().latest().notes.get("days", [])]
+
+    def mark_withdrawn(self, day: date) -> None:
+        """Add a drop date to `withdrawn_days`."""
+        if day not in (days := self.withdrawn_days()):
+            self._withdrawals().annotate(days=[each.isoformat() for each in [*days, day]])
+
     def quarantine(self, table: KeyedTable, feed: str) -> Table:
         """What one feed of a clean table, such as 'csv' or 'drops', delivered in vain."""
         return self.table("quarantine", f"{table.spec.name}_{feed}")
 
-    def _clean_table(self, spec: TableSpec, buckets: int | None, sequenced: bool) -> KeyedTable:
+    def _withdrawals(self) -> Table:
+        return self.table("raw", "withdrawals", StructType())
+
+    def _clean_table(self, spec: TableSpec, sequenced: bool) -> KeyedTable:
         published = self.table("clean", spec.name, spec.schema).latest().schema
         if sequenced or set(DROP_POSITION.names) <= set(published.names):
             spec = replace(spec, position=DROP_POSITION)
-        return self.keyed("clean", spec, buckets)
+        return self.keyed("clean", spec)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from laborcost.operators.changes import STATUS, UPDATED, compare_in_sequence, differs, is_changed
+from laborcost.operators.changes import STATUS, UPDATED, compare_in_sequence, differs, is_changed, overtaken_rows
 from laborcost.plans.ingest import ingest_drops
-from laborcost.schemas import DATE, EMPLOYEES, LONG, STRING, TableSpec, schema_of
+from laborcost.plans.quarantine import set_aside
+from laborcost.schemas import DATE, DROP_POSITION, EMPLOYEES, LONG, STRING, TableSpec, schema_of
 from laborcost.sources.inputs import read_input
 from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
@@ -19,6 +21,8 @@ from laborcost.streaming.batches import start_batches
 from laborcost.streaming.replay import replay_rows
 from laborcost.streaming.upserts import drop_stream
 
+log = logging.getLogger(__name__)
+
 FEED_SCHEMA = StructType(
     schema_of(arrival_no=LONG, drop_date=DATE).fields
     + EMPLOYEES.schema.fields
@@ -31,6 +35,11 @@ def employee_feed(warehouse: Warehouse) -> Table:
     return warehouse.table("mart", "employee_changes", FEED_SCHEMA)
 
 
+def out_of_order_rows(warehouse: Warehouse) -> Table:
+    """The quarantine for rows that came after a later row of their employee, and so have no place in the feed."""
+    return warehouse.quarantine(warehouse.employees, "feed")
+
+
 def real_changes(known: DataFrame, drops: DataFrame, spec: TableSpec) -> DataFrame:
     """The drop rows that differ from what was known just before them, with the names of the columns that do.
 
@@ -46,13 +55,20 @@ def start_employee_feed(warehouse: Warehouse, inbox: str, every: str | None = No
     """Append the real changes in each batch of employee drops to the feed, then apply the batch to the employees.
 
     The feed notes the last batch that it holds, so a batch repeated after a failure is not appended twice.
-    Files must arrive in order: a row older than what is already known of its employee is passed over.
+    Files should arrive in order. A row older than what is already known of its employee is counted and goes to
+    `out_of_order_rows`, unless the feed has had that very row before.
     """
     feed, employees = employee_feed(warehouse), warehouse.employees
+    seen = warehouse.table("raw", "employee_feed_positions", DROP_POSITION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > feed.latest().notes.get("batch", -1):
-            feed.append(real_changes(employees.read_stored(), batch, employees.spec), batch=batch_id)
+            known = employees.read_stored()
+            late = overtaken_rows(known, batch, employees.spec).join(seen.read(), DROP_POSITION.names, "left_anti")
+            if count := set_aside(out_of_order_rows(warehouse), late.withColumn("reason", F.lit("out_of_order"))):
+                log.warning("%d employee rows came out of order and are quarantined instead of fed", count)
+            seen.append(batch.select(*DROP_POSITION.names))
+            feed.append(real_changes(known, batch, employees.spec), batch=batch_id)
         ingest_drops(warehouse, employees, batch)
 
     return start_batches(drop_stream(employees, inbox), handle, feed, "drops", every)

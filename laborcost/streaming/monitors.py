@@ -61,7 +61,7 @@ def start_daily_hours(warehouse: Warehouse, inbox: str, every: str | None = None
     Each batch updates what every sheet has booked. The totals then take over the change sets that they have not
     seen, old versions negative, so a failure between the two steps loses and doubles nothing.
     """
-    booked, totals = warehouse.keyed("mart", BOOKED_SHEETS, warehouse.buckets), warehouse.keyed("mart", DAILY_HOURS)
+    booked, totals = warehouse.keyed("mart", BOOKED_SHEETS), warehouse.keyed("mart", DAILY_HOURS)
 
     def handle(batch: DataFrame, _: int) -> None:
         rows = _with_employee(with_minutes(batch), warehouse)

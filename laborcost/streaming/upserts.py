@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import refresh_cost
-from laborcost.plans.csv_ingest import apply_staged, load_lines
+from laborcost.plans.csv_ingest import load_files
 from laborcost.plans.ingest import ingest_both, ingest_drops
+from laborcost.plans.staging import apply_staged
 from laborcost.schemas import EMPLOYEES, TIMESHEETS, drop_schema
-from laborcost.sources.csv_files import scan_lines
+from laborcost.sources.csv_files import list_files
 from laborcost.sources.inputs import read_csv_drops, read_drops, read_input
 from laborcost.sources.keyed import KeyedTable
 from laborcost.sources.warehouse import Warehouse
@@ -42,17 +43,17 @@ def start_timesheet_upserts(warehouse: Warehouse, inbox: str, every: str | None
 
 
 def start_csv_upserts(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Watch a folder for timesheet CSV files and apply each once, by its own header.
+    """Watch a folder for timesheet CSV files and land and apply each once, by its own header.
 
     Refused files and rejected lines go to quarantine without stopping the stream.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        load_lines(warehouse, warehouse.timesheets, batch)
+        load_files(warehouse, warehouse.timesheets, batch)
         apply_staged(warehouse, warehouse.timesheets)
 
-    lines = scan_lines(file_watcher(warehouse.spark), inbox)
-    return start_batches(lines, handle, warehouse.timesheets, "csv", every)
+    files = list_files(file_watcher(warehouse.spark), inbox)
+    return start_batches(files, handle, warehouse.timesheets, "csv", every)
 
 
 def start_cost_updates(

@@ -39,6 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "timesheet_drops": pick.drops(pick.resends(timesheets, pick.sheet, SHEET_IDS[-300:], 900), days=(1, 3, 4, 5)),
         "drop_files": files,
         "drop_lines": lines,
+        "file_deliveries": pick.deliveries([file_id for file_id, *_ in files]),
     }
 
 
@@ -99,6 +100,12 @@ class _Picker(Random):
             lines.append((number, [*file_ids, unlisted][index], self.line(*layouts[index % len(layouts)])))
         return files, lines
 
+    def deliveries(self, file_ids: list[int]) -> list[tuple]:
+        """All files but one come, on days that ignore their own dates; some come twice, and one is not listed."""
+        sent = [*file_ids[:4], *file_ids[5:], *self.sample(file_ids[5:], 6), 999]
+        days = [date(2025, 1, self.choice([2, 5, 8])) for _ in sent]
+        return list(zip(self.arrivals(len(sent)), sent, days))
+
     def line(self, spec, names: list[str]) -> str | None:
         row = self.employee(self.key(range(10, 200))) if spec is EMPLOYEES else self.sheet(self.key(SHEET_IDS[-300:]))
         values = dict(zip(spec.csv_columns, row))

@@ -8,7 +8,17 @@ import pytest
 
 from laborcost.estimates import sql as estimate_sql
 from laborcost.estimates import typical_shift
-from laborcost.plans import cost_history, cost_table, csv_ingest, daily, full_snapshot, ingest, quarantine, raw_archive
+from laborcost.plans import (
+    cost_history,
+    cost_table,
+    csv_ingest,
+    daily,
+    full_snapshot,
+    ingest,
+    quarantine,
+    raw_archive,
+    recovery,
+)
 from laborcost.plans import sql as plan_sql
 from laborcost.reports import archive, cost_analysis, cost_variants, drops, history, hours, payroll, quality
 from laborcost.reports import sql as report_sql
@@ -17,6 +27,11 @@ from laborcost.streaming import sql as stream_sql
 from tests.support import assert_matches_sql, settings, shared_data
 
 STATEMENTS = {
+    daily.run_write_modes: plan_sql.OVERWRITTEN_THEN_APPENDED_SQL,
+    daily.run_user_mart: plan_sql.STAFFING_BY_HOUR_SQL,
+    daily.run_late_files: plan_sql.ROWS_AFTER_DELIVERIES_SQL,
+    recovery.run_restore_from_landed_files: plan_sql.COST_OF_LANDED_FILES_SQL,
+    recovery.run_withdraw_day: plan_sql.REPAIRED_ROWS_SQL,
     cost_table.run_branch_month_cost: plan_sql.BRANCH_MONTH_COST_SQL,
     full_snapshot.run_full_snapshot: plan_sql.ARCHIVE_COST_SQL,
     full_snapshot.run_full_snapshot_from_csv: plan_sql.COST_OF_CSV_ALONE_SQL,
@@ -92,7 +107,8 @@ AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.sess
 def outcomes(request, spark):
     """A data folder, and the outcome on it of each selected query. Small jobs mostly wait, so several run at once."""
     data_dir = shared_data("sf0.01") if request.param == "shared" else request.getfixturevalue(f"{request.param}_data")
-    selected = {item.callspec.params["query"] for item in request.session.items if "outcomes" in item.fixturenames}
+    items = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in items)
     with settings(spark, AS_ON_A_CLUSTER if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
         return data_dir, {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from laborcost.cli import main
+from laborcost.plans.cost_history import history_by_day
 from laborcost.plans.sql import COST_AFTER_DROPS_SQL, COST_HISTORY_SQL, RESTORED_COST_SQL
 from laborcost.reports.sql import COST_TREND_SQL
 from laborcost.sources.inputs import read_drops
@@ -36,20 +37,40 @@ def test_a_first_load_is_followed_by_appended_days_and_queried_with_sql(spark, w
     for day, salary in ((3, 1600), (4, 1600), (5, 2400)):
         write_csv(tmp_path / f"staff/2025-01-0{day}.csv", "employee_id,salary", f"1,{salary}")
         run(warehouse, "append-csv", *files)
-    assert_rows(warehouse.cost_history.read()["drop_date", "cost_per_hour"], [("2025-01-03", 200), ("2025-01-05", 300)])
+    assert_rows(history_by_day(warehouse)["drop_date", "cost_per_hour"], [("2025-01-03", 200), ("2025-01-05", 300)])
 
     query = write_csv(tmp_path / "own.sql", "SELECT salary FROM {employees} JOIN {timesheets} USING (employee_id)")
     run(warehouse, "sql", query, "--output", tmp_path / "out")
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2400,)])
 
 
+def test_daily_results_a_withdrawal_and_a_restore(spark, warehouse, tmp_path, capsys, caplog):
+    write_csv(tmp_path / "staff/2025-01-01.csv", "employee_id,branch_id,salary,join_date", "1,3,800,2024-01-01")
+    write_csv(tmp_path / "staff/2025-01-02.csv", "employee_id,salary", "1,8000")
+    write_csv(tmp_path / "sheets/2025-01-01.csv", "timesheet_id,employee_id,date", "10,1,2024-12-30")
+    query = write_csv(tmp_path / "payroll.sql", "SELECT sum(salary) AS payroll FROM {employees}")
+    files = ["--employees-csv", tmp_path / "staff", "--timesheets-csv", tmp_path / "sheets"]
+    run(warehouse, "daily", *files, "--run-date", "2025-01-02", "--mode", "overwrite", "--mart-query", query)
+    assert_rows(history_by_day(warehouse), [("2025-01-02", 3, 2024, 12, 8000, 8.0, 1000.0)])
+    run(warehouse, "result", "payroll")
+    assert "8000" in capsys.readouterr().out
+
+    run(warehouse, "withdraw", "2025-01-02")
+    assert "reverted" in capsys.readouterr().out
+    warehouse.employees.upsert(spark.sql("SELECT 1L AS employee_id, 5L AS salary"))
+    run(warehouse, "cost")
+    assert "have changed since" in caplog.text
+    run(warehouse, "restore")
+    assert_rows(warehouse.cost.read(), [(3, 2024, 12, 800, 8.0, 100.0)])
+
+
 def test_any_report_can_be_tried_on_a_data_folder(spark, tmp_path, awkward_data):
     main(["try", "cost_trend", "--data", awkward_data, "--output", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), COST_TREND_SQL, awkward_data)
 
 
 def test_restoring_to_a_day(warehouse, awkward_data):
-    run(warehouse, "rebuild", "--data", awkward_data, "--as-of", "2024-06-30", "--buckets", 4)
+    run(warehouse, "rebuild", "--data", awkward_data, "--as-of", "2024-06-30")
     assert_matches_sql(warehouse.cost.read(), RESTORED_COST_SQL, awkward_data)
 
 
@@ -58,14 +79,14 @@ def test_adopted_tables_can_be_reported_on_and_appended_to(spark, warehouse, tmp
     run(warehouse, "report", "cost_trend", "--output", tmp_path / "trend")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "trend")), COST_TREND_SQL, awkward_data)
     run(warehouse, "append", "--data", awkward_data)
-    assert_matches_sql(warehouse.cost_history.read(), COST_HISTORY_SQL, awkward_data)
+    assert_matches_sql(history_by_day(warehouse), COST_HISTORY_SQL, awkward_data)
 
 
 def test_compacting_between_runs_of_a_stream_keeps_what_it_knows_of_row_order(spark, warehouse, tmp_path, awkward_data):
     run(warehouse, "adopt", "--data", awkward_data)
     inboxes = [tmp_path / "employees", tmp_path / "timesheets"]
     for days in ("drop_date > '2025-01-02'", "drop_date <= '2025-01-02'"):
-        run(warehouse, "compact", "--buckets", 4)
+        run(warehouse, "compact")
         for drops, inbox in zip(read_drops(spark, awkward_data), inboxes):
             drops.where(days).write.mode("append").parquet(str(inbox))
         run(warehouse, "stream", "--employee-inbox", inboxes[0], "--timesheet-inbox", inboxes[1])

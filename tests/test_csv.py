@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laborcost import TableSpec
+from laborcost.plans import csv_ingest
 from laborcost.plans.csv_ingest import LoadReport, ingest_csv, load_csv
 from laborcost.plans.quarantine import quarantine_csv_lines
 from laborcost.plans.raw_archive import archive_inventory, archived_drops, land_drops
 from laborcost.schemas import DROP_FILES, DROP_LINES, SchemaMismatch
-from laborcost.sources.csv_export import export_drops
+from laborcost.sources import csv_export, csv_files
+from laborcost.sources.csv_export import as_csv_files, export_drops
 from laborcost.sources.csv_files import place_in_feed
 from laborcost.sources.folders import Folder
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.keyed import ChangeCounts
-from tests.support import assert_rows, files_under, frame, rows_of, settings, shared_data, write_csv
+from tests.support import assert_rows, files_under, frame, rows_of, shared_data, stopping_at, write_csv
 
 FULL_HEADER = '"employee_id","branch_id","salary","join_date","resign_date"'
 
@@ -58,9 +60,9 @@ def test_files_are_read_by_their_own_headers_and_omitted_columns_keep_their_valu
 def test_refused_files_and_bad_lines_are_quarantined_with_their_place_and_text(warehouse, inbox):
     write_csv(inbox / "2025-01-01/1.csv", "employee_id,salary", "1,12.5", "", " ,7", "employee_id,salary", "2,20", "3")
     write_csv(inbox / "2025-01-01/2.csv", "employee_id,remark", "4,hello")
+    write_csv(inbox / "2025-01-01/3.csv", "5,50")
 
-    report = load_csv(warehouse, warehouse.employees, str(inbox))
-    assert (report.files, report.quarantined, list(report.refused.values())) == (2, 5, ["unknown_column"])
+    assert load_csv(warehouse, warehouse.employees, str(inbox)) == LoadReport(files=3, refused=2, quarantined=7)
     assert_rows(
         warehouse.quarantine(warehouse.employees, "csv").read().select("file_id", "line_no", "reason", "line"),
         [
@@ -68,20 +70,21 @@ def test_refused_files_and_bad_lines_are_quarantined_with_their_place_and_text(w
             (1, 4, "null_key", " ,7"),
             (1, 5, "malformed", "employee_id,salary"),
             (1, 7, "malformed", "3"),
+            (2, 1, "unknown_column", "employee_id,remark"),
             (2, 2, "bad_file", "4,hello"),
+            (3, 1, "no_key", "5,50"),
         ],
     )
     assert_rows(warehouse.staging(warehouse.employees).read().select("employee_id", "salary"), [(2, 20)])
 
 
-def test_lines_keep_their_order_when_a_file_is_read_in_many_blocks(spark, warehouse, inbox):
+def test_lines_keep_their_order_when_a_file_is_read_in_many_blocks(warehouse, inbox, monkeypatch):
     write_csv(inbox / "2025-01-01/1.csv", "employee_id,salary", *[f"{n % 7},{n}" for n in range(300)])
     write_csv(inbox / "2025-01-01/2.csv", "salary,employee_id", *[f"{n},{n % 7}" for n in range(300, 3000)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        load_csv(warehouse, warehouse.employees, str(inbox))
-    staged = rows_of(warehouse.staging(warehouse.employees).read().select("arrival_no", "salary"))
-    assert [salary for _, salary in staged] == list(range(3000))
-    assert len({number for number, _ in staged}) == 3000
+    monkeypatch.setattr(csv_files, "BLOCK_BYTES", 1000)
+    load_csv(warehouse, warehouse.employees, str(inbox))
+    staged = warehouse.staging(warehouse.employees).read().select("file_id", "arrival_no", "salary")
+    assert_rows(staged, [(1, n + 1, n) if n < 300 else (2, n - 299, n) for n in range(3000)])
 
 
 def test_compressed_files_and_windows_conventions_are_read(warehouse, inbox):
@@ -105,8 +108,32 @@ def test_a_loaded_file_is_not_even_opened_again(warehouse, inbox, tmp_path):
     assert files_under(tmp_path / "warehouse") == tables
 
 
+def test_a_touched_or_copied_file_adds_nothing_but_the_same_content_on_another_day_loads(warehouse, inbox, tmp_path):
+    table, lines = warehouse.employees, ["employee_id,salary\r", "1,10\r", "2,x"]
+    original = write_csv(inbox / "2025-01-01/1.csv", *lines)
+    assert load_csv(warehouse, table, str(inbox), date(2025, 1, 4)) == LoadReport(files=1, quarantined=1)
+    os.utime(original, (0, 86_400))
+    write_csv(inbox / "again/2025-01-01/1 (copy).csv", *lines)
+    assert load_csv(warehouse, table, str(inbox)) == LoadReport()
+    assert (warehouse.staging(table).read().count(), warehouse.quarantine(table, "csv").read().count()) == (1, 1)
+
+    (landed,) = tmp_path.glob("warehouse/raw/employees_files/drop_date=*/*/*")
+    assert landed.read_bytes() == original.read_bytes()
+    assert landed.parts[-3:-1] == ("drop_date=2025-01-01", "received=2025-01-04")
+    write_csv(inbox / "2025-01-02/1.csv", *lines)
+    assert load_csv(warehouse, table, str(inbox)) == LoadReport(files=1, quarantined=1)
+
+
+def test_a_file_that_was_landed_but_not_staged_is_staged_from_its_copy(warehouse, inbox):
+    sent = write_csv(inbox / "2025-01-01/1.csv", "employee_id,salary", "1,10")
+    with stopping_at(csv_ingest, "parse_files"):
+        load_csv(warehouse, warehouse.employees, str(inbox))
+    sent.unlink()
+    assert ingest_csv(warehouse, warehouse.employees, str(inbox)).counts == ChangeCounts(new=1)
+
+
 def test_a_file_written_again_under_its_name_is_a_new_drop(warehouse, inbox):
-    for salary in (10, 200):
+    for salary in (10, 200, 10):
         path = write_csv(inbox / "employees.csv", "employee_id,salary", "1,5", f"1,{salary}")
         ingest_csv(warehouse, warehouse.employees, str(path))
         assert_rows(warehouse.employees.read().select("salary"), [(salary,)])
@@ -132,7 +159,8 @@ def test_any_keyed_table_can_be_loaded_from_csv(warehouse, inbox):
     columns = StructType.fromDDL("code string, city string, rent double")
     branches = warehouse.keyed("clean", TableSpec("branches", columns, ("code",)))
     write_csv(inbox / "branches.csv", "city,code,rent", '"Port ""Royal"", East",PR,1.5', "Lakeside,LS,much")
-    assert ingest_csv(warehouse, branches, str(inbox)).quarantined == 1
+    write_csv(inbox / "runs on.csv", "code,city", 'UP,"Upper', 'Town,West"')
+    assert ingest_csv(warehouse, branches, str(inbox)).quarantined == 3
     assert_rows(branches.read(), [("PR", 'Port "Royal", East', 1.5)])
 
 
@@ -154,18 +182,24 @@ def test_exported_files_lose_the_same_lines_as_their_tables(spark, warehouse, in
     found = []
     for table in (warehouse.employees, warehouse.timesheets):
         load_csv(warehouse, table, folder.path(f"target_table={table.spec.name}"))
-        found += rows_of(warehouse.quarantine(table, "csv").read().select("file_id", "reason", "line"))
+        records = warehouse.quarantine(table, "csv").read().where("line_no > 1")
+        found += rows_of(records.select("file_id", "reason", "line"))
     assert_rows(quarantine.read().drop("arrival_no"), found)
 
 
-def test_a_large_file_is_exported_in_pieces_that_each_have_the_header(spark, inbox):
+def test_a_large_file_is_exported_in_parts_that_load_as_one_file_and_only_once(spark, warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(csv_export, "LINES_PER_PART", 170)
     files = frame(spark, DROP_FILES, [(1, "2025-01-01", "employees", "employee_id")])
     lines = frame(spark, DROP_LINES, [(n * 10**12, 1, str(n)) for n in reversed(range(2000))])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export_drops(files, lines, Folder(spark, str(inbox)))
-    pieces = [path.read_text().splitlines() for path in sorted(inbox.rglob("part-*"))]
-    assert len(pieces) > 1 and all(piece[0] == "employee_id" for piece in pieces)
-    assert [int(line) for piece in pieces for line in piece[1:]] == list(range(2000))
+    export_drops(files, lines, Folder(spark, str(inbox)))
+    parts = [path.read_text().splitlines() for path in inbox.rglob("part-*")]
+    assert len(parts) == 12 and all(part[0] == "employee_id" for part in parts)
+
+    table = warehouse.employees
+    load_csv(warehouse, table, str(inbox))
+    with as_csv_files(files, lines.repartition(3), [table.spec]) as (again,):
+        assert load_csv(warehouse, table, again) == LoadReport()
+    assert_rows(warehouse.staging(table).read().select("arrival_no", "employee_id"), enumerate(range(2000), 1))
 
 
 def test_the_raw_archive_gives_back_every_listed_file_and_line(spark, warehouse, awkward_data):

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from laborcost import EMPLOYEES, TIMESHEETS, HoursPolicy, Warehouse, branch_month_cost
 from laborcost.plans import cost_history, daily
-from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv
+from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv, history_by_day
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
 from laborcost.plans.daily import daily_increment, daily_increment_from_drops
 from laborcost.plans.full_snapshot import full_snapshot
 from laborcost.plans.ingest import ingest_both, ingest_drops, merge_export, merge_into_any_table
+from laborcost.plans.results import CostHistory, UserMart, WriteMode
 from laborcost.plans.sql import COST_AFTER_DROPS_SQL, COST_HISTORY_SQL, TIMESHEETS_AFTER_DROPS_SQL
-from laborcost.schemas import SchemaMismatch
+from laborcost.schemas import SchemaMismatch, drop_schema
 from laborcost.sources.inputs import read_drops, read_input
 from laborcost.sources.keyed import ChangeCounts
 from tests.support import (
@@ -144,8 +147,24 @@ def test_a_cost_table_built_from_other_tables_is_stale(spark, two_branches):
     assert refresh_cost(other) == Refresh.FULL
 
 
-def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data):
-    policy = HoursPolicy(merge_days=True, daily_cap=480)
+def test_a_raise_a_transfer_and_a_corrected_sheet_are_refreshed_without_the_stored_sheets(spark, warehouse, tmp_path):
+    employees = [(n, n, 800, "2024-01-01", None) for n in (1, 2, 3)]
+    sheets = [(n, n, "2024-01-05", None, None) for n in (1, 2, 3)]
+    warehouse.adopt(write_data_folder(tmp_path / "given", employees=employees, timesheets=sheets))
+    refresh_cost(warehouse)
+    warehouse.employees.upsert(
+        frame(spark, "employee_id long, branch_id long, salary long", [(1, 1, 900), (2, 3, 800)])
+    )
+    warehouse.timesheets.upsert(frame(spark, TIMESHEETS.schema, [(3, 3, "2024-01-05", "08:00:00", "10:00:00")]))
+
+    # Made-up damage: any attempt to read the stored sheets now fails.
+    (tmp_path / "given/timesheets.parquet").write_text("not Parquet")
+    assert refresh_cost(warehouse) == Refresh.PARTIAL
+    assert_rows(warehouse.cost.read(), [(1, 2024, 1, 900, 8.0, 112.5), (3, 2024, 1, 1600, 10.0, 160.0)])
+
+
+@pytest.mark.parametrize("policy", [HoursPolicy(credit_overnight=True), HoursPolicy(merge_days=True, daily_cap=480)])
+def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data, policy):
     warehouse.adopt(awkward_data)
     rebuild_cost(warehouse, policy)
     for day in ("2025-01-02", "2025-01-04", "2025-01-05"):
@@ -157,12 +176,12 @@ def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, a
 def test_append_mode_in_several_runs_with_a_failure_equals_one_run(spark, warehouse, tmp_path, awkward_data):
     drops = read_drops(spark, awkward_data)
     warehouse.adopt(awkward_data)
-    with stopping_at(cost_history, "ingest_drops"):
+    with stopping_at(cost_history, "refresh_cost"):
         append_daily_cost(warehouse, *[rows.where("drop_date <= '2025-01-02'") for rows in drops])
     early_days = files_under(tmp_path / "warehouse/mart")
 
     append_daily_cost(warehouse, *drops)
-    assert_matches_sql(warehouse.cost_history.read(), COST_HISTORY_SQL, awkward_data)
+    assert_matches_sql(history_by_day(warehouse), COST_HISTORY_SQL, awkward_data)
     assert_matches_sql(warehouse.timesheets.read(), TIMESHEETS_AFTER_DROPS_SQL, awkward_data)
     assert early_days and early_days.items() <= files_under(tmp_path).items()
 
@@ -171,6 +190,71 @@ def test_append_mode_in_several_runs_with_a_failure_equals_one_run(spark, wareho
     assert files_under(tmp_path) == tables
 
 
+def test_append_mode_loses_nothing_to_a_feed_that_lags_or_to_a_mistyped_date(spark, warehouse, tmp_path):
+    def append(employees, sheets):
+        earlier = files_under(tmp_path)
+        drops = frame(spark, drop_schema(EMPLOYEES), employees), frame(spark, drop_schema(TIMESHEETS), sheets)
+        append_daily_cost(warehouse, *drops)
+        assert earlier.items() <= files_under(tmp_path).items()
+
+    def sheet(day, number):
+        return day, number, number, 1, "2024-12-30", None, None
+
+    append([("2025-01-02", 2, 1, 3, 2400, "2024-01-01", None)], [])
+    append([("2025-01-02", 1, 1, 3, 5, "2024-01-01", None)], [sheet("2025-01-02", 1)])
+    assert_rows(history_by_day(warehouse), [("2025-01-03", 3, 2024, 12, 2400, 8.0, 300.0)])
+    append([], [sheet("2925-01-03", 2)])
+    append([], [sheet("2025-01-04", 3)])
+    for cost in (CostHistory(warehouse).current(), warehouse.cost.read()):
+        assert_rows(cost, [(3, 2024, 12, 2400, 24.0, 100.0)])
+
+
+def test_append_mode_applies_a_second_file_for_an_appended_day(warehouse, tmp_path, drop_folders):
+    append_daily_cost_from_csv(warehouse, *drop_folders)
+    write_csv(tmp_path / "employees/2025-01-01-2.csv", "employee_id,salary", "1,1600")
+    append_daily_cost_from_csv(warehouse, *drop_folders)
+    assert_rows(history_by_day(warehouse)["drop_date", "cost_per_hour"], [("2025-01-01", 100), ("2025-01-02", 200)])
+    assert warehouse.employees.latest().notes["staging_version"] == warehouse.staging(
+        warehouse.employees
+    ).latest().number
+
+
+def test_write_modes_share_their_progress_through_a_failure_and_a_lost_cost_table(
+    spark, warehouse, tmp_path, drop_folders
+):
+    def run(day, mode):
+        reopened = Warehouse(spark, warehouse.folder.location)
+        options = {"run_date": date(2025, 1, day), "mode": mode, "result_table": "result"}
+        daily_increment(reopened, *drop_folders, HoursPolicy(daily_cap=240), **options)
+        return rows_of(reopened.table("mart", "result").read().select("run_date", "branch_id", "cost_per_hour"))
+
+    with stopping_at(daily, "refresh_cost", after=True):
+        run(1, WriteMode.APPEND)
+    assert run(1, WriteMode.APPEND) == [("2025-01-01", 3, 200)]
+    assert run(2, WriteMode.OVERWRITE) == run(3, WriteMode.APPEND) == [("2025-01-02", 3, 200)]
+    write_csv(tmp_path / "employees/2025-01-09.csv", "employee_id,branch_id", "1,4")
+    shutil.rmtree(tmp_path / "warehouse/mart/branch_month_cost")
+    assert run(4, WriteMode.APPEND) == [("2025-01-02", 3, 200), ("2025-01-04", 3, None), ("2025-01-04", 4, 200)]
+
+
+def test_a_users_mart_is_rebuilt_for_a_new_row_or_query_and_outlives_a_failing_one(spark, two_branches, tmp_path):
+    mart = UserMart(
+        "heads", write_csv(tmp_path / "heads.sql", "SELECT count(*) AS heads, '{}' AS note FROM {employees}")
+    )
+    assert [mart.refresh(two_branches) for _ in range(2)] == [Refresh.FULL, Refresh.NOT_NEEDED]
+    for outcome in (Refresh.FULL, Refresh.NOT_NEEDED):
+        two_branches.employees.upsert(frame(spark, "employee_id long", [(9,)]))
+        assert mart.refresh(two_branches) == outcome
+
+    write_csv(mart.query_file, "SELECT assert_true(timesheet_id < 0) IS NULL AS fails FROM {timesheets}")
+    with pytest.raises(PySparkException):
+        mart.refresh(two_branches)
+    assert_rows(two_branches.table("mart", "heads").read(), [(3, "{}")])
+    write_csv(mart.query_file, "SELECT count(*) AS sheets FROM {timesheets}")
+    assert mart.refresh(two_branches) == Refresh.FULL
+    assert_rows(two_branches.table("mart", "heads").read(), [(4,)])
+
+
 def test_append_mode_takes_a_csv_line_for_a_sheet_whose_stored_time_is_malformed(spark, two_branches, tmp_path):
     # The malformed time is made up for the test.
     two_branches.timesheets.replace(frame(spark, TIMESHEETS.schema, [(11, 1, "2024-01-05", "8h30", None)]))

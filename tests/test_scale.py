@@ -39,7 +39,15 @@ def largest_partition(rows):
 
 @pytest.mark.parametrize("hot", [7, None])
 def test_only_the_hot_key_is_found(spark, hot):
-    assert hot_keys(skewed(spark, hot), "key") == [hot]
+    assert list(hot_keys(skewed(spark, hot), "key")) == [hot]
+
+
+def test_pieces_follow_each_keys_weight_and_stay_a_small_multiple_of_the_partitions(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 2800) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        pieces = hot_keys(rows, "key")
+    assert len(pieces) > 2000 and pieces[-1] > 20_000 / 3
+    assert sum(pieces.values()) < 8 * 20_000
 
 
 def test_broadcasting_follows_the_size_limit_of_the_session(spark):
@@ -108,7 +116,7 @@ def test_reports_use_no_python_workers_and_no_unkeyed_joins(spark, name):
 def test_an_upsert_never_shuffles_a_bucketed_base(spark, without_broadcast, tmp_path):
     sheets = read_input(spark, shared_data("sf0.001"), "timesheets")
     drop = sheets.where("checkin < '07'").withColumn("checkin", F.lit("07:00:00"))
-    table = KeyedTable(spark, str(tmp_path), TIMESHEETS, buckets=8)
+    table = KeyedTable(spark, str(tmp_path), TIMESHEETS)
     table.replace(sheets)
     table.upsert(drop)
 

@@ -68,7 +68,7 @@ def test_a_running_csv_stream_goes_on_past_a_refused_file_and_a_late_one(warehou
         stream.stop()
     assert_rows(warehouse.timesheets.read(), [(1, None, "2025-01-01", "09:00:00", None)])
     quarantined = warehouse.quarantine(warehouse.timesheets, "csv").read()
-    assert_rows(quarantined.select("reason"), [("bad_file",), ("malformed",)])
+    assert_rows(quarantined.select("reason"), [("bad_file",), ("malformed",), ("no_key",)])
 
 
 def test_cost_follows_a_sheet_that_came_before_its_employee_and_rests_on_resends(spark, live, inbox):
@@ -97,6 +97,17 @@ def test_the_employee_feed_has_each_change_once_despite_a_failure(spark, live, i
     deliver(drops, inbox)
     change_feed.start_employee_feed(live, inbox).awaitTermination()
     assert_matches_sql(change_feed.employee_feed(live).read(), EMPLOYEE_FEED_SQL, awkward_data)
+    assert_rows(change_feed.out_of_order_rows(live).read(), [])
+
+
+def test_the_employee_feed_quarantines_and_counts_a_row_that_comes_out_of_order(spark, live, inbox, caplog):
+    earlier, later = (("2025-01-01", number, 7, 3, 800 + number, None, None) for number in (1, 2))
+    for rows in ([later], [earlier, later]):
+        deliver(frame(spark, drop_schema(EMPLOYEES), rows), inbox)
+        change_feed.start_employee_feed(live, inbox).awaitTermination()
+    assert_rows(change_feed.employee_feed(live).read().select("salary"), [(802,)])
+    assert_rows(change_feed.out_of_order_rows(live).read(), [(*earlier, "out_of_order")])
+    assert "1 employee rows came out of order" in caplog.text
 
 
 @pytest.mark.parametrize("after", [False, True])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from laborcost import TIMESHEETS, TableSpec
 from laborcost.schemas import LONG, schema_of
-from laborcost.sources import keyed, tables
-from laborcost.sources.folders import scratch_folder, written
+from laborcost.sources import buckets, keyed, tables
+from laborcost.sources.folders import Folder, scratch_folder, written
 from laborcost.sources.keyed import ChangeCounts, KeyedTable, last_change
 from laborcost.sources.tables import Table
 from tests.support import assert_rows, files_under, frame, plan_of
@@ -137,10 +137,10 @@ def test_positions_of_resent_rows_survive_compaction_and_cost_readers_no_join(sp
         assert_rows(table.read_stored(), [(1, 10, 5), (2, position, position)])
 
 
-@pytest.mark.parametrize(("buckets", "base_rows"), [(None, 0), (None, 50_000), (4, 10)])
-def test_many_upserts_with_compaction_equal_a_dictionary(spark, tmp_path, pairs, monkeypatch, buckets, base_rows):
+@pytest.mark.parametrize("base_rows", [0, 50_000, 10])
+def test_many_upserts_with_compaction_equal_a_dictionary(spark, tmp_path, pairs, monkeypatch, base_rows):
     monkeypatch.setattr(keyed, "MAX_PARTS", 3)
-    table, pick = KeyedTable(spark, str(tmp_path), PAIRS, buckets), Random(base_rows)
+    table, pick = KeyedTable(spark, str(tmp_path), PAIRS), Random(base_rows)
     table.replace(spark.range(base_rows).withColumn("value", F.col("id")))
     expected, changed = {key: key for key in range(base_rows)}, 0
     for _ in range(6):
@@ -153,23 +153,48 @@ def test_many_upserts_with_compaction_equal_a_dictionary(spark, tmp_path, pairs,
     assert table.changes_since(1, table.latest()).count() == changed
 
 
-def test_a_table_that_has_grown_large_is_bucketed_once(table, pairs, monkeypatch):
-    table.replace(pairs((1, 10), (2, 20)))
-    size = table.folder.size("data")
-    monkeypatch.setattr(keyed, "BUCKET_FROM_BYTES", size)
-    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", size // 3)
-    table.upsert(pairs((2, 21)))
-    bucketed = table.latest()
-    table.upsert(pairs((3, 30)))
-    assert bucketed.notes["buckets"] == 3 and table.latest().parts["base"] == bucketed.parts["base"]
-    assert_rows(table.read(), [(1, 10), (2, 21), (3, 30)])
+def test_buckets_follow_the_size_whenever_a_base_is_written_and_only_then(spark, table, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 40_000)
+    rows = spark.range(100_000).withColumn("value", F.xxhash64("id"))
+    table.replace(spark.range(10).withColumn("value", F.col("id")))
+    small = table.latest()
+    table.upsert(rows)
+    assert (table.latest().parts["base"], table.latest().notes["buckets"]) == (
+        small.parts["base"], small.notes["buckets"]
+    )
+    table.compact()
+    assert table.latest().notes["buckets"] > 2 * small.notes["buckets"]
 
+    first_load = KeyedTable(spark, table.folder.path("other"), PAIRS)
+    first_load.replace(rows)
+    assert len(first_load.read().inputFiles()) == first_load.latest().notes["buckets"] > 2 * small.notes["buckets"]
 
-def test_a_bucketed_table_is_readable_by_a_session_whose_catalog_lacks_it(spark, tmp_path, pairs):
-    KeyedTable(spark, str(tmp_path / "it's here"), PAIRS, buckets=2).replace(pairs((1, 10), (2, 20)))
-    for known in spark.catalog.listTables(pattern="laborcost_*"):
-        spark.sql(f"DROP TABLE {known.name}")
-    assert_rows(KeyedTable(spark, str(tmp_path / "it's here"), PAIRS).read(), [(1, 10), (2, 20)])
+
+def test_adopted_data_is_not_copied_however_many_upserts_follow(tmp_path, table, pairs, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 2)
+    pairs((1, 10)).write.parquet(str(tmp_path / "given"))
+    table.adopt(str(tmp_path / "given"))
+    for key in (2, 3):
+        table.upsert(pairs((key, 0)))
+    assert len(table.latest().parts) == 2 and table.latest().parts["base"].endswith("/given")
+
+
+def test_buckets_leave_nothing_in_the_catalog(spark, tmp_path, pairs, without_broadcast):
+    KeyedTable(spark, str(tmp_path / "it's here"), PAIRS).replace(pairs((1, 10), (2, 20)))
+    reopened = KeyedTable(spark, str(tmp_path / "it's here"), PAIRS)
+    reopened.upsert(pairs((2, 21)))
+    assert "Bucketed: true" in plan_of(reopened.read())
+    assert_rows(reopened.read(), [(1, 10), (2, 21)])
+    assert not spark.catalog.listTables(pattern="laborcost_*")
+
+
+def test_of_two_writers_who_both_found_a_name_free_only_one_gets_it(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    folder.create_text("version", "first")
+    monkeypatch.setattr(folder, "exists", lambda name: False)
+    with pytest.raises(FileExistsError):
+        folder.create_text("version", "second")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["first"]
 
 
 def test_changes_are_unknown_across_a_replacement(table, pairs):
