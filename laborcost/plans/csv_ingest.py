@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.functions.columns import columns
@@ -71,24 +71,13 @@ def load_files(warehouse: Warehouse, table: KeyedTable, listed: DataFrame, recei
     if ledger.number == (staged_landing := current.notes.get("landing", 0)):
         return LoadReport()
     files, tasks = landed.files(ledger, after=staged_landing)
-
-    # Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
-    is_rejected = F.col("reason").isNotNull()
-    parsed = parse_files(files, tasks, spec).withColumn("path", F.when(is_rejected, F.col("path")))
-    day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
-    days = staging.write_partitions(parsed, {"day": day})
-
-    rejected = staging.read_folders([days.pop("day=none")] if "day=none" in days else [], parsed.schema)
-    seen, is_refused = Observation(), F.col("status") != OK
-    checked = _checked(files, spec).observe(seen, F.count("*").alias("files"), F.count_if(is_refused).alias("refused"))
-    header = ["drop_date", "file_id", "lines_before", "path", F.lit(1), "status", "header_line"]
-    headers = checked.where(is_refused).select(*header)
-    located = rejected.select(*CSV_ORDER, "path", "line_no", "reason", "line").union(headers)
-    quarantined = set_aside(warehouse.quarantine(table, "csv"), located)
+    counts = _checked(files, spec).agg(F.count("*"), F.count_if(F.col("status") != OK))
+    (count, refused), (days, quarantined) = run_together(
+        warehouse.spark, counts.first, lambda: _write_records(warehouse, table, files, tasks)
+    )
     publish_days(staging, current, days, landing=ledger.number)
-
-    report = LoadReport(**seen.get, quarantined=quarantined)
-    log.log(logging.WARNING if report.refused else logging.INFO, "%s: %s", spec.name, report)
+    report = LoadReport(count, refused, quarantined)
+    log.log(logging.WARNING if refused else logging.INFO, "%s: %s", spec.name, report)
     return report
 
 
@@ -144,6 +133,23 @@ def run_ingest_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.employees.read()
 
 
+def _write_records(warehouse: Warehouse, table: KeyedTable, files: DataFrame, tasks: int) -> tuple[dict[str, str], int]:
+    """Write the accepted records by day and quarantine the others; return the days' folders and the lines set aside.
+
+    Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
+    """
+    staging, is_rejected = warehouse.staging(table), F.col("reason").isNotNull()
+    parsed = parse_files(files, tasks, table.spec).withColumn("path", F.when(is_rejected, F.col("path")))
+    day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
+    days = staging.write_partitions(parsed, {"day": day})
+
+    rejected = staging.read_folders([days.pop("day=none")] if "day=none" in days else [], parsed.schema)
+    refused = _checked(files, table.spec).where(F.col("status") != OK)
+    headers = refused.select("drop_date", "file_id", "lines_before", "path", F.lit(1), "status", "header_line")
+    located = rejected.select(*CSV_ORDER, "path", "line_no", "reason", "line").union(headers)
+    return days, set_aside(warehouse.quarantine(table, "csv"), located)
+
+
 def _checked(files: DataFrame, spec: TableSpec) -> DataFrame:
     return check_headers(files.withColumn("target_table", F.lit(spec.name)), [spec])
 
