@@ -33,8 +33,8 @@ def forecast_branch_hours(employees: DataFrame, timesheets: DataFrame, start: da
     """
     first = month_of(F.lit(start))
     last, is_past = F.add_months(first, months - 1), F.col("month_start") < first
-    since = timesheets.agg(F.least(month_of(F.min("work_date")), first)).first()[0]
-    roster = saved(_roster(branch_staff(employees), timesheets, F.lit(since), last))
+    since = timesheets.agg(F.unix_date(F.least(month_of(F.min("work_date")), first))).first()[0]
+    roster = saved(_roster(branch_staff(employees), timesheets, F.date_from_unix_date(F.lit(since)), last))
     season = lookup(_season_factors(roster.where(is_past)), F.month("month_start"), 1.0)
     roster = roster.withColumn("days", F.col("weekdays") * season)
 

@@ -17,6 +17,7 @@ from laborcost.functions.months import month_of
 from laborcost.operators.changes import signed_versions
 from laborcost.operators.cost import COST_KEY, cost_columns, monthly_totals
 from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy, branch_staff
+from laborcost.operators.payroll import pay_periods, with_pay
 from laborcost.operators.skew import join_lookup
 from laborcost.plans.ingest import ingest_both
 from laborcost.plans.work_totals import Sources, work_totals
@@ -122,9 +123,10 @@ def _refresh_in_part(sources: Sources, employee_changes: DataFrame, sheet_change
 
 
 def _cost_of(totals: DataFrame, staff: DataFrame, is_wanted: Column) -> DataFrame:
-    """Cost rows from totals per employee and month. With one row a month, a shared badge is no hot key here."""
-    work = totals.join(staff, "employee_id").where(is_wanted).withColumn("plain_minutes", F.col("minutes"))
-    return monthly_totals(work, staff).select(*cost_columns())
+    """Cost rows from the amounts of `work_totals`. With a few rows a month, a shared badge is no hot key here."""
+    months = totals.join(staff, "employee_id").where(is_wanted).groupBy("branch_id", "month_start")
+    worked = months.agg(F.sum("entries").alias("entries"), F.sum("minutes").alias("minutes")).where("entries > 0")
+    return with_pay(worked, pay_periods(staff)).select(*cost_columns())
 
 
 def _publish(sources: Sources, cost: DataFrame) -> None:

@@ -21,7 +21,7 @@ from laborcost.functions.columns import any_of
 from laborcost.operators.changes import BEFORE, signed_versions
 from laborcost.operators.hours import HoursPolicy, credited_work
 from laborcost.sources.keyed import last_change
-from laborcost.sources.tables import Version
+from laborcost.sources.tables import MAX_PARTS, Version
 from laborcost.sources.warehouse import Warehouse
 
 
@@ -66,16 +66,25 @@ class Sources:
 
 
 def work_totals(sources: Sources) -> DataFrame:
-    """Bring the table up to date and return the `minutes` of each `employee_id` and `month_start` with work."""
+    """Bring the table up to date and return its amounts: `employee_id`, `month_start`, `entries` and `minutes`.
+
+    An entry is a counting sheet, or a day if the policy has a rule about days. Once many updates have been appended,
+    they are added up again to one row per employee and month.
+    """
     warehouse = sources.warehouse
-    table, notes = warehouse.work_totals, warehouse.work_totals.latest().notes
-    if not sources.are_in(notes):
-        if changes := sources.changes_since(notes):
-            table.append(_summed(_moved_work(sources, *changes, *notes["last_changes"])), **sources.notes)
+    table, current = warehouse.work_totals, warehouse.work_totals.latest()
+    if sources.are_in(current.notes):
+        return table.read()
+    if changes := sources.changes_since(current.notes):
+        moved = _moved_work(sources, *changes, *current.notes["last_changes"])
+        if len(current.parts) < MAX_PARTS:
+            table.append(_summed(moved), **sources.notes)
         else:
-            work = sources.work(warehouse.employees.read(sources.employees))
-            table.replace(_summed(_amounts(work, F.lit(1))), **sources.notes)
-    return _summed(table.read()).where(F.col("entries") > 0).drop("entries")
+            table.replace(_summed(table.read().union(moved)), **sources.notes)
+    else:
+        work = sources.work(warehouse.employees.read(sources.employees))
+        table.replace(_summed(_amounts(work, F.lit(1))), **sources.notes)
+    return table.read()
 
 
 def _moved_work(
@@ -87,7 +96,7 @@ def _moved_work(
     sheet_versions = signed_versions(sheet_changes, timesheets.spec)
     if policy.is_by_day:
         days = sheet_versions.select("employee_id", "work_date").distinct()
-        is_in_range = _within(days, F.col("work_date"), F.col("work_date"))
+        is_in_range = _within(days, "work_date", "work_date")
         moves = []
         for version, sign in ((timesheets.version(sheets_seen), -1), (sources.timesheets, 1)):
             sheets = timesheets.read(version).where(is_in_range).join(days, days.columns, "left_semi")
@@ -96,26 +105,31 @@ def _moved_work(
         moves = [_amounts(credited_work(earlier_staff, sheet_versions, policy), F.col("sign"))]
 
     if employees_seen != last_change(sources.employees):
-        redated, is_in_range = _redated(employee_changes)
-        sheets = timesheets.read(sources.timesheets).where(is_in_range)
+        redated = _redated(employee_changes)
+        gaps = redated.select(F.col("employee_id").alias("redated_id"), "first_day", "last_day")
+        is_in_gap = F.col("work_date").between(F.col("first_day"), F.col("last_day"))
+        sheets = timesheets.read(sources.timesheets).where(_within(gaps, "first_day", "last_day"))
+        sheets = sheets.join(gaps, (F.col("employee_id") == F.col("redated_id")) & is_in_gap, "left_semi")
         moves.append(_amounts(credited_work(signed_versions(redated, employees.spec), sheets, policy), F.col("sign")))
     return reduce(DataFrame.union, moves)
 
 
-def _redated(employee_changes: DataFrame) -> tuple[DataFrame, Column]:
-    """The changes that move a join or resign date, and a filter for the days over which any has moved."""
+def _redated(employee_changes: DataFrame) -> DataFrame:
+    """The changes that move a join or resign date, with the `first_day` and `last_day` over which either moves."""
     never = F.lit(date.max)
     moves = [(F.coalesce(F.col(BEFORE)[name], never), F.coalesce(name, never)) for name in ("join_date", "resign_date")]
     first = F.least(*[F.when(old != new, F.least(old, new)) for old, new in moves])
     last = F.greatest(*[F.when(old != new, F.greatest(old, new)) for old, new in moves])
     redated = employee_changes.where(any_of(old != new for old, new in moves))
-    return redated, _within(redated, first, last)
+    return redated.withColumns({"first_day": first, "last_day": last})
 
 
-def _within(rows: DataFrame, first: Column, last: Column) -> Column:
+def _within(rows: DataFrame, first: str, last: str) -> Column:
     """A filter on `work_date` with plain bounds, which reaches the scan. Without any, nothing is read."""
-    since, through = rows.agg(F.min(first), F.max(last)).first()
-    return F.col("work_date").between(since, through) if since else F.lit(False)
+    since, through = rows.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).first()
+    if since is None:
+        return F.lit(False)
+    return F.col("work_date").between(F.date_from_unix_date(F.lit(since)), F.date_from_unix_date(F.lit(through)))
 
 
 def _amounts(work: DataFrame, sign: Column) -> DataFrame:

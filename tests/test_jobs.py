@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from laborcost import EMPLOYEES, TIMESHEETS, HoursPolicy, Warehouse, branch_month_cost
-from laborcost.plans import cost_history, daily
+from laborcost.plans import cost_history, daily, work_totals
 from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv, history_by_day
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
 from laborcost.plans.daily import daily_increment, daily_increment_from_drops
@@ -164,7 +164,8 @@ def test_a_raise_a_transfer_and_a_corrected_sheet_are_refreshed_without_the_stor
 
 
 @pytest.mark.parametrize("policy", [HoursPolicy(credit_overnight=True), HoursPolicy(merge_days=True, daily_cap=480)])
-def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data, policy):
+def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data, policy, monkeypatch):
+    monkeypatch.setattr(work_totals, "MAX_PARTS", 2)
     warehouse.adopt(awkward_data)
     rebuild_cost(warehouse, policy)
     for day in ("2025-01-02", "2025-01-04", "2025-01-05"):
