@@ -126,13 +126,14 @@ class _Scan:
         lead = len(self.carried)
         block = np.concatenate([self.carried, block, np.zeros(1, block.dtype)])
         symbols, shared = block[:-1].astype(np.uint8), block >> 8
-        suffix_at = np.full(len(symbols), -1, np.int32)
+        is_marked, suffix_at = np.zeros(len(symbols), bool), np.empty(len(symbols), np.int32)
+        is_marked[:lead], is_marked[rows + lead] = self.carried_suffixes >= 0, True
         suffix_at[:lead], suffix_at[rows + lead] = self.carried_suffixes, inserted
         order = np.argsort(symbols, kind="stable")
         bounds = np.append(np.searchsorted(symbols, np.arange(256, dtype=np.uint8), sorter=order), len(order))
         self.seen[symbols[:lead]] -= 1
 
-        slots = np.flatnonzero((suffix_at >= 0).take(order))
+        slots = np.flatnonzero(is_marked.take(order))
         at = order[slots]
         suffix, symbol = suffix_at[at], symbols[at].astype(np.intp)
         own = at >= lead
@@ -145,7 +146,7 @@ class _Scan:
         self.seen += counts
         last = np.sort(order[bounds[1:][counts > 0] - 1])
         self.carried = symbols[last] | _least_between(shared, np.append(-1, last[:-1]), last) << 8
-        self.carried_suffixes = suffix_at[last]
+        self.carried_suffixes = np.where(is_marked[last], suffix_at[last], -1)
 
     def next_column(self, strings: np.ndarray, symbols: np.ndarray, empty_suffixes: int) -> _Column:
         """The suffixes of the next round, once the whole file has been read."""

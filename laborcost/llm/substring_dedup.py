@@ -41,8 +41,11 @@ _SPAN_SCHEMA = "doc_id long, checksum long, spans array<struct<start: int, end:
 # Anchors are found in slices this small so that the arrays stay in the processor's cache.
 _ANCHOR_SLICE_BYTES = 1 << 16
 
+# A collection takes no further anchor once it has this many strings.
+_COLLECTION_STRINGS = 2048
 
-def remove_repeats(docs: DataFrame, *, min_length: int = 100, collection_size: int = 8192) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, *, min_length: int = 100, crowd_size: int = 8192) -> DataFrame:
     """Cut from every text the bytes that a repeated window covers. Windows are judged on the input, as UTF-8.
 
     Returns every row with these columns added or replaced:
@@ -55,7 +58,7 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 100, collection_size: i
     text are one document and get the same result. Different texts with one id are ordered by their CRC-32.
     """
     name = unique_name()
-    spans = repeated_spans(docs, min_length=min_length, collection_size=collection_size)
+    spans = repeated_spans(docs, min_length=min_length, crowd_size=crowd_size)
     found = F.col(name)
     matches = (F.col("doc_id") == found["doc_id"]) & (F.crc32(text_of()) == found["checksum"])
     joined = docs.join(spans.select(F.struct("*").alias(name)).hint("shuffle_hash"), matches, "left")
@@ -73,10 +76,10 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 100, collection_size: i
     ).drop(name)
 
 
-def repeated_spans(docs: DataFrame, *, min_length: int = 100, collection_size: int = 8192) -> DataFrame:
+def repeated_spans(docs: DataFrame, *, min_length: int = 100, crowd_size: int = 8192) -> DataFrame:
     """`doc_id`, `checksum` (the text's CRC-32) and the `spans` to remove, for the documents that have any.
 
-    `collection_size` is about how many passages share a suffix array. It bounds memory and changes no result.
+    An anchor with more than `crowd_size` passages is crowded. That bounds memory and changes no result.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
@@ -91,12 +94,12 @@ def repeated_spans(docs: DataFrame, *, min_length: int = 100, collection_size: i
             )
             wanted = store(
                 shared.repartition("doc_id")
-                .groupBy(*_DOCUMENT, (F.col("frequency") > collection_size).alias("crowded"))
+                .groupBy(*_DOCUMENT, (F.col("frequency") > crowd_size).alias("crowded"))
                 .agg(F.collect_list(F.struct("start", "windows", "key", "periodic")).alias("passages"))
             )
         crowded = F.col("crowded")
         passages = _cut(texts, wanted.where(~crowded), min_length)
-        repeats = _repeats_by_suffix_array(passages, min_length, collection_size, folder.location)
+        repeats = _repeats_by_suffix_array(passages, min_length, crowd_size, folder.location)
         marks = repeats.withColumn("sign", F.lit(1))
         if not wanted.where(crowded).isEmpty():
             marks = marks.unionByName(_crowded_marks(texts, wanted.where(crowded), min_length))
@@ -166,48 +169,65 @@ def _cut(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
     return texts.join(wanted.hint("shuffle_hash"), _DOCUMENT).mapInArrow(cut, _PASSAGE_SCHEMA)
 
 
-def _repeats_by_suffix_array(passages: DataFrame, min_length: int, collection_size: int, location: str) -> DataFrame:
-    """The runs of repeated windows in passages, none of whose anchors fills more than a collection."""
+def _repeats_by_suffix_array(passages: DataFrame, min_length: int, crowd_size: int, location: str) -> DataFrame:
+    """The runs of repeated windows in passages, none of whose anchors is crowded."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with private_folder(location) as files:
-            for collection in whole_groups(batches, "key", 2 * collection_size):
-                yield from _collection_repeats(collection, min_length, files).to_batches()
+            for load in whole_groups(batches, "key", 8 * crowd_size):
+                yield from _passage_repeats(load, min_length, files).to_batches()
 
     # The work follows the bytes squared, so small inputs are not left to be merged into a few tasks.
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return passages.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(search, _RUN_SCHEMA)
 
 
-def _collection_repeats(passages: pa.Table, min_length: int, files: FileSystem) -> pa.Table:
-    """The runs of repeated windows in a collection that holds all passages of its anchors.
-
-    Equal passages enter the suffix array as one string, and a string that has nothing to be compared with is left out.
-    """
+def _passage_repeats(passages: pa.Table, min_length: int, files: FileSystem) -> pa.Table:
+    """The runs of repeated windows in all passages of some anchors. Equal passages enter a collection as one string."""
     passages = passages.sort_by([(name, "ascending") for name in _POSITION])
     passages = passages.take(runs(*(column(passages, name) for name in _POSITION))[0])
-    contents = passages["content"].combine_chunks()
+    contents, places = passages["content"].combine_chunks(), passages.select([*_POSITION, "windows"])
     earliest = np.unique(contents.dictionary_encode().indices.to_numpy(), return_index=True)[1]
-    _, anchors, variants = np.unique(column(passages, "key")[earliest], return_inverse=True, return_counts=True)
-    strings = earliest[(variants[anchors] > 1) | column(passages, "periodic")[earliest]]
+    found = [places.take(np.delete(np.arange(len(places)), earliest))]
+    for strings in _collections(passages, earliest):
+        owners, shifts, windows = _repeated_windows(contents.take(strings), min_length, files)
+        doc_ids, checksums, starts, _ = places.take(strings[owners]).columns
+        found.append(pa.table([doc_ids, checksums, starts.to_numpy() + shifts, windows], schema=places.schema))
+    return pa.concat_tables(found)
+
+
+def _collections(passages: pa.Table, distinct: np.ndarray) -> Iterator[np.ndarray]:
+    """Divide distinct passages into collections, each in the order of the corpus, without dividing an anchor.
+
+    A collection takes as many rounds as its longest string has bytes, so anchors of like length go together. A string
+    that has nothing to be compared with is left out.
+    """
+    _, anchors, variants = np.unique(column(passages, "key")[distinct], return_inverse=True, return_counts=True)
+    compared = (variants[anchors] > 1) | column(passages, "periodic")[distinct]
+    strings, anchors = distinct[compared], anchors[compared]
+    longest = np.zeros(len(variants), np.int32)
+    np.maximum.at(longest, anchors, column(passages, "windows")[strings])
+    by_length, numbers = np.argsort(longest, kind="stable"), np.empty(len(variants), np.int64)
+    numbers[by_length] = np.cumsum(np.bincount(anchors, minlength=len(variants))[by_length]) // _COLLECTION_STRINGS
+    for number in np.unique(numbers[anchors]):
+        yield strings[numbers[anchors] == number]
+
+
+def _repeated_windows(strings: pa.Array, min_length: int, files: FileSystem) -> tuple[np.ndarray, ...]:
+    """The runs of windows that also start earlier in a collection: their string, first window and number of windows.
 
-    data, offsets = bytes_of(contents.take(strings))
+    Suffixes that begin with the same window follow each other in the suffix array; all but the earliest are repeats.
+    """
+    data, offsets = bytes_of(strings)
     positions, shared = suffix_array(data, offsets, files)
     joins_above = shared >= min_length
     matching = np.flatnonzero(joins_above | np.roll(joins_above, -1))
     firsts, sizes = runs(np.cumsum(~joins_above[matching]))
     positions = positions[matching]
     repeated = np.sort(positions[positions > np.repeat(np.minimum.reduceat(positions, firsts), sizes)])
-
     owners = np.searchsorted(offsets, repeated, side="right") - 1
     firsts, windows = runs(owners, repeated - np.arange(len(repeated)))
-    places = passages.select([*_POSITION, "windows"])
-    found = places.take(strings[owners[firsts]])
-    starts = column(found, "start") + repeated[firsts] - offsets[owners[firsts]]
-    partly = pa.table(
-        [found["doc_id"], found["checksum"], starts.astype(np.int32), windows.astype(np.int32)], schema=places.schema
-    )
-    return pa.concat_tables([partly, places.take(np.delete(np.arange(len(places)), earliest))])
+    return owners[firsts], repeated[firsts] - offsets[owners[firsts]], windows
 
 
 def _crowded_marks(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:

@@ -68,8 +68,8 @@ def test_common_prefixes_may_be_longer_than_a_byte_can_count(tmp_path):
     assert_sorted_suffixes(["ab" * 200, "b" + "ab" * 150], tmp_path, 128)
 
 
-@pytest.mark.parametrize("collection_size", [6, 8192], ids=["crowded", "roomy"])
-def test_copies_passages_periods_and_odd_texts(spark, collection_size):
+@pytest.mark.parametrize("crowd_size", [6, 8192], ids=["crowded", "roomy"])
+def test_copies_passages_periods_and_odd_texts(spark, crowd_size):
     random = Random(3)
     original, passage = prose(random, 150), prose(random, 60)
     texts = [*ODD_TEXTS, *[original] * 9, *(edited(random, original, 4) for _ in range(9))]
@@ -82,7 +82,7 @@ def test_copies_passages_periods_and_odd_texts(spark, collection_size):
         ascii_text, "1" + ascii_text[:99] + "1", "2" + ascii_text[100:200] + "2", ascii_text[250:320], ascii_text[320:]
     ]
     assert_like_brute_force(
-        spark, list(zip(random.sample(range(-99, 99), len(texts)), texts)), 100, collection_size=collection_size
+        spark, list(zip(random.sample(range(-99, 99), len(texts)), texts)), 100, crowd_size=crowd_size
     )
 
 
@@ -90,7 +90,7 @@ def test_copies_passages_periods_and_odd_texts(spark, collection_size):
 def test_texts_of_two_letters_in_which_matches_abound(spark, length):
     random = Random(length)
     rows = [(doc_id << 40, "".join(random.choices("ab", k=random.randrange(90)))) for doc_id in range(40)]
-    assert_like_brute_force(spark, rows, length, collection_size=150)
+    assert_like_brute_force(spark, rows, length, crowd_size=150)
 
 
 def test_repeated_rows_clashing_columns_and_cuts_through_characters(spark):
