@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column, lists, runs, scramble, slices
@@ -29,6 +29,9 @@ ENTRIES_PER_BUCKET = 750_000
 # A key with this many entries in one slice of texts is spread.
 FREQUENT_IN_SLICE = 8
 
+# The entries of a spread key meet their count in this many pieces, which adaptive execution may split further.
+_PIECES = 64
+
 
 def repeated_keys(
     docs: DataFrame,
@@ -68,9 +71,12 @@ def repeated_keys(
     )
     counted = ", ".join([*(f"{name} {kind}" for name, kind in fields.items()), "frequency long"])
     entries = store(docs.mapInArrow(deal, dealt).groupBy("bucket").applyInArrow(count, counted))
-    uncounted = entries.where(F.col("frequency").isNull()).drop("frequency")
-    frequencies = uncounted.groupBy("key").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    return entries.where(F.col("frequency").isNotNull()).unionByName(uncounted.join(frequencies, "key"))
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(_PIECES))
+    uncounted = entries.where(F.col("frequency").isNull()).drop("frequency").withColumn("piece", piece)
+    frequency = F.sum("count").over(Window.partitionBy("key")).alias("frequency")
+    frequencies = uncounted.groupBy("key", "piece").count().select("key", "piece", frequency).where("frequency > 1")
+    counted_late = uncounted.join(frequencies, ["key", "piece"]).drop("piece")
+    return entries.where(F.col("frequency").isNotNull()).unionByName(counted_late)
 
 
 def _by_bucket(entries: Entries, buckets: int) -> pa.RecordBatch:
