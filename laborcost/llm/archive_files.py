@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from laborcost.llm.frames import prepare_tasks
 from laborcost.sources.folders import Folder
-from laborcost.sources.task_files import locate, published_file, ship_library
+from laborcost.sources.task_files import locate, published_file
 
 Record = dict[str, Any]
 
@@ -35,7 +36,7 @@ def read_records(
 
     Damaged compression ends a file with one row that has an `error`; the records before it are kept.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     schema = StructType.fromDDL(f"path string, offset long, {fields}, error string")
     arrow_schema = to_arrow_schema(schema)
 
@@ -60,7 +61,7 @@ def write_records(
     `opening` gives the first record of a file from its name. Files get names of their own, so nothing in the folder
     is overwritten, but for an earlier attempt of the same task.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     folder, run = Folder(rows.sparkSession, location).make("."), uuid.uuid4().hex
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column
-from laborcost.llm.frames import Store
-from laborcost.sources.task_files import ship_library
+from laborcost.llm.frames import Store, prepare_tasks
 
 LINK_SCHEMA = "node long, root long"
 
@@ -24,7 +23,7 @@ def connected_components(links: DataFrame, store: Store, *, links_per_task: int
     share a task, then rewires all of them by the large-star and small-star steps of Kiveris et al. (2014). Those
     are aggregates and joins, so a node with very many neighbours is never gathered in one place.
     """
-    ship_library(links.sparkSession)
+    prepare_tasks(links.sparkSession)
     links = links.toDF("node", "root")
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from laborcost.llm import binary_codes
 from laborcost.llm.arrays import bytes_of, column, lists
 from laborcost.llm.components import connected_components, smallest_reachable
-from laborcost.llm.frames import stored, tiles, with_fields, workspace
-from laborcost.sources.task_files import ship_library
+from laborcost.llm.frames import prepare_tasks, stored, tiles, with_fields, workspace
 
 _GROUP = ["label", "dimension"]
 _CELL = [*_GROUP, "table", "cell"]
@@ -63,7 +62,7 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingDedupSettings =
     nothing. Neither do vectors of different lengths. Of several usable rows with one id, the greatest by label and
     vector counts. Rows without an id are left out.
     """
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     vectors = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = vectors.where(F.col("label").isNotNull() & _has_direction(F.col("embedding")))
     with workspace(vectors.sparkSession) as store:

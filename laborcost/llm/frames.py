@@ -10,12 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.sources.folders import saved, temporary_folder
+from laborcost.sources.task_files import ship_library
 
 Store = Callable[[DataFrame], DataFrame]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import this library and, unless the session sets a size, hand them batches of 8 MB.
+
+    A batch is held several times over outside the executor's heap, which at Spark's default size adds up with texts.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def text_of(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

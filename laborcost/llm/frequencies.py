@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column, lists, runs, scramble, slices
-from laborcost.llm.frames import Store
+from laborcost.llm.frames import Store, prepare_tasks
 from laborcost.llm.words import SLICE_BYTES
-from laborcost.sources.task_files import ship_library
 
 Entries = dict[str, np.ndarray]
 
@@ -50,7 +49,7 @@ def repeated_keys(
         payload: The names and Spark types of the other arrays.
         bytes_per_entry: About how much text gives one entry. It only sizes the buckets.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(size / bytes_per_entry / entries_per_bucket), cores)

@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from laborcost.llm.arrays import column, offsets_of, ranges, slices
 from laborcost.llm.differencing import fill_windows
-from laborcost.llm.frames import stored, text_of, unique_name
+from laborcost.llm.frames import prepare_tasks, stored, text_of, unique_name
 from laborcost.llm.tokenizing import task_encoder
-from laborcost.sources.task_files import ship_library
 
 SEQUENCE_LENGTH = 2048
 
@@ -39,7 +38,7 @@ def token_pieces(
     empty text is the end id alone. Repeated rows are documents of their own, as a mix intends.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +57,7 @@ def pack_pieces(pieces: DataFrame, *, sequence_length: int = SEQUENCE_LENGTH, gr
     Sequence ids are unique but not consecutive. `group_size` is about how many pieces are packed together; a group
     that very many equal rows swell is packed a part at a time.
     """
-    ship_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset"))
     groups, group = max(math.ceil(pieces.count() / group_size), 1), unique_name()
 

@@ -18,10 +18,9 @@ from pyspark.sql.types import NumericType
 
 from laborcost.llm.arrays import column, lists, offsets_of, slices
 from laborcost.llm.factorization_machine import FactorizationMachine, SparseRows
-from laborcost.llm.frames import labelled_sample, text_of
+from laborcost.llm.frames import labelled_sample, prepare_tasks, text_of
 from laborcost.llm.text_statistics import FEATURES, count_texts, feature_arrays
 from laborcost.llm.words import SLICE_BYTES, Words
-from laborcost.sources.task_files import ship_library
 
 _STRUCTURE = len(FEATURES)
 _SLOTS_PER_METADATA_COLUMN = 1024
@@ -56,7 +55,7 @@ def train_quality_classifier(
     The executors extract the features. The same documents and labels give the same model, however they are
     partitioned. Without usable labels the model scores everything 0.5.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def extract(texts: pa.Array, slots: pa.Array) -> pa.Array:
         parts = (_feature_rows(texts[part], slots[part], word_slots) for part in slices(texts, SLICE_BYTES))
@@ -84,7 +83,7 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
 
     A score depends on the row's text and metadata only. Null and empty texts are scored as texts without words.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     # The model's size is fixed by its slots and rank: 2.4 MB by default.
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column
 from laborcost.llm.decision_list import DecisionList, learn_decision_list
-from laborcost.llm.frames import labelled_sample, text_of, with_fields
+from laborcost.llm.frames import labelled_sample, prepare_tasks, text_of, with_fields
 from laborcost.llm.text_statistics import COUNTS, feature_arrays, feature_columns, text_counts
-from laborcost.sources.task_files import ship_library
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -23,7 +22,7 @@ def learn_quality_rules(
     The rules are fitted on the statistics of at most `max_examples` labelled documents; see `labelled_sample`.
     Without usable labels the list is empty and keeps everything.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, max_examples, text_counts(text_of()).alias("counts"))
     examples = sample.select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")
     features = feature_arrays({name: column(examples, name) for name in COUNTS})
@@ -37,7 +36,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     kept: False if `base_failed`, else the verdict of the decision list.
     rule: The learned rule that applies, in words; null if none does.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     words, features = F.col("n_words"), feature_columns()
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     return with_fields(docs, text_counts(text_of())).withColumns(

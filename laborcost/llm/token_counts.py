@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from laborcost.llm.arrays import slices
-from laborcost.llm.frames import text_of, with_fields
+from laborcost.llm.frames import prepare_tasks, text_of, with_fields
 from laborcost.llm.words import Words
-from laborcost.sources.task_files import ship_library
 
 WORD_START = "▁"
 
@@ -107,7 +106,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, *, trie_nodes: int = 1_00
 
     Each task has its own trie and starts it afresh beyond `trie_nodes`, which bounds memory and changes no count.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
