@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, store: Store, *, links_per_task: int
 
     `links` has two columns of ids, in any direction, and may repeat links. Each round contracts the links that
     share a task, then rewires all of them by the large-star and small-star steps of Kiveris et al. (2014). Those
-    are aggregates and joins, so a node with very many neighbours is never gathered in one place.
+    are aggregates and joins of stored tables, in which adaptive execution splits a node with very many neighbours.
     """
     prepare_tasks(links.sparkSession)
     links = links.toDF("node", "root")
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, store: Store, *, links_per_task: int
         links = store(links.repartition(tasks).mapInArrow(contract, LINK_SCHEMA).distinct())
         if _are_stars(links):
             return links
-        links = _small_star(store(_large_star(links)))
+        links = _small_star(store(_large_star(links, store)), store)
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,14 +74,14 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where((F.col("has_root") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = store(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = store(links.groupBy("node").agg(F.min("root").alias("least")))
     moved = links.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
     return least.union(moved).toDF("node", "root")

@@ -6,6 +6,8 @@ blocks, and a task compares one pair of blocks. It returns link counts and spann
 Comparing all blocks takes quadratic time. Where it is cheaper, a group is first divided into *cells* by random
 hyperplanes, in so many independent *tables* that a linked pair shares a cell in one of them but for `miss_chance`.
 A pair is counted in the first table where it does.
+
+The sizes of groups and cells are stored before they are joined back, so that Spark can broadcast or split that join.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from laborcost.llm import binary_codes
 from laborcost.llm.arrays import bytes_of, column, lists
 from laborcost.llm.components import connected_components, smallest_reachable
-from laborcost.llm.frames import prepare_tasks, stored, tiles, with_fields, workspace
+from laborcost.llm.frames import Store, prepare_tasks, stored, tiles, with_fields, workspace
 
 _GROUP = ["label", "dimension"]
 _CELL = [*_GROUP, "table", "cell"]
@@ -69,8 +71,8 @@ def embedding_components(vectors: DataFrame, settings: EmbeddingDedupSettings =
         one_per_id = usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
         usable = store(one_per_id.select("vec_id", "row.*"))
         distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        coded = store(_encode(distinct.withColumn("dimension", F.size("embedding")), settings))
-        found = store(_compare(coded, settings))
+        coded = store(_encode(distinct.withColumn("dimension", F.size("embedding")), settings, store))
+        found = store(_compare(coded, settings, store))
         roots = connected_components(found.select("node", "root"), store)
 
         facts = found.select("node", "links").unionByName(roots, allowMissingColumns=True)
@@ -104,7 +106,7 @@ def _cell_layouts(distinct: DataFrame, settings: EmbeddingDedupSettings) -> Data
     )
 
 
-def _encode(distinct: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
+def _encode(distinct: DataFrame, settings: EmbeddingDedupSettings, store: Store) -> DataFrame:
     """Every vector with its binary `code`, its `correction` and its cell in each table."""
 
     def encode(vectors: pa.Array, planes: pa.Array, tables: pa.Array) -> pa.Array:
@@ -117,7 +119,8 @@ def _encode(distinct: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(shape_of, kind="stable")))
 
     encoded = F.arrow_udf(encode, "code binary, correction double, cells array<int>")("embedding", "planes", "tables")
-    return with_fields(distinct.join(_cell_layouts(distinct, settings), _GROUP), encoded).drop("planes", "tables")
+    layouts = store(_cell_layouts(distinct, settings))
+    return with_fields(distinct.join(layouts, _GROUP), encoded).drop("planes", "tables")
 
 
 def _encode_alike(vectors: pa.Array, planes: int, tables: int, seed: int) -> pa.StructArray:
@@ -134,11 +137,11 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return binary_codes.unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _compare(coded: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
+def _compare(coded: DataFrame, settings: EmbeddingDedupSettings, store: Store) -> DataFrame:
     """For each pair of blocks and each `node` with links there: their number as `links`, and a `root` they lead to."""
     placed = coded.select("*", F.posexplode("cells").alias("table", "cell"))
     placed = placed.withColumn("cells", F.slice("cells", 1, F.col("table")))
-    sizes = placed.groupBy(*_CELL).count().where("count > 1")
+    sizes = store(placed.groupBy(*_CELL).count().where("count > 1"))
     blocks = F.ceil(F.col("count") / settings.block_size)
     blocked = placed.join(sizes, _CELL).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
 

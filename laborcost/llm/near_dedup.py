@@ -8,6 +8,8 @@ connected component of the links. It is found without listing the pairs of a buc
 2. Each member of a bucket is verified against the bucket's most typical member only. That joins most classes.
 3. In buckets that still hold several classes, the members outside the largest one are compared with all others, in
    tiles of bounded size that return spanning links. So no link is lost, however large a bucket is.
+
+Aggregates per bucket are stored before they are joined back. Only then can adaptive execution split a hot bucket.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from laborcost.llm.arrays import column, lists, offsets_of, ranges, whole_groups
 from laborcost.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from laborcost.llm.frames import stored, tiles, unique_name, workspace
+from laborcost.llm.frames import Store, stored, tiles, unique_name, workspace
 from laborcost.llm.shingle_weights import shared_shingles, weigh
 from laborcost.llm.weighted_minhash import band_keys, signatures
 
@@ -81,8 +83,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDedupSettings = NearDe
         members = distinct.select("doc_id", "total", "shared", "size", F.explode("buckets").alias("bucket"))
         contents = sets.select("doc_id", "total", "shared", "elements", "weights")
 
-        classes = connected_components(_links_to_pivots(members, contents, settings), store)
-        remaining = store(_remaining_links(members, classes, contents, settings))
+        classes = connected_components(_links_to_pivots(members, contents, settings, store), store)
+        remaining = store(_remaining_links(members, classes, contents, settings, store))
         if not remaining.isEmpty():
             classes = connected_components(classes.union(remaining), store)
 
@@ -146,11 +148,11 @@ def _similar(overlap, total, other_total, threshold: float):
     return overlap >= (threshold - _ROUNDING) * (total + other_total - overlap)
 
 
-def _links_to_pivots(members: DataFrame, contents: DataFrame, settings: NearDedupSettings) -> DataFrame:
+def _links_to_pivots(members: DataFrame, contents: DataFrame, settings: NearDedupSettings, store: Store) -> DataFrame:
     """The links from the members of each bucket to its pivot, the member with the least text of its own."""
     pivot = F.min(F.struct(-F.col("shared") / F.col("total"), "doc_id"))["doc_id"]
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    pairs = members.join(pivots, "bucket").where("doc_id != pivot").select("doc_id", "pivot").distinct()
+    pairs = members.join(store(pivots), "bucket").where("doc_id != pivot").select("doc_id", "pivot").distinct()
     pivot_contents = contents.toDF("pivot", *(f"pivot_{name}" for name in contents.columns[1:]))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +171,7 @@ def _overlap(elements: np.ndarray, weights: np.ndarray, other_elements: np.ndarr
 
 
 def _remaining_links(
-    members: DataFrame, classes: DataFrame, contents: DataFrame, settings: NearDedupSettings
+    members: DataFrame, classes: DataFrame, contents: DataFrame, settings: NearDedupSettings, store: Store
 ) -> DataFrame:
     """Links between the given classes, as many as it takes to connect all whose members are linked."""
     placed = members.join(classes, F.col("doc_id") == F.col("node"), "left")
@@ -190,7 +192,7 @@ def _remaining_links(
     salt = F.xxhash64("doc_id")
     block = F.when(in_main, other_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, other_blocks))
     partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    blocked = placed.join(divided, "bucket").select(
+    blocked = placed.join(store(divided), "bucket").select(
         "bucket", "doc_id", "class_id", block.alias("block"), partners.alias("partners")
     )
 
