@@ -87,11 +87,11 @@ def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_layout` of all documents."""
-    return packing_layout(read_input(spark, data_dir, "documents"))
+    """Per piece of a document, where it lies in the packed sequences, and the CRC-32 of its token ids."""
+    return pack_pieces(checksummed_pieces(read_input(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Per piece of a document, where it lies in the packed sequences, and the CRC-32 of its token ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` of documents by the production tokenizer, with the CRC-32 of their `ids`."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), end_id=END_OF_DOCUMENT)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
