@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from laborcost.llm.frames import stored, workspace
 from laborcost.llm.mixing import document_sizes, mix_sources, plan_mix
 from laborcost.llm.near_dedup import drop_near_duplicates
+from laborcost.llm.packing import pack_pieces
 from laborcost.llm.quality_rules import drop_low_quality, learn_quality_rules
-from laborcost.llm.queries import SOURCE_WEIGHTS, packing_layout
+from laborcost.llm.queries import SOURCE_WEIGHTS, checksummed_pieces
 from laborcost.llm.substring_dedup import remove_repeats
 from laborcost.sources.inputs import read_input
 
@@ -43,8 +44,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2048 tokens."""
-    return packing_layout(docs)
+    """One row per piece of a document, with its token `ids` and its place in a sequence of 2048 tokens."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
