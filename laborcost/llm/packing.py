@@ -46,6 +46,8 @@ def token_pieces(
             ids, counts = task_encoder(definition.value).encode(rows["text"])
             ended = np.insert(ids.astype(ID_TYPE), np.cumsum(counts), end_id)
             yield _pieces(rows["doc_id"], ended, counts + 1, sequence_length)
+        # The process may serve other jobs next, and should keep no more than the remembered words.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
 
