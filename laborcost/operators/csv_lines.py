@@ -1,8 +1,13 @@
-"""Checking CSV headers against a table, and parsing each line by the header of its own file."""
+"""Checking CSV headers against a table, and parsing each line by the header of its own file.
+
+The expressions depend only on the table and take thousands of calls to the JVM to build. They are built once, not
+for every day of a backlog or batch of a stream.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +35,8 @@ def check_headers(files: DataFrame, specs: Sequence[TableSpec] = TARGETS) -> Dat
     A header is 'ok' if it names the target's key, no column twice and only columns of the target. It may
     reorder or omit the others.
     """
-    names = F.col("_names")
-    expected = _by_target(specs, lambda spec: F.lit(spec.csv_columns))
-    key = _by_target(specs, lambda spec: F.lit([spec.csv_names.get(name, name) for name in spec.key]))
-    status = (
-        F.when(expected.isNull(), "unknown_target")
-        .when(names.isNull() | (F.size(F.array_except(key, names)) > 0), "no_key")
-        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
-        .when(F.size(F.array_except(names, expected)) > 0, "unknown_column")
-        .otherwise(OK)
-    )
-    is_ok = F.col("status") == OK
-    details = {
-        "absent_columns": F.when(is_ok, F.array_join(F.array_sort(F.array_except(expected, names)), ",")),
-        "width": F.size(names),
-        "positions": F.when(is_ok, F.transform(expected, lambda name: F.array_position(names, name).cast("int") - 1)),
-    }
-    named = files.withColumn("_names", header_names(F.col("header_line")))
-    return named.withColumn("status", status).withColumns(details).drop("_names")
+    names, status, details = _header_checks(tuple(specs))
+    return files.withColumn("_names", names).withColumn("status", status).withColumns(details).drop("_names")
 
 
 def with_layout(lines: DataFrame, checked_files: DataFrame, how: str = "inner") -> DataFrame:
@@ -68,13 +57,10 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     keep their text. One bad field rejects its line; it never turns into a null.
     """
     check_unused([*lines.columns, "reason"], spec.columns)
-    slots = range(len(spec.columns))
-    typed = _with_texts(lines.where(is_record()), len(slots)).withColumns(
+    typed = _with_texts(lines.where(is_record()), len(spec.columns)).withColumns(
         {f"_value_{slot}": value for slot, value in enumerate(_values(spec))}
     )
-    values = [F.col(f"_value_{slot}") for slot in slots]
-    absent = F.array(*[F.when(F.col("positions")[slot] < 0, spec.columns[slot]).otherwise("") for slot in slots])
-    results = {**dict(zip(spec.columns, values)), ABSENT: F.array_remove(absent, ""), "reason": _reason(spec, values)}
+    results = _results(spec)
     working_columns = set(typed.columns) - set(lines.columns)
     parsed = computed_once(typed.withColumns(results).drop(*LAYOUT, *working_columns), *results)
     return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
@@ -89,16 +75,53 @@ def check_lines(lines: DataFrame, specs: Sequence[TableSpec] = TARGETS) -> DataF
     return computed_once(texts.select(*lines.columns, F.when(is_record(), reason).alias("reason")), "reason")
 
 
+@cache
+def _header_checks(specs: tuple[TableSpec, ...]) -> tuple[Column, Column, dict[str, Column]]:
+    """A header's `_names`, the `status` that follows from them, and the columns that follow from both."""
+    names = F.col("_names")
+    expected = _by_target(specs, lambda spec: F.lit(spec.csv_columns))
+    key = _by_target(specs, lambda spec: F.lit([spec.csv_names.get(name, name) for name in spec.key]))
+    status = (
+        F.when(expected.isNull(), "unknown_target")
+        .when(names.isNull() | (F.size(F.array_except(key, names)) > 0), "no_key")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
+        .when(F.size(F.array_except(names, expected)) > 0, "unknown_column")
+        .otherwise(OK)
+    )
+    is_ok = F.col("status") == OK
+    details = {
+        "absent_columns": F.when(is_ok, F.array_join(F.array_sort(F.array_except(expected, names)), ",")),
+        "width": F.size(names),
+        "positions": F.when(is_ok, F.transform(expected, lambda name: F.array_position(names, name).cast("int") - 1)),
+    }
+    return header_names(F.col("header_line")), status, details
+
+
 def _by_target(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("target_table") == spec.name, value(spec)) for spec in specs])
 
 
 def _with_texts(lines: DataFrame, slots: int) -> DataFrame:
     """Add `_fields` and, in `_text_<n>`, the text given for the table's nth column."""
-    texts = {f"_text_{slot}": field_text(F.get("_fields", F.get("positions", slot))) for slot in range(slots)}
+    texts = {f"_text_{slot}": _text(slot) for slot in range(slots)}
     return lines.withColumn("_fields", split_fields(F.col("line"))).withColumns(texts)
 
 
+@cache
+def _text(slot: int) -> Column:
+    return field_text(F.get("_fields", F.get("positions", slot)))
+
+
+@cache
+def _results(spec: TableSpec) -> dict[str, Column]:
+    """The columns that `parse_lines` adds, from the typed values in `_value_<n>`."""
+    slots = range(len(spec.columns))
+    values = [F.col(f"_value_{slot}") for slot in slots]
+    absent = F.array(*[F.when(F.col("positions")[slot] < 0, spec.columns[slot]).otherwise("") for slot in slots])
+    return {**dict(zip(spec.columns, values)), ABSENT: F.array_remove(absent, ""), "reason": _reason(spec, values)}
+
+
+@cache
 def _values(spec: TableSpec) -> list[Column]:
     texts = [F.col(f"_text_{slot}") for slot in range(len(spec.columns))]
     return [

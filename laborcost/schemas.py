@@ -43,7 +43,7 @@ class TableSpec:
     schema: StructType
     key: tuple[str, ...]
     clock_columns: tuple[str, ...] = ()
-    csv_names: Mapping[str, str] = field(default_factory=dict)
+    csv_names: Mapping[str, str] = field(default_factory=dict, hash=False)
     position: StructType = field(default_factory=StructType)
 
     def __post_init__(self) -> None:
