@@ -22,6 +22,7 @@ from laborcost.sources.csv_files import list_files, read_lines
 from laborcost.sources.folders import written
 from laborcost.sources.inputs import read_csv_drops
 from laborcost.sources.keyed import KeyedTable
+from laborcost.sources.tables import Table
 from laborcost.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,10 +72,14 @@ def load_files(warehouse: Warehouse, table: KeyedTable, listed: DataFrame, recei
     if ledger.number == (staged_landing := current.notes.get("landing", 0)):
         return LoadReport()
     files, tasks = landed.files(ledger, after=staged_landing)
-    counts = _checked(files, spec).agg(F.count("*"), F.count_if(F.col("status") != OK))
-    (count, refused), (days, quarantined) = run_together(
-        warehouse.spark, counts.first, lambda: _write_records(warehouse, table, files, tasks)
-    )
+    checked, parsed = _checked(files, spec), parse_files(files, tasks, spec)
+    counts = checked.agg(F.count("*"), F.count_if(F.col("status") != OK))
+    (count, refused), days = run_together(warehouse.spark, counts.first, lambda: _write_records(staging, parsed))
+
+    quarantine, quarantined = warehouse.quarantine(table, "csv"), 0
+    rejected = [days.pop("day=none")] if "day=none" in days else []
+    if refused or rejected or not quarantine.exists():
+        quarantined = set_aside(quarantine, _located(staging.read_folders(rejected, parsed.schema), checked))
     publish_days(staging, current, days, landing=ledger.number)
     report = LoadReport(count, refused, quarantined)
     log.log(logging.WARNING if refused else logging.INFO, "%s: %s", spec.name, report)
@@ -133,21 +138,18 @@ def run_ingest_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.employees.read()
 
 
-def _write_records(warehouse: Warehouse, table: KeyedTable, files: DataFrame, tasks: int) -> tuple[dict[str, str], int]:
-    """Write the accepted records by day and quarantine the others; return the days' folders and the lines set aside.
-
-    Lines are parsed in a single pass, which puts the rejected ones into a folder that is never published.
-    """
-    staging, is_rejected = warehouse.staging(table), F.col("reason").isNotNull()
-    parsed = parse_files(files, tasks, table.spec).withColumn("path", F.when(is_rejected, F.col("path")))
+def _write_records(staging: Table, parsed: DataFrame) -> dict[str, str]:
+    """Write the records in a single pass into a folder per day. The rejected ones go to `day=none`, never published."""
+    is_rejected = F.col("reason").isNotNull()
     day = F.when(is_rejected, "none").otherwise(F.col("drop_date").cast("string"))
-    days = staging.write_partitions(parsed, {"day": day})
+    return staging.write_partitions(parsed.withColumn("path", F.when(is_rejected, F.col("path"))), {"day": day})
+
 
-    rejected = staging.read_folders([days.pop("day=none")] if "day=none" in days else [], parsed.schema)
-    refused = _checked(files, table.spec).where(F.col("status") != OK)
+def _located(rejected: DataFrame, checked_files: DataFrame) -> DataFrame:
+    """The rejected lines and the headers of the refused files, each with its place, reason and text."""
+    refused = checked_files.where(F.col("status") != OK)
     headers = refused.select("drop_date", "file_id", "lines_before", "path", F.lit(1), "status", "header_line")
-    located = rejected.select(*CSV_ORDER, "path", "line_no", "reason", "line").union(headers)
-    return days, set_aside(warehouse.quarantine(table, "csv"), located)
+    return rejected.select(*CSV_ORDER, "path", "line_no", "reason", "line").union(headers)
 
 
 def _checked(files: DataFrame, spec: TableSpec) -> DataFrame:
