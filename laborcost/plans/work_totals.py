@@ -8,7 +8,7 @@ about whole days needs the other sheets of a changed day.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.functions.columns import any_of
+from laborcost.functions.months import month_of
 from laborcost.operators.changes import BEFORE, signed_versions
 from laborcost.operators.hours import HoursPolicy, credited_work
 from laborcost.sources.keyed import last_change
 from laborcost.sources.tables import MAX_PARTS, Version
 from laborcost.sources.warehouse import Warehouse
 
+# The most separate stretches of days that the filter of a scan names.
+MAX_STRETCHES = 16
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -87,6 +91,15 @@ def work_totals(sources: Sources) -> DataFrame:
     return table.read()
 
 
+def covering_stretches(periods: Sequence[tuple[int, int]], most: int = MAX_STRETCHES) -> list[tuple[int, int]]:
+    """At most `most` stretches, each a first and last day, that cover the periods and as few other days as can be."""
+    firsts, lasts = sorted(first for first, _ in periods), sorted(last for _, last in periods)
+    gaps = [(last, first) for last, first in zip(lasts, firsts[1:]) if first > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
+    edges = sorted([*firsts[:1], *(day for gap in widest for day in gap), *lasts[-1:]])
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _moved_work(
     sources: Sources, employee_changes: DataFrame, sheet_changes: DataFrame, employees_seen: int, sheets_seen: int
 ) -> DataFrame:
@@ -125,11 +138,16 @@ def _redated(employee_changes: DataFrame) -> DataFrame:
 
 
 def _within(rows: DataFrame, first: str, last: str) -> Column:
-    """A filter on `work_date` with plain bounds, which reaches the scan. Without any, nothing is read."""
-    since, through = rows.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).first()
-    if since is None:
-        return F.lit(False)
-    return F.col("work_date").between(F.date_from_unix_date(F.lit(since)), F.date_from_unix_date(F.lit(through)))
+    """A filter on `work_date` with plain bounds, which reaches the scan. Without any period, nothing is read.
+
+    One period per month is collected, so a correction years back does not bring in the years since.
+    """
+    by_month = rows.where(F.col(first).isNotNull()).groupBy(month_of(first).alias("month"))
+    periods = by_month.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).drop("month").collect()
+    return any_of(
+        F.col("work_date").between(*(F.date_from_unix_date(F.lit(day)) for day in stretch))
+        for stretch in covering_stretches(periods)
+    )
 
 
 def _amounts(work: DataFrame, sign: Column) -> DataFrame:
