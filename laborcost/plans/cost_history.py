@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +10,8 @@ from laborcost.operators.hours import PLAIN_HOURS, HoursPolicy
 from laborcost.plans.cost_table import refresh_cost
 from laborcost.plans.csv_ingest import load_both
 from laborcost.plans.results import CostHistory, WriteMode
-from laborcost.plans.staging import apply_staged, pending_days, stage_both
+from laborcost.plans.staging import apply_both, pending_days, stage_both
 from laborcost.schemas import TARGETS
-from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files
 from laborcost.sources.inputs import read_csv_drops, read_drops
 from laborcost.sources.warehouse import Warehouse
@@ -50,7 +48,7 @@ def append_staged_days(warehouse: Warehouse, policy: HoursPolicy = PLAIN_HOURS)
     for day in sorted(days | {in_hand} if in_hand else days):
         closed = _noted(history, "closed") or date.min
         history.table.annotate(in_hand=day.isoformat())
-        run_together(warehouse.spark, *(partial(apply_staged, warehouse, table, day) for table in tables))
+        apply_both(warehouse, day)
         refresh_cost(warehouse, policy)
         booked_on = min(day, date.today())
         history.write(WriteMode.APPEND, max(booked_on, closed + timedelta(1)))

@@ -20,7 +20,7 @@ from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
 from laborcost.plans.csv_ingest import load_both
 from laborcost.plans.ingest import IngestReport
 from laborcost.plans.results import CostHistory, UserMart, WriteMode
-from laborcost.plans.staging import apply_staged, stage_both
+from laborcost.plans.staging import apply_both, stage_both
 from laborcost.schemas import TARGETS
 from laborcost.session import run_together
 from laborcost.sources.csv_export import as_csv_files, as_deliveries
@@ -152,10 +152,8 @@ def run_restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert_both(warehouse: Warehouse, quarantined: Sequence[int]) -> list[IngestReport]:
-    return [
-        IngestReport(table.spec.name, set_aside, apply_staged(warehouse, table)).logged()
-        for table, set_aside in zip((warehouse.employees, warehouse.timesheets), quarantined)
-    ]
+    names = warehouse.employees.spec.name, warehouse.timesheets.spec.name
+    return [IngestReport(*outcome).logged() for outcome in zip(names, quarantined, apply_both(warehouse))]
 
 
 def _with_last_change(table: KeyedTable, versions: dict[date, int]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -83,18 +84,18 @@ def apply_staged(warehouse: Warehouse, table: KeyedTable, through: date = date.m
 
     Usually only the new rows are read. If some came late, those sent after them are applied again, so they still win.
     """
-    staged, current = _standing(warehouse, table), table.latest()
-    unapplied = _unapplied(staged, current)
-    if not (due := {part for part in unapplied if _day_of(part) <= through}):
-        return ChangeCounts()
-    first_day, waiting = min(map(_day_of, due)), unapplied - due
-    needed = _parts(staged, lambda part: _day_of(part) >= first_day and part not in waiting)
-    rows = warehouse.staging(table).read(needed)
-    if waiting:
-        progress = {"also_applied": sorted(due.union(current.notes.get("also_applied", ())))}
-    else:
-        progress = {"staging_version": staged.number, "also_applied": []}
-    return table.upsert(keep_last_per_column(rows, table.spec.key, CSV_ORDER), **progress)
+    return _prepare_staged(warehouse, table, through)()
+
+
+def apply_both(warehouse: Warehouse, through: date = date.max) -> list[ChangeCounts]:
+    """`apply_staged` for the employees and the timesheets.
+
+    Their changes are worked out side by side. The employees are published first, so no sheet is seen before the
+    employee that came with it.
+    """
+    tables = warehouse.employees, warehouse.timesheets
+    prepared = run_together(warehouse.spark, *(partial(_prepare_staged, warehouse, table, through) for table in tables))
+    return [publish() for publish in prepared]
 
 
 def replace_from_staging(warehouse: Warehouse, table: KeyedTable) -> None:
@@ -111,6 +112,21 @@ def laid_over(opening: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFra
     return compare(opening, latest, spec.unsequenced).select(*own).union(untouched.select(*own))
 
 
+def _prepare_staged(warehouse: Warehouse, table: KeyedTable, through: date) -> Callable[[], ChangeCounts]:
+    staged, current = _standing(warehouse, table), table.latest()
+    unapplied = _unapplied(staged, current)
+    if not (due := {part for part in unapplied if _day_of(part) <= through}):
+        return ChangeCounts
+    first_day, waiting = min(map(_day_of, due)), unapplied - due
+    needed = _parts(staged, lambda part: _day_of(part) >= first_day and part not in waiting)
+    rows = warehouse.staging(table).read(needed)
+    if waiting:
+        progress = {"also_applied": sorted(due.union(current.notes.get("also_applied", ())))}
+    else:
+        progress = {"staging_version": staged.number, "also_applied": []}
+    return table.prepare_upsert(keep_last_per_column(rows, table.spec.key, CSV_ORDER), **progress)
+
+
 def _standing(warehouse: Warehouse, table: KeyedTable) -> Version:
     """The current version of the staging table, less the days that have been withdrawn."""
     withdrawn = warehouse.withdrawn_days()

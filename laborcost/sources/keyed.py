@@ -10,8 +10,9 @@ many.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -106,6 +107,12 @@ class KeyedTable(Table):
         Args:
             combine: Turns the compared rows into those to store, where new values depend on `_before`.
         """
+        return self.prepare_upsert(drop, combine, **notes)()
+
+    def prepare_upsert(
+        self, drop: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **notes: Any
+    ) -> Callable[[], ChangeCounts]:
+        """Write the change set of an `upsert`, as yet unseen by readers, and return the step that publishes it."""
         current, seen = self.latest(), Observation()
         compared = self.compare(drop, current)
         if combine:
@@ -118,17 +125,7 @@ class KeyedTable(Table):
         )
         to_write = compared.observe(seen, *_status_counts()).where(kind.isNotNull())
         written = self.write_partitions(to_write.withColumn(WRITTEN_IN, F.lit(number).cast(LONG)), {"row_kind": kind})
-
-        counts = ChangeCounts(**seen.get)
-        if counts.changed:
-            notes["changed_in"] = number
-        if written or notes:
-            change_set = {f"{leaf}/{number}": folder for leaf, folder in written.items()}
-            self.publish(current, self.spec.stored_schema, {**current.parts, **change_set}, **notes)
-        if len(self.latest().parts) > MAX_PARTS:
-            is_adopted = BASE in current.parts and not current.notes.get("buckets")
-            self.compact(math.inf if is_adopted else FOLD_SHARE)
-        return counts
+        return partial(self._publish_changes, current, written, ChangeCounts(**seen.get), notes)
 
     def merge(self, drop: DataFrame) -> tuple[DataFrame, ChangeCounts]:
         """Rewrite the table with a drop about as large as itself; see `changes.merge`.
@@ -164,6 +161,20 @@ class KeyedTable(Table):
             parts = {f"{kind}/compacted": self.write(self._last_changes(_folders(current, kind))) for kind in kinds}
             self.publish(current, schema, {BASE: base, **parts})
 
+    def _publish_changes(
+        self, current: Version, written: Mapping[str, str], counts: ChangeCounts, notes: Mapping[str, Any]
+    ) -> ChangeCounts:
+        number = current.number + 1
+        if counts.changed:
+            notes = {**notes, "changed_in": number}
+        if written or notes:
+            change_set = {f"{leaf}/{number}": folder for leaf, folder in written.items()}
+            self.publish(current, self.spec.stored_schema, {**current.parts, **change_set}, **notes)
+        if len(self.latest().parts) > MAX_PARTS:
+            is_adopted = BASE in current.parts and not current.notes.get("buckets")
+            self.compact(math.inf if is_adopted else FOLD_SHARE)
+        return counts
+
     def _publish_base(self, current: Version, base: str, **notes: Any) -> None:
         number = current.number + 1
         self.publish(current, self.spec.stored_schema, {BASE: base}, changed_in=number, replaced_in=number, **notes)

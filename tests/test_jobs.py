@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from laborcost import EMPLOYEES, TIMESHEETS, HoursPolicy, Warehouse, branch_month_cost
-from laborcost.plans import cost_history, daily, work_totals
+from laborcost.plans import cost_history, csv_ingest, daily, work_totals
 from laborcost.plans.cost_history import append_daily_cost, append_daily_cost_from_csv, history_by_day
 from laborcost.plans.cost_table import Refresh, rebuild_cost, refresh_cost
 from laborcost.plans.daily import daily_increment, daily_increment_from_drops
@@ -22,6 +25,7 @@ from laborcost.schemas import SchemaMismatch, drop_schema
 from laborcost.sources.inputs import read_drops, read_input
 from laborcost.sources.keyed import ChangeCounts
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     files_under,
@@ -72,11 +76,13 @@ def test_the_daily_job_over_three_runs(spark, tmp_path, drop_folders):
     assert_rows(warehouse.cost.read(), [(3, 2024, 12, 800, 4.0, 200.0)])
 
 
-def test_a_day_of_mere_resends_leaves_the_cost_table_alone(warehouse, tmp_path, drop_folders):
+def test_a_day_of_mere_resends_leaves_the_cost_table_and_the_quarantine_alone(warehouse, tmp_path, drop_folders):
     daily_increment(warehouse, *drop_folders)
     write_csv(tmp_path / "employees/2025-01-02.csv", "salary,employee_id", "800.0,1")
-    report = daily_increment(warehouse, *drop_folders)
+    with patch.object(csv_ingest, "set_aside") as set_aside:
+        report = daily_increment(warehouse, *drop_folders)
     assert (report.employees.counts, report.cost) == (ChangeCounts(unchanged=1), Refresh.NOT_NEEDED)
+    set_aside.assert_not_called()
 
 
 def test_the_daily_job_upserts_by_the_key_it_is_given(spark, tmp_path, drop_folders):
@@ -86,7 +92,7 @@ def test_the_daily_job_upserts_by_the_key_it_is_given(spark, tmp_path, drop_fold
     assert_rows(warehouse.timesheets.read(), [(11, 1, "2024-12-30", None, None)])
 
 
-@pytest.mark.parametrize("step", ["apply_staged", "refresh_cost"])
+@pytest.mark.parametrize("step", ["apply_both", "refresh_cost"])
 def test_a_daily_job_that_died_is_finished_by_running_it_again(spark, warehouse, drop_folders, step):
     with stopping_at(daily, step):
         daily_increment(warehouse, *drop_folders)
@@ -96,6 +102,14 @@ def test_a_daily_job_that_died_is_finished_by_running_it_again(spark, warehouse,
     assert restarted.quarantine(restarted.employees, "csv").read().count() == 1
 
 
+def test_sheets_are_not_published_before_their_employees(warehouse, drop_folders):
+    with stopping_at(warehouse.employees, "publish"):
+        daily_increment(warehouse, *drop_folders)
+    assert not warehouse.timesheets.exists()
+    report = daily_increment(warehouse, *drop_folders)
+    assert report.employees.counts == report.timesheets.counts == ChangeCounts(new=1)
+
+
 def test_a_restart_finds_no_changed_row_yet_rebuilds_and_then_rests(spark, warehouse, tmp_path, awkward_data):
     drops = read_drops(spark, awkward_data)
     warehouse.adopt(awkward_data)
@@ -163,6 +177,36 @@ def test_a_raise_a_transfer_and_a_corrected_sheet_are_refreshed_without_the_stor
     assert_rows(warehouse.cost.read(), [(1, 2024, 1, 900, 8.0, 112.5), (3, 2024, 1, 1600, 10.0, 160.0)])
 
 
+def test_dates_that_move_years_apart_do_not_read_the_sheets_in_between(spark, warehouse, tmp_path):
+    employees = [(1, 1, 800, "2020-01-10", None), (2, 2, 800, "2024-01-10", None)]
+    data_dir, path = write_data_folder(tmp_path / "given", employees=employees), tmp_path / "given/timesheets.parquet"
+    sheets = [(1, 1, "2020-01-05", None, None), (2, 1, "2022-01-05", None, None), (3, 2, "2024-01-05", None, None)]
+    pq.write_table(arrow_table(TIMESHEETS.schema, sheets), path, row_group_size=1)
+    warehouse.adopt(data_dir)
+    refresh_cost(warehouse)
+    warehouse.employees.upsert(frame(spark, "employee_id long, join_date date", [(1, "2020-01-01"), (2, "2024-01-01")]))
+
+    # Made-up damage: any attempt to read the sheet of 2022 now fails.
+    dates = pq.read_metadata(path).row_group(1).column(2)
+    with path.open("r+b") as file:
+        file.seek(dates.dictionary_page_offset)
+        file.write(b"\xff" * dates.total_compressed_size)
+    assert refresh_cost(warehouse) == Refresh.PARTIAL
+    assert_rows(warehouse.cost.read()["year", "cost_per_hour"], [(2020, 100.0), (2022, 100.0), (2024, 100.0)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.timesheets.read().collect()
+
+
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 6))), st.integers(1, 5))
+def test_stretches_cover_all_periods_and_leave_out_the_widest_gaps(starts_and_lengths, most):
+    periods = [(first, first + length) for first, length in starts_and_lengths]
+    stretches = work_totals.covering_stretches(periods, most)
+    wanted, covered = ({day for first, last in each for day in range(first, last + 1)} for each in (periods, stretches))
+    gaps = "".join(" " if day in wanted else "x" for day in range(70)).strip("x").split()
+    assert wanted <= covered and len(stretches) <= most
+    assert len(covered - wanted) == sum(sorted(map(len, gaps), reverse=True)[most - 1 :])
+
+
 @pytest.mark.parametrize("policy", [HoursPolicy(credit_overnight=True), HoursPolicy(merge_days=True, daily_cap=480)])
 def test_partial_refreshes_day_after_day_equal_full_rebuilds(spark, warehouse, awkward_data, policy, monkeypatch):
     monkeypatch.setattr(work_totals, "MAX_PARTS", 2)
