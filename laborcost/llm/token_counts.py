@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,9 @@ WORD_START = "▁"
 # A character that no piece covers scores this much below the least likely piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 
+# Longer prefixes, as in encoded data or scripts without spaces, are hardly ever shared. They are scored but not kept.
+TRIE_DEPTH = 256
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -75,15 +78,24 @@ class PrefixTrie:
     def insert(self, pretoken: str) -> int:
         """Add a pre-token, scoring only those of its prefixes that are new, and return its token count."""
         children, node, path = self._children, 0, [0]
-        for character in pretoken:
+        for character in pretoken[:TRIE_DEPTH]:
             edge = ord(character) << 32 | node
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(pretoken, path)
             path.append(node)
-        return self._tokens[node]
-
-    def _add_node(self, pretoken: str, path: list[int]) -> int:
+        return self._tokens[node] if len(pretoken) <= TRIE_DEPTH else self._count_beyond(pretoken, array("q", path))
+
+    def _count_beyond(self, pretoken: str, path: array) -> int:
+        """Carry the scores on from the end of `path` to that of the pre-token, in nodes that are then given up."""
+        kept = len(self)
+        while len(path) <= len(pretoken):
+            path.append(self._add_node(pretoken, path))
+        tokens = self._tokens[-1]
+        del self._scores[kept:], self._tokens[kept:]
+        return tokens
+
+    def _add_node(self, pretoken: str, path: Sequence[int]) -> int:
         """The node for the prefix one character longer than `path`. Of equal scores, the longer last piece wins."""
         end, best, tokens = len(path), -math.inf, 0
         if pretoken[end - 1] not in self._model.scores:

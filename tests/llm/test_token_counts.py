@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from laborcost.llm.queries import COUNTING_VOCABULARY, run_token_counts
-from laborcost.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
+from laborcost.llm.token_counts import TRIE_DEPTH, PrefixTrie, UnigramModel, count_tokens
 from laborcost.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, shared_rows, words_of
 from tests.support import assert_rows, shared_data
@@ -47,6 +47,13 @@ def test_counts_are_those_of_the_best_division_and_each_prefix_is_one_node(words
     )
 
 
+def test_words_deeper_than_the_trie_are_counted_exactly_without_growing_it():
+    word, trie = "".join(Random(22).choices("aabbcé", k=TRIE_DEPTH + 60)), PrefixTrie(MODEL)
+    words = [word, *(word[:length] for length in range(TRIE_DEPTH - 6, TRIE_DEPTH + 6)), word]
+    assert [trie.insert("▁" + each) for each in words] == list(map(by_brute_force(MODEL), words))
+    assert len(trie) == 1 + TRIE_DEPTH
+
+
 def test_odd_and_repeated_rows_with_a_trie_that_keeps_filling_up(spark):
     random, count = Random(18), by_brute_force(MODEL)
     texts = [*ODD_TEXTS, "".join(random.choices("aabbcé ", k=50_000))]
