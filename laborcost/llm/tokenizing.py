@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from laborcost.llm.arrays import slices
 from laborcost.llm.words import Words
 
-# A process remembers the ids of this many words, in about 40 bytes each.
-REMEMBERED_WORDS = 1_500_000
+# The most that a process spends on remembering words and their ids. An ordinary word takes about 37 bytes.
+REMEMBERED_BYTES = 54 << 20
 
 # Made-up text with every kind of white space, to find out whether a tokenizer treats each word on its own.
 _PROBE = " Two  words,\tit's 12\n\n(é) x\r\n\x0b-\x0cend. "
@@ -41,6 +41,11 @@ class Encoder:
         whole, in_words = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
         self.by_word = whole == in_words
 
+    @property
+    def remembered_bytes(self) -> int:
+        """What the remembered words and their ids take."""
+        return self._words.nbytes + self._ids.nbytes
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_word:
@@ -57,7 +62,7 @@ class Encoder:
         unknown = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
         ids = pa.concat_arrays([self._ids, self._encode_each(unknown)])
-        if len(self._words) < REMEMBERED_WORDS:
+        if self._words.nbytes + unknown.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return ids.take(places)
 

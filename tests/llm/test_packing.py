@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from laborcost.llm import tokenizing
 from laborcost.llm.differencing import balanced_windows, fill_windows
 from laborcost.llm.packing import ID_TYPE, assemble_sequences, pack_pieces, token_pieces
 from laborcost.llm.queries import PACKING_TOKENIZER, run_packing
@@ -58,6 +59,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == token_ids(texts, name)
 
 
+def test_long_words_are_encoded_whole_but_do_not_outgrow_the_memory_for_words(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 20_000)
+    random, encoder = Random(23), Encoder(Path(tokenizer_file(PACKING_TOKENIZER)).read_text())
+    known = prose(random, 50)
+    for text in (known, prose(random, 2000).replace(" ", "-") + " " + known, known + " more"):
+        assert [encoder.encode(pa.array([text]))[0].tolist()] == token_ids([text])
+        assert 0 < encoder.remembered_bytes <= 20_000
+
+
 def test_sequences_hold_every_id_of_odd_long_and_repeated_documents(spark):
     random = Random(20)
     texts = [
