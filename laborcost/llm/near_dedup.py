@@ -101,7 +101,10 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDedupSettings = NearDe
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
-    """One row of each class, with all its columns: that with the smallest id and, among those, the smallest text."""
+    """One row of each class, with all its columns: that with the smallest id and, among those, the smallest text.
+
+    Rows without an id are compared with nothing, and all stay.
+    """
     kept = near_duplicate_classes(docs, settings).where("kept").select("doc_id")
     rank = unique_name()
     return (
@@ -109,6 +112,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
         .withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
         .where(F.col(rank) == 1)
         .select(docs["*"])
+        .union(docs.where(F.col("doc_id").isNull()))
     )
 
 

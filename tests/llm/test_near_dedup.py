@@ -66,11 +66,11 @@ def test_copies_drifting_chains_and_odd_texts(spark, settings):
     assert_rows(near_duplicate_classes(documents(spark, rows), settings), by_brute_force(rows, settings.idf_power))
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+def test_one_row_of_each_class_and_rows_without_an_id_stay_with_all_their_columns(spark):
     text = prose(Random(6), 100)
     docs = documents(spark, [(3, text), (3, text), (4, text + " more"), (5, "other"), (5, "other"), (None, "no id")])
     docs = docs.withColumns({"kept": F.lit("own"), "class_id": F.lit(9)})
-    assert_rows(drop_near_duplicates(docs), [(3, text, "own", 9), (5, "other", "own", 9)])
+    assert_rows(drop_near_duplicates(docs), [(3, text, "own", 9), (5, "other", "own", 9), (None, "no id", "own", 9)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
