@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from laborcost.llm import warc
 from laborcost.llm.archive_files import MAX_LINE_BYTES, Record, read_block, read_records
 
-# The header line of each version. URLs and content types are found in real archives with spaces in them.
-_LEADING_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.*?) "
+# The header line of each version. URLs and content types are found in real archives with spaces in them. The first
+# date is final: trying every later one as well would take quadratic time on a long line of numbers.
+_LEADING_FIELDS = r"(?>(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) )(?P<content_type>.*?) "
 _ADDED_FIELDS = r"(?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+ "
 _LENGTH = r"(?P<length>\d{1,18})\r?\n"
 _HEADER_LINES = {
