@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from laborcost.llm.frames import prepare_tasks
+from laborcost.llm.gzip_members import MEMBER_START, open_members
 from laborcost.sources.folders import Folder
 from laborcost.sources.task_files import locate, published_file
 
@@ -26,7 +27,6 @@ Record = dict[str, Any]
 MAX_LINE_BYTES = 1 << 20
 
 _BATCH_BYTES = 8 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
 
 # On web pages, this takes 30% less time than the usual level 6 for 1% more bytes.
 _GZIP_LEVEL = 4
@@ -37,7 +37,8 @@ def read_records(
 ) -> DataFrame:
     """The records of all files at a location: `path`, `offset` in the uncompressed file, the fields and `error`.
 
-    Damaged compression ends a file with one row that has an `error`; the records before it are kept.
+    A location is one file or a folder of any depth. Each stretch of damaged gzip members gives one row with an
+    `error`, and reading goes on behind it as far as `open_members` can.
     """
     prepare_tasks(spark)
     schema = StructType.fromDDL(f"path string, offset long, {fields}, error string")
@@ -53,7 +54,8 @@ def read_records(
                 held.append(record | {"path": path})
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    return spark.read.format("binaryFile").load(location).select("path").mapInArrow(read, schema)
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    return files.select("path").mapInArrow(read, schema)
 
 
 def write_records(
@@ -99,10 +101,14 @@ def _member(record: bytes) -> bytes:
 def _file_records(path: str, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
     files, name = locate(path)
     with files.open_input_file(name) as file:
-        stream, offset = io.BufferedReader(file, 1 << 20), 0
+        stream, offset, gaps = io.BufferedReader(file, 1 << 20), 0, set()
+        if stream.peek(len(MEMBER_START)).startswith(MEMBER_START):
+            stream = open_members(stream, gaps.add)
         try:
-            for record in parse(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream):
+            for record in parse(stream):
                 offset = record["offset"] + 1
                 yield record
-        except (EOFError, zlib.error, gzip.BadGzipFile):
-            yield {"offset": offset, "error": "damaged compression"}
+        except (EOFError, zlib.error):
+            gaps.add(offset)
+    for gap in sorted(gaps):
+        yield {"offset": gap, "error": "damaged compression"}

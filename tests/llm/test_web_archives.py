@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import time
 import uuid
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +71,34 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
     assert_rows(read_arc(spark, str(tmp_path)).select("payload", "error"), [(b"1", None), (b"2", None), *errors])
 
 
+def test_archives_in_nested_folders_are_all_read(spark, tmp_path):
+    for name, folder in {"a": tmp_path, "b": tmp_path / "1996" / "crawl 1", "c": tmp_path / "year=1997"}.items():
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "old.arc").write_bytes(FIRST_VERSION + page(name, name.encode()))
+    assert_rows(read_arc(spark, str(tmp_path)).select("payload"), zip([b"a", b"b", b"c"]))
+
+
+@pytest.mark.parametrize("opening", [FIRST_VERSION, SECOND_VERSION], ids=["first", "second"])
+def test_a_long_line_of_numbers_that_look_like_dates_is_refused_at_once(opening):
+    began = time.process_time()
+    assert [row["error"] for row in parse_arc(io.BytesIO(opening + b"19961104 " * 6000 + b"end\n"))] == [
+        "malformed header line"
+    ]
+    assert time.process_time() - began < 0.5
+
+
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    payloads = [Random(number).randbytes(40_000 if number % 3 else 30) for number in range(9)]
+    records = [record("http://a.example/ - 19961104 image/gif 200 - - 0 two.arc", payload) for payload in payloads]
+    members = [bytearray(gzip.compress(content)) for content in records]
+    for number, place in {0: 40, 2: -6, 4: 0, 5: 30_000}.items():
+        members[number][place] ^= 0xFF
+    (tmp_path / "two.arc.gz").write_bytes(b"".join([gzip.compress(SECOND_VERSION), *members, bytes(512)]))
+    kept = [(2, payloads[number], None) for number in (1, 3, 6, 7, 8)]
+    found = read_arc(spark, str(tmp_path)).select("version", "payload", "error")
+    assert_rows(found, [*kept, *[(None, None, "damaged compression")] * 3])
+
+
 def test_identifiers_dates_types_and_digests_are_synthesised(spark, tmp_path):
     records = [
         page("a", b"abc"),
