@@ -19,9 +19,13 @@ def month_end_versions(archive: DataFrame, key: str) -> DataFrame:
     reduced to one per key and month, which bounds the window.
     """
     dated = archive.where(F.col(key).isNotNull()).withColumn("valid_from", month_of("ingest_date")).drop("ingest_date")
-    monthly = keep_last(gathered_by(dated, key), [key, "valid_from"], ARCHIVE_ORDER)
     later_rows = Window.partitionBy(key).orderBy(F.desc("arrival_no")).rowsBetween(Window.unboundedPreceding, -1)
-    versions = monthly.withColumn("valid_through", F.add_months(F.min("valid_from").over(later_rows), -1))
+
+    def monthly_versions(received: DataFrame) -> DataFrame:
+        monthly = keep_last(received, [key, "valid_from"], ARCHIVE_ORDER)
+        return monthly.withColumn("valid_through", F.add_months(F.min("valid_from").over(later_rows), -1))
+
+    versions = gathered_by(dated, key, then=monthly_versions)
     return versions.where(is_valid_in(F.col("valid_from"))).drop("arrival_no")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -29,6 +29,12 @@ _PIECES_PER_PARTITION = 4
 # The most runs into which `with_previous` cuts a key. Each takes a quantile.
 _MOST_RUNS = 2048
 
+# The rows that `gathered_by` gives a task. In the hash tables and sorts that follow, each takes some hundred bytes.
+_ROWS_PER_TASK = 500_000
+
+# A wider shuffle is too costly for Spark to keep track of, so from here on the tasks take more rows instead.
+_MOST_TASKS = 100_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -36,13 +42,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+def hot_keys(rows: DataFrame, key: str, min_partitions: int = 1) -> dict[Any, int]:
     """The values of `key`, null included, that would fill more than half of an average shuffle partition.
 
     Each comes with the number of pieces to cut it into: a power of two in proportion to its rows. So all pieces
-    together are fewer than eight times the partitions.
+    together are fewer than eight times the partitions. Those are the session's, or `min_partitions` if that is more.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = max(shuffle_partitions(rows), min_partitions)
     most = 2 * partitions
     counts = rows.select(key).sample(_PROFILE_FRACTION, seed=0).rollup(key)
     largest = (
@@ -97,14 +103,29 @@ def clustered_by(rows: DataFrame, key: str, *, spread_by: str, profile: DataFram
     return rows.repartition(key, F.pmod(F.xxhash64(spread_by), _pieces(key, hot)))
 
 
-def gathered_by(rows: DataFrame, *key: str, profile: DataFrame | None = None) -> DataFrame:
-    """Shuffle rows by a key now, unless one key is hot, so that all later grouping within keys shares that shuffle.
+def gathered_by(
+    rows: DataFrame,
+    *key: str,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle rows by a key once for all the grouping in `then`, into more tasks the more rows there are.
+
+    Hot keys stay out of that shuffle and go through `then` apart. Its first, finer aggregate shrinks them in the
+    tasks that read them, at the price of a second scan.
 
-    With a hot key the rows are returned as they are. The first, finer aggregate then shrinks that key in the
-    tasks that read it, at the price of a second shuffle. `profile` is as in `join_lookup`.
+    Args:
+        then: The work on the gathered rows. It must treat each key on its own.
+        profile: As in `join_lookup`, and at least as many rows as `rows`.
     """
-    hashed = (rows if profile is None else profile).select(F.xxhash64(*key).alias("key"))
-    return rows if hot_keys(hashed, "key") else rows.repartition(*key)
+    hashed = F.xxhash64(*key)
+    keys = (rows if profile is None else profile).select(hashed.alias("key"))
+    tasks = min(math.ceil(keys.count() / _ROWS_PER_TASK), _MOST_TASKS)
+    hot = hot_keys(keys, "key", min_partitions=tasks)
+    if not hot:
+        return then(_shuffled(rows, key, tasks))
+    is_hot = hashed.isin(list(hot))
+    return then(_shuffled(rows.where(~is_hot), key, tasks)).unionByName(then(rows.where(is_hot)))
 
 
 def with_previous(
@@ -146,6 +167,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def _shuffled(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """The rows partitioned by a key for at least so many tasks.
+
+    Unless it is given a number, Spark never exceeds the session's partitions, and merges those by their compressed
+    bytes, which are a small part of what grouping holds in memory.
+    """
+    if tasks <= 1:
+        return rows.repartition(*key)
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    return rows.repartition(max(tasks, cores), *key)
+
+
 def _pieces(key: str, hot: dict[Any, int]) -> Column:
     """Into how many pieces a row's key is cut. It takes one set lookup per power of two, however many are hot."""
     by_pieces = defaultdict(list)

@@ -27,8 +27,12 @@ def duplicate_keys(archive: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("arrival_no").alias("kept_arrival_no"),
     )
     summed = [total(name).alias(name) for name, total in totals.items()]
-    versions = gathered_by(rows, "id").groupBy("id", *spec.values).agg(*summed)
-    ids = versions.groupBy("id").agg(F.count("*").alias("versions"), *summed)
+
+    def id_totals(received: DataFrame) -> DataFrame:
+        versions = received.groupBy("id", *spec.values).agg(*summed)
+        return versions.groupBy("id").agg(F.count("*").alias("versions"), *summed)
+
+    ids = gathered_by(rows, "id", then=id_totals)
     return ids.where(F.col("copies") > 1).select(
         F.lit(spec.name).alias("target"),
         "id",

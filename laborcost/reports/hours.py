@@ -91,22 +91,25 @@ def overlapping_sheets(timesheets: DataFrame) -> DataFrame:
     day = ["employee_id", "work_date"]
     dated = timesheets.where("employee_id IS NOT NULL AND work_date IS NOT NULL")
     measured = computed_once(with_times_read(dated), "checkin", "checkout").where(F.col("checkin") < F.col("checkout"))
-    events = (
-        gathered_by(measured, *day, profile=dated)
-        .select(*day, F.posexplode(F.array("checkout", "checkin")).alias("opens", "minute"))
-        .groupBy(*day, "minute")
-        .agg(F.sum("opens").alias("opened"), F.sum(F.col("opens") * 2 - 1).alias("change"))
-    )
-    so_far = Window.partitionBy(*day).orderBy("minute")
-    stretches = events.withColumns(
-        {"open": F.sum("change").over(so_far), "length": F.lead("minute").over(so_far) - F.col("minute")}
-    )
-    days = stretches.groupBy(*day).agg(
-        F.sum("opened").alias("sheet_count"),
-        F.sum(F.col("open") * F.col("length")).alias("summed_minutes"),
-        F.sum(F.when(F.col("open") > 0, F.col("length"))).cast("int").alias("covered_minutes"),
-        F.max("open").alias("peak_sheets"),
-    )
+
+    def day_totals(sheets: DataFrame) -> DataFrame:
+        events = (
+            sheets.select(*day, F.posexplode(F.array("checkout", "checkin")).alias("opens", "minute"))
+            .groupBy(*day, "minute")
+            .agg(F.sum("opens").alias("opened"), F.sum(F.col("opens") * 2 - 1).alias("change"))
+        )
+        so_far = Window.partitionBy(*day).orderBy("minute")
+        stretches = events.withColumns(
+            {"open": F.sum("change").over(so_far), "length": F.lead("minute").over(so_far) - F.col("minute")}
+        )
+        return stretches.groupBy(*day).agg(
+            F.sum("opened").alias("sheet_count"),
+            F.sum(F.col("open") * F.col("length")).alias("summed_minutes"),
+            F.sum(F.when(F.col("open") > 0, F.col("length"))).cast("int").alias("covered_minutes"),
+            F.max("open").alias("peak_sheets"),
+        )
+
+    days = gathered_by(measured, *day, then=day_totals, profile=dated)
     return days.where(F.col("peak_sheets") > 1).select(
         *day,
         "sheet_count",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from laborcost import TIMESHEETS, branch_month_cost
 from laborcost.cli import REPORTS
+from laborcost.operators.history import month_end_versions
 from laborcost.operators.skew import (
     PREVIOUS,
     clustered_by,
@@ -19,7 +20,9 @@ from laborcost.operators.skew import (
     join_lookup,
     with_previous,
 )
+from laborcost.reports.archive import duplicate_keys
 from laborcost.reports.cost_analysis import costliest_branches
+from laborcost.reports.hours import overlapping_sheets
 from laborcost.sources.inputs import read_input, read_stored
 from laborcost.sources.keyed import KeyedTable
 from tests.support import assert_rows, plan_of, rows_of, settings, shared_data
@@ -80,6 +83,52 @@ def test_rows_without_a_hot_key_are_shuffled_once_for_two_levels_of_grouping(spa
     assert plan_of(rows.groupBy("key", "day").count().groupBy("key").max("count")).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("badge_sheets", [0, 400_000])
+def test_more_sheets_mean_more_tasks_for_overlaps_rather_than_larger_ones(spark, tmp_path, badge_sheets):
+    sheets = spark.range(-badge_sheets, 1_600_000).selectExpr(
+        "id AS timesheet_id",
+        "if(id < 0, -1, id div 2) AS employee_id",
+        "DATE '2020-01-02' AS work_date",
+        "if(id % 2 = 0, '08:00:00', '11:00:00') AS checkin",
+        "'12:00:00' AS checkout",
+    )
+    sheets.write.parquet(str(tmp_path / "timesheets.parquet"))
+    badge_day = (badge_sheets, 150 * badge_sheets, 240, 150 * badge_sheets - 240, badge_sheets, 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        days = overlapping_sheets(read_input(spark, str(tmp_path), "timesheets"))
+        assert largest_partition(days) < 250_000
+        alike = days.groupBy(days.columns[2:]).count()
+        assert_rows(alike, [(2, 300, 240, 60, 2, 800_000), *([badge_day] if badge_sheets else [])])
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+@pytest.mark.parametrize("hot_rows", [600_000, 1_500_000])
+def test_gathered_partitions_stay_small_beside_a_hot_key(spark, hot, hot_rows):
+    key = F.when(F.col("id") < hot_rows, hot).otherwise(F.col("id"))
+    rows = spark.range(3_000_000, numPartitions=2).select(key.alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        counts = gathered_by(rows, "key", then=lambda gathered: gathered.groupBy("key").agg(F.count("*").alias("size")))
+        assert largest_partition(counts) < 500_000
+        assert_rows(counts.groupBy("size").count(), [(1, 3_000_000 - hot_rows), (hot_rows, 1)])
+
+
+def test_an_id_that_floods_the_archive_is_summed_up_like_any_other(spark):
+    archive = spark.range(ROWS).selectExpr(
+        "id AS arrival_no",
+        "if(id < 2, DATE '2020-01-05', DATE '2020-04-05') AS ingest_date",
+        "if(id IN (1, 2), 8L, 7L) AS timesheet_id",
+        "id % 2 AS employee_id",
+        "DATE '2020-01-02' AS work_date",
+        "'08:00:00' AS checkin",
+        "'12:00:00' AS checkout",
+    )
+    repeats = duplicate_keys(archive, TIMESHEETS).select("id", "copies", "versions", "kept_arrival_no")
+    assert_rows(repeats, [(7, ROWS - 2, 2, ROWS - 1), (8, 2, 2, 2)])
+    versions = month_end_versions(archive, "timesheet_id").select("timesheet_id", "valid_from", "valid_through")
+    months = [("2020-01-01", "2020-03-01"), ("2020-04-01", None)]
+    assert_rows(versions, [(sheet, *valid) for sheet in (7, 8) for valid in months])
+
+
 @pytest.mark.parametrize("order", [["arrival"], ["day", "arrival"]])
 def test_previous_rows_of_a_hot_key_are_those_of_a_plain_window(spark, order):
     rows = skewed(spark, 7)
